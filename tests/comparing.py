@@ -40,3 +40,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 f"{name} differs:\n{actual.slice(row, 1).to_pylist()}\n"
                 f"{expected.slice(row, 1).to_pylist()}"
             )
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The chosen columns, or all, as tuples in ascending order."""
+    chosen = frame.select(*columns or frame.columns)
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])

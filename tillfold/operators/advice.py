@@ -54,7 +54,7 @@ def with_tiers(items: Groups, thresholds: Thresholds = Thresholds()) -> Groups:
     return (
         with_revenue_order(items)
         .with_position("by_units", ["total_quantity", "item_name"])
-        .with_twice_median("twice_median", "total_quantity", position="by_units")
+        .with_twice_median("twice_median", "total_quantity", position="by_units", size="menu_size")
         .with_columns(
             tier_size=F.expr(tier_size),
             median_quantity=F.expr("double(twice_median) / 2"),

@@ -55,8 +55,9 @@ def store_league(sales: DataFrame, outlets: DataFrame) -> DataFrame:
         Groups.of(overall, ["sales_area"])
         .with_position("place", order)
         .with_shared_rank("area_rank", "revenue", position="place")
-        .with_position("from_bottom", ["revenue", "store_id"])
-        .with_twice_median("twice_median", "revenue", position="from_bottom")
+        .with_totals(area_size=F.count("*"))
+        .with_columns(from_bottom=F.expr("area_size + 1 - place"))
+        .with_twice_median("twice_median", "revenue", position="from_bottom", size="area_size")
         .select(
             "store_id",
             "sales_area",

@@ -3,8 +3,8 @@
 A window function sends each group through one task. That is right for a store with fifty dishes
 and wrong for a delivery service with millions, or for the chain's whole catalogue. ``Groups``
 measures the largest group first. Up to ``spark.tillfold.maxRowsPerTask`` rows it uses plain
-windows; beyond that it cuts the groups into slices, works on the slices in parallel and passes
-only one subtotal per slice between them. Both ways give the same, exact result.
+windows; beyond that it spreads the large groups over many tasks and passes only subtotals between
+them. Both ways give the same, exact result.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import or_zero
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import broadcast_if_small, join_on
 from tillfold.operators.staging import stage, stage_and_measure
 from tillfold.session import MAX_ROWS_PER_TASK, limit
 
 _ONLY_GROUP = "_only_group"
-_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -29,16 +28,18 @@ class Groups:
     rows: DataFrame
     by: tuple[str, ...]
     oversized: bool
+    is_staged: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str]) -> "Groups":
         """Stage the rows and measure their groups. Without ``by`` all rows form one group."""
-        if not by:
-            rows, by = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
+        keys = tuple(by) or (_ONLY_GROUP,)
+        keyed = rows if by else rows.withColumn(_ONLY_GROUP, F.lit(0))
         most = limit(rows.sparkSession, MAX_ROWS_PER_TASK)
-        staged, count = stage_and_measure(rows, F.count("*"))
-        fits = count <= most or staged.groupBy(*by).count().where(F.col("count") > most).isEmpty()
-        return cls(staged, tuple(by), oversized=not fits)
+        staged, size = stage_and_measure(keyed, F.count("*"))
+        if by and size > most:
+            [size] = staged.groupBy(*keys).count().agg(F.max("count")).first()
+        return cls(staged, keys, oversized=size > most, is_staged=True)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The chosen columns of all rows."""
@@ -46,43 +47,65 @@ class Groups:
 
     def staged(self) -> "Groups":
         """Stage the columns added so far, for rows that will be read more than once."""
-        return replace(self, rows=stage(self.rows))
+        return self if self.is_staged else replace(self, rows=stage(self.rows), is_staged=True)
 
     def with_columns(self, **columns: Column) -> "Groups":
         """Add columns that depend on their own row alone."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._with_rows(self.rows.withColumns(columns))
 
     def with_totals(self, *within: str, **aggregates: Column) -> "Groups":
-        """Add aggregates over each row's group, or over its part that is equal in ``within``."""
+        """Add aggregates over each row's group, or over its part that is equal in ``within``.
+
+        Oversized groups get theirs from an ordinary aggregation, of which there is at most one
+        row per task's worth of input. Their rows pass the window one by one, in any task.
+        """
         keys = [*self.by, *within]
         if not self.oversized:
             group = Window.partitionBy(*keys)
             return self.with_columns(**{name: agg.over(group) for name, agg in aggregates.items()})
-        sliced = _staged_in_slices(self.rows)
-        totals = sliced.groupBy(*keys).agg(*(agg.alias(name) for name, agg in aggregates.items()))
-        copy_per_slice = join_on(sliced.select(*keys, _SLICE).distinct(), totals, keys)
-        return replace(self, rows=join_on(sliced, copy_per_slice, [*keys, _SLICE]).drop(_SLICE))
+        rows = self.staged().rows
+        is_large = F.count("*") > limit(rows.sparkSession, MAX_ROWS_PER_TASK)
+        totals = F.struct(*(agg.alias(name) for name, agg in aggregates.items()))
+        large = rows.groupBy(*keys).agg(F.when(is_large, totals).alias("_large")).dropna(subset="_large")
+        in_large = F.isnotnull("_large")
+        group = Window.partitionBy(*keys, F.when(in_large, F.xxhash64(*rows.columns)))
+        columns = {
+            name: F.when(in_large, F.col("_large")[name]).otherwise(agg.over(group))
+            for name, agg in aggregates.items()
+        }
+        joined = join_on(rows, broadcast_if_small(large), keys, "left")
+        return self._with_rows(joined.withColumns(columns).drop("_large"))
 
     def with_running_totals(self, order: Sequence[Column | str], **amounts: Column) -> "Groups":
-        """Add the sums of non-null amounts up to and including each row of a group, in ``order``."""
+        """Add the sums of non-null amounts up to and including each row of a group, in ``order``.
+
+        With oversized groups, all rows are cut into sorted slices of even size. Each slice is
+        summed on its own, and what its first group holds in earlier slices is added on.
+        """
         if not self.oversized:
             return self.with_columns(**_running_sums(self.by, order, amounts))
-        keys = [*self.by, _SLICE]
-        sliced = _staged_in_slices(self.rows.repartitionByRange(*self.by, *order))
-        earlier_slices = (
-            Window.partitionBy(*self.by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # Staging pins the slices, whose sampled bounds would differ from one reader to the next.
+        in_order = self.rows.repartitionByRange(*self.by, *order)
+        sliced, last_slice = stage_and_measure(
+            in_order.withColumn("_slice", F.spark_partition_id()), F.max("_slice")
         )
+        keys = [*self.by, "_slice"]
+        earlier = Window.partitionBy(*self.by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: f"_carried_{name}" for name in amounts}
-        offsets = sliced.groupBy(*keys).agg(*(
-            or_zero(F.sum(F.sum(amount)).over(earlier_slices)).alias(carried[name])
-            for name, amount in amounts.items()
-        ))
-        rows = join_on(sliced.withColumns(_running_sums(keys, order, amounts)), offsets, keys)
-        rows = rows.withColumns({name: F.col(name) + F.col(carried[name]) for name in amounts})
-        return replace(self, rows=rows.drop(_SLICE, *carried.values()))
+        offsets = sliced.groupBy(*keys).agg(
+            *(F.sum(F.sum(amounts[name])).over(earlier).alias(carried[name]) for name in amounts)
+        )
+        one_per_slice = F.broadcast(offsets.dropna(subset=list(carried.values())))
+        within_slices = sliced.repartitionById(last_slice + 1, "_slice").withColumns(
+            _running_sums(keys, order, amounts)
+        )
+        rows = join_on(within_slices, one_per_slice, keys, "left").withColumns(
+            {name: F.col(name) + or_zero(carried[name]) for name in amounts}
+        )
+        return self._with_rows(rows.drop("_slice", *carried.values()))
 
     def with_position(self, name: str, order: Sequence[Column | str]) -> "Groups":
-        """Number each group's rows from 1."""
+        """Number each group's rows from 1. ``order`` must leave no ties."""
         return self.with_running_totals(order, **{name: F.lit(1)})
 
     def with_shared_rank(self, name: str, value: str, position: str) -> "Groups":
@@ -90,22 +113,20 @@ class Groups:
         tied = self.with_totals(value, _first_place=F.min(position), _last_place=F.max(position))
         return tied.with_columns(**{name: F.expr("int((_first_place + _last_place) div 2)")})
 
-    def with_twice_median(self, name: str, value: str, position: str) -> "Groups":
+    def with_twice_median(self, name: str, value: str, position: str, size: str) -> "Groups":
         """Add the sum of each group's two middle values, left unhalved to keep comparisons exact.
 
-        ``position`` counts the observations in order of rising ``value``. Where one row stands for
-        several of them, it is the running total of their number.
+        ``position`` counts the group's ``size`` observations in order of rising ``value``. Where
+        one row stands for several of them, it is the running total of their number.
         """
-        middles = self.with_totals(_size=F.max(position)).with_totals(
-            _lower=F.expr(f"min(if(2 * `{position}` >= _size, `{value}`, NULL))"),
-            _upper=F.expr(f"min(if(2 * `{position}` > _size, `{value}`, NULL))"),
+        middles = self.with_totals(
+            _lower=F.expr(f"min(if(2 * `{position}` >= `{size}`, `{value}`, NULL))"),
+            _upper=F.expr(f"min(if(2 * `{position}` > `{size}`, `{value}`, NULL))"),
         )
         return middles.with_columns(**{name: F.expr("CAST(_lower AS DECIMAL(38,4)) + _upper")})
 
-
-def _staged_in_slices(rows: DataFrame) -> DataFrame:
-    """Tag rows with their partition. Staging pins the tags, which a retry could otherwise change."""
-    return stage(rows.withColumn(_SLICE, F.spark_partition_id()))
+    def _with_rows(self, rows: DataFrame) -> "Groups":
+        return replace(self, rows=rows, is_staged=False)
 
 
 def _running_sums(

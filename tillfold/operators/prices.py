@@ -124,7 +124,7 @@ def discount_effects(
 
 
 def price_ladders(sales: DataFrame) -> Groups:
-    """Each item's positive prices, with the ``row_count`` at each and the ``rows_up_to`` it.
+    """Each item's positive prices, with the ``rows_up_to`` each out of all its ``item_rows``.
 
     However many rows an item has, it has few prices, so its quantiles can be read off exactly.
     """
@@ -134,15 +134,16 @@ def price_ladders(sales: DataFrame) -> Groups:
         .agg(F.expr("count(if(unit_price > 0, 1, NULL)) AS row_count"))
         .where("row_count > 0")
     )
-    return Groups.of(counts, ["item_name"]).with_running_totals(
-        ["unit_price"], rows_up_to=F.col("row_count")
+    return (
+        Groups.of(counts, ["item_name"])
+        .with_totals(item_rows=F.sum("row_count"))
+        .with_running_totals(["unit_price"], rows_up_to=F.col("row_count"))
     )
 
 
 def price_quantiles(sales: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Each item's lowest and highest price, and the lowest that reaches each percent of its rows."""
-    ladders = price_ladders(sales).with_totals(item_rows=F.sum("row_count"))
-    return ladders.rows.groupBy("item_name").agg(
+    return price_ladders(sales).rows.groupBy("item_name").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("min(unit_price) AS min_price"),
         *(
@@ -160,7 +161,7 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
         WHEN {2 * factor} * unit_price < twice_median THEN 'low' END"""
     suspect_prices = (
         price_ladders(sales)
-        .with_twice_median("twice_median", "unit_price", position="rows_up_to")
+        .with_twice_median("twice_median", "unit_price", position="rows_up_to", size="item_rows")
         .select(
             "item_name",
             "unit_price",

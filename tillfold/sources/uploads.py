@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tillfold.folders import Folder
 from tillfold.sources import file_formats
 from tillfold.sources.file_formats import FILE_COLUMNS, read_csv, read_workbook
-from tillfold.sources.tables import read_table, table_path
+from tillfold.sources.tables import has_table, read_table
 
 # The parsers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(file_formats)
@@ -24,7 +23,7 @@ _RECORDS_PER_BATCH = 20_000
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The ``upload_files`` table if ``path`` is a data folder with one, or else the files there."""
-    if Folder(spark, table_path(path, "upload_files")).exists():
+    if has_table(spark, path, "upload_files"):
         return read_table(spark, path, "upload_files")
     return read_upload_folder(spark, path)
 
