@@ -13,7 +13,7 @@ from tillfold.models import categories, forecasts
 from tillfold.models.peers import peer_stores
 from tillfold.models.segments import segment_stores
 from tillfold.models.suggestions import suggest_items
-from tillfold.operators.cleaning import clean_sales, condensed_rows, dated
+from tillfold.operators.cleaning import clean_sales
 from tillfold.plans import chain, models
 from tillfold.plans.sql import with_used
 from tillfold.sources.tables import read_table
@@ -159,7 +159,7 @@ def test_categories_are_predicted_for_unseen_names(spark, large_dir):
 
 
 def test_held_out_categories_do_not_reach_the_model(spark, awkward_dir):
-    rows = dated(condensed_rows(read_table(spark, awkward_dir, "till_rows"), ["item_name", "category"]))
+    rows = clean_sales(read_table(spark, awkward_dir, "till_rows"))
     changed = rows.withColumn("category", F.expr("if(md5(item_name) < '3', 'Other', category)"))
     before, after = (categories.predict_categories(categories.labelled_items(r)) for r in (rows, changed))
     assert after.where("held_out").count() > 0

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -12,7 +13,8 @@ from tests.comparing import assert_same, rows_of
 from tests.made_up import frame
 from tillfold.functions import parsing
 from tillfold.operators.audits import dropped_rows, recover_dates
-from tillfold.operators.cleaning import clean_sales, condensed_rows, dated
+from tillfold.operators.cleaning import clean_sales, dated, typed_rows
+from tillfold.operators.digest import digest
 from tillfold.operators.menu import item_totals
 from tillfold.sources.tables import read_table
 
@@ -24,13 +26,13 @@ def parsed(spark, texts, *parsers):
 
 
 def exact_number(text):
-    """Quantity, price and whether there is a fraction, by rational arithmetic."""
+    """Quantity, price, being below one and having a fraction, by rational arithmetic."""
     if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip(" "), re.ASCII):
-        return None, None, None
+        return 0, 0, False, None
     value = Fraction(Decimal(text))
     ticks = int(abs(value) * 10_000 + Fraction(1, 2))
-    price = Decimal(ticks if value > 0 else -ticks).scaleb(-4) if ticks < 10**18 else None
-    return int(value) if abs(value) < 10**14 else None, price, value.denominator > 1
+    price = Decimal(ticks if value > 0 else -ticks).scaleb(-4) if ticks < 10**18 else 0
+    return int(value) if abs(value) < 10**14 else 0, price, abs(value) < 1, value.denominator > 1
 
 
 def test_numbers_match_rational_arithmetic(spark):
@@ -44,22 +46,24 @@ def test_numbers_match_rational_arithmetic(spark):
         + draw.choice(["", "", " ", f"e{draw.randint(-50, 50)}", f"E+0{draw.randrange(20)}"])
         for _ in range(5000)
     }
-    texts |= {"".join(draw.choices("019.eE+- d,", k=draw.randrange(6))) for _ in range(3000)}
+    texts |= {"".join(draw.choices("0199..eE+- d,\t\x7f٣", k=draw.randrange(8))) for _ in range(20_000)}
     texts |= {
         "99999999999999", "100000000000000", "99999999999999.99995", "-0.00005", "2." + "9" * 60,
         "5\n", "\t5", "５", "٣", "0x10", "1_0", "NaN", "Infinity", "0e999", "000000000000000007",
     }
-    found = parsed(spark, texts, parsing.parse_quantity, parsing.parse_price, parsing.has_fraction)
+    parsers = parsing.parse_quantity, parsing.parse_price, parsing.is_below_one, parsing.has_fraction
+    found = parsed(spark, texts, *parsers)
 
     for text in texts:
-        quantity, price, has_fraction = exact_number(text)
-        assert found[text][:2] == (quantity, price), text
-        assert has_fraction is None or found[text][2] == has_fraction, text
+        *values, has_fraction = exact_number(text)
+        assert list(found[text][:3]) == values, text
+        assert has_fraction is None or found[text][3] == has_fraction, text
 
 
 def test_enormous_exponents_are_settled_at_once(spark):
     texts = ["1e-999999999", "1e999999999", "0e" + "9" * 400, "1e-" + "9" * 400]
-    assert list(parsed(spark, texts, parsing.parse_price).values()) == [0, None, 0, 0]
+    found = parsed(spark, texts, parsing.parse_quantity, parsing.parse_price, parsing.is_below_one)
+    assert list(found.values()) == [(0, 0, True), (0, 0, False), (0, 0, True), (0, 0, True)]
 
 
 def test_only_whole_real_dates_are_accepted(spark):
@@ -73,6 +77,21 @@ def test_only_whole_real_dates_are_accepted(spark):
     assert found == dict.fromkeys(good, date(2024, 2, 29)) | dict.fromkeys(bad)
 
 
+def test_no_near_miss_of_a_date_slips_through(spark):
+    draw, texts = random.Random(1), set()
+    for _ in range(20_000):
+        letters = list("2024-11-11")
+        for place in draw.sample(range(10), draw.randint(1, 3)):
+            letters[place] = draw.choice("01-+ T\t\x7f")
+        texts.add("".join(letters))
+
+    def real_day(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+
+    assert parsed(spark, texts, parsing.parse_sale_date) == {text: real_day(text) for text in texts}
+
+
 def test_only_exact_placeholders_become_null(spark):
     kept = [" NA", "na", "none", " ", "Nan", "#N/A N/A "]
     found = parsed(spark, [*kept, *parsing.MISSING_VALUE_TOKENS], parsing.parse_name)
@@ -103,10 +122,10 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     assert_same(clean_sales(sales), sales)
 
 
-def test_condensed_rows_add_up_like_single_ones(spark, awkward_dir):
+def test_a_digest_adds_up_like_single_rows(spark, awkward_dir):
     raw, by = read_table(spark, awkward_dir, "till_rows"), ["store_id"]
-    condensed = dated(condensed_rows(raw, [*by, "item_name"], weekdays=True))
-    assert_same(item_totals(condensed, by, True), item_totals(clean_sales(raw), by, True))
+    summed = dated(digest(typed_rows(raw), by))
+    assert_same(item_totals(summed, by, True), item_totals(clean_sales(raw), by, True))
 
 
 def test_dropped_rows_are_kept_unchanged(spark):

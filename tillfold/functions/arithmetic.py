@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column, under the same name."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum over all rows, or over those that meet ``where``; 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

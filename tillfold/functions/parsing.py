@@ -1,8 +1,9 @@
 """Turn text as people typed it into dates, numbers and names.
 
-Each function takes the name of a string column and gives null for text it cannot accept, so
-callers decide what a bad value costs. Spark's own casts are too forgiving to be used alone:
-they take ``2025-3`` for a date and ``5d`` for a number.
+Each function takes the name of a string column. Spark's casts do the conversion, but are too
+forgiving to be used alone: they take ``2025-3`` for a date and digits of any script for a number.
+So a pattern decides what is valid. As that costs several times more than the cast, the commonest
+spellings are let through on a few byte comparisons instead.
 """
 
 import re
@@ -18,26 +19,33 @@ MISSING_VALUE_TOKENS = (
 
 _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_PLAIN_NUMBER = r"^-?\d{1,14}(?:\.\d*)?\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"^ *{_MANTISSA}(?:[eE][+-]?\d++)? *\z"
+# Longer exponents come to 0 either way, and would make the cast work through millions of digits.
+_CASTABLE_NUMBER = rf"^ *{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})? *\z"
 _DATE_FIELD_PATTERNS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
 
 
 def parse_sale_date(name: str) -> Column:
-    """A real ``yyyy-MM-dd`` day. Outer spaces and a valid time of day are allowed and ignored."""
+    """A real ``yyyy-MM-dd`` day, else null. Outer spaces and a valid time of day are ignored."""
+    is_bare_day = (
+        f"octet_length(`{name}`) = 10 AND `{name}` >= '1'"
+        f" AND {_byte(name, 5)} = binary('-') AND {_byte(name, 8)} = binary('-')"
+        f" AND {_byte(name, 10)} >= binary('0') AND {_byte(name, 10)} <= binary('9')"
+    )
     return F.expr(
-        rf"CASE WHEN `{name}` RLIKE r'^ *{_DAY}(?:[ T]{_TIME})? *\z'"
+        rf"CASE WHEN {is_bare_day} OR `{name}` RLIKE r'^ *{_DAY}(?:[ T]{_TIME})? *\z'"
         f" THEN try_cast(`{name}` AS DATE) END"
     )
 
 
 def parse_iso_day(name: str) -> Column:
-    """A real ``yyyy-MM-dd`` day with nothing before or after it."""
+    """A real ``yyyy-MM-dd`` day with nothing before or after it, else null."""
     return F.expr(rf"CASE WHEN `{name}` RLIKE r'^{_DAY}\z' THEN try_cast(`{name}` AS DATE) END")
 
 
 def parse_local_date(name: str, layout: str) -> Column:
-    """A real day in ``layout``: ``yyyy``, ``MM`` and ``dd`` once each, all else taken literally."""
+    """A real day in ``layout``, else null. All but ``yyyy``, ``MM`` and ``dd`` is literal text."""
     pieces = re.split("(yyyy|MM|dd)", layout)
     fields = pieces[1::2]
     if sorted(fields) != sorted(_DATE_FIELD_PATTERNS):
@@ -54,27 +62,39 @@ def parse_local_date(name: str, layout: str) -> Column:
 
 
 def parse_quantity(name: str) -> Column:
-    """A number cut toward zero to whole units; null from a magnitude of 10^14."""
+    """A number cut toward zero to whole units. Other text, or a magnitude of 10^14, gives 0."""
+    # The cast rounds. Breaking up a very long run of nines keeps 2.999... from becoming 3.
+    without_carry = rf"regexp_replace(`{name}`, r'((?:9\.?){{19}})9', r'$1\8')"
     return F.expr(
-        f"CASE WHEN `{name}` RLIKE r'{_PLAIN_NUMBER}'"
-        f" THEN CAST(substring_index(`{name}`, '.', 1) AS BIGINT)"
-        f" ELSE CAST({_any_number(name)} AS BIGINT) END"
+        f"""coalesce(CASE
+            WHEN {_is_short_ascii(name, 5)} THEN bigint(try_cast(`{name}` AS DECIMAL(18,4)))
+            WHEN `{name}` RLIKE r'{_CASTABLE_NUMBER}'
+                THEN bigint(try_cast({without_carry} AS DECIMAL(38,24)))
+        END, 0)"""
     )
 
 
 def parse_price(name: str) -> Column:
-    """A number rounded to 4 decimals, halves away from zero; null from a magnitude of 10^14."""
+    """A number to 4 decimals, halves away from zero. Other text, or a magnitude of 10^14, gives 0."""
     return F.expr(
-        f"CASE WHEN `{name}` RLIKE r'{_PLAIN_NUMBER}'"
-        f" THEN try_cast(`{name}` AS DECIMAL(18,4))"
-        f" ELSE try_cast({_any_number(name)} AS DECIMAL(18,4)) END"
+        f"coalesce(CASE WHEN {_is_short_ascii(name, 7)} OR `{name}` RLIKE r'{_CASTABLE_NUMBER}'"
+        f" THEN try_cast(`{name}` AS DECIMAL(18,4)) END, 0)"
+    )
+
+
+def is_below_one(name: str) -> Column:
+    """Whether the text is a number smaller than 1 in magnitude, and so may rightly be read as 0."""
+    return F.expr(
+        f"coalesce(`{name}` RLIKE r'{_NUMBER}', false)"
+        f" AND ({_significant_digits(name)} = '' OR {_digits_before_point(name)} <= 0)"
     )
 
 
 def has_fraction(name: str) -> Column:
     """Whether a valid number has a non-zero digit after its decimal point, however far out."""
     return F.expr(
-        f"`{name}` RLIKE '[.eE]' AND length(trim(TRAILING '0' FROM {_significant_digits(name)}))"
+        f"(contains(`{name}`, '.') OR contains(`{name}`, '-'))"
+        f" AND length(trim(TRAILING '0' FROM {_significant_digits(name)}))"
         f" > greatest({_digits_before_point(name)}, 0)"
     )
 
@@ -89,17 +109,16 @@ def parse_name(name: str) -> Column:
     )
 
 
-def _any_number(name: str) -> str:
-    """SQL for a number of any length and exponent, as a decimal of its first 19 digits.
+def _byte(name: str, place: int) -> str:
+    return f"substring(binary(`{name}`), {place}, 1)"
+
 
-    Those digits settle both a whole quantity and a 4-decimal price. The rest are cut off rather
-    than rounded, so 2.999... stays below 3, and the exponent is clamped, so 1e-999999999 does not
-    make the cast work through a billion digits.
-    """
-    sign = f"if(startswith(ltrim(`{name}`), '-'), '-', '')"
-    exponent = f"CAST(greatest(least({_digits_before_point(name)}, 15), -24) AS INT)"
-    text = f"concat({sign}, '0.', left({_significant_digits(name)}, 19), 'e', {exponent})"
-    return f"CASE WHEN `{name}` RLIKE r'{_NUMBER}' THEN try_cast({text} AS DECIMAL(38,24)) END"
+def _is_short_ascii(name: str, longest: int) -> str:
+    """On such text, with no white space at its ends, the decimal cast is as strict as the pattern."""
+    return (
+        f"octet_length(`{name}`) <= least(length(`{name}`), {longest})"
+        f" AND `{name}` >= '!' AND {_byte(name, -1)} >= binary('!')"
+    )
 
 
 def _significant_digits(name: str) -> str:

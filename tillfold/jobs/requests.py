@@ -1,7 +1,6 @@
 """Serve the queue of run requests into one table of each store's current reports and posts."""
 
-from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from tillfold.jobs.inputs import Inputs
 from tillfold.operators import posts, reports
 from tillfold.operators.advice import judge_items
-from tillfold.operators.cleaning import clean_sales, condensed_rows, dated
-from tillfold.operators.joins import join_on
+from tillfold.operators.cleaning import clean_sales
+from tillfold.operators.digest import digest
 from tillfold.operators.menu import category_mix
-from tillfold.operators.periods import time_slices
+from tillfold.operators.periods import batch_number
 from tillfold.operators.requests import (
     MENU_ANALYSIS,
     POST_PREFIX,
@@ -26,7 +25,7 @@ from tillfold.operators.weekly import figures_at
 from tillfold.session import run_together
 from tillfold.sinks.saved_table import SavedTable, regrouping, store_bucket
 
-_ORDER = ("store_id", "output_name", "requested_at", "request_id", "lang")
+_ORDER = ("batch", "store_id", "output_name", "requested_at", "request_id", "lang")
 _SCHEMA = (
     "store_id bigint, output_name string, requested_at timestamp_ntz, request_id bigint,"
     " lang string, text string, bucket int"
@@ -34,61 +33,58 @@ _SCHEMA = (
 
 
 def serve_requests(requests: DataFrame, inputs: Inputs, folder: str, batches: int = 2) -> DataFrame:
-    """Work through the queue in ``batches``, upserting into ``current_outputs``, and give that table.
+    """Upsert the queue's outputs into ``current_outputs`` in ``batches``, and give that table.
 
-    The figures do not depend on who asks, so they are worked out once for the whole queue. Each
-    batch then words only the last request for each output. A saved output yields only to a later
-    request, so the cut into batches, their order and repeats after a stop make no difference.
+    Within a batch only the last request for each output is carried out, and all batches share
+    their passes over the sales. A saved output yields only to a later request, so the cut into
+    batches, their order and repeats after a stop make no difference.
     """
-    spark = requests.sparkSession
-    sales = clean_sales(inputs.rows)
-    orders, condensed = run_together(
-        spark,
-        lambda: stage(
-            route_requests(requests, sales)
-            .withColumn("output_name", F.explode("outputs"))
-            .select(*_ORDER, "week_end")
-        ),
-        lambda: stage(
-            dated(condensed_rows(inputs.rows, ["store_id", "item_name", "category"], weekdays=True))
-        ),
+    spark, sales = requests.sparkSession, clean_sales(inputs.rows)
+    orders, summary = run_together(
+        spark, partial(_orders, requests, sales, batches), lambda: stage(digest(sales, BY_STORE))
     )
-    figures, entries, picks = run_together(
+    texts = run_together(
         spark,
-        lambda: stage(figures_at(sales, _orders_for(WEEKLY_REPORT, orders), BY_STORE)),
-        lambda: stage(
-            reports.menu_entries(
-                judge_items(condensed, BY_STORE), category_mix(condensed, BY_STORE), BY_STORE
-            )
-        ),
-        lambda: stage(posts.pick_items(condensed, BY_STORE)),
+        partial(_weekly_reports, orders, sales, inputs),
+        partial(_menu_analyses, orders, summary, inputs),
+        partial(_posts, orders, summary, inputs),
     )
-
+    outputs = reduce(DataFrame.unionByName, texts).withColumn("bucket", store_bucket())
     table = SavedTable(spark, f"{folder}/current_outputs", _SCHEMA, "bucket")
-    for batch in time_slices(orders, "requested_at", batches):
-        texts = _word(stage(last_requested(batch)), figures, entries, picks, inputs)
-        outputs = reduce(DataFrame.unionByName, (rows.select(*_ORDER, "text") for rows in texts))
-        table.merge(outputs.withColumn("bucket", store_bucket()), regrouping(last_requested))
+    for batch in range(batches):
+        table.merge(outputs.where(F.col("batch") == batch).drop("batch"), regrouping(last_requested))
     return table.read().drop("bucket")
 
 
-def _word(
-    orders: DataFrame, figures: DataFrame, entries: DataFrame, picks: DataFrame, inputs: Inputs
-) -> Iterable[DataFrame]:
-    """The orders for reports, for menu analyses and for posts, each with its ``text``."""
-    weeks = _orders_for(WEEKLY_REPORT, orders).join(figures, ["store_id", "week_end"])
-    yield weeks.withColumn("text", reports.weekly_text(inputs.wordings))
+def _orders(requests: DataFrame, sales: DataFrame, batches: int) -> DataFrame:
+    """One row for each output that each batch has to save."""
+    outputs = route_requests(requests, sales).withColumns({
+        "batch": batch_number(requests, "requested_at", batches),
+        "output_name": F.explode("outputs"),
+    })
+    return stage(last_requested(outputs.select(*_ORDER, "week_end"), "batch"))
 
-    menus = _orders_for(MENU_ANALYSIS, orders)
-    lines = reports.menu_lines(entries, menus, inputs.wordings, BY_STORE)
-    yield join_on(menus, reports.join_lines(lines, BY_STORE), ["store_id", "lang"])
 
-    social = orders.where(F.col("output_name").startswith(POST_PREFIX)).withColumn(
-        "content_type", F.replace("output_name", F.lit(POST_PREFIX))
-    )
-    picked = social.join(picks, ["store_id", "content_type"], "left")
-    yield posts.compose_posts(picked, inputs.descriptions, inputs.wordings)
+def _weekly_reports(orders: DataFrame, sales: DataFrame, inputs: Inputs) -> DataFrame:
+    wanted = orders.where(F.col("output_name") == WEEKLY_REPORT)
+    weeks = wanted.join(figures_at(sales, wanted, BY_STORE), ["store_id", "week_end"])
+    return stage(weeks.select(*_ORDER, reports.weekly_text(inputs.wordings).alias("text")))
 
 
-def _orders_for(output_name: str, orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("output_name") == output_name)
+def _menu_analyses(orders: DataFrame, summary: DataFrame, inputs: Inputs) -> DataFrame:
+    wanted = orders.where(F.col("output_name") == MENU_ANALYSIS)
+    items, categories = judge_items(summary, BY_STORE).staged(), category_mix(summary, BY_STORE)
+    entries = reports.menu_entries(items, categories, BY_STORE)
+    audience = wanted.select("store_id", "lang").distinct()
+    texts = reports.join_lines(reports.menu_lines(entries, audience, inputs.wordings, BY_STORE), BY_STORE)
+    return stage(wanted.join(texts, audience.columns).select(*_ORDER, "text"))
+
+
+def _posts(orders: DataFrame, summary: DataFrame, inputs: Inputs) -> DataFrame:
+    picks = (
+        orders.where(F.col("output_name").startswith(POST_PREFIX))
+        .withColumn("content_type", F.replace("output_name", F.lit(POST_PREFIX)))
+        .join(posts.pick_items(summary, BY_STORE), ["store_id", "content_type"], "left")
+    )
+    texts = posts.compose_posts(picks, inputs.descriptions, inputs.wordings)
+    return stage(texts.select(*_ORDER, "text"))

@@ -9,16 +9,17 @@ from tillfold.operators.joins import join_on
 from tillfold.operators.staging import stage
 
 
-def labelled_items(condensed: DataFrame) -> DataFrame:
-    """Each item's ``known_category`` and mean ``log_price``, from condensed sales.
+def labelled_items(sales: DataFrame) -> DataFrame:
+    """Each item's ``known_category``, that of most of its rows, and its mean ``log_price``.
 
     Three in sixteen of the items with a category are ``held_out``, chosen by a hash of the name.
     """
     priced = "FILTER (WHERE unit_price > 0)"
-    bookings = named(condensed).groupBy("item_name", "category").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr(f"sum(row_count * CAST(ln(unit_price) AS DECIMAL(6,3))) {priced} AS log_prices"),
-        F.expr(f"sum(row_count) {priced} AS priced_rows"),
+    prices = named(sales).groupBy("item_name", "category", "unit_price").count()
+    bookings = prices.groupBy("item_name", "category").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr(f"sum(count * CAST(ln(unit_price) AS DECIMAL(6,3))) {priced} AS log_prices"),
+        F.expr(f"sum(count) {priced} AS priced_rows"),
     )
     items = bookings.groupBy("item_name").agg(
         leader("row_count", "category")["category"].alias("known_category"),

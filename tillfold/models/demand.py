@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import day_bits, day_span
 from tillfold.operators.cleaning import named
-from tillfold.operators.joins import broadcast_if_small, join_on
+from tillfold.operators.joins import join_on, stage_and_size
 from tillfold.operators.periods import latest_days
 from tillfold.operators.prices import day_prices
 from tillfold.operators.staging import stage
 from tillfold.operators.stores import BY_STORE
 
 _PAIR = ("store_id", "item_name")
+_STEPS_PER_CHECKPOINT = 4
 
 
 def item_appeal(sales: DataFrame, sweeps: int = 20) -> DataFrame:
     """Each item's daily units in a store of size 1, next to its plain ``raw_rate``.
 
     Daily units are modelled as appeal times store size, and the two are fitted in turn. Both stay
-    distributed tables, checkpointed after every step, so a lost executor costs one step at most.
+    distributed tables, checkpointed every few steps, so a lost executor costs only those.
     """
     if sweeps < 1:
         raise ValueError("There must be at least one sweep")
@@ -31,14 +32,17 @@ def item_appeal(sales: DataFrame, sweeps: int = 20) -> DataFrame:
         .agg(F.expr("sum(units) AS units"), F.expr("sum(bit_count(days)) AS days"))
     )
     fitted = F.expr("sum(units) / sum(days * factor)")
+    fits_broadcast = {}
 
-    def refit(weighted: DataFrame, key: str) -> DataFrame:
+    def refit(weighted: DataFrame, key: str, step: int) -> DataFrame:
         factors = weighted.groupBy(key).agg(fitted.alias("factor"))
-        return join_on(pairs, broadcast_if_small(factors), [key])
+        if key not in fits_broadcast or step % _STEPS_PER_CHECKPOINT == 0:
+            factors, (fits_broadcast[key], _) = stage_and_size(factors)
+        return join_on(pairs, F.broadcast(factors) if fits_broadcast[key] else factors, [key])
 
     sized = pairs.withColumn("factor", F.lit(1.0))
-    for _ in range(sweeps - 1):
-        sized = refit(refit(sized, "item_name"), "store_id")
+    for step, key in enumerate(["item_name", "store_id"] * (sweeps - 1)):
+        sized = refit(sized, key, step)
     return sized.groupBy("item_name").agg(
         F.expr("count(*) AS store_count"),
         F.expr("sum(units) / sum(days) AS raw_rate"),

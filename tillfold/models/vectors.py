@@ -11,9 +11,10 @@ from tillfold.operators.stores import BY_STORE
 def category_shares(sales: DataFrame) -> DataFrame:
     """Each known category's ``revenue`` and ``share`` of what a store earned, refunds aside."""
     earned = (
-        sales.where("category IS NOT NULL AND revenue > 0")
+        sales.where("category IS NOT NULL")
         .groupBy("store_id", "category")
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(F.expr("sum(greatest(revenue, 0)) AS revenue"))
+        .where("revenue > 0")
     )
     # As whole numbers the amounts are exact doubles, so equal mixes get identical shares.
     share = ratio(F.expr("revenue * 10000"), F.expr("store_total * 10000"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import hour_start
-from tillfold.functions.parsing import has_fraction, parse_local_date, parse_price, parse_quantity
+from tillfold.functions.parsing import has_fraction, is_below_one, parse_local_date
 from tillfold.operators.cleaning import conform, typed_rows
 from tillfold.operators.stores import with_area
 
@@ -30,11 +30,11 @@ def with_raw_values(raw: DataFrame) -> DataFrame:
 
 def coercion_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows were dropped, and how many of the rest had a value zeroed, cut or nulled."""
-    zeroed_quantity = F.expr("quantity = 0") & F.isnull(parse_quantity("raw_quantity"))
+    zeroed_quantity = F.expr("quantity = 0") & ~is_below_one("raw_quantity")
     among_kept = {
         "rows_kept": F.lit(True),
         "zeroed_quantities": zeroed_quantity,
-        "zeroed_prices": F.expr("unit_price = 0") & F.isnull(parse_price("raw_price")),
+        "zeroed_prices": F.expr("unit_price = 0") & ~is_below_one("raw_price"),
         "truncated_quantities": has_fraction("raw_quantity") & ~zeroed_quantity,
         "negative_rows": F.expr("quantity < 0 AND unit_price > 0 OR quantity > 0 AND unit_price < 0"),
         "null_items": F.isnull("item_name"),

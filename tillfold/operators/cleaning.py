@@ -5,9 +5,8 @@ placeholder name becomes null, so the rest of the line still counts. Repeated ro
 """
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import or_zero
@@ -52,7 +51,18 @@ def conform(raw: DataFrame) -> DataFrame:
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every raw row with clean values and its revenue; ``sale_date`` is null where it is bad."""
-    return _priced(_typed_but_for_price(raw))
+    rows = conform(raw)
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    values = {name: parse(name) for name, parse in _PARSERS.items() if name in texts}
+    for number in ("quantity", "unit_price"):
+        values.setdefault(number, or_zero(number))
+    if "sale_date" in values:
+        # Behind a generator the date is parsed once. As a plain column, the parsing would be
+        # copied into every filter and join condition that mentions it.
+        values["sale_date"] = F.explode(F.array(values["sale_date"]))
+    names = [f"`{name}`" for name in rows.columns if name != "revenue"]
+    names.insert(names.index("`unit_price`") + 1, "quantity * unit_price AS revenue")
+    return rows.withColumns(values).selectExpr(*names)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -70,56 +80,7 @@ def named(sales: DataFrame) -> DataFrame:
     return sales.where("item_name IS NOT NULL")
 
 
-def condensed_rows(raw: DataFrame, keys: Sequence[str], weekdays: bool = False) -> DataFrame:
-    """Typed rows merged wherever they agree in ``keys`` and price, for sums over all dates.
-
-    Units are added up first, so parsing the price and the wide decimal arithmetic happen once per
-    price instead of once per line. Sales never merge with refunds, nor dated rows with undated
-    ones, and with ``weekdays`` each weekday stays apart too. ``sale_date`` is the latest of the
-    merged dates and ``row_count`` the number of merged rows.
-    """
-    kind_of_day = F.weekday("sale_date") if weekdays else F.isnull("sale_date")
-    return _priced(
-        _typed_but_for_price(raw)
-        .groupBy(*keys, "unit_price", kind_of_day.alias("_day"), F.expr("quantity > 0 AS _sale"))
-        .agg(
-            F.expr("max(sale_date) AS sale_date"),
-            F.expr("sum(quantity) AS quantity"),
-            F.expr("count(*) AS row_count"),
-        )
-        .drop("_day", "_sale")
-    )
-
-
 def report_dropped(count: int, where: str = "the input") -> None:
     """Log how many rows were dropped for their date: as a warning if there were any."""
     level = logging.WARNING if count else logging.INFO
     log.log(level, "Dropped %d rows of %s for their date", count, where)
-
-
-def _typed_but_for_price(raw: DataFrame) -> DataFrame:
-    rows = conform(raw)
-    if _is_text(rows, "sale_date"):
-        # Behind a generator the date is parsed once. As a plain column, the parsing would be
-        # copied into every filter and join condition that mentions it.
-        rows = rows.withColumn("sale_date", F.explode(F.array(parse_sale_date("sale_date"))))
-    return rows.withColumns({
-        "item_name": _parsed(rows, "item_name"),
-        "category": _parsed(rows, "category"),
-        "quantity": or_zero(_parsed(rows, "quantity")),
-    })
-
-
-def _priced(rows: DataFrame) -> DataFrame:
-    priced = rows.withColumn("unit_price", or_zero(_parsed(rows, "unit_price")))
-    names = [f"`{name}`" for name in rows.columns if name != "revenue"]
-    names.insert(names.index("`unit_price`") + 1, "quantity * unit_price AS revenue")
-    return priced.selectExpr(*names)
-
-
-def _parsed(rows: DataFrame, name: str) -> Column:
-    return _PARSERS[name](name) if _is_text(rows, name) else F.col(name)
-
-
-def _is_text(rows: DataFrame, name: str) -> bool:
-    return dict(rows.dtypes)[name] == "string"

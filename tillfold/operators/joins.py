@@ -1,6 +1,7 @@
 """Joins on grouping keys, which may be null and of which one may be very frequent."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,32 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Stage a table of flat columns, and mark it for broadcast only if it measures small.
+class Size(NamedTuple):
+    """What was measured of a staged table."""
 
-    Spark sizes an aggregate by its input, so it would shuffle all the sales to join even a tiny one.
-    """
+    fits_broadcast: bool
+    has_nulls: bool
+
+
+def stage_and_size(table: DataFrame) -> tuple[DataFrame, Size]:
+    """Stage a table of flat columns, and hold it against ``spark.tillfold.maxBroadcastBytes``."""
     lengths = [
         f"coalesce(octet_length(`{name}`), 0)"
         for name, kind in table.dtypes
         if kind in ("string", "binary")
     ]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths])
-    staged, size = stage_and_measure(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    return F.broadcast(staged) if size <= limit(table.sparkSession, MAX_BROADCAST_BYTES) else staged
+    any_null = " OR ".join(f"`{name}` IS NULL" for name in table.columns)
+    most = limit(table.sparkSession, MAX_BROADCAST_BYTES)
+    measure = f"struct(coalesce(sum({row_bytes}), 0) <= {most}, count(if({any_null}, 1, NULL)) > 0)"
+    staged, found = stage_and_measure(table, F.expr(measure))
+    return staged, Size(*found)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Stage the table, and mark it for broadcast only if it measures small.
+
+    Spark sizes an aggregate by its input, so it would shuffle all the sales to join a tiny one.
+    """
+    staged, size = stage_and_size(table)
+    return F.broadcast(staged) if size.fits_broadcast else staged

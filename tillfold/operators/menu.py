@@ -1,18 +1,15 @@
-"""How items and categories did over all dates, and on which days of the week.
-
-All but the two ``performance`` functions only add up units and revenue, so they accept
-``cleaning.condensed_rows`` in place of single sales.
-"""
+"""How items and categories did over all dates, and on which days of the week."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import ratio, rounded_ratio
+from tillfold.functions.arithmetic import ratio, rounded_ratio, sums
 from tillfold.functions.dates import WEEKDAYS, WEEKEND, WORKDAYS, day_bits, day_span
 from tillfold.functions.wordings import Wordings
 from tillfold.operators.cleaning import named
+from tillfold.operators.digest import split_by_weekday
 from tillfold.operators.groups import Groups
 from tillfold.operators.staging import stage
 
@@ -24,14 +21,10 @@ PERFORMANCE_COLUMNS = (
 
 def item_totals(sales: DataFrame, by: Sequence[str] = (), weekdays: bool = False) -> DataFrame:
     """Revenue and units per item; with ``weekdays`` also its units on each, null without rows."""
-    per_weekday = [
-        F.expr(f"sum(quantity) FILTER (WHERE weekday(sale_date) = {number}) AS {day}")
-        for number, day in enumerate(WEEKDAYS if weekdays else ())
-    ]
-    return named(sales).groupBy(*by, "item_name").agg(
+    return named(split_by_weekday(sales) if weekdays else sales).groupBy(*by, "item_name").agg(
         F.expr("sum(revenue) AS total_revenue"),
         F.expr("sum(quantity) AS total_quantity"),
-        *per_weekday,
+        *sums(*WEEKDAYS if weekdays else ()),
     )
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import block_end, date_literal, moment_literal
-from tillfold.operators.joins import broadcast_if_small, join_on
+from tillfold.operators.joins import broadcast_if_small, join_on, stage_and_size
 
 
 def latest_date(sales: DataFrame) -> date | None:
@@ -28,7 +28,7 @@ def latest_days(
     Adds that day as ``week_end``, and ``days_back``, which is 0 on it.
     """
     if by and week_end is None:
-        return days_ending_at(sales, latest_dates(sales, by), days, by)
+        return days_up_to(sales, latest_dates(sales, by), days, by)
     end = date_literal(week_end or latest_date(sales))
     within = F.col("sale_date").between(F.date_sub(end, days - 1), end)
     return sales.where(within).withColumns(
@@ -36,8 +36,18 @@ def latest_days(
     )
 
 
+def days_up_to(sales: DataFrame, ends: DataFrame, days: int, by: Sequence[str]) -> DataFrame:
+    """As ``latest_days``, for a table with one ``week_end`` per group."""
+    ends, size = stage_and_size(ends.select(*by, "week_end").where("week_end IS NOT NULL"))
+    if not size.fits_broadcast or size.has_nulls:
+        return days_ending_at(sales, ends, days, by)
+    rows = sales.join(F.broadcast(ends), list(by))
+    aged = rows.withColumn("days_back", F.datediff("week_end", "sale_date"))
+    return aged.where(f"days_back BETWEEN 0 AND {days - 1}")
+
+
 def days_ending_at(sales: DataFrame, ends: DataFrame, days: int, by: Sequence[str]) -> DataFrame:
-    """As ``latest_days``, for a table of distinct ``week_end`` dates, several per group if need be.
+    """As ``days_up_to``, for a table of any size and with any number of distinct ends per group.
 
     Each period is spelled out day by day. That makes this an equi-join, spreads a busy store over
     its dates, and copies no sale more than ``days`` times.
@@ -56,16 +66,10 @@ def in_week_blocks(sales: DataFrame) -> DataFrame:
     return sales.withColumn("week_end", block_end("sale_date", latest_date(sales)))
 
 
-def time_slices(rows: DataFrame, moment: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into ``count`` equally long stretches of a zoneless timestamp, oldest first."""
+def batch_number(backlog: DataFrame, moment: str, count: int) -> Column:
+    """Numbers from 0 that cut a backlog into ``count`` equal stretches of a zoneless timestamp."""
     if count < 1:
         raise ValueError("There must be at least one batch")
-    first, last = rows.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return [rows]
-    slices = []
-    for index in range(1, count):
-        cut = moment_literal(first + (last - first) * index / count)
-        slices.append(rows.where(F.col(moment) <= cut))
-        rows = rows.where(F.col(moment) > cut)
-    return [*slices, rows]
+    first, last = backlog.agg(F.min(moment), F.max(moment)).first()
+    cuts = [first + (last - first) * index / count for index in range(1, count)] if first else []
+    return sum(((F.col(moment) > moment_literal(cut)).cast("int") for cut in cuts), F.lit(0))

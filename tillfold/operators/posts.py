@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import leader
+from tillfold.functions.arithmetic import leader, sums
 from tillfold.functions.dates import WEEK, is_weekend
 from tillfold.functions.labels import hashtag
 from tillfold.functions.wordings import LANGUAGES, Wordings
 from tillfold.operators.cleaning import named
+from tillfold.operators.digest import split_by_weekday
 from tillfold.operators.joins import broadcast_if_small, join_on
 from tillfold.operators.menu import item_totals
 from tillfold.operators.periods import latest_days
@@ -29,21 +30,19 @@ def pick_items(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The daily special has the most revenue and the top seller the most units. The weekend promotion
     has the most weekend units, or is the top seller where nothing was sold on a weekend.
     """
-    weekend = is_weekend("sale_date")
-    items = named(sales).groupBy(*by, "item_name").agg(
-        F.expr("sum(quantity) AS sold"),
-        F.expr("sum(revenue) AS revenue"),
-        F.sum(F.when(weekend, F.col("quantity"))).alias("weekend_sold"),
-        F.sum(F.when(weekend, F.col("revenue"))).alias("weekend_revenue"),
+    items = named(split_by_weekday(sales)).groupBy(*by, "item_name").agg(
+        F.expr("sum(quantity) AS sold"), *sums("revenue", "weekend_quantity", "weekend_revenue")
     )
-    most_sold = leader("sold", "item_name", "sold", "revenue")
-    weekend_sums = F.expr("weekend_sold AS sold"), F.expr("weekend_revenue AS revenue")
+
+    def pick(amount: str, sold: str = "sold", revenue: str = "revenue") -> Column:
+        carried = F.expr(f"{sold} AS sold"), F.expr(f"{revenue} AS revenue")
+        return leader(amount, "item_name", *carried).dropFields("sort_key")
+
+    on_weekends = pick("weekend_quantity", "weekend_quantity", "weekend_revenue")
     picks = items.groupBy(*by).agg(
-        leader("revenue", "item_name", "sold", "revenue").dropFields("sort_key").alias(DAILY_SPECIAL),
-        most_sold.dropFields("sort_key").alias(TOP_SELLER),
-        F.coalesce(leader("weekend_sold", "item_name", *weekend_sums), most_sold)
-        .dropFields("sort_key")
-        .alias(WEEKEND_PROMO),
+        pick("revenue").alias(DAILY_SPECIAL),
+        pick("sold").alias(TOP_SELLER),
+        F.coalesce(on_weekends, pick("sold")).alias(WEEKEND_PROMO),
     )
     return picks.unpivot(list(by), CONTENT_TYPES, "content_type", "pick").select(
         *by, "content_type", "pick.*"

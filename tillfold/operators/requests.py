@@ -14,7 +14,6 @@ from tillfold.operators.stores import BY_STORE
 
 COMMANDS = REPORT, MENU, SOCIAL, ALL = ("report", "menu", "social", "all")
 WEEKLY_REPORT, MENU_ANALYSIS, POST_PREFIX = "weekly_report", "menu_analysis", "social_"
-OUTPUT_KEY = ("store_id", "output_name")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -67,9 +66,9 @@ def route_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
     }).drop("days_with_sales", "latest")
 
 
-def last_requested(outputs: DataFrame) -> DataFrame:
-    """Of all rows for one store and ``output_name``, that of the request that was made last."""
-    order = ["requested_at", "request_id"]
-    others = [name for name in outputs.columns if name not in (*OUTPUT_KEY, *order)]
-    last = outputs.groupBy(*OUTPUT_KEY).agg(F.max(F.struct(*order, *others)).alias("last"))
-    return last.select(*OUTPUT_KEY, "last.*")
+def last_requested(outputs: DataFrame, *within: str) -> DataFrame:
+    """Of the rows for one store and ``output_name``, that of the request that was made last."""
+    keys, order = [*within, "store_id", "output_name"], ["requested_at", "request_id"]
+    others = [name for name in outputs.columns if name not in keys + order]
+    last = outputs.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last"))
+    return last.select(*keys, "last.*")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import leader
+from tillfold.functions.arithmetic import leader, sums
 from tillfold.operators.cleaning import named
 from tillfold.operators.groups import Groups
 from tillfold.operators.joins import join_on
@@ -16,15 +16,13 @@ from tillfold.operators.staging import stage
 from tillfold.session import output_folder
 
 
-def spelling_clusters(condensed: DataFrame) -> DataFrame:
-    """Cluster the item names of condensed sales, and name each cluster.
+def spelling_clusters(sales: DataFrame) -> DataFrame:
+    """Cluster the item names, and name each cluster.
 
     Names are linked if their plain forms are equal or one edit apart, and a cluster holds all that
     are connected through links. Its most used spelling is the ``canonical_name``.
     """
-    names = named(condensed).groupBy("item_name").agg(
-        F.expr("sum(row_count) AS row_count"), F.expr("sum(revenue) AS revenue")
-    )
+    names = named(sales).groupBy("item_name").agg(F.expr("count(*) AS row_count"), *sums("revenue"))
     names = stage(names.withColumn("node", plain_form("item_name")))
     roots = connected_roots(one_edit_links(names.select("node").distinct()))
     members = join_on(names, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))

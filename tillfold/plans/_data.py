@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.functions.dates import WEEK
 from tillfold.functions.wordings import Wordings
-from tillfold.operators.cleaning import clean_sales, condensed_rows, dated
+from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.periods import latest_days
 from tillfold.operators.stores import BY_STORE
 from tillfold.sources.tables import read_table
@@ -16,15 +16,10 @@ def till_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales, line by line."""
+    """The clean sales."""
     return clean_sales(till_rows(spark, data_dir))
 
 
-def sales_by(spark: SparkSession, data_dir: str, *keys: str, weekdays: bool = False) -> DataFrame:
-    """The clean sales condensed to ``keys``, which is quicker for sums over all dates."""
-    return dated(condensed_rows(till_rows(spark, data_dir), keys, weekdays))
-
-
 def latest_weeks(spark: SparkSession, data_dir: str, count: int) -> DataFrame:
     """The clean sales of each store's own latest weeks."""
     return latest_days(sales(spark, data_dir), count * WEEK, BY_STORE)

@@ -19,12 +19,12 @@ def store_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_mix_vs_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an item earns more or less of a store's revenue than in the other stores that sell it."""
-    return chain.item_mix_vs_peers(_data.sales_by(spark, data_dir, "store_id", "item_name"))
+    return chain.item_mix_vs_peers(_data.sales(spark, data_dir))
 
 
 def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue split into the few items that earn most, the middle and the long tail."""
-    return chain.abc_classes(_data.sales_by(spark, data_dir, "item_name"))
+    return chain.abc_classes(_data.sales(spark, data_dir))
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each dish, which reports count apart, and one proposed name for them."""
-    return spellings.spelling_clusters(_data.sales_by(spark, data_dir, "item_name"))
+    return spellings.spelling_clusters(_data.sales(spark, data_dir))
 
 
 def approx_top_volume_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillfold.jobs.loading import merge_exports, save_sales, update_item_days
 from tillfold.jobs.uploads import audit_uploads, load_uploads, uploaded_sales
 from tillfold.operators import audits, exports
 from tillfold.operators.cleaning import clean_sales, typed_rows
-from tillfold.operators.periods import time_slices
+from tillfold.operators.periods import batch_number
 from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
 from tillfold.session import output_folder
@@ -79,7 +79,9 @@ def merge_corrected_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge the backlog of exports, in ``batches``, into a table where corrections replace."""
-    backlog = time_slices(_data.till_rows(spark, data_dir), "exported_at", batches)
+    raw = _data.till_rows(spark, data_dir)
+    batch = batch_number(raw, "exported_at", batches)
+    backlog = (raw.where(batch == number) for number in range(batches))
     return merge_exports(spark, backlog, output_folder(spark, output_dir))
 
 

@@ -23,13 +23,13 @@ def chain_item_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_items(spark: SparkSession, data_dir: str, length: int = 3) -> DataFrame:
     """Each store's best and worst items by revenue."""
-    items = menu.item_totals(_data.sales_by(spark, data_dir, "store_id", "item_name"), BY_STORE)
+    items = menu.item_totals(_data.sales(spark, data_dir), BY_STORE)
     return menu.best_and_worst(menu.with_revenue_order(Groups.of(items, BY_STORE)), BY_STORE, length)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's category mix: revenue, units, number of items and share."""
-    sales = _data.sales_by(spark, data_dir, "store_id", "item_name", "category")
+    sales = _data.sales(spark, data_dir)
     return menu.category_mix(sales, BY_STORE)
 
 
@@ -55,7 +55,7 @@ def recommendations(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The items that each store should promote, discount or remove."""
-    sales = _data.sales_by(spark, data_dir, "store_id", "item_name", weekdays=True)
+    sales = _data.sales(spark, data_dir)
     return advice.recommendations(sales, BY_STORE, thresholds)
 
 
@@ -63,13 +63,13 @@ def chain_recommendations(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The same advice over the whole catalogue, all stores taken as one."""
-    sales = _data.sales_by(spark, data_dir, "item_name", weekdays=True)
+    sales = _data.sales(spark, data_dir)
     return advice.recommendations(sales, thresholds=thresholds)
 
 
 def recommendation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation in words, in the store's language."""
-    sales = _data.sales_by(spark, data_dir, "store_id", "item_name", weekdays=True)
+    sales = _data.sales(spark, data_dir)
     listed = advice.list_advice(advice.judge_items(sales, BY_STORE), BY_STORE)
     addressed = with_language(listed, _data.outlets(spark, data_dir))
     return with_advice_text(addressed, _data.wordings(spark, data_dir)).select(
@@ -79,7 +79,7 @@ def recommendation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, how many stores are told to promote, discount or remove it."""
-    return advice.consensus(_data.sales_by(spark, data_dir, "store_id", "item_name", weekdays=True))
+    return advice.consensus(_data.sales(spark, data_dir))
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every item, learned from names and prices and tested on held-out names."""
-    items = categories.labelled_items(_data.sales_by(spark, data_dir, "item_name", "category"))
+    items = categories.labelled_items(_data.sales(spark, data_dir))
     is_right = F.expr("avg(if(held_out, int(predicted_category <=> known_category), NULL))")
     predictions, accuracy = stage_and_measure(categories.predict_categories(items), is_right)
     log.info("Category model: accuracy of %s on held-out names", accuracy)
@@ -71,12 +71,12 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, the five with the most similar category mix, as fair benchmarks."""
-    return peers.peer_stores(_data.sales_by(spark, data_dir, "store_id", "category"))
+    return peers.peer_stores(_data.sales(spark, data_dir))
 
 
 def store_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stores in six kinds by category mix. Saves each kind's size and mean mix."""
-    stores, profiles = segments.segment_stores(_data.sales_by(spark, data_dir, "store_id", "category"))
+    stores, profiles = segments.segment_stores(_data.sales(spark, data_dir))
     OutputFolder.at(spark, output_dir).save_table("segments", profiles)
     return stores
 

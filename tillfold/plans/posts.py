@@ -55,13 +55,13 @@ def weekly_top_seller_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undescribed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold items whose posts would lack a description, with how much they matter."""
-    sales = _data.sales_by(spark, data_dir, "store_id", "item_name")
+    sales = _data.sales(spark, data_dir)
     return posts.undescribed_items(sales, _data.descriptions(spark, data_dir))
 
 
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = all_stores(_data.till_rows(spark, data_dir), _data.outlets(spark, data_dir))
-    sales = _data.sales_by(spark, data_dir, "store_id", "item_name", weekdays=True)
+    sales = _data.sales(spark, data_dir)
     return posts.picks_for(stores, sales, BY_STORE)
 
 

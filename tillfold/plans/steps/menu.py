@@ -7,6 +7,7 @@ from tillfold.functions.dates import WEEK, is_weekend
 from tillfold.functions.labels import align_left, align_right, number_label
 from tillfold.operators import reports
 from tillfold.operators.advice import ACTIONS, judge_items, with_tiers
+from tillfold.operators.digest import digest
 from tillfold.operators.groups import Groups
 from tillfold.operators.menu import category_mix, item_totals
 from tillfold.operators.staging import stage
@@ -101,8 +102,7 @@ def padded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's menu analysis line by line, which suits a menu too long for one text."""
-    keys = ["store_id", "item_name", "category"]
-    sales = stage(_data.sales_by(spark, data_dir, *keys, weekdays=True))
+    sales = stage(digest(_data.sales(spark, data_dir), BY_STORE))
     items, categories = judge_items(sales, BY_STORE), category_mix(sales, BY_STORE)
     audience = with_language(sales.select("store_id").distinct(), _data.outlets(spark, data_dir))
     entries = reports.menu_entries(items, categories, BY_STORE)
@@ -115,7 +115,7 @@ def menu_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_totals(_data.sales_by(spark, data_dir, "store_id", "item_name"), BY_STORE)
+    return item_totals(_data.sales(spark, data_dir), BY_STORE)
 
 
 def _tiers(spark: SparkSession, data_dir: str) -> Groups:

@@ -53,7 +53,7 @@ class SavedTable:
         return self._applied.names()
 
     def merge(self, batch: DataFrame, combine: Combine, batch_id: str | None = None) -> None:
-        """Combine a batch with the saved rows; the first batch is saved as it is.
+        """Combine a batch with the saved rows of the partitions that it touches.
 
         Give a ``batch_id`` unless merging the same batch twice is harmless. ``combine`` must leave
         at least one row in every partition that the batch touches.
@@ -63,7 +63,7 @@ class SavedTable:
         if (self._applied / batch_id).exists():
             return
         if not self._applied.exists():
-            self._publish(batch, batch_id, overwrite="static")
+            self._publish(combine(self.read(), batch), batch_id, overwrite="static")
             return
         batch, touched = self.stage_batch(batch)
         pending = self._pending / f"{batch_id}.{uuid.uuid4().hex}"

@@ -58,12 +58,11 @@ def parse_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
     file gives no other row, and never affects another file.
     """
     files = with_format(files)
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    too_few_tasks = files.rdd.getNumPartitions() < parallelism
+    # Parsing costs far more than moving the bytes, so the files are dealt out evenly first.
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     if only:
         files = files.where(F.col("file_format") == only)
-    if too_few_tasks:
-        files = files.repartition(parallelism, "file_id")
+    files = files.repartition(tasks, "file_id")
     carried = files.drop("file_bytes").schema
 
     def file_rows(content: bytes | None, file_format: str) -> list[list]:

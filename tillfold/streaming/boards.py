@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import WEEK
-from tillfold.operators.cleaning import clean_sales, condensed_rows, dated, named
+from tillfold.operators.cleaning import clean_sales, named
 from tillfold.operators.joins import join_on
 from tillfold.operators.periods import latest_days
 from tillfold.operators.stores import BY_STORE
@@ -94,7 +94,7 @@ class LiveTopSellers(_StoreBoard):
     length = 3
 
     def _sales(self, raw: DataFrame) -> DataFrame:
-        return named(dated(condensed_rows(raw, ["store_id", "item_name"])))
+        return named(clean_sales(raw))
 
     def _sum_up(self, sales: DataFrame) -> DataFrame:
         return _units_and_revenue(sales, "store_id", "item_name")

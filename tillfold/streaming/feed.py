@@ -50,7 +50,8 @@ class TillActivity(LiveTable):
         def fuse(spells: DataFrame) -> DataFrame:
             return join_spells(spells).withColumn("bucket", store_bucket())
 
-        self.spells.merge(fuse(daily_spells(batch)), regrouping(fuse), str(batch_id))
+        days = daily_spells(batch).withColumn("bucket", store_bucket())
+        self.spells.merge(days, regrouping(fuse), str(batch_id))
 
     def read(self) -> DataFrame:
         return self.spells.read().drop("bucket")

@@ -46,7 +46,7 @@ class UploadedTotals(LiveTable):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         per_file = _totals(dated(load_uploads(batch)), *_STORE_DAY, "uploaded_at", "file_id")
-        self.days.merge(_from_last_file(per_file), regrouping(_from_last_file), str(batch_id))
+        self.days.merge(per_file, regrouping(_from_last_file), str(batch_id))
 
     def read(self) -> DataFrame:
         return self.days.read().drop("uploaded_at")
