@@ -1,5 +1,4 @@
 import random
-from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import functions as F

@@ -30,25 +30,24 @@ def test_clusters_match_a_comparison_of_all_pairs(request, session):
         linked = [c for c in clusters if any(within_one_edit(plain[name], plain[n]) for n in c)]
         clusters = [c for c in clusters if c not in linked] + [{name}.union(*linked)]
     expected = [
-        (name, min(c, key=lambda n: (-counts[n], n)), counts[name], len(c), sum(map(len, c)))
+        (name, min(c, key=lambda n: (-counts[n], n)), counts[name], len(c), 2 * sum(map(counts.get, c)))
         for c in clusters
         for name in c
     ]
 
-    rows = [(name, count, len(name)) for name, count in counts.items()] + [(None, 1, 1)]
-    schema = "item_name string, row_count bigint, revenue bigint"
+    rows, schema = [(name, 2) for name in [*names, None]], "item_name string, revenue bigint"
     found = spelling_clusters(frame(request.getfixturevalue(session), rows, schema))
     assert rows_of(found) == sorted(expected)
 
 
 def test_many_variants_of_one_name_give_few_links(spark):
-    texts = [(f"dish {chr(code)}",) for code in range(0x4E00, 0x4E00 + 2000)]
-    assert one_edit_links(frame(spark, texts, "node string")).count() == len(texts) - 1
+    texts = [(code, f"dish {chr(code)}") for code in range(0x4E00, 0x4E00 + 2000)]
+    assert one_edit_links(frame(spark, texts, "node bigint, text string")).count() == len(texts) - 1
 
 
 def test_a_long_chain_is_one_cluster(cramped):
-    nodes = [f"{number:03}" for number in range(300)]
+    nodes = list(range(300))
     random.Random(9).shuffle(nodes)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
-    roots = connected_roots(frame(cramped, links, "node string, root string").repartition(5))
-    assert rows_of(roots) == [(node, "000") for node in sorted(nodes)[1:]]
+    roots = connected_roots(frame(cramped, links, "node bigint, root bigint").repartition(5))
+    assert rows_of(roots) == [(node, 0) for node in sorted(nodes)[1:]]

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same, rows_of
 from tests.made_up import (
@@ -114,10 +114,14 @@ def test_every_file_is_accounted_for(spark, tmp_path, caplog):
         (3, "xlsx", "no_rows", HEADER, 0, 0, 0),
     ]
     assert [row[2:] for row in audit[4:]] == [("unreadable", None, 0, 0, 0)] * 7
-    assert rows_of(loading.load_csv_files(spark, data_dir)) == [
+    assert rows_of(loading.load_csv_files(spark, data_dir, str(tmp_path / "out"))) == [
         (0, 1, 1, date(2025, 3, 3), "Pie", None, 2, Decimal("1.5"), 3)
     ]
     assert "Skipped 4 unreadable files; 1 more" in caplog.text
+    faulty = spark.read.parquet(str(tmp_path / "out" / "faulty_csv_files"))
+    assert {row.file_name for row in faulty.collect()} == {
+        "semicolons", "open quote.csv", "latin.csv", "empty.csv", "null.csv",
+    }
     assert rows_of(loading.load_workbooks(spark, data_dir)) == [
         (1, 1, 1, date(2025, 3, 4), None, None, 4, 0, 0)
     ]
@@ -175,11 +179,14 @@ def test_csv_folder_with_foreign_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfquantity,note,date\r\n1,x,d1\r\n\r\n2\r\n")
     (tmp_path / "b.csv").write_bytes(b"date,date\nd3,other,surplus\n")
     (tmp_path / "c.csv").write_bytes(b"date\n")
+    (tmp_path / "d.csv").write_bytes(b'\n,"a,b",' + b"x," * 40 + b'"date"\n' + b"," * 42 + b"d4\n")
+    (tmp_path / "e.csv").write_bytes(b"other\ndate\n")
     assert rows_of(read_csv_folder(spark, str(tmp_path)), "date", "quantity") == [
-        (None, "2"), ("d1", "1"), ("d3", None),
+        (None, None), (None, "2"), ("d1", "1"), ("d3", None), ("d4", None),
     ]
-    with pytest.raises(PythonException, match="max_columns"):
-        read_csv_folder(spark, str(tmp_path), max_columns=2).collect()
+    (tmp_path / "f.csv").write_bytes(b'date,"two\nlines",quantity\nd,x,1\n')
+    with pytest.raises(ValueError, match="several lines"):
+        read_csv_folder(spark, str(tmp_path))
 
 
 def test_an_unreadable_path_is_empty_with_a_warning(spark, tmp_path, caplog):

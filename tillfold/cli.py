@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tillfold.functions.wordings import LANGUAGES
 from tillfold.jobs.inputs import Inputs
 from tillfold.jobs.suite import run_suite
+from tillfold.models.chat import ChatModel
 from tillfold.operators.requests import ALL, MENU, REPORT, SOCIAL
 from tillfold.plans.catalog import PLANS
 from tillfold.session import session_builder
@@ -51,7 +52,7 @@ def _run_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
         OutputFolder(spark, args.output, args.plain_files),
         lang=args.lang,
         week_end=args.week_end,
-        generator=args.generator,
+        generator=args.generator or ChatModel.from_settings(spark),
     )
 
 

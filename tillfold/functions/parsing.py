@@ -85,17 +85,19 @@ def parse_price(name: str) -> Column:
 def is_below_one(name: str) -> Column:
     """Whether the text is a number smaller than 1 in magnitude, and so may rightly be read as 0."""
     return F.expr(
-        f"coalesce(`{name}` RLIKE r'{_NUMBER}', false)"
-        f" AND ({_significant_digits(name)} = '' OR {_digits_before_point(name)} <= 0)"
+        f"""CASE WHEN `{name}` RLIKE r'{_NUMBER}'
+            THEN `{name}` NOT RLIKE '^[^eE]*[1-9]' OR {_digits_before_point(name)} <= 0
+            ELSE false END"""
     )
 
 
 def has_fraction(name: str) -> Column:
     """Whether a valid number has a non-zero digit after its decimal point, however far out."""
     return F.expr(
-        f"(contains(`{name}`, '.') OR contains(`{name}`, '-'))"
-        f" AND length(trim(TRAILING '0' FROM {_significant_digits(name)}))"
-        f" > greatest({_digits_before_point(name)}, 0)"
+        f"""CASE WHEN contains(`{name}`, 'e') OR contains(`{name}`, 'E')
+            THEN length(trim(TRAILING '0' FROM {_significant_digits(name)}))
+                > greatest({_digits_before_point(name)}, 0)
+            ELSE contains(`{name}`, '.') AND `{name}` RLIKE '[.]0*[1-9]' END"""
     )
 
 

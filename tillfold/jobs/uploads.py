@@ -20,20 +20,26 @@ log = logging.getLogger(__name__)
 
 
 def load_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
-    """Parse and type the files once, warning of the faulty ones; ``audit_uploads`` names those.
+    """Parse and type the files once, warning of the faulty ones; ``faulty_files`` names those.
 
     The result keeps each file's row 0 and its records without a date.
     """
     faults = F.expr(
         "struct(count(problem) AS unreadable, count(nullif(missing_columns, '')) AS incomplete)"
     )
-    records = typed_rows(parse_uploads(files, only).drop("file_name"))
-    records, found = stage_and_measure(records, faults)
+    records, found = stage_and_measure(typed_rows(parse_uploads(files, only)), faults)
     if any(found):
         log.warning("Skipped %d unreadable files; %d more lack a sales column", *found)
     return records
 
 
+def faulty_files(records: DataFrame) -> DataFrame:
+    """The files among upload records that are unreadable or lack a sales column, and why."""
+    return records.where("problem IS NOT NULL OR missing_columns != ''").select(
+        "file_id", "store_id", "file_name", "problem", "missing_columns"
+    )
+
+
 def uploaded_sales(records: DataFrame) -> DataFrame:
     """The sales among typed upload records."""
     return dated(records).select(

@@ -56,30 +56,35 @@ def price_elasticity(sales: DataFrame, factor: int = 3) -> DataFrame:
     Days priced more than ``factor`` times off the store's median are typos and are left out. An
     item whose price no store ever changed has no slope.
     """
+    prices = day_prices(sales, BY_STORE).groupBy(*_PAIR, "unit_price").agg(
+        F.expr("count(*) AS days"), F.expr("sum(ln(units)) AS sum_y")
+    )
     pair = Window.partitionBy(*_PAIR)
-    days = day_prices(sales, BY_STORE).withColumns({
-        "place": F.row_number().over(pair.orderBy("unit_price")),
-        "days": F.count("*").over(pair),
-    })
     lower, upper = (
-        F.expr(f"min(if(2 * place {reaches} days, unit_price, NULL))").over(pair)
+        F.expr(f"min(if(2 * days_up_to {reaches} all_days, unit_price, NULL))").over(pair)
         for reaches in (">=", ">")
     )
-    logs = "ln(units), ln(unit_price)"
+    # Measuring x from the median changes no slope, and keeps the sums of squares from cancelling.
     stores = (
-        days.withColumn("twice_median", lower + upper)
-        .where(f"twice_median <= {2 * factor} * unit_price AND 2 * unit_price <= {factor} * twice_median")
+        prices.withColumns({
+            "days_up_to": F.sum("days").over(pair.orderBy("unit_price")),
+            "all_days": F.sum("days").over(pair),
+        })
+        .withColumn("twice_median", lower + upper)
+        .where(f"twice_median <= {2 * factor} * unit_price")
+        .where(f"2 * unit_price <= {factor} * twice_median")
+        .withColumn("x", F.expr("log1p(double(2 * unit_price - twice_median) / twice_median)"))
         .groupBy(*_PAIR)
         .agg(
-            F.expr("count(*) AS observations"),
-            F.expr("min(unit_price) < max(unit_price) AS repriced"),
-            F.expr(f"regr_sxy({logs}) AS xy"),
-            F.expr(f"regr_sxx({logs}) AS xx"),
+            F.expr("sum(days) AS observations"),
+            F.expr("sum(x * sum_y) - sum(x * days) * sum(sum_y) / sum(days) AS xy"),
+            F.expr("sum(x * x * days) - pow(sum(x * days), 2) / sum(days) AS xx"),
+            F.expr("count(*) > 1 AS repriced"),
         )
     )
     return stores.groupBy("item_name").agg(
         F.expr("sum(observations) AS observations"),
-        F.expr("try_divide(sum(xy) FILTER (WHERE repriced), sum(xx)) AS elasticity"),
+        F.expr("try_divide(sum(if(repriced, xy, NULL)), sum(if(repriced, xx, NULL))) AS elasticity"),
     )
 
 

@@ -168,13 +168,8 @@ def _item_shares(recent: DataFrame, origins: list[int]) -> DataFrame:
         weekend_total=F.sum("weekend_units"), workday_total=F.sum("workday_units")
     )
     overall = "coalesce(try_divide(weekend_units + workday_units, weekend_total + workday_total), 0)"
-    return totals.select(
-        "store_id",
-        "item_name",
-        "origin",
-        "last_days",
-        *(
-            F.expr(f"({overall} + coalesce(try_divide({part}_units, {part}_total), {overall})) / 2 AS {part}_share")
-            for part in ("weekend", "workday")
-        ),
+    shares = (
+        f"({overall} + coalesce(try_divide({part}_units, {part}_total), {overall})) / 2 AS {part}_share"
+        for part in ("weekend", "workday")
     )
+    return totals.rows.selectExpr("store_id", "item_name", "origin", "last_days", *shares)

@@ -33,15 +33,20 @@ def store_vectors(
     commonest = entries.groupBy(feature).count().orderBy(F.desc("count"), feature).limit(own_axes)
     names = [row[feature] for row in commonest.collect()]
     size = len(names) + (shared_axes if len(names) == own_axes else 0)
-    own_axis = F.nullifzero(F.array_position(F.lit(names).cast("array<string>"), F.col(feature)))
-    shared_axis = F.pmod(F.xxhash64(feature), F.lit(shared_axes)) + own_axes + 1
-    axes = entries.groupBy("store_id", F.coalesce(own_axis, shared_axis).alias("axis")).agg(
-        F.expr(f"sqrt(sum({value} * {value})) AS value")
+    own = entries.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(names).cast("array<string>")).alias("own_axis", feature)
     )
+    axis = f"coalesce(own_axis, {own_axes} + pmod(hash({feature}), {shared_axes})) AS axis"
+    # Each value is led by the zeros that lie between it and the one before.
+    runs = """transform(cells, (cell, i) -> array_append(
+        array_repeat(0D, cell.axis - coalesce(get(cells, i - 1).axis, -1) - 1), cell.value))"""
     return (
-        axes.groupBy("store_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, value))) AS values"))
+        entries.join(F.broadcast(own), feature, "left")
+        .groupBy("store_id", F.expr(axis))
+        .agg(F.expr(f"sqrt(sum({value} * {value})) AS value"))
+        .groupBy("store_id")
+        .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS cells"))
         .selectExpr(
-            "store_id", f"transform(sequence(1L, {size}), axis -> coalesce(values[axis], 0)) AS vector"
+            "store_id", f"slice(flatten({runs}) || array_repeat(0D, {size}), 1, {size}) AS vector"
         )
     )

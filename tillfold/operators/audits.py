@@ -2,22 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillfold.functions.arithmetic import sums
 from tillfold.functions.dates import hour_start
 from tillfold.functions.parsing import has_fraction, is_below_one, parse_local_date
 from tillfold.operators.cleaning import conform, typed_rows
 from tillfold.operators.stores import with_area
 
 LOCAL_DATE_FORMATS = ("dd.MM.yyyy", "dd.MM.yyyy.", "yyyy/MM/dd")
-FEED_COUNTS = {
-    "rows_read": "true",
-    "bad_dates": "sale_date IS NULL",
-    "null_items": "sale_date IS NOT NULL AND item_name IS NULL",
-    "zero_revenue_rows": "sale_date IS NOT NULL AND (quantity = 0 OR unit_price = 0)",
-    "late_rows": "datediff(date(exported_at), sale_date) >= 2",
-}
+FEED_COUNTS = ("rows_read", "bad_dates", "null_items", "zero_revenue_rows", "late_rows")
 
 
 def with_raw_values(raw: DataFrame) -> DataFrame:
@@ -30,11 +25,15 @@ def with_raw_values(raw: DataFrame) -> DataFrame:
 
 def coercion_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows were dropped, and how many of the rest had a value zeroed, cut or nulled."""
-    zeroed_quantity = F.expr("quantity = 0") & ~is_below_one("raw_quantity")
+
+    def was_zeroed(value: str, text: str) -> Column:
+        return F.when(F.col(value) == 0, ~is_below_one(text)).otherwise(False)
+
+    zeroed_quantity = was_zeroed("quantity", "raw_quantity")
     among_kept = {
         "rows_kept": F.lit(True),
         "zeroed_quantities": zeroed_quantity,
-        "zeroed_prices": F.expr("unit_price = 0") & ~is_below_one("raw_price"),
+        "zeroed_prices": was_zeroed("unit_price", "raw_price"),
         "truncated_quantities": has_fraction("raw_quantity") & ~zeroed_quantity,
         "negative_rows": F.expr("quantity < 0 AND unit_price > 0 OR quantity > 0 AND unit_price < 0"),
         "null_items": F.isnull("item_name"),
@@ -64,15 +63,18 @@ def recover_dates(raw: DataFrame, formats: Sequence[str] = LOCAL_DATE_FORMATS) -
     })
 
 
-def feed_quality(raw: DataFrame, outlets: DataFrame) -> DataFrame:
-    """``FEED_COUNTS`` per clock hour of export and sales area."""
-    per_store = (
-        typed_rows(raw)
-        .groupBy("store_id", hour_start("exported_at").alias("hour_start"))
-        .agg(*(F.expr(f"count(if({test}, 1, NULL)) AS {name}") for name, test in FEED_COUNTS.items()))
+def feed_quality(raw: DataFrame, outlets: DataFrame, late_days: int = 2) -> DataFrame:
+    """``FEED_COUNTS`` per clock hour of export and sales area; the last three among kept rows."""
+    exports = typed_rows(raw).groupBy("store_id", "exported_at", "sale_date").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(sale_date) FILTER (WHERE item_name IS NULL) AS null_items"),
+        F.expr("count(sale_date) FILTER (WHERE quantity = 0 OR unit_price = 0) AS zero_revenue_rows"),
     )
-    return (
-        with_area(per_store, outlets)
-        .groupBy("hour_start", "sales_area")
-        .agg(*(F.sum(name).alias(name) for name in FEED_COUNTS))
+    is_late = f"datediff(date(exported_at), sale_date) >= {late_days}"
+    hour = hour_start("exported_at").alias("hour_start")
+    return with_area(exports, outlets).groupBy(hour, "sales_area").agg(
+        F.expr("sum(row_count) AS rows_read"),
+        F.expr("sum(if(sale_date IS NULL, row_count, 0)) AS bad_dates"),
+        *sums("null_items", "zero_revenue_rows"),
+        F.expr(f"sum(if({is_late}, row_count, 0)) AS late_rows"),
     )

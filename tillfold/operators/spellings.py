@@ -1,10 +1,7 @@
 """Find the item names that are spellings of one dish."""
 
 import itertools
-import re
-import unicodedata
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +20,12 @@ def spelling_clusters(sales: DataFrame) -> DataFrame:
     are connected through links. Its most used spelling is the ``canonical_name``.
     """
     names = named(sales).groupBy("item_name").agg(F.expr("count(*) AS row_count"), *sums("revenue"))
-    names = stage(names.withColumn("node", plain_form("item_name")))
-    roots = connected_roots(one_edit_links(names.select("node").distinct()))
-    members = join_on(names, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    names = stage(names.withColumn("text", plain_form("item_name")))
+    # A name is short but gives many cuts, so the texts are spread by count rather than by size.
+    texts = names.select("text").repartition(sales.sparkSession.sparkContext.defaultParallelism, "text")
+    texts = stage(texts.distinct().withColumn("node", F.monotonically_increasing_id()))
+    roots = texts.join(connected_roots(one_edit_links(texts)), "node", "left")
+    members = join_on(names, roots.selectExpr("text", "coalesce(root, node) AS root"), ["text"])
     clusters = Groups.of(members, ["root"]).with_totals(
         most_used=leader("row_count", "item_name"),
         cluster_size=F.count("*"),
@@ -42,38 +42,31 @@ def spelling_clusters(sales: DataFrame) -> DataFrame:
 
 def plain_form(name: str) -> Column:
     """The name in Unicode form NFKC and lower case, with single spaces and none at the ends."""
-
-    @F.arrow_udf("string")
-    def simplify(names: pa.Array) -> pa.Array:
-        # Python counts four control characters as white space that Unicode does not.
-        white_space = re.compile(r"[^\S\x1c-\x1f]+")
-        forms = (unicodedata.normalize("NFKC", text).lower() for text in names.to_pylist())
-        return pa.array([white_space.sub(" ", form).strip(" ") for form in forms], pa.string())
-
-    return simplify(name)
+    # Spark has no function for NFKC, but ships the ICU library for its collations.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(True))
+    return F.trim(F.regexp_replace(F.lower(composed), r"\p{IsWhite_Space}+", " "))
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links from a ``node`` to a smaller ``root`` that connect all texts one edit apart.
+    """Links from a ``node`` to a smaller ``root`` that connect all whose ``text`` is one edit apart.
 
     Every text is cut open at every place, once through a character and once between two. Texts
     with the same pieces on both sides of a cut differ by exactly one edit, so it is enough to link
     each to the smallest of them: the links grow with the texts, not with the pairs among them.
-    Cuts are shuffled as 128-bit digests, which keeps long names cheap.
+    A cut is shuffled as a 64-bit hash of either piece, which keeps long names cheap.
     """
-    cuts = stage(
-        texts.selectExpr("node", "explode(sequence(0, 2 * length(node))) AS place").selectExpr(
-            "node",
-            """unhex(md5(concat_ws(':', place div 2, left(node, place div 2),
-                substring(node, (place + 1) div 2 + 1)))) AS cut""",
-        )
+    cuts = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place").selectExpr(
+        "node",
+        "xxhash64(left(text, place div 2)) AS before",
+        "xxhash64(substring(text, (place + 1) div 2 + 1)) AS after",
     )
     shared = (
-        cuts.groupBy("cut")
+        cuts.groupBy("before", "after")
         .agg(F.expr("min(node) AS root"), F.expr("count(*) AS texts"))
         .where("texts > 1")
     )
-    return join_on(cuts, shared, ["cut"]).where("node != root").select("node", "root").distinct()
+    links = join_on(cuts, shared, ["before", "after"]).where("node != root")
+    return links.select("node", "root").distinct()
 
 
 def connected_roots(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import moment_literal
 from tillfold.jobs.loading import merge_exports, save_sales, update_item_days
-from tillfold.jobs.uploads import audit_uploads, load_uploads, uploaded_sales
+from tillfold.jobs.uploads import audit_uploads, faulty_files, load_uploads, uploaded_sales
 from tillfold.operators import audits, exports
 from tillfold.operators.cleaning import clean_sales, typed_rows
 from tillfold.operators.periods import batch_number
@@ -27,14 +27,20 @@ def load_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return save_sales(raw, OutputFolder.at(spark, output_dir))
 
 
-def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales in the uploaded CSV files. Also takes a plain folder of such files."""
-    return uploaded_sales(load_uploads(read_uploads(spark, data_dir), only="csv"))
+def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed sales in the uploaded CSV files, or in a plain folder of them.
 
+    Saves the files that are unreadable or lack a column as ``faulty_csv_files``.
+    """
+    return _load_files(spark, data_dir, output_dir, "csv")
+
+
+def load_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed sales in the uploaded workbooks, or in a plain folder of them.
 
-def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales in the uploaded workbooks. Also takes a plain folder of such files."""
-    return uploaded_sales(load_uploads(read_uploads(spark, data_dir), only="xlsx"))
+    Saves the files that are unreadable or lack a column as ``faulty_xlsx_files``.
+    """
+    return _load_files(spark, data_dir, output_dir, "xlsx")
 
 
 def csv_folder_totals(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -99,3 +105,9 @@ def incremental_item_days(
         settled = F.col("exported_at") < moment_literal(latest - timedelta(days=recent_days))
         update_item_days(raw.where(settled), folder)
     return update_item_days(raw, folder).read()
+
+
+def _load_files(spark: SparkSession, data_dir: str, output_dir: str | None, only: str) -> DataFrame:
+    records = load_uploads(read_uploads(spark, data_dir), only)
+    OutputFolder.at(spark, output_dir).save_table(f"faulty_{only}_files", faulty_files(records))
+    return uploaded_sales(records)

@@ -1,14 +1,19 @@
 """The items that the stores' social posts feature, and the posts' words."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.jobs.posts import write_posts_once
+from tillfold.models.chat import ChatModel
 from tillfold.operators import posts
 from tillfold.operators.generation import TextGenerator
 from tillfold.operators.stores import BY_STORE, all_stores, with_language
 from tillfold.plans import _data
 from tillfold.session import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def post_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item that each of a store's three posts features, with its units and revenue."""
@@ -38,6 +43,23 @@ def generated_posts(
     return written.select("store_id", "content_type", "lang", "origin", "text")
 
 
+def model_written_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each store's three posts, written by the language model that the session's settings name.
+
+    ``origin`` is "template" wherever the model gave no usable post, and throughout if none is
+    named; see ``ChatModel.from_settings``. A later run asks again for just those.
+    """
+    model = ChatModel.from_settings(spark)
+    if model is None:
+        log.warning("No language model is set, so every post comes from its template")
+    written = write_posts_once(
+        post_drafts(spark, data_dir), model, output_folder(spark, output_dir), retry_templates=True
+    )
+    return written.select("store_id", "content_type", "lang", "item_name", "origin", "text")
+
+
 def daily_special_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily-special post in both languages for every item sold anywhere."""
     return _worded(posts.every_daily_special(_data.sales(spark, data_dir)), data_dir).select(

@@ -23,7 +23,7 @@ def weekly_report(
     week_end: date | str | None = None,
 ) -> DataFrame:
     """Each store's weekly sales report. Saves the reports that have data, and their chart data."""
-    inputs, output = Inputs.at(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
     return run_suite(REPORT, inputs, output, lang, week_end)[REPORT]
 
 
@@ -31,7 +31,7 @@ def menu_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None
 ) -> DataFrame:
     """Each store's menu analysis. Saves the analyses that have data, and their chart data."""
-    inputs, output = Inputs.at(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
     return run_suite(MENU, inputs, output, lang)[MENU]
 
 
@@ -39,7 +39,7 @@ def social_content(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None
 ) -> DataFrame:
     """Each store's three posts, from templates. Saves them by content type and language."""
-    inputs, output = Inputs.at(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
     return run_suite(SOCIAL, inputs, output, lang)[SOCIAL]
 
 
@@ -52,7 +52,7 @@ def full_suite(
 ) -> DataFrame:
     """Run all three jobs, or the one that ``command`` names, and read every saved text back."""
     output = OutputFolder.at(spark, output_dir)
-    run_suite(command, Inputs.at(spark, data_dir), output, lang)
+    run_suite(command, _inputs(spark, data_dir), output, lang)
     return output.saved_texts()
 
 
@@ -80,6 +80,10 @@ def replace_saved_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Serve all run requests, and give the saved table of each store's last requested outputs."""
-    inputs, output = Inputs.at(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
     saved = serve_requests(_data.requests(spark, data_dir), inputs, output.path, batches)
     return saved.drop("requested_at")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    return Inputs.around(_data.till_rows(spark, data_dir), data_dir)

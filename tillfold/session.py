@@ -20,6 +20,9 @@ def session_builder() -> SparkSession.Builder:
         # Till rows compress to a few bytes each, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Lets a long-running stream shed the checkpoints of the batches it has finished.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     })
 

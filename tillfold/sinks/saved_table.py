@@ -1,5 +1,6 @@
 """Merge batches into a partitioned Parquet table, safely across stops and restarts."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -52,20 +53,30 @@ class SavedTable:
         self._finish_pending()
         return self._applied.names()
 
-    def merge(self, batch: DataFrame, combine: Combine, batch_id: str | None = None) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Combine,
+        batch_id: str | None = None,
+        touched: Sequence | None = None,
+    ) -> None:
         """Combine a batch with the saved rows of the partitions that it touches.
 
         Give a ``batch_id`` unless merging the same batch twice is harmless. ``combine`` must leave
-        at least one row in every partition that the batch touches.
+        at least one row in each of those partitions. The batch is staged to find them, unless the
+        caller names them as ``touched``.
         """
-        self._finish_pending()
         batch_id = batch_id or uuid.uuid4().hex
+        if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
+            raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
+        self._finish_pending()
         if (self._applied / batch_id).exists():
             return
         if not self._applied.exists():
             self._publish(combine(self.read(), batch), batch_id, overwrite="static")
             return
-        batch, touched = self.stage_batch(batch)
+        if touched is None:
+            batch, touched = self.stage_batch(batch)
         pending = self._pending / f"{batch_id}.{uuid.uuid4().hex}"
         combine(self.read(touched), batch).write.parquet(pending.path)
         self._finish_pending()

@@ -1,115 +1,100 @@
-"""Live figures per store, worked out again for just the stores that a batch touches."""
+"""Live figures per store, worked out again for just the stores that a batch touches.
 
-from abc import abstractmethod
+Each keeps two tables: running ``sums`` of the sales, and the ``board`` that is read off them.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillfold.functions.arithmetic import sums
 from tillfold.functions.dates import WEEK
-from tillfold.operators.cleaning import clean_sales, named
+from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.joins import join_on
-from tillfold.operators.periods import latest_days
+from tillfold.operators.menu import item_totals
+from tillfold.operators.periods import days_up_to, latest_dates
+from tillfold.operators.staging import stage_and_measure
 from tillfold.operators.stores import BY_STORE
-from tillfold.operators.weekly import weekly_metrics
-from tillfold.sinks.saved_table import SavedTable, regrouping, replacing, store_bucket
+from tillfold.operators.weekly import KEY_FIGURES, item_weeks, week_figures
+from tillfold.sinks.saved_table import SavedTable, adding, replacing, store_bucket
 from tillfold.streaming.live_table import LiveTable
 
 
-class _StoreBoard(LiveTable):
-    """Keeps two tables: running ``sums`` of the sales, and the ``board`` that is read off them."""
+class LiveWeeklyMetrics(LiveTable):
+    """Each store's weekly key figures, for the week that ends at its latest date so far.
+
+    That date never moves back, so rows from more than two weeks before it are not kept.
+    """
 
-    sums_schema: str
-    board_schema: str
+    name = "live_weekly_metrics"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sums, self.board = (
-            SavedTable(spark, f"{self.folder}/{name}", f"{schema}, bucket int", "bucket")
-            for name, schema in (("sums", self.sums_schema), ("board", self.board_schema))
+        item_days = (
+            "store_id bigint, sale_date date, item_name string, quantity bigint,"
+            " revenue decimal(38,4)"
         )
-
-    @abstractmethod
-    def _sales(self, raw: DataFrame) -> DataFrame:
-        """The sales of a batch that count."""
-
-    @abstractmethod
-    def _sum_up(self, sales: DataFrame) -> DataFrame:
-        """Reduce sales, or earlier sums, to what the board will ever need of them."""
-
-    @abstractmethod
-    def _figures(self, sums: DataFrame) -> DataFrame:
-        """The board's rows for the stores in ``sums``."""
+        figures = (
+            "store_id bigint, total_revenue decimal(38,4), total_qty bigint, avg_daily double,"
+            " wow_change double, top_seller string, slow_mover string, rising_star string,"
+            " rising_star_pct double, start_date date, end_date date, bucket int"
+        )
+        self.sums = SavedTable(spark, f"{self.folder}/sums", item_days, "sale_date")
+        self.board = SavedTable(spark, f"{self.folder}/board", figures, "bucket")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        def sum_up(sales: DataFrame) -> DataFrame:
-            return self._sum_up(sales).withColumn("bucket", store_bucket())
-
-        fresh, buckets = self.sums.stage_batch(sum_up(self._sales(batch)))
-        self.sums.merge(fresh, regrouping(sum_up), str(batch_id))
-        stores = fresh.select("store_id").distinct()
-        figures = self._figures(join_on(self.sums.read(buckets), stores, BY_STORE, "left_semi"))
-        self.board.merge(
-            figures.withColumn("bucket", store_bucket()), replacing("store_id"), str(batch_id)
+        sales, days = clean_sales(batch), 2 * WEEK
+        ends, end_dates = stage_and_measure(
+            latest_dates(sales, BY_STORE)
+            .join(self.board.read(), "store_id", "left")
+            .selectExpr("store_id", "greatest(week_end, end_date) AS week_end"),
+            F.collect_set("week_end"),
         )
+        key = ("store_id", "sale_date", "item_name")
+        fresh = days_up_to(sales, ends, days, BY_STORE).groupBy(*key).agg(*sums("quantity", "revenue"))
+        self.sums.merge(fresh, adding(*key), str(batch_id))
+
+        needed = {end - timedelta(back) for end in end_dates for back in range(min(days, end.toordinal()))}
+        weeks = days_up_to(self.sums.read(needed), ends, days, BY_STORE)
+        figures = week_figures(item_weeks(weeks, BY_STORE), BY_STORE)
+        board = figures.select("store_id", *KEY_FIGURES, store_bucket().alias("bucket"))
+        self.board.merge(board, replacing("store_id"), str(batch_id))
 
     def read(self) -> DataFrame:
         return self.board.read().drop("bucket")
 
 
-class LiveWeeklyMetrics(_StoreBoard):
-    """Each store's weekly key figures, for the week that ends at its latest date so far.
-
-    That date never moves back, so sums older than two weeks before it are let go.
-    """
-
-    name = "live_weekly_metrics"
-    sums_schema = (
-        "store_id bigint, sale_date date, item_name string, quantity bigint, revenue decimal(38,4)"
-    )
-    board_schema = (
-        "store_id bigint, total_revenue decimal(38,4), total_qty bigint, avg_daily double,"
-        " wow_change double, top_seller string, slow_mover string, rising_star string,"
-        " rising_star_pct double, start_date date, end_date date"
-    )
-
-    def _sales(self, raw: DataFrame) -> DataFrame:
-        return clean_sales(raw)
-
-    def _sum_up(self, sales: DataFrame) -> DataFrame:
-        weeks = latest_days(sales, 2 * WEEK, BY_STORE)
-        return _units_and_revenue(weeks, "store_id", "sale_date", "item_name")
-
-    def _figures(self, sums: DataFrame) -> DataFrame:
-        return weekly_metrics(sums, BY_STORE)
-
-
-class LiveTopSellers(_StoreBoard):
+class LiveTopSellers(LiveTable):
     """Each store's most ordered items. All items are summed, as refunds can bring any one back."""
 
     name = "live_top_sellers"
-    sums_schema = "store_id bigint, item_name string, quantity bigint, revenue decimal(38,4)"
-    board_schema = (
-        "store_id bigint, position int, item_name string, sold bigint, revenue decimal(38,4)"
-    )
-    length = 3
 
-    def _sales(self, raw: DataFrame) -> DataFrame:
-        return named(clean_sales(raw))
+    def __init__(self, spark: SparkSession, folder: str, length: int = 3) -> None:
+        super().__init__(spark, folder)
+        item = "item_name string, sold bigint, revenue decimal(38,4), bucket int"
+        self.sums = SavedTable(spark, f"{self.folder}/sums", f"store_id bigint, {item}", "bucket")
+        self.board = SavedTable(
+            spark, f"{self.folder}/board", f"store_id bigint, position int, {item}", "bucket"
+        )
+        self.length = length
 
-    def _sum_up(self, sales: DataFrame) -> DataFrame:
-        return _units_and_revenue(sales, "store_id", "item_name")
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        fresh, buckets = self.sums.stage_batch(
+            item_totals(clean_sales(batch), BY_STORE)
+            .withColumnsRenamed({"total_quantity": "sold", "total_revenue": "revenue"})
+            .withColumn("bucket", store_bucket())
+        )
+        self.sums.merge(fresh, adding("bucket", "store_id", "item_name"), str(batch_id), buckets)
 
-    def _figures(self, sums: DataFrame) -> DataFrame:
+        stores = fresh.select("store_id").distinct()
+        items = join_on(self.sums.read(buckets), stores, BY_STORE, "left_semi")
         # Spark applies a limit on the row number in each task before the shuffle, so a long menu
         # never gathers in one place.
-        by_units = Window.partitionBy("store_id").orderBy(F.desc("quantity"), "item_name")
-        placed = sums.withColumn("position", F.row_number().over(by_units))
-        return placed.where(F.col("position") <= self.length).selectExpr(
-            "store_id", "position", "item_name", "quantity AS sold", "revenue"
-        )
+        by_units = Window.partitionBy("store_id").orderBy(F.desc("sold"), "item_name")
+        placed = items.withColumn("position", F.row_number().over(by_units))
+        board = placed.where(F.col("position") <= self.length)
+        self.board.merge(board, replacing("store_id"), str(batch_id))
 
-
-def _units_and_revenue(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(
-        F.expr("sum(quantity) AS quantity"), F.expr("sum(revenue) AS revenue")
-    )
+    def read(self) -> DataFrame:
+        return self.board.read().drop("bucket")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.arithmetic import sums
 from tillfold.functions.dates import WEEK
 from tillfold.jobs.uploads import load_uploads
 from tillfold.operators.cleaning import clean_sales, dated
@@ -41,8 +42,8 @@ class UploadedTotals(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"store_id bigint, sale_date date, uploaded_at timestamp_ntz, file_id bigint, {_TOTALS_SCHEMA}"
-        self.days = SavedTable(spark, self.folder, schema, "sale_date")
+        keys = "store_id bigint, sale_date date, uploaded_at timestamp_ntz, file_id bigint"
+        self.days = SavedTable(spark, self.folder, f"{keys}, {_TOTALS_SCHEMA}", "sale_date")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         per_file = _totals(dated(load_uploads(batch)), *_STORE_DAY, "uploaded_at", "file_id")
@@ -67,18 +68,17 @@ class SlidingWeeks(LiveTable):
         self.outlets = outlets
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in _TOTALS]
         key = ("month", "window_end", "sales_area", "category")
         per_store = _totals(clean_sales(batch).where("category IS NOT NULL"), *_STORE_DAY, "category")
         windows = (
             with_area(per_store, self.outlets)
             .groupBy("sale_date", "sales_area", "category")
-            .agg(*sums)
+            .agg(*sums(*_TOTALS))
             .withColumn("ahead", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
             .withColumn("window_end", F.date_add("sale_date", "ahead"))
             .withColumn("month", F.trunc("window_end", "month"))
             .groupBy(*key)
-            .agg(*sums)
+            .agg(*sums(*_TOTALS))
         )
         self.windows.merge(windows, adding(*key), str(batch_id))
 
