@@ -36,7 +36,7 @@ def test_both_ways_match_plain_python(request, session, by):
         expected.append(
             (name, place, sum(values[:place]), rank, 2 * statistics.median(values), len(group))
         )
-    assert groups.oversized == (session == "cramped")
+    assert (groups.large is not None) == (session == "cramped")
     assert rows_of(found) == expected
 
 
@@ -49,8 +49,10 @@ def test_a_group_of_ties_is_spread_over_tasks(cramped):
     assert placed.rows.where("place != id + 1").isEmpty()
 
 
-def test_many_small_groups_are_not_oversized(cramped):
-    assert not Groups.of(cramped.range(100).selectExpr("id div 2 AS shop"), ["shop"]).oversized
+def test_only_large_groups_are_set_apart(cramped):
+    assert Groups.of(cramped.range(100).selectExpr("id div 2 AS shop"), ["shop"]).large is None
+    mixed = Groups.of(cramped.range(100).selectExpr("if(id < 97, id, NULL) AS shop"), ["shop"])
+    assert (mixed.small.count(), rows_of(mixed.large)) == (97, [(None,)] * 3)
 
 
 @pytest.mark.parametrize("session, strategy", [("spark", "BroadcastHashJoin"), ("cramped", "SortMergeJoin")])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import day_bits, day_span
 from tillfold.operators.cleaning import named
-from tillfold.operators.joins import join_on, stage_and_size
+from tillfold.operators.joins import broadcast_if_small, join_on, stage_and_size
 from tillfold.operators.periods import latest_days
 from tillfold.operators.prices import day_prices
 from tillfold.operators.staging import stage
@@ -31,23 +31,26 @@ def item_appeal(sales: DataFrame, sweeps: int = 20) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.expr("sum(units) AS units"), F.expr("sum(bit_count(days)) AS days"))
     )
-    fitted = F.expr("sum(units) / sum(days * factor)")
-    fits_broadcast = {}
+    # The sweeps join and group on a number, which is several times cheaper than on a name.
+    items = pairs.select("item_name").distinct().withColumn("item_id", F.monotonically_increasing_id())
+    items = broadcast_if_small(items)
+    pairs = stage(pairs.join(items, "item_name").drop("item_name"))
 
-    def refit(weighted: DataFrame, key: str, step: int) -> DataFrame:
-        factors = weighted.groupBy(key).agg(fitted.alias("factor"))
-        if key not in fits_broadcast or step % _STEPS_PER_CHECKPOINT == 0:
-            factors, (fits_broadcast[key], _) = stage_and_size(factors)
-        return join_on(pairs, F.broadcast(factors) if fits_broadcast[key] else factors, [key])
+    fitted = F.expr("sum(units) / sum(days * factor)")
+    sized, fits_broadcast = pairs.withColumn("factor", F.lit(1.0)), {}
+    for step, key in enumerate(["item_id", "store_id"] * (sweeps - 1)):
+        factors = sized.groupBy(key).agg(fitted.alias("factor"))
+        if not fits_broadcast.get(key) or step % _STEPS_PER_CHECKPOINT == 0:
+            factors, size = stage_and_size(factors)
+            fits_broadcast[key] = size.fits_broadcast
+        sized = pairs.join(F.broadcast(factors) if fits_broadcast[key] else factors, key)
 
-    sized = pairs.withColumn("factor", F.lit(1.0))
-    for step, key in enumerate(["item_name", "store_id"] * (sweeps - 1)):
-        sized = refit(sized, key, step)
-    return sized.groupBy("item_name").agg(
+    appeals = sized.groupBy("item_id").agg(
         F.expr("count(*) AS store_count"),
         F.expr("sum(units) / sum(days) AS raw_rate"),
         fitted.alias("appeal"),
     )
+    return items.join(appeals, "item_id").drop("item_id")
 
 
 def price_elasticity(sales: DataFrame, factor: int = 3) -> DataFrame:

@@ -78,23 +78,22 @@ def forecast_item_units(sales: DataFrame) -> Forecasts:
     latest = latest_date(sales)
     origins = [_FUTURE, _TESTED]
     recent = named(latest_days(sales, _TESTED + _HISTORY_WEEKS * WEEK, week_end=latest))
-    stores = _store_outlook(_daily_series(recent, "quantity"), origins, latest).drop("actual", "naive")
-    days = _item_shares(recent, origins).withColumn("ahead", F.expr(f"explode(sequence(1, {WEEK}))"))
-    share = F.when(is_weekend("sale_date"), F.col("weekend_share")).otherwise(F.col("workday_share"))
-    forecasts = join_on(days, stores, ["store_id", "origin", "ahead"]).select(
-        "origin",
-        "store_id",
-        "item_name",
-        "sale_date",
-        F.expr("get(last_days, origin - ahead) AS actual_qty"),
-        F.expr(f"get(last_days, origin - ahead + {WEEK}) AS naive_qty"),
-        (F.col("forecast") * share).alias("forecast_qty"),
-    )
-    forecasts = stage(forecasts)
-    return Forecasts(
-        forecasts.where(F.col("origin") == _TESTED).drop("origin"),
-        forecasts.where(F.col("origin") == _FUTURE).drop("origin", "actual_qty", "naive_qty"),
+    stores = (
+        _store_outlook(_daily_series(recent, "quantity"), origins, latest)
+        .groupBy("store_id", "origin")
+        .agg(F.expr("collect_list(struct(ahead, sale_date, forecast)) AS week"))
     )
+    items = stage(join_on(_item_shares(recent, origins), stores, ["store_id", "origin"]))
+    share = F.when(is_weekend("sale_date"), F.col("weekend_share")).otherwise(F.col("workday_share"))
+
+    def by_day(origin: int, *known: str) -> DataFrame:
+        days = items.where(F.col("origin") == origin).select("*", F.inline("week"))
+        return days.withColumn("forecast_qty", F.col("forecast") * share).selectExpr(
+            "store_id", "item_name", "sale_date", *known, "forecast_qty"
+        )
+
+    actual, naive = (f"last_days[{weeks * WEEK} - ahead]" for weeks in (1, 2))
+    return Forecasts(by_day(_TESTED, f"{actual} AS actual_qty", f"{naive} AS naive_qty"), by_day(_FUTURE))
 
 
 def _daily_series(recent: DataFrame, amount: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _search(mixes: DataFrame, targets: DataFrame, count: int) -> DataFrame:
 
     A cell is cut into blocks on either side as soon as it is too large for one task.
     """
-    most = max(1, limit(mixes.sparkSession, MAX_ROWS_PER_TASK) // 10)
+    most = max(1, limit(mixes.sparkSession, MAX_ROWS_PER_TASK) // 5)
     sides = mixes.selectExpr("cell", "true AS asks").union(targets.selectExpr("cell", "false"))
     # One row per pivot at most.
     blocks = F.broadcast(

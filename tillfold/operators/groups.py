@@ -1,45 +1,55 @@
 """Positions, ranks, medians and totals within groups of any size.
 
 A window function sends each group through one task. That is right for a store with fifty dishes
-and wrong for a delivery service with millions, or for the chain's whole catalogue. ``Groups``
-measures the largest group first. Up to ``spark.tillfold.maxRowsPerTask`` rows it uses plain
-windows; beyond that it spreads the large groups over many tasks and passes only subtotals between
-them. Both ways give the same, exact result.
+and wrong for a delivery service with millions, or for the chain's whole catalogue. So ``Groups``
+counts first. Groups of up to ``spark.tillfold.maxRowsPerTask`` rows use plain windows. Larger ones
+are set apart and spread over many tasks, which exchange only subtotals. Both ways are exact.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import or_zero
-from tillfold.operators.joins import broadcast_if_small, join_on
+from tillfold.operators.joins import broadcast_if_small, join_on, look_up
 from tillfold.operators.staging import stage, stage_and_measure
 from tillfold.session import MAX_ROWS_PER_TASK, limit
 
-_ONLY_GROUP = "_only_group"
+Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Aggregated rows in groups. Each method adds columns; ``select`` gives a DataFrame again."""
+    """Aggregated rows in groups. Each method adds columns; ``rows`` is a DataFrame again."""
 
-    rows: DataFrame
     by: tuple[str, ...]
-    oversized: bool
-    is_staged: bool = False
+    small: DataFrame
+    large: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str]) -> "Groups":
-        """Stage the rows and measure their groups. Without ``by`` all rows form one group."""
-        keys = tuple(by) or (_ONLY_GROUP,)
-        keyed = rows if by else rows.withColumn(_ONLY_GROUP, F.lit(0))
+        """Stage the rows and set the large groups apart. Without ``by`` all rows form one group."""
+        keys = tuple(by) or ("_only_group",)
+        keyed = rows if by else rows.withColumn(keys[0], F.lit(0))
+        staged, count = stage_and_measure(keyed, F.count("*"))
         most = limit(rows.sparkSession, MAX_ROWS_PER_TASK)
-        staged, size = stage_and_measure(keyed, F.count("*"))
-        if by and size > most:
-            [size] = staged.groupBy(*keys).count().agg(F.max("count")).first()
-        return cls(staged, keys, oversized=size > most, is_staged=True)
+        if count <= most:
+            return cls(keys, staged)
+        if not by:
+            return cls(keys, staged.limit(0), staged)
+        large_keys = broadcast_if_small(staged.groupBy(*keys).count().where(F.col("count") > most))
+        if large_keys.isEmpty():
+            return cls(keys, staged)
+        small, large = (join_on(staged, large_keys, keys, how) for how in ("left_anti", "left_semi"))
+        return cls(keys, small, large)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups, with every column added so far."""
+        return self.small if self.large is None else self.small.unionByName(self.large)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The chosen columns of all rows."""
@@ -47,64 +57,29 @@ class Groups:
 
     def staged(self) -> "Groups":
         """Stage the columns added so far, for rows that will be read more than once."""
-        return self if self.is_staged else replace(self, rows=stage(self.rows), is_staged=True)
+        return self._apply(stage, stage)
 
     def with_columns(self, **columns: Column) -> "Groups":
         """Add columns that depend on their own row alone."""
-        return self._with_rows(self.rows.withColumns(columns))
+        return self._apply(lambda rows: rows.withColumns(columns), lambda rows: rows.withColumns(columns))
 
     def with_totals(self, *within: str, **aggregates: Column) -> "Groups":
-        """Add aggregates over each row's group, or over its part that is equal in ``within``.
-
-        Oversized groups get theirs from an ordinary aggregation, of which there is at most one
-        row per task's worth of input. Their rows pass the window one by one, in any task.
-        """
+        """Add aggregates over each row's group, or over its part that is equal in ``within``."""
         keys = [*self.by, *within]
-        if not self.oversized:
-            group = Window.partitionBy(*keys)
-            return self.with_columns(**{name: agg.over(group) for name, agg in aggregates.items()})
-        rows = self.staged().rows
-        is_large = F.count("*") > limit(rows.sparkSession, MAX_ROWS_PER_TASK)
-        totals = F.struct(*(agg.alias(name) for name, agg in aggregates.items()))
-        large = rows.groupBy(*keys).agg(F.when(is_large, totals).alias("_large")).dropna(subset="_large")
-        in_large = F.isnotnull("_large")
-        group = Window.partitionBy(*keys, F.when(in_large, F.xxhash64(*rows.columns)))
-        columns = {
-            name: F.when(in_large, F.col("_large")[name]).otherwise(agg.over(group))
-            for name, agg in aggregates.items()
-        }
-        joined = join_on(rows, broadcast_if_small(large), keys, "left")
-        return self._with_rows(joined.withColumns(columns).drop("_large"))
-
-    def with_running_totals(self, order: Sequence[Column | str], **amounts: Column) -> "Groups":
-        """Add the sums of non-null amounts up to and including each row of a group, in ``order``.
-
-        With oversized groups, all rows are cut into sorted slices of even size. Each slice is
-        summed on its own, and what its first group holds in earlier slices is added on.
-        """
-        if not self.oversized:
-            return self.with_columns(**_running_sums(self.by, order, amounts))
-        # Staging pins the slices, whose sampled bounds would differ from one reader to the next.
-        in_order = self.rows.repartitionByRange(*self.by, *order)
-        sliced, last_slice = stage_and_measure(
-            in_order.withColumn("_slice", F.spark_partition_id()), F.max("_slice")
-        )
-        keys = [*self.by, "_slice"]
-        earlier = Window.partitionBy(*self.by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: f"_carried_{name}" for name in amounts}
-        offsets = sliced.groupBy(*keys).agg(
-            *(F.sum(F.sum(amounts[name])).over(earlier).alias(carried[name]) for name in amounts)
+        group = Window.partitionBy(*keys)
+        return self._apply(
+            lambda rows: rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()}),
+            lambda rows: _totals_by_join(rows, keys, aggregates),
         )
-        one_per_slice = F.broadcast(offsets.dropna(subset=list(carried.values())))
-        within_slices = sliced.repartitionById(last_slice + 1, "_slice").withColumns(
-            _running_sums(keys, order, amounts)
-        )
-        rows = join_on(within_slices, one_per_slice, keys, "left").withColumns(
-            {name: F.col(name) + or_zero(carried[name]) for name in amounts}
+
+    def with_running_totals(self, order: Order, **amounts: Column) -> "Groups":
+        """Add the sums of non-null amounts up to and including each row of a group, in ``order``."""
+        return self._apply(
+            lambda rows: _running_totals(rows, self.by, order, amounts),
+            lambda rows: _running_totals_in_slices(rows, self.by, order, amounts),
         )
-        return self._with_rows(rows.drop("_slice", *carried.values()))
 
-    def with_position(self, name: str, order: Sequence[Column | str]) -> "Groups":
+    def with_position(self, name: str, order: Order) -> "Groups":
         """Number each group's rows from 1. ``order`` must leave no ties."""
         return self.with_running_totals(order, **{name: F.lit(1)})
 
@@ -125,12 +100,40 @@ class Groups:
         )
         return middles.with_columns(**{name: F.expr("CAST(_lower AS DECIMAL(38,4)) + _upper")})
 
-    def _with_rows(self, rows: DataFrame) -> "Groups":
-        return replace(self, rows=rows, is_staged=False)
-
-
-def _running_sums(
-    keys: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column]
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    def _apply(self, to_small: Step, to_large: Step) -> "Groups":
+        return Groups(self.by, to_small(self.small), None if self.large is None else to_large(self.large))
+
+
+def _totals_by_join(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+    rows = stage(rows)
+    totals = rows.groupBy(*keys).agg(*(agg.alias(name) for name, agg in aggregates.items()))
+    return look_up(rows.drop(*aggregates), totals, keys)
+
+
+def _running_totals(
+    rows: DataFrame, by: Sequence[str], order: Order, amounts: dict[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+def _running_totals_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Order, amounts: dict[str, Column]
+) -> DataFrame:
+    """Cut the sorted rows into even slices, sum within each, and add what earlier slices hold."""
+    # Staging pins the slices, whose sampled bounds would differ from one reader to the next.
+    in_order = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = stage_and_measure(in_order, F.max("_slice"))
+    keys, carried = [*by, "_slice"], {name: f"_carried_{name}" for name in amounts}
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys).agg(
+        *(F.sum(F.sum(amount)).over(earlier).alias(carried[name]) for name, amount in amounts.items())
+    )
+    # Only a slice's first group can have begun in an earlier one, so this has a row per slice at most.
+    continued = F.broadcast(offsets.dropna(subset=list(carried.values())))
+    within = _running_totals(sliced.repartitionById(last_slice + 1, "_slice"), keys, order, amounts)
+    return (
+        join_on(within, continued, keys, "left")
+        .withColumns({name: F.col(name) + or_zero(carried[name]) for name in amounts})
+        .drop("_slice", *carried.values())
+    )

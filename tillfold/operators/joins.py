@@ -10,6 +10,7 @@ from tillfold.operators.staging import stage_and_measure
 from tillfold.session import MAX_BROADCAST_BYTES, limit
 
 _BYTES_PER_FIELD = 24
+_SALTS = 4096
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,11 +32,11 @@ class Size(NamedTuple):
 
 
 def stage_and_size(table: DataFrame) -> tuple[DataFrame, Size]:
-    """Stage a table of flat columns, and hold it against ``spark.tillfold.maxBroadcastBytes``."""
+    """Stage a table, and hold its size against ``spark.tillfold.maxBroadcastBytes``."""
     lengths = [
-        f"coalesce(octet_length(`{name}`), 0)"
+        f"coalesce(octet_length(string(`{name}`)), 0)"
         for name, kind in table.dtypes
-        if kind in ("string", "binary")
+        if kind.startswith(("string", "binary", "struct", "array", "map"))
     ]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths])
     any_null = " OR ".join(f"`{name}` IS NULL" for name in table.columns)
@@ -52,3 +53,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     staged, size = stage_and_size(table)
     return F.broadcast(staged) if size.fits_broadcast else staged
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table with one row per key to staged rows, without gathering any key in one task.
+
+    A table too large to broadcast is joined on a salt as well. Each of its rows is copied only for
+    the salts that occur with its key, so rare keys cost nothing extra.
+    """
+    table, size = stage_and_size(table)
+    if size.fits_broadcast:
+        return join_on(rows, F.broadcast(table), keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(_SALTS)))
+    copies = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_on(salted, copies, [*keys, "_salt"]).drop("_salt")

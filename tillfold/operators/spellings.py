@@ -27,13 +27,13 @@ def spelling_clusters(sales: DataFrame) -> DataFrame:
     roots = texts.join(connected_roots(one_edit_links(texts)), "node", "left")
     members = join_on(names, roots.selectExpr("text", "coalesce(root, node) AS root"), ["text"])
     clusters = Groups.of(members, ["root"]).with_totals(
-        most_used=leader("row_count", "item_name"),
+        canonical_name=leader("row_count", "item_name"),
         cluster_size=F.count("*"),
         cluster_revenue=F.sum("revenue"),
     )
     return clusters.select(
         "item_name",
-        F.expr("most_used.item_name AS canonical_name"),
+        F.expr("canonical_name.item_name AS canonical_name"),
         "row_count",
         "cluster_size",
         "cluster_revenue",

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_TASK = "spark.tillfold.maxRowsPerTask"
 MAX_BROADCAST_BYTES = "spark.tillfold.maxBroadcastBytes"
-_DEFAULT_LIMITS = {MAX_ROWS_PER_TASK: 250_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+_DEFAULT_LIMITS = {MAX_ROWS_PER_TASK: 50_000, MAX_BROADCAST_BYTES: 64 * 2**20}
 
 
 def session_builder() -> SparkSession.Builder:
