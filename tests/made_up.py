@@ -161,7 +161,11 @@ def awkward_till_rows():
                     for line_no, dish in enumerate(draw.choices(menu, k=len(menu) * 2 // 3 + 1))
                 ]
                 rows += lines * (2 if draw.random() < 0.1 else 1)
-    return rows
+    sold_out = [
+        (-offset, 0, 2, 29, datetime(2025, 4, 30), str(day(offset)), "Bun", "Mains", "1", "0.5", None)
+        for offset in range(30, 55)
+    ]
+    return rows + sold_out
 
 
 def awkward_tables():

@@ -12,6 +12,8 @@ from tillfold.jobs.posts import write_posts_once
 from tillfold.plans import loading, posts, reporting, weekly
 from tillfold.plans.sql import statement, with_used
 from tillfold.sinks.outputs import OutputFolder
+from tillfold.sources.csv_folder import write_csv_folder
+from tillfold.sources.tables import read_table
 
 CHARTS = {
     "week_by_day": "daily_revenue",
@@ -56,6 +58,14 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, tmp_path, a
     assert not list(tmp_path.iterdir())
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path, awkward_dir):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales" / "ledger.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        loading.load_sales(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "sales" / "ledger.csv").exists()
+
+
 def test_the_request_queue_can_be_cut_anywhere_and_served_again(spark, tmp_path, awkward_dir):
     expected = run_sql(statement("replace_saved_outputs"), awkward_dir)
     for batches in (3, 1):
@@ -128,6 +138,21 @@ def test_the_command_line_reports_on_a_single_file(spark, tmp_path):
     assert "5 Orders Of Fish Pie" in texts["plain/social/store_id=1/content_type=top_seller/lang=sr"]
 
 
+@pytest.mark.parametrize("kind", ["exports", "parquet"])
+def test_the_jobs_also_read_csv_exports_and_the_typed_table(spark, tmp_path, awkward_dir, kind):
+    if kind == "parquet":
+        loading.load_sales(spark, awkward_dir, str(tmp_path))
+    else:
+        rows = read_table(spark, awkward_dir, "till_rows").withColumnRenamed("sale_date", "date")
+        write_csv_folder(rows, str(tmp_path / "sales"))
+
+    source = ["-i", str(tmp_path / "sales"), "--input-kind", kind, "--lookups", awkward_dir]
+    cli.main(["report", *source, "-o", str(tmp_path)])
+
+    saved = OutputFolder(spark, str(tmp_path)).saved_texts().drop("output_name")
+    assert_same(saved, run_sql(statement("weekly_report_text"), awkward_dir))
+
+
 def test_the_command_line_lists_and_runs_plans(spark, tmp_path, awkward_dir, capsys):
     cli.main(["plans"])
     assert "trading_gaps" in capsys.readouterr().out

@@ -24,6 +24,10 @@ def stop(*_, **__):
     raise Stop
 
 
+def stop_before_ticking_off(folder, name, mark=Folder.mark):
+    (stop if folder.path.endswith("/applied") else mark)(folder, name)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     saved = SavedTable(spark, str(tmp_path), SCHEMA, "part")
@@ -48,10 +52,17 @@ def test_a_batch_counts_once_and_rewrites_only_its_partitions(table, tmp_path):
     assert not list((tmp_path / "pending").iterdir())
 
 
-@pytest.mark.parametrize("owner, step", [(SavedTable, "_publish"), (Folder, "mark")])
-def test_a_stop_before_or_after_the_swap_loses_and_doubles_nothing(table, monkeypatch, owner, step):
+@pytest.mark.parametrize(
+    "crash",
+    [
+        (Folder, "mark_complete", stop),
+        (SavedTable, "_publish", stop),
+        (Folder, "mark", stop_before_ticking_off),
+    ],
+)
+def test_a_stop_at_any_step_loses_and_doubles_nothing(table, monkeypatch, crash):
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(owner, step, stop)
+        broken.setattr(*crash)
         add(table, "second", (2, 1), (3, 30))
 
     add(table, "third", (2, 100))
@@ -66,13 +77,14 @@ def test_a_partition_that_a_stop_left_broken_is_restored(table, tmp_path, monkey
     for file in (tmp_path / "rows" / "part=2").glob("*.parquet"):
         file.write_bytes(b"")
 
+    add(table, "second", (2, 1))
     assert rows_of(table.read()) == [(1, 10), (2, 21)]
 
 
 def test_a_stop_in_the_first_batch_leaves_an_empty_table(spark, tmp_path, monkeypatch):
     table = SavedTable(spark, str(tmp_path), SCHEMA, "part")
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(Folder, "mark", stop)
+        broken.setattr(Folder, "mark", stop_before_ticking_off)
         add(table, "first", (1, 10))
     assert rows_of(table.read()) == []
     add(table, "first", (1, 10))
@@ -91,7 +103,7 @@ def test_item_days_take_in_each_export_once(spark, tmp_path, awkward_dir, monkey
     raw = frame(spark, awkward_till_rows(), SCHEMAS["till_rows"])
     update_item_days(raw.where(raw.exported_at < date(2025, 4, 1)), str(tmp_path))
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(Folder, "mark", stop)
+        broken.setattr(Folder, "mark", stop_before_ticking_off)
         update_item_days(raw.where(raw.exported_at < date(2025, 4, 20)), str(tmp_path))
 
     for _ in range(2):

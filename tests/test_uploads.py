@@ -20,7 +20,7 @@ from tests.made_up import (
 from tillfold.plans import loading, reporting
 from tillfold.plans.steps.loading import scan_csv, scan_or_empty, scan_workbooks
 from tillfold.sources.csv_folder import read_csv_folder, write_csv_folder
-from tillfold.sources.file_formats import FILE_COLUMNS, read_csv, read_workbook
+from tillfold.sources.file_formats import FILE_COLUMNS, read_whole
 
 NOON = datetime(2025, 3, 10, 12)
 
@@ -30,6 +30,14 @@ def uploads_dir(folder, *files, **tables):
     return write_tables(folder, upload_files=rows, **tables)
 
 
+def read(content, file_format):
+    """The file's contents, which must be the same whether they are held or read a second time."""
+    (missing, held), (_, streamed) = (read_whole(content, file_format, most) for most in (100, 1))
+    records = list(held)
+    assert records == list(streamed)
+    return missing, records
+
+
 def as_csv(records):
     lines = (",".join('"' + (value or "").replace('"', '""') + '"' for value in row) for row in records)
     return "\r\n".join(lines).encode()
@@ -48,7 +56,7 @@ def test_csv_quoting_and_ragged_records():
         ' \n'
         '3'
     )
-    assert read_csv(content.encode()) == (
+    assert read(content.encode(), "csv") == (
         ["category", "unit_price"],
         [
             [1, "d1", 'a,"b"\r\n\r\nc', None, "1", None],
@@ -60,10 +68,16 @@ def test_csv_quoting_and_ragged_records():
 
 
 def test_a_very_long_csv_field_stays_whole():
-    _, [record] = read_csv(b"item_name\n" + b"x" * 1_000_000)
+    _, [record] = read(b"item_name\n" + b"x" * 1_000_000, "csv")
     assert len(record[2]) == 1_000_000
 
 
+@pytest.mark.parametrize("ending", [b'"open', b'"open\n', b"\xff", b"\xc4"])
+def test_a_fault_at_the_end_of_a_long_file_shows_before_any_record(ending):
+    with pytest.raises(ValueError):
+        read_whole(b"date\n" + b"2025-03-03\n" * 5000 + ending, "csv", most_held=10)
+
+
 def test_workbook_cell_kinds():
     strings = "<si><t>date</t></si><si><r><t>Fish </t></r><r><t>Pie</t></r><rPh><t>hint</t></rPh></si>"
     rows = (
@@ -76,7 +90,7 @@ def test_workbook_cell_kinds():
         '<row r="7">' + text_cell("A7", "45719") + '<c r="C7" t="e"><v>#REF!</v></c></row>'
         '<row><c><v>60</v></c><c/><c t="str"><f>A1</f><v>Tea</v></c></row>'
     )
-    assert read_workbook(workbook(rows, strings)) == (
+    assert read(workbook(rows, strings), "xlsx") == (
         ["category"],
         [
             [1, "2025-03-03", "Fish Pie", None, "3", "2.4999999999999996"],
@@ -84,7 +98,7 @@ def test_workbook_cell_kinds():
             [7, None, "Tea", None, None, None],
         ],
     )
-    _, records = read_workbook(workbook(rows, strings, from_1904=True))
+    _, records = read(workbook(rows, strings, from_1904=True), "xlsx")
     assert records[0][1] == "2029-03-04"
 
 

@@ -1,11 +1,13 @@
 import pytest
 
-from tests.comparing import assert_same, rows_of
+from tests.comparing import assert_same, rows_of, run_sql
 from tests.made_up import day, sales_of
 from tillfold.functions.wordings import Wordings
 from tillfold.operators import weekly
 from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.reports import weekly_text
+from tillfold.plans.sql import statement
+from tillfold.plans.weekly import corrected_weekly_metrics
 from tillfold.sinks.outputs import OutputFolder
 from tillfold.sources.tables import read_table
 
@@ -54,6 +56,12 @@ def test_grouping_equals_a_run_per_group(spark, awkward_dir):
         assert_same(together.where(group).drop("category"), weekly.weekly_metrics(sales.where(group)))
 
 
+def test_corrected_figures_are_those_of_the_corrected_sales(spark, awkward_dir):
+    corrected = run_sql(statement("merge_corrected_exports"), awkward_dir).drop_columns("exported_at")
+    expected = weekly.weekly_metrics(spark.createDataFrame(corrected), ["store_id"])
+    assert_same(corrected_weekly_metrics(spark, awkward_dir), expected)
+
+
 def test_report_layout(spark):
     sales = sales_of(
         spark, (0, "Ale", 1, 2000), (0, "Bun", 1, 10), (7, "Ale", 1, "1214.505"), (9, "Bun", 2, 10)

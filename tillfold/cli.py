@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillfold.functions.wordings import LANGUAGES
-from tillfold.jobs.inputs import Inputs
+from tillfold.jobs.inputs import INPUT_KINDS, Inputs
 from tillfold.jobs.suite import run_suite
 from tillfold.models.chat import ChatModel
 from tillfold.operators.requests import ALL, MENU, REPORT, SOCIAL
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     run_suite(
         args.command,
-        Inputs.at(spark, args.input, args.lookups),
+        Inputs.at(spark, args.input, args.lookups, args.input_kind),
         OutputFolder(spark, args.output, args.plain_files),
         lang=args.lang,
         week_end=args.week_end,
@@ -72,10 +72,12 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillfold", description="Sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command")
+    kinds = "; ".join(f"{kind}: {meaning}" for kind, meaning in INPUT_KINDS.items())
     for name, purpose in _JOBS.items():
         job = commands.add_parser(name, parents=[paths], help=purpose)
         job.set_defaults(week_end=None, generator=None)
         job.add_argument("-l", "--lang", choices=LANGUAGES, help="instead of each store's own")
+        job.add_argument("--input-kind", choices=INPUT_KINDS, help=kinds)
         job.add_argument("--lookups", help="the folder of the lookup tables, if not the input")
         job.add_argument("--plain-files", action="store_true", help="also save one .txt per text")
         if name in (REPORT, ALL):

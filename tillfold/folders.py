@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -25,9 +27,18 @@ class Folder:
         files, path = self.hadoop()
         return files.exists(path) and files.getFileStatus(path).isDirectory()
 
+    def is_empty(self) -> bool:
+        """Whether there is nothing in the folder, or no folder."""
+        files, path = self.hadoop()
+        return not (files.exists(path) and files.listStatusIterator(path).hasNext())
+
     def is_complete(self) -> bool:
-        """Whether a Spark job has finished writing this folder."""
-        return (self / "_SUCCESS").exists()
+        """Whether ``mark_complete`` was called. Clusters may turn Spark's own marker off."""
+        return (self / _COMPLETE).exists()
+
+    def mark_complete(self) -> None:
+        """Record that the folder has been written in full."""
+        self.mark(_COMPLETE)
 
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it does not exist."""
@@ -40,6 +51,20 @@ class Folder:
         files, path = (self / name).hadoop()
         files.create(path).close()
 
+    def claim(self) -> str:
+        """The path, for a writer that replaces what is there.
+
+        A hidden file beside the folder records that it is this library's output. Without that
+        record, a folder that holds anything is refused, so a mistaken path destroys nothing.
+        """
+        parent, _, name = self.path.rpartition("/")
+        beside, record = Folder(self.spark, parent), f".{name}.tillfold"
+        if not (beside / record).exists():
+            if not self.is_empty():
+                raise FileExistsError(f"{self.path} holds files that tillfold did not write")
+            beside.mark(record)
+        return self.path
+
     def hadoop(self) -> tuple:
         """Hadoop's ``FileSystem`` and ``Path`` for this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -2,12 +2,17 @@
 
 import json
 import os
+import sys
 import time
 from dataclasses import dataclass
 from urllib import error, request
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The client travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class ChatModel:

@@ -139,6 +139,7 @@ def _item_shares(recent: DataFrame, origins: list[int]) -> DataFrame:
 
     ``last_days`` holds the item's units on the latest fourteen days, newest first.
     """
+
     def seen_from(origin: int) -> Column:
         age = f"((days_back - {origin}) div {WEEK})"
         known = f"days_back >= {origin} AND {age} < {_RECENT_WEEKS}"

@@ -79,6 +79,11 @@ def with_hits(suggestions: DataFrame, menus: DataFrame) -> DataFrame:
     )
 
 
+def count_hits(suggestions: DataFrame, menus: DataFrame) -> int:
+    """How many of the hidden items are among the suggestions."""
+    return with_hits(suggestions, menus).where("is_hit").count()
+
+
 def _menu_directions(menus: DataFrame) -> DataFrame:
     """Menus as vectors of length 1, so that a long and a short menu of one kind lie close."""
     sized = Groups.of(menus, BY_STORE).with_totals(menu_size=F.count("*"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import leader, total
 from tillfold.functions.dates import WEEK, date_literal
+from tillfold.operators.cleaning import named
+from tillfold.operators.groups import Groups
 from tillfold.operators.menu import item_totals
-from tillfold.operators.periods import in_week_blocks
+from tillfold.operators.periods import in_week_blocks, latest_days
 from tillfold.operators.staging import stage_and_measure
 from tillfold.operators.weekly import day_totals, name_of
 
@@ -97,6 +99,41 @@ def menu_turnover(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("dropped_items", items_before - F.col("kept_items"))
 
 
+def silent_items(
+    sales: DataFrame, by: Sequence[str] = (), days: int = 56, max_chance: float = 0.01
+) -> DataFrame:
+    """Items whose run of trading days without a sale is too long to be luck: sold out or dropped.
+
+    Within the group's last ``days`` days, an item sold on ``days_sold`` of the ``days_offered``
+    trading days from its first sale to its last. ``chance`` is how likely its ``silent_days`` since
+    are at that rate, which is pulled toward a half by one day of each kind.
+    """
+    if not 0 < days < 64:
+        raise ValueError("The period must be from 1 to 63 days long")
+    items = latest_days(sales, days, by).groupBy(*by, "item_name").agg(
+        F.expr("bit_or(shiftleft(1L, days_back)) AS rows_on"),
+        F.expr("bit_count(bit_or(shiftleft(1L, days_back)) FILTER (WHERE quantity > 0)) AS days_sold"),
+        F.expr("max(sale_date) FILTER (WHERE quantity > 0) AS last_sold"),
+        F.expr("min(days_back) FILTER (WHERE quantity > 0) AS newest"),
+        F.expr("max(days_back) FILTER (WHERE quantity > 0) AS oldest"),
+    )
+    since_last_sale = "bit_count(open_on & (shiftleft(1L, newest) - 1))"
+    since_first_sale = "bit_count(open_on) - bit_count(shiftright(open_on, oldest + 1))"
+    return (
+        named(Groups.of(items, by).with_totals(open_on=F.bit_or("rows_on")).rows)
+        .selectExpr(
+            *by,
+            "item_name",
+            "last_sold",
+            "days_sold",
+            f"{since_first_sale} - {since_last_sale} AS days_offered",
+            f"{since_last_sale} AS silent_days",
+        )
+        .withColumn("chance", F.expr("pow(1 - (days_sold + 1) / (days_offered + 2), silent_days)"))
+        .where(F.round("chance", 12) < max_chance)
+    )
+
+
 def late_restatements(sales: DataFrame, by: Sequence[str] = (), report_hour: int = 6) -> DataFrame:
     """Weeks that got rows after their report was due, at ``report_hour`` on the following day."""
     due = f"CAST(week_end AS TIMESTAMP_NTZ) + make_dt_interval(1, {report_hour})"

@@ -115,6 +115,7 @@ def join_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     report only strings its pages together. Keep the lines instead where a report is too long for
     one value.
     """
+
     def in_order(*order: str) -> Column:
         return F.expr(rf"array_join(sort_array(collect_list(struct({', '.join(order)}, line))).line, '\n')")
 

@@ -22,6 +22,11 @@ def menu_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.menu_turnover(_data.sales(spark, data_dir), BY_STORE)
 
 
+def silent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular items that a store has stopped selling, and that the slow mover therefore never shows."""
+    return history.silent_items(_data.sales(spark, data_dir), BY_STORE)
+
+
 def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly reports that late exports have made stale, and what changed in them."""
     return history.late_restatements(_data.sales(spark, data_dir), BY_STORE)

@@ -16,7 +16,7 @@ from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
 from tillfold.session import output_folder
 from tillfold.sinks.outputs import OutputFolder
-from tillfold.sources.csv_folder import read_csv_folder
+from tillfold.sources.csv_folder import read_exports
 from tillfold.sources.tables import table_path
 from tillfold.sources.uploads import parse_uploads, read_uploads
 
@@ -45,8 +45,7 @@ def load_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def csv_folder_totals(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Control totals per store, item and category over a folder of CSV exports."""
-    sales = clean_sales(read_csv_folder(spark, csv_dir, extra_columns=["store_id", "remark"]))
-    return sales.groupBy(F.expr("try_cast(store_id AS BIGINT) AS store_id"), "item_name", "category").agg(
+    return clean_sales(read_exports(spark, csv_dir)).groupBy("store_id", "item_name", "category").agg(
         F.expr("count(*) AS row_count"),
         F.expr("sum(quantity) AS total_quantity"),
         F.expr("sum(revenue) AS total_revenue"),

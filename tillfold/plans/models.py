@@ -1,12 +1,11 @@
-"""Forecasts, store groupings and suggestions. Those that can be tested log how well they did."""
+"""Forecasts, store groupings and suggestions. Those that can be tested log and save their scores."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillfold.models import categories, demand, forecasts, peers, segments, suggestions
-from tillfold.operators.staging import stage_and_measure
+from tillfold.operators.staging import stage
 from tillfold.plans import _data
 from tillfold.session import run_together
 from tillfold.sinks.outputs import OutputFolder
@@ -14,34 +13,30 @@ from tillfold.sinks.outputs import OutputFolder
 log = logging.getLogger(__name__)
 
 
-def item_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def item_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily units per store and item, forecast for the last week. Saves those for the next."""
     tested, upcoming = forecasts.forecast_item_units(_data.sales(spark, data_dir))
-    OutputFolder.at(spark, output_dir).save_table("item_forecast", upcoming)
-    errors = tested.selectExpr(
-        "avg(abs(forecast_qty - actual_qty))", "avg(abs(naive_qty - actual_qty))"
-    ).first()
-    log.info("Item forecast: mean error of %s units; repeating last week gives %s", *errors)
+    scores = tested.selectExpr(
+        "avg(abs(forecast_qty - actual_qty)) AS mean_error",
+        "avg(abs(naive_qty - actual_qty)) AS naive_mean_error",
+    )
+    output = OutputFolder.at(spark, output_dir)
+    output.save_table("item_forecast", upcoming)
+    _report(output, "item_forecast", scores)
     return tested
 
 
-def store_revenue_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Daily revenue per store with an 80% range, forecast for the last week. Saves the next's."""
+def store_revenue_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Daily revenue per store with an 80% range, forecast for the last week. Saves those for the next."""
     tested, upcoming = forecasts.forecast_store_revenue(_data.sales(spark, data_dir))
-    OutputFolder.at(spark, output_dir).save_table("revenue_forecast", upcoming)
     scores = tested.selectExpr(
-        "avg(abs(forecast - actual_revenue))",
-        "avg(abs(double(naive_revenue - actual_revenue)))",
-        "avg(int(actual_revenue BETWEEN low AND high))",
-    ).first()
-    log.info(
-        "Revenue forecast: mean error of %s; repeating last week gives %s; share within range %s",
-        *scores,
+        "avg(abs(forecast - actual_revenue)) AS mean_error",
+        "avg(abs(double(naive_revenue - actual_revenue))) AS naive_mean_error",
+        "avg(int(actual_revenue BETWEEN low AND high)) AS share_within_range",
     )
+    output = OutputFolder.at(spark, output_dir)
+    output.save_table("revenue_forecast", upcoming)
+    _report(output, "revenue_forecast", scores)
     return tested
 
 
@@ -60,12 +55,14 @@ def item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.item_trends(_data.sales(spark, data_dir))
 
 
-def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A category for every item, learned from names and prices and tested on held-out names."""
     items = categories.labelled_items(_data.sales(spark, data_dir))
-    is_right = F.expr("avg(if(held_out, int(predicted_category <=> known_category), NULL))")
-    predictions, accuracy = stage_and_measure(categories.predict_categories(items), is_right)
-    log.info("Category model: accuracy of %s on held-out names", accuracy)
+    predictions = stage(categories.predict_categories(items))
+    scores = predictions.where("held_out").selectExpr(
+        "count(*) AS held_out_names", "avg(int(predicted_category <=> known_category)) AS accuracy"
+    )
+    _report(OutputFolder.at(spark, output_dir), "categories", scores)
     return predictions
 
 
@@ -81,18 +78,20 @@ def store_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stores
 
 
-def suggest_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_menu_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten dishes that each store could add, tested on one hidden item of each menu."""
     menus = suggestions.hide_one_item(suggestions.store_menus(_data.sales(spark, data_dir)))
     visible = menus.where("NOT is_hidden").drop("is_hidden")
-
-    def tested(suggested: DataFrame) -> tuple[DataFrame, int]:
-        return stage_and_measure(suggestions.with_hits(suggested, menus), F.count_if("is_hit"))
-
-    (result, hits), (_, popular_hits) = run_together(
+    suggested, popular_hits = run_together(
         spark,
-        lambda: tested(suggestions.suggest_items(visible)),
-        lambda: tested(suggestions.suggest_items(visible, segments=1)),
+        lambda: stage(suggestions.with_hits(suggestions.suggest_items(visible), menus)),
+        lambda: suggestions.count_hits(suggestions.suggest_items(visible, segments=1), menus),
     )
-    log.info("Menu suggestions: %d hidden items found; popularity alone finds %d", hits, popular_hits)
-    return result
+    scores = suggested.selectExpr("count_if(is_hit) AS hits", f"{popular_hits}L AS popularity_hits")
+    _report(OutputFolder.at(spark, output_dir), "suggestions", scores)
+    return suggested
+
+
+def _report(output: OutputFolder, model: str, scores: DataFrame) -> None:
+    saved = output.save_table(f"scores/{model}", scores)
+    log.info("Test scores of %s: %s", model, saved.first().asDict())

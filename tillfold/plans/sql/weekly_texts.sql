@@ -1,10 +1,10 @@
 -- uses: week_labels, wording_maps
 WITH addressed AS (
-    SELECT *, list_transform(
+    SELECT f.*, l.* EXCLUDE (store_id, week_end), words, list_transform(
                ['total_revenue', 'total_qty', 'avg_daily', 'top_seller', 'slow_mover', 'rising_star'],
                lambda k: '  ' || words[k] || repeat('.', greatest(0, 30 - length(words[k]))) || ' ') AS lead
-    FROM (SELECT *, unnest(['en', 'sr']) AS lang FROM week_figures)
-    JOIN week_labels USING (store_id, week_end)
+    FROM (SELECT *, unnest(['en', 'sr']) AS lang FROM week_figures) f
+    JOIN week_labels l ON l.store_id IS NOT DISTINCT FROM f.store_id AND l.week_end = f.week_end
     JOIN wording_maps USING (lang)
 )
 SELECT store_id, week_end, lang, concat_ws(chr(10),

@@ -5,9 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.wordings import LANGUAGES
 from tillfold.operators import weekly
+from tillfold.operators.exports import latest_versions
 from tillfold.operators.joins import join_on
+from tillfold.operators.reports import NO_WEEKLY_DATA, weekly_text
 from tillfold.operators.requests import REPORT, check_requests
+from tillfold.operators.staging import stage
 from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
 from tillfold.sinks.outputs import OutputFolder
@@ -25,6 +29,24 @@ def chain_weekly_metrics(
     return weekly.weekly_metrics(_data.sales(spark, data_dir), week_end=week_end)
 
 
+def chain_weekly_report(spark: SparkSession, data_dir: str, week_end: date | None = None) -> DataFrame:
+    """The weekly report of all stores taken as one business, in both languages."""
+    weeks = weekly.two_weeks(_data.sales(spark, data_dir), week_end=week_end)
+    figures = weekly.week_figures(weekly.item_weeks(weeks))
+    text = F.when(F.isnotnull("end_date"), weekly_text(_data.wordings(spark, data_dir)))
+    return figures.withColumn("lang", F.explode(F.lit(list(LANGUAGES)))).select(
+        "lang", text.otherwise(NO_WEEKLY_DATA).alias("text")
+    )
+
+
+def corrected_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly key figures without redelivered lines and superseded exports."""
+    # A correction replaces one date, so it is enough to sort out the exports of the two weeks.
+    lines = stage(_data.latest_weeks(spark, data_dir, 2).drop("category", "remark"))
+    figures = weekly.week_figures(weekly.item_weeks(latest_versions(lines), BY_STORE), BY_STORE)
+    return figures.select("store_id", *weekly.KEY_FIGURES)
+
+
 def requested_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures for each report request that names a week in which its store had sales."""
     asked = check_requests(_data.requests(spark, data_dir)).where(F.col("command") == REPORT)

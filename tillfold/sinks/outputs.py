@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.folders import Folder
@@ -39,28 +39,24 @@ class OutputFolder:
 
     def save_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the named table, and give it back as saved."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/{name}", partitionBy=list(partition_by)
-        )
+        _replacing(rows, *partition_by).parquet(self._folder(name).claim())
         return self._read_like(name, rows)
 
     def save_partition(self, name: str, rows: DataFrame, column: str, day: date) -> DataFrame:
         """Replace one day of a table that is partitioned by ``column``, and give the table back."""
-        rows.drop(column).write.mode("overwrite").parquet(f"{self.path}/{name}/{column}={day}")
+        _replacing(rows.drop(column)).parquet(f"{self._folder(name).claim()}/{column}={day.isoformat()}")
         return self._read_like(name, rows)
 
     def save_texts(
         self, name: str, texts: DataFrame, key: str = "store_id", kinds: Sequence[str] = ("lang",)
     ) -> DataFrame:
         """Replace the named texts, filed by ``kinds``, and give them back as saved."""
-        writer = texts.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*kinds).json(f"{self.path}/{name}")
+        _replacing(texts, *kinds).json(self._folder(name).claim())
+        self._folder(name).mark_complete()
         saved = self._read_texts(name, texts.schema.toDDL()).select(*texts.columns)
         if self.plain_files:
-            writer = saved.select(*kinds, key, "text").write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").partitionBy(key, *kinds).text(
-                f"{self.path}/plain/{name}"
-            )
+            plain = saved.select(key, *kinds, "text")
+            _replacing(plain, key, *kinds).text(self._folder(f"plain/{name}").claim())
         return saved
 
     def save_posts(self, posts: DataFrame) -> DataFrame:
@@ -84,12 +80,20 @@ class OutputFolder:
         )
         return reduce(DataFrame.unionByName, outputs)
 
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, self.path) / name
+
     def _read_like(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}").select(*rows.columns)
+        saved = self.spark.read.schema(rows.schema).parquet(self._folder(name).path)
+        return saved.select(*(f"`{column}`" for column in rows.columns))
 
     def _read_texts(self, name: str, schema: str) -> DataFrame:
-        folder = Folder(self.spark, self.path) / name
-        if not folder.is_complete():
+        if not self._folder(name).is_complete():
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(mode="FAILFAST", maxStringLen=2**31 - 1)
-        return reader.json(folder.path)
+        return reader.json(self._folder(name).path)
+
+
+def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)

@@ -23,7 +23,7 @@ class SavedTable:
 
     The rows lie in ``<folder>/rows`` as ordinary Parquet. Swapping partitions is not atomic, so
     their new content is first written in full to ``<folder>/pending``, and a batch is ticked off in
-    ``<folder>/applied`` last. After a stop in between, the next use finishes the swap from the
+    ``<folder>/applied`` last. After a stop in between, the next merge finishes the swap from the
     pending copy. A batch whose id is ticked off is never applied again.
     """
 
@@ -37,9 +37,8 @@ class SavedTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The rows as they stand now, in all partitions or only in the given ones."""
-        self._finish_pending()
         nothing = empty_table(self.spark, self.schema)
-        if not self._applied.exists():
+        if self._applied.is_empty():
             return nothing
         paths = [self._rows.path]
         if partitions is not None:
@@ -50,7 +49,7 @@ class SavedTable:
 
     def applied_batches(self) -> list[str]:
         """The ids of all batches that are in the table, sorted."""
-        self._finish_pending()
+        self.finish_pending()
         return self._applied.names()
 
     def merge(
@@ -69,17 +68,18 @@ class SavedTable:
         batch_id = batch_id or uuid.uuid4().hex
         if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
             raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
-        self._finish_pending()
+        self.finish_pending()
         if (self._applied / batch_id).exists():
             return
-        if not self._applied.exists():
+        if self._applied.is_empty():
             self._publish(combine(self.read(), batch), batch_id, overwrite="static")
             return
         if touched is None:
             batch, touched = self.stage_batch(batch)
         pending = self._pending / f"{batch_id}.{uuid.uuid4().hex}"
         combine(self.read(touched), batch).write.parquet(pending.path)
-        self._finish_pending()
+        pending.mark_complete()
+        self.finish_pending()
         files, own_copy = pending.hadoop()
         files.delete(own_copy, True)
 
@@ -87,7 +87,8 @@ class SavedTable:
         """The batch, staged, and the partitions that it falls into: dates or store buckets."""
         return stage_and_measure(batch, F.collect_set(F.col(self.partition_by).cast("string")))
 
-    def _finish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Complete an interrupted swap. A writer that reads before it merges calls this first."""
         for name in self._pending.names():
             pending, batch_id = self._pending / name, name.rpartition(".")[0]
             if pending.is_complete() and not (self._applied / batch_id).exists():
@@ -97,7 +98,7 @@ class SavedTable:
     def _publish(self, rows: DataFrame, batch_id: str, overwrite: str) -> None:
         writer = rows.hint("rebalance", self.partition_by).write.mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite).parquet(
-            self._rows.path, partitionBy=self.partition_by
+            self._rows.claim(), partitionBy=self.partition_by
         )
         self._applied.mark(batch_id)
 

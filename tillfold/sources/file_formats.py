@@ -7,6 +7,7 @@ import posixpath
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import chain, islice, starmap
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,46 +15,67 @@ FILE_COLUMNS = ("date", "item_name", "category", "quantity", "unit_price")
 
 # A record's number, counted from the header, and then its value for each of FILE_COLUMNS.
 Record = list[int | str | None]
+# The columns that a file's header lacks, and its records.
+Contents = tuple[list[str], Iterator[Record]]
 
 
-def read_csv(content: bytes) -> tuple[list[str], list[Record]]:
+def read_whole(content: bytes, file_format: str, most_held: int = 100_000) -> Contents:
+    """Read a file to its end, so that any fault is raised before a record is passed on.
+
+    A file with more records than ``most_held`` is then read again rather than kept in memory.
+    """
+    read = read_workbook if file_format == "xlsx" else read_csv
+    missing, records = read(content)
+    held = list(islice(records, most_held))
+    return read(content) if sum(1 for _ in records) else (missing, iter(held))
+
+
+def read_csv(content: bytes) -> Contents:
     """The missing columns and the records of UTF-8 comma-separated text."""
-    text = content.decode("utf-8-sig")
-    csv.field_size_limit(2**31 - 1)
-    # The empty line added here comes back as an empty record unless an open quote swallows it.
-    lines = list(csv.reader(io.StringIO(text + "\n\n", newline="")))
-    if lines[-1]:
-        raise ValueError("a quote is never closed")
-    filled = filter(None, lines)
-    header = next(filled, None)
+    lines = _csv_lines(content)
+    header = next(lines, None)
     if header is None:
         raise ValueError("there is no header")
     places = [header.index(name) if name in header else math.inf for name in FILE_COLUMNS]
-    records = [
+    records = (
         [number, *[fields[place] if place < len(fields) else None for place in places]]
-        for number, fields in enumerate(filled, start=1)
-    ]
+        for number, fields in enumerate(lines, start=1)
+    )
     return [name for name in FILE_COLUMNS if name not in header], records
 
 
-def read_workbook(content: bytes) -> tuple[list[str], list[Record]]:
+def read_workbook(content: bytes) -> Contents:
     """The missing columns and the records of the first sheet of an .xlsx workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if archive.testzip():
-            raise ValueError("the archive is damaged")
-        sheet, strings, counts_from_1904 = _open_first_sheet(archive)
-        places, records = {}, []
-        for number, cells in _sheet_rows(sheet):
-            if number == 1:
-                for place, cell in sorted(cells.items()):
-                    places.setdefault(_cell_text(cell, strings), place)
-                continue
-            picked = [cells.get(places.get(name)) for name in FILE_COLUMNS]
-            day, *others = (None if cell is None else _cell_text(cell, strings) for cell in picked)
-            if day and picked[0].get("t", "n") == "n":
-                day = _serial_day(day, counts_from_1904)
-            records.append([number - 1, day, *others])
-    return [name for name in FILE_COLUMNS if name not in places], records
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if archive.testzip():
+        raise ValueError("the archive is damaged")
+    sheet, strings, counts_from_1904 = _open_first_sheet(archive)
+    rows = _sheet_rows(sheet)
+    first = dict(islice(rows, 1))
+    places = {}
+    for place, cell in first.pop(1, {}).items():
+        places.setdefault(_cell_text(cell, strings), place)
+
+    def record(number: int, cells: dict[int, Element]) -> Record:
+        picked = [cells.get(places.get(name)) for name in FILE_COLUMNS]
+        day, *others = [None if cell is None else _cell_text(cell, strings) for cell in picked]
+        if day and picked[0].get("t", "n") == "n":
+            day = _serial_day(day, counts_from_1904)
+        return [number - 1, day, *others]
+
+    return [name for name in FILE_COLUMNS if name not in places], starmap(record, chain(first.items(), rows))
+
+
+def _csv_lines(content: bytes) -> Iterator[list[str]]:
+    """The fields of every record that is not an empty line."""
+    csv.field_size_limit(2**31 - 1)
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    # The empty line added here comes back as an empty record unless an open quote swallows it.
+    for fields in csv.reader(chain(text, ["\n"])):
+        if fields:
+            yield fields
+    if fields:
+        raise ValueError("a quote is never closed")
 
 
 def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[io.IOBase, list[str], bool]:

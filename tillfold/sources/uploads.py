@@ -1,6 +1,7 @@
 """Hand-kept CSV files and workbooks, parsed in parallel with each file's own header."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tillfold.sources import file_formats
-from tillfold.sources.file_formats import FILE_COLUMNS, read_csv, read_workbook
+from tillfold.sources.file_formats import FILE_COLUMNS, read_whole
 from tillfold.sources.tables import has_table, read_table
 
 # The parsers travel with the task, so executors need not have this package installed.
@@ -65,34 +66,31 @@ def parse_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
     files = files.repartition(tasks, "file_id")
     carried = files.drop("file_bytes").schema
 
-    def file_rows(content: bytes | None, file_format: str) -> list[list]:
+    def file_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Each row leads with the index of its file in the batch."""
         no_values = [0] + [None] * len(FILE_COLUMNS)
-        try:
-            missing, records = (read_workbook if file_format == "xlsx" else read_csv)(content or b"")
-        except MemoryError:
-            raise
-        except Exception as error:
-            return [[*no_values, None, f"{type(error).__name__}: {error}"]]
-        return [[*no_values, ",".join(missing), None], *(record + [None, None] for record in records)]
-
-    def as_batch(batch: pa.RecordBatch, owners: list[int], rows: list[list]) -> pa.RecordBatch:
-        numbers, *texts = zip(*rows)
-        parsed = batch.drop_columns("file_bytes").take(owners)
-        parsed = parsed.append_column("row_no", pa.array(numbers, pa.int32()))
-        for name, values in zip(_TEXT_COLUMNS, texts):
-            parsed = parsed.append_column(name, pa.array(values, pa.string()))
-        return parsed
+        for index, file_format in enumerate(batch["file_format"].to_pylist()):
+            try:
+                missing, records = read_whole(batch["file_bytes"][index].as_py() or b"", file_format)
+            except MemoryError:
+                raise
+            except Exception as error:
+                yield index, *no_values, None, f"{type(error).__name__}: {error}"
+                continue
+            yield index, *no_values, ",".join(missing), None
+            for record in records:
+                yield index, *record, None, None
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, rows = [], []
-            for index, file_format in enumerate(batch["file_format"].to_pylist()):
-                found = file_rows(batch["file_bytes"][index].as_py(), file_format)
-                owners += [index] * len(found)
-                rows += found
-                if len(rows) >= _RECORDS_PER_BATCH or index == len(batch) - 1:
-                    yield as_batch(batch, owners, rows)
-                    owners, rows = [], []
+            rows = file_rows(batch)
+            while some := list(islice(rows, _RECORDS_PER_BATCH)):
+                indexes, numbers, *texts = zip(*some)
+                parsed = batch.drop_columns("file_bytes").take(list(indexes))
+                parsed = parsed.append_column("row_no", pa.array(numbers, pa.int32()))
+                for name, values in zip(_TEXT_COLUMNS, texts):
+                    parsed = parsed.append_column(name, pa.array(values, pa.string()))
+                yield parsed
 
     added = [StructField("row_no", IntegerType())]
     added += [StructField(name, StringType()) for name in _TEXT_COLUMNS]

@@ -44,6 +44,7 @@ class LiveWeeklyMetrics(LiveTable):
         self.board = SavedTable(spark, f"{self.folder}/board", figures, "bucket")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
+        self.board.finish_pending()
         sales, days = clean_sales(batch), 2 * WEEK
         ends, end_dates = stage_and_measure(
             latest_dates(sales, BY_STORE)

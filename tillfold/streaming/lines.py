@@ -20,14 +20,18 @@ class _AppendedLines(LiveTable):
     def read(self) -> DataFrame:
         return self._with_batch_ids().drop("batch_id")
 
+    @property
+    def _rows(self) -> Folder:
+        return Folder(self.spark, self.folder) / "rows"
+
     def _with_batch_ids(self) -> DataFrame:
-        schema, rows = f"{self.schema}, batch_id bigint", Folder(self.spark, self.folder) / "rows"
-        if not rows.exists():
+        schema = f"{self.schema}, batch_id bigint"
+        if not self._rows.exists():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(rows.path)
+        return self.spark.read.schema(schema).parquet(self._rows.path)
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
-        lines.write.mode("overwrite").parquet(f"{self.folder}/rows/batch_id={batch_id}")
+        lines.write.mode("overwrite").parquet(f"{self._rows.claim()}/batch_id={batch_id}")
 
 
 class LiveSales(_AppendedLines):
