@@ -167,9 +167,10 @@ def test_files_give_the_same_values_and_reports_as_till_rows(spark, tmp_path, aw
 def test_a_folder_of_files_loads_like_the_table(spark, tmp_path):
     records = [["date", "quantity"], ["2025-03-04", "4"]]
     for store, name, content in [(7, "a.csv", as_csv(records)), (9, "b.XLSX", as_workbook(records))]:
-        (tmp_path / f"store_id={store}").mkdir()
-        (tmp_path / f"store_id={store}" / name).write_bytes(content)
-    assert rows_of(loading.load_csv_files(spark, str(tmp_path)), "store_id", "quantity") == [(7, 4)]
+        (tmp_path / f"store_id={store}" / "march").mkdir(parents=True)
+        (tmp_path / f"store_id={store}" / "march" / name).write_bytes(content)
+    (tmp_path / "loose file.csv").write_bytes(as_csv(records))
+    assert rows_of(loading.load_csv_files(spark, str(tmp_path)), "store_id", "quantity") == [(1, 4), (7, 4)]
     assert rows_of(loading.load_workbooks(spark, str(tmp_path)), "store_id", "quantity") == [(9, 4)]
 
 

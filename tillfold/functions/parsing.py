@@ -31,7 +31,7 @@ def parse_sale_date(name: str) -> Column:
     is_bare_day = (
         f"octet_length(`{name}`) = 10 AND `{name}` >= '1'"
         f" AND {_byte(name, 5)} = binary('-') AND {_byte(name, 8)} = binary('-')"
-        f" AND {_byte(name, 10)} >= binary('0') AND {_byte(name, 10)} <= binary('9')"
+        f" AND {_is_digit_at(name, 10)}"
     )
     return F.expr(
         rf"CASE WHEN {is_bare_day} OR `{name}` RLIKE r'^ *{_DAY}(?:[ T]{_TIME})? *\z'"
@@ -54,11 +54,9 @@ def parse_local_date(name: str, layout: str) -> Column:
         f"({_DATE_FIELD_PATTERNS[piece]})" if piece in fields else re.escape(piece)
         for piece in pieces
     )
-    parts = [
-        F.regexp_extract(F.trim(name), rf"^{body}\z", fields.index(field) + 1)
-        for field in _DATE_FIELD_PATTERNS
-    ]
-    return F.concat_ws("-", *parts).try_cast("date")
+    pattern = rf"^ *{body} *\z"
+    in_iso_order = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELD_PATTERNS)
+    return F.when(F.col(name).rlike(pattern), F.regexp_replace(name, pattern, in_iso_order).try_cast("date"))
 
 
 def parse_quantity(name: str) -> Column:
@@ -67,7 +65,7 @@ def parse_quantity(name: str) -> Column:
     without_carry = rf"regexp_replace(`{name}`, r'((?:9\.?){{19}})9', r'$1\8')"
     return F.expr(
         f"""coalesce(CASE
-            WHEN {_is_short_ascii(name, 5)} THEN bigint(try_cast(`{name}` AS DECIMAL(18,4)))
+            WHEN {_is_short_and_plain(name, 5)} THEN bigint(try_cast(`{name}` AS DECIMAL(18,4)))
             WHEN `{name}` RLIKE r'{_CASTABLE_NUMBER}'
                 THEN bigint(try_cast({without_carry} AS DECIMAL(38,24)))
         END, 0)"""
@@ -77,7 +75,7 @@ def parse_quantity(name: str) -> Column:
 def parse_price(name: str) -> Column:
     """A number to 4 decimals, halves away from zero. Other text, or a magnitude of 10^14, gives 0."""
     return F.expr(
-        f"coalesce(CASE WHEN {_is_short_ascii(name, 7)} OR `{name}` RLIKE r'{_CASTABLE_NUMBER}'"
+        f"coalesce(CASE WHEN {_is_short_and_plain(name, 7)} OR `{name}` RLIKE r'{_CASTABLE_NUMBER}'"
         f" THEN try_cast(`{name}` AS DECIMAL(18,4)) END, 0)"
     )
 
@@ -115,11 +113,19 @@ def _byte(name: str, place: int) -> str:
     return f"substring(binary(`{name}`), {place}, 1)"
 
 
-def _is_short_ascii(name: str, longest: int) -> str:
-    """On such text, with no white space at its ends, the decimal cast is as strict as the pattern."""
+def _is_digit_at(name: str, place: int) -> str:
+    return f"{_byte(name, place)} >= binary('0') AND {_byte(name, place)} <= binary('9')"
+
+
+def _is_short_and_plain(name: str, longest: int) -> str:
+    """Short ASCII text with a digit at either end, on which the cast is as strict as the pattern.
+
+    A cast that fails is slow, so decimal commas are left to the pattern as well.
+    """
     return (
         f"octet_length(`{name}`) <= least(length(`{name}`), {longest})"
-        f" AND `{name}` >= '!' AND {_byte(name, -1)} >= binary('!')"
+        f" AND `{name}` >= '0' AND `{name}` < ':' AND {_is_digit_at(name, -1)}"
+        f" AND NOT contains(`{name}`, ',')"
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import growth_pct, leader, ratio, total
+from tillfold.functions.arithmetic import growth_pct, leader, ratio, sums, total
 from tillfold.functions.dates import WEEK
 from tillfold.operators.cleaning import named
 from tillfold.operators.groups import Groups
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import look_up
 from tillfold.operators.menu import item_totals
 from tillfold.operators.periods import latest_days
 from tillfold.operators.staging import stage
@@ -43,7 +43,7 @@ def area_rollup(sales: DataFrame, outlets: DataFrame) -> DataFrame:
 
 def store_league(sales: DataFrame, outlets: DataFrame) -> DataFrame:
     """Stores ranked by the chain's latest week, in their area and overall, against the area median."""
-    stores = latest_days(sales, WEEK).groupBy("store_id").agg(F.expr("sum(revenue) AS revenue"))
+    stores = latest_days(sales, WEEK).groupBy("store_id").agg(*sums("revenue"))
     order = [F.desc("revenue"), "store_id"]
     overall = (
         Groups.of(with_area(stores, outlets), ())
@@ -109,17 +109,6 @@ def abc_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame
     )
 
 
-def usual_categories(bookings: DataFrame) -> DataFrame:
-    """The known category with most of each item's ``row_count``, and its share of those."""
-    counts = bookings.groupBy("item_name", "category").agg(F.expr("sum(row_count) AS row_count"))
-    known_rows = F.expr("sum(row_count) FILTER (WHERE category IS NOT NULL)")
-    usual = leader("row_count", "category", "row_count")
-    return counts.groupBy("item_name").agg(
-        usual["category"].alias("usual_category"),
-        ratio(usual["row_count"], known_rows).alias("usual_share"),
-    )
-
-
 def category_conflicts(sales: DataFrame) -> DataFrame:
     """Where a store books an item under another category than most of the chain's rows do."""
     keys = ["store_id", "item_name", "category"]
@@ -131,13 +120,17 @@ def category_conflicts(sales: DataFrame) -> DataFrame:
             F.expr("max(sale_date) AS last_date"),
         )
     )
+    commonest = leader("row_count", "category", "row_count")
+    usual = bookings.groupBy("item_name", "category").agg(*sums("row_count")).groupBy("item_name").agg(
+        commonest["category"].alias("usual_category"),
+        ratio(commonest["row_count"], F.sum("row_count")).alias("usual_share"),
+    )
     return (
-        join_on(bookings, usual_categories(bookings), ["item_name"])
+        look_up(bookings, usual, ["item_name"])
         .where("category != usual_category")
         .groupBy(*keys, "usual_category", "usual_share")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(revenue) AS revenue"),
+            *sums("row_count", "revenue"),
             F.expr("min(first_date) AS first_date"),
             F.expr("max(last_date) AS last_date"),
         )

@@ -52,15 +52,17 @@ def days_ending_at(sales: DataFrame, ends: DataFrame, days: int, by: Sequence[st
     Each period is spelled out day by day. That makes this an equi-join, spreads a busy store over
     its dates, and copies no sale more than ``days`` times.
     """
-    calendar = (
-        ends.select(*by, "week_end", F.expr(f"explode(sequence(0, {days - 1})) AS days_back"))
-        .select(*by, "days_back", F.expr("date_sub(week_end, days_back) AS sale_date"))
-        .where("sale_date IS NOT NULL")
-    )
-    rows = join_on(sales, broadcast_if_small(calendar), [*by, "sale_date"])
+    rows = join_on(sales, broadcast_if_small(_calendar(ends, days, by)), [*by, "sale_date"])
     return rows.withColumn("week_end", F.date_add("sale_date", "days_back"))
 
 
+def in_any_period(sales: DataFrame, ends: DataFrame, days: int, by: Sequence[str]) -> DataFrame:
+    """The rows that ``days_ending_at`` would give, but each once and unchanged."""
+    keys = [*by, "sale_date"]
+    wanted = _calendar(ends, days, by).select(*keys).distinct()
+    return join_on(sales, broadcast_if_small(wanted), keys, "left_semi")
+
+
 def in_week_blocks(sales: DataFrame) -> DataFrame:
     """All rows with the ``week_end`` of their block, counting back from the overall latest date."""
     return sales.withColumn("week_end", block_end("sale_date", latest_date(sales)))
@@ -73,3 +75,11 @@ def batch_number(backlog: DataFrame, moment: str, count: int) -> Column:
     first, last = backlog.agg(F.min(moment), F.max(moment)).first()
     cuts = [first + (last - first) * index / count for index in range(1, count)] if first else []
     return sum(((F.col(moment) > moment_literal(cut)).cast("int") for cut in cuts), F.lit(0))
+
+
+def _calendar(ends: DataFrame, days: int, by: Sequence[str]) -> DataFrame:
+    return (
+        ends.where("week_end IS NOT NULL")
+        .select(*by, "week_end", F.expr(f"explode(sequence(0, {days - 1})) AS days_back"))
+        .select(*by, "days_back", F.expr("date_sub(week_end, days_back) AS sale_date"))
+    )

@@ -17,6 +17,7 @@ from tillfold.functions.arithmetic import (
     or_zero,
     ratio,
     ratio_order,
+    sums,
     total,
 )
 from tillfold.functions.dates import WEEK, is_weekend
@@ -24,7 +25,7 @@ from tillfold.functions.labels import day_label
 from tillfold.operators.cleaning import named
 from tillfold.operators.groups import Groups
 from tillfold.operators.menu import with_revenue_share
-from tillfold.operators.periods import days_ending_at, in_week_blocks, latest_days
+from tillfold.operators.periods import days_ending_at, in_any_period, in_week_blocks, latest_days
 
 NO_ITEM = "N/A"
 KEY_FIGURES = (
@@ -69,7 +70,7 @@ def week_figures(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     decline = ratio_order(
         F.when(can_grow, previous - current).otherwise(0), F.when(can_grow, previous).otherwise(1)
     )
-    sums = items.groupBy(*by).agg(
+    totals = items.groupBy(*by).agg(
         total("current_revenue").alias("total_revenue"),
         total("previous_revenue").alias("previous_revenue"),
         total("current_qty").alias("total_qty"),
@@ -81,7 +82,7 @@ def week_figures(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         first_by(decline, "item_name", current.alias("revenue"), previous).alias("star"),
     )
     revenue = F.col("total_revenue")
-    figures = sums.withColumns({
+    figures = totals.withColumns({
         "avg_daily": ratio(revenue, F.col("trading_days")),
         "wow_change": growth_pct(revenue, previous),
         "rising_star": name_of(F.col("star")),
@@ -106,10 +107,20 @@ def weekly_metrics(
 
 
 def figures_at(sales: DataFrame, ends: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``week_figures`` for every distinct group and ``week_end`` in ``ends``."""
-    keys = [*by, "week_end"]
-    weeks = days_ending_at(sales, ends.select(*keys).distinct(), 2 * WEEK, by)
-    return week_figures(item_weeks(weeks, keys), keys)
+    """``week_figures`` for every distinct group and ``week_end`` in ``ends``.
+
+    A date can lie in fourteen of the wanted periods, so sales are summed per item and date before
+    they are copied. An item's sums are few, and kept together so that the copies stay in their task.
+    """
+    keys, days = [*by, "week_end"], 2 * WEEK
+    ends = ends.select(*keys).distinct()
+    item_days = (
+        in_any_period(sales, ends, days, by)
+        .groupBy(*by, "item_name", "sale_date")
+        .agg(*sums("quantity", "revenue"))
+        .repartition(*by, "item_name")
+    )
+    return week_figures(item_weeks(days_ending_at(item_days, ends, days, by), keys), keys)
 
 
 def metrics_history(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -148,9 +159,7 @@ def item_changes(weeks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def day_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue and units of each date that has rows."""
-    return sales.groupBy(*by, "sale_date").agg(
-        F.expr("sum(revenue) AS revenue"), F.expr("sum(quantity) AS quantity")
-    )
+    return sales.groupBy(*by, "sale_date").agg(*sums("revenue", "quantity"))
 
 
 def revenue_by_day(week: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -168,15 +177,15 @@ def revenue_by_day(week: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def revenue_by_category(week: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The week's revenue per known category, and its share of them all."""
     known = week.where("category IS NOT NULL")
-    sums = known.groupBy(*by, "category").agg(F.expr("sum(revenue) AS revenue"))
-    shares = with_revenue_share(Groups.of(sums, by), "revenue")
+    categories = known.groupBy(*by, "category").agg(*sums("revenue"))
+    shares = with_revenue_share(Groups.of(categories, by), "revenue")
     return shares.select(*by, "category", "revenue", "revenue_pct")
 
 
 def revenue_by_item(week: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The week's revenue of every item, numbered from the lowest."""
-    sums = named(week).groupBy(*by, "item_name").agg(F.expr("sum(revenue) AS revenue"))
-    placed = Groups.of(sums, by).with_position("position", ["revenue", "item_name"])
+    items = named(week).groupBy(*by, "item_name").agg(*sums("revenue"))
+    placed = Groups.of(items, by).with_position("position", ["revenue", "item_name"])
     return placed.select(*by, "item_name", "revenue", F.col("position").cast("int"))
 
 

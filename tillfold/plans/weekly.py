@@ -61,7 +61,7 @@ def weekly_metrics_history(
 ) -> DataFrame:
     """The key figures of every store and past week, saved by week.
 
-    With ``week_end`` only that week is worked out again and replaced in the saved history.
+    With the ``week_end`` of a saved week, only that week is worked out again and replaced.
     """
     sales, output = _data.sales(spark, data_dir), OutputFolder.at(spark, output_dir)
     if week_end is None:

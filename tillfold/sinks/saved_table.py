@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillfold.folders import Folder
 from tillfold.operators.joins import join_on
-from tillfold.operators.staging import stage_and_measure
+from tillfold.operators.staging import stage
 from tillfold.sources.tables import empty_table
 
 # Takes the saved rows of the partitions that a batch touches, and the batch; gives their new rows.
@@ -57,13 +57,13 @@ class SavedTable:
         batch: DataFrame,
         combine: Combine,
         batch_id: str | None = None,
-        touched: Sequence | None = None,
+        cheap_to_reread: bool = False,
     ) -> None:
         """Combine a batch with the saved rows of the partitions that it touches.
 
         Give a ``batch_id`` unless merging the same batch twice is harmless. ``combine`` must leave
-        at least one row in each of those partitions. The batch is staged to find them, unless the
-        caller names them as ``touched``.
+        at least one row in each of those partitions. The batch is read more than once, so it is staged
+        unless it is ``cheap_to_reread``.
         """
         batch_id = batch_id or uuid.uuid4().hex
         if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
@@ -74,18 +74,18 @@ class SavedTable:
         if self._applied.is_empty():
             self._publish(combine(self.read(), batch), batch_id, overwrite="static")
             return
-        if touched is None:
-            batch, touched = self.stage_batch(batch)
+        batch = batch if cheap_to_reread else stage(batch)
         pending = self._pending / f"{batch_id}.{uuid.uuid4().hex}"
-        combine(self.read(touched), batch).write.parquet(pending.path)
+        combine(self.read(self.partitions_of(batch)), batch).write.parquet(pending.path)
         pending.mark_complete()
         self.finish_pending()
         files, own_copy = pending.hadoop()
         files.delete(own_copy, True)
 
-    def stage_batch(self, batch: DataFrame) -> tuple[DataFrame, list]:
-        """The batch, staged, and the partitions that it falls into: dates or store buckets."""
-        return stage_and_measure(batch, F.collect_set(F.col(self.partition_by).cast("string")))
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall into. They are dates or store buckets, so never many."""
+        values = rows.select(self.partition_by).distinct()
+        return [name for [name] in values.select(F.col(self.partition_by).cast("string")).collect()]
 
     def finish_pending(self) -> None:
         """Complete an interrupted swap. A writer that reads before it merges calls this first."""

@@ -34,11 +34,11 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Subfolders named ``store_id=<n>`` tell the stores apart. A file's id is a hash of its path.
     """
-    files = spark.read.format("binaryFile").load(path)
-    store = "store_id" if "store_id" in files.columns else ONLY_STORE
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    store = r"try_cast(regexp_substr(path, r'(?<=/store_id=)-?\d+(?=/)') AS BIGINT)"
     return files.selectExpr(
         "xxhash64(path) AS file_id",
-        f"bigint({store}) AS store_id",
+        f"coalesce({store}, {ONLY_STORE}) AS store_id",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_at",
         "content AS file_bytes",

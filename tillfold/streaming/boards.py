@@ -14,7 +14,7 @@ from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.joins import join_on
 from tillfold.operators.menu import item_totals
 from tillfold.operators.periods import days_up_to, latest_dates
-from tillfold.operators.staging import stage_and_measure
+from tillfold.operators.staging import stage, stage_and_measure
 from tillfold.operators.stores import BY_STORE
 from tillfold.operators.weekly import KEY_FIGURES, item_weeks, week_figures
 from tillfold.sinks.saved_table import SavedTable, adding, replacing, store_bucket
@@ -81,15 +81,15 @@ class LiveTopSellers(LiveTable):
         self.length = length
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, buckets = self.sums.stage_batch(
+        fresh = stage(
             item_totals(clean_sales(batch), BY_STORE)
             .withColumnsRenamed({"total_quantity": "sold", "total_revenue": "revenue"})
             .withColumn("bucket", store_bucket())
         )
-        self.sums.merge(fresh, adding("bucket", "store_id", "item_name"), str(batch_id), buckets)
+        self.sums.merge(fresh, adding("bucket", "store_id", "item_name"), str(batch_id), cheap_to_reread=True)
 
         stores = fresh.select("store_id").distinct()
-        items = join_on(self.sums.read(buckets), stores, BY_STORE, "left_semi")
+        items = join_on(self.sums.read(self.sums.partitions_of(fresh)), stores, BY_STORE, "left_semi")
         # Spark applies a limit on the row number in each task before the shuffle, so a long menu
         # never gathers in one place.
         by_units = Window.partitionBy("store_id").orderBy(F.desc("sold"), "item_name")
