@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfold.jobs.inputs import Inputs
 from tillfold.operators import posts, reports
-from tillfold.operators.advice import judge_items
+from tillfold.operators.advice import assess_items
 from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.digest import digest
 from tillfold.operators.menu import category_mix
@@ -73,7 +73,7 @@ def _weekly_reports(orders: DataFrame, sales: DataFrame, inputs: Inputs) -> Data
 
 def _menu_analyses(orders: DataFrame, summary: DataFrame, inputs: Inputs) -> DataFrame:
     wanted = orders.where(F.col("output_name") == MENU_ANALYSIS)
-    items, categories = judge_items(summary, BY_STORE).staged(), category_mix(summary, BY_STORE)
+    items, categories = assess_items(summary, BY_STORE).staged(), category_mix(summary, BY_STORE)
     entries = reports.menu_entries(items, categories, BY_STORE)
     audience = wanted.select("store_id", "lang").distinct()
     texts = reports.join_lines(reports.menu_lines(entries, audience, inputs.wordings, BY_STORE), BY_STORE)

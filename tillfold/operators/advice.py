@@ -67,7 +67,7 @@ def with_tiers(items: Groups, thresholds: Thresholds = Thresholds()) -> Groups:
     )
 
 
-def judge_items(
+def assess_items(
     sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = Thresholds()
 ) -> Groups:
     """Every item with its totals, weekday units, tier, weekend lift and ``is_weekend_hit``."""
@@ -78,12 +78,12 @@ def judge_items(
     return with_tiers(lifted.with_columns(is_weekend_hit=F.expr(is_hit)), thresholds)
 
 
-def list_advice(judged: Groups, by: Sequence[str] = ()) -> DataFrame:
-    """One row per item of ``judge_items`` and rule that it meets, with its exact lift.
+def list_advice(assessed: Groups, by: Sequence[str] = ()) -> DataFrame:
+    """One row per item of ``assess_items`` and rule that it meets, with its exact lift.
 
     ``seq`` runs through the top tier, then the bottom tier, then the weekend hits by name.
     """
-    numbered = judged.with_running_totals(["item_name"], hit_no=F.expr("int(is_weekend_hit)"))
+    numbered = assessed.with_running_totals(["item_name"], hit_no=F.expr("int(is_weekend_hit)"))
     rules_met = F.expr(
         """stack(3,
             if(is_top, 'top', NULL), position,
@@ -111,12 +111,12 @@ def recommendations(
     sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Promote the top tier and the weekend hits; discount or remove the bottom tier."""
-    return list_advice(judge_items(sales, by, thresholds), by).select(*by, *ADVICE_COLUMNS)
+    return list_advice(assess_items(sales, by, thresholds), by).select(*by, *ADVICE_COLUMNS)
 
 
 def consensus(sales: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """For each item, how many stores meet each rule and what a majority of them is told."""
-    votes = judge_items(sales, ["store_id"], thresholds).rows.groupBy("item_name").agg(
+    votes = assess_items(sales, ["store_id"], thresholds).rows.groupBy("item_name").agg(
         F.expr("count(*) AS store_count"),
         F.expr("count_if(is_top) AS top_stores"),
         F.expr("count_if(bottom_rule = 'discount') AS discount_stores"),

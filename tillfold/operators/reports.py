@@ -71,18 +71,18 @@ def with_advice_text(advice: DataFrame, wordings: Wordings) -> DataFrame:
     )
 
 
-def menu_entries(judged: Groups, categories: DataFrame, by: Sequence[str]) -> DataFrame:
+def menu_entries(assessed: Groups, categories: DataFrame, by: Sequence[str]) -> DataFrame:
     """All that a menu analysis lists, by ``section`` and ``seq``, not yet in any language.
 
-    Takes the results of ``advice.judge_items`` and ``menu.category_mix``.
+    Takes the results of ``advice.assess_items`` and ``menu.category_mix``.
     """
-    lists = best_and_worst(judged, by).withColumns({
+    lists = best_and_worst(assessed, by).withColumns({
         "section": F.expr(f"if(list_name = 'best', {_BEST}, {_WORST})"),
         "seq": F.col("position"),
     })
     mix = categories.withColumns({"section": F.lit(_CATEGORIES), "seq": F.col("position")})
     return (
-        list_advice(judged, by)
+        list_advice(assessed, by)
         .withColumn("section", F.lit(_ADVICE))
         .unionByName(lists, allowMissingColumns=True)
         .unionByName(mix, allowMissingColumns=True)

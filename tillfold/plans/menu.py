@@ -70,7 +70,7 @@ def chain_recommendations(
 def recommendation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation in words, in the store's language."""
     sales = _data.sales(spark, data_dir)
-    listed = advice.list_advice(advice.judge_items(sales, BY_STORE), BY_STORE)
+    listed = advice.list_advice(advice.assess_items(sales, BY_STORE), BY_STORE)
     addressed = with_language(listed, _data.outlets(spark, data_dir))
     return with_advice_text(addressed, _data.wordings(spark, data_dir)).select(
         "store_id", "seq", "item_name", "lang", "label", "reason", "line"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillfold.functions.dates import WEEK, is_weekend
 from tillfold.functions.labels import align_left, align_right, number_label
 from tillfold.operators import reports
-from tillfold.operators.advice import ACTIONS, judge_items, with_tiers
+from tillfold.operators.advice import ACTIONS, assess_items, with_tiers
 from tillfold.operators.digest import digest
 from tillfold.operators.groups import Groups
 from tillfold.operators.menu import category_mix, item_totals
@@ -103,7 +103,7 @@ def padded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's menu analysis line by line, which suits a menu too long for one text."""
     sales = stage(digest(_data.sales(spark, data_dir), BY_STORE))
-    items, categories = judge_items(sales, BY_STORE), category_mix(sales, BY_STORE)
+    items, categories = assess_items(sales, BY_STORE), category_mix(sales, BY_STORE)
     audience = with_language(sales.select("store_id").distinct(), _data.outlets(spark, data_dir))
     entries = reports.menu_entries(items, categories, BY_STORE)
     return reports.menu_lines(entries, audience, _data.wordings(spark, data_dir), BY_STORE)
