@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.made_up import frame
-from tillfold.operators.spellings import connected_roots, one_edit_links, spelling_clusters
+from tillfold.operators.components import connected_roots
+from tillfold.operators.spellings import one_edit_links, spelling_clusters
 
 
 def within_one_edit(a, b):

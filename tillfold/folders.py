@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is set up for: HDFS, an object store or a local disk."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,8 +49,13 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty file of that name into the folder."""
-        files, path = (self / name).hadoop()
-        files.create(path).close()
+        (self / name).write(b"")
+
+    def write(self, content: bytes) -> None:
+        """Make this path a small file with that content."""
+        files, path = self.hadoop()
+        with closing(files.create(path)) as stream:
+            stream.write(content)
 
     def claim(self) -> str:
         """The path, for a writer that replaces what is there.

@@ -55,7 +55,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(staged) if size.fits_broadcast else staged
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key to staged rows, without gathering any key in one task.
 
     A table too large to broadcast is joined on a salt as well. Each of its rows is copied only for
@@ -63,7 +63,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     table, size = stage_and_size(table)
     if size.fits_broadcast:
-        return join_on(rows, F.broadcast(table), keys)
+        return join_on(rows, F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(_SALTS)))
     copies = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
-    return join_on(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")

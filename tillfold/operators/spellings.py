@@ -1,16 +1,14 @@
 """Find the item names that are spellings of one dish."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import leader, sums
 from tillfold.operators.cleaning import named
+from tillfold.operators.components import connected_roots
 from tillfold.operators.groups import Groups
 from tillfold.operators.joins import join_on
 from tillfold.operators.staging import stage
-from tillfold.session import output_folder
 
 
 def spelling_clusters(sales: DataFrame) -> DataFrame:
@@ -67,49 +65,3 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
     links = join_on(cuts, shared, ["before", "after"]).where("node != root")
     return links.select("node", "root").distinct()
-
-
-def connected_roots(links: DataFrame) -> DataFrame:
-    """Link every ``node`` straight to the smallest one that it is connected with, as ``root``.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten a chain by half or more each time. Each pass is
-    written out, which cuts its lineage and gives the next one a true size to plan with.
-    """
-    spark = links.sparkSession
-    folder = output_folder(spark, None)
-    for step in itertools.count():
-        links.write.parquet(f"{folder}/{step}")
-        links = spark.read.schema(links.schema).parquet(f"{folder}/{step}")
-        if _are_stars(links):
-            return links
-        links = _small_star(_large_star(links))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to the smallest node around it."""
-    ends = _both_ways(links)
-    smallest = ends.groupBy("centre").agg(F.expr("least(centre, min(neighbour)) AS root"))
-    larger = ends.where("neighbour > centre")
-    return join_on(larger, smallest, ["centre"]).selectExpr("neighbour AS node", "root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each node and its smaller neighbours to the smallest of those."""
-    smallest = links.groupBy("node").agg(F.expr("min(root) AS smallest"))
-    return (
-        join_on(links, smallest, ["node"])
-        .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    around = _both_ways(links).groupBy("centre")
-    unsettled = around.agg(F.expr("count(*) > 1 AND any(neighbour < centre) AS unsettled"))
-    return unsettled.where("unsettled").isEmpty()
