@@ -21,7 +21,7 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_roo
 def test_the_metadata_view_teaches_the_text_view_about_unlabelled_spam(spark):
     # Made-up pages: a spam source has two vocabularies, of which only the first is ever labelled.
     def page(number):
-        text = prose(number, lang=["aa", "bb", "aa", "dd"][number % 4])
+        text = prose(number, lang=["aa", "dd", "aa", "bb"][number % 4])
         return number, text, "aa", "spam" if number % 2 else "news", 500
 
     docs = frame(spark, [page(number) for number in range(1200)], DOCUMENTS)
