@@ -113,6 +113,9 @@ def test_forecasts_cover_the_test_week_without_seeing_it(spark, awkward_dir, for
     actual = tested.columns[len(keys) + 1]
     assert rows_of(forecast(changed).tested.drop(actual)) == rows_of(tested.drop(actual))
 
+    oldest = sales.withColumn(amount, F.expr(f"if(sale_date < '{day(7)}', 2, 1) * {amount}"))
+    assert rows_of(forecast(oldest).upcoming) != rows_of(forecast(sales).upcoming)
+
 
 def test_appeal_matches_the_same_sweeps_in_pandas(spark, awkward_dir):
     pairs = query(
@@ -171,7 +174,7 @@ def test_peers_are_the_nearest_stores(spark, large_dir):
 
 
 @pytest.mark.parametrize("session, stores", [("spark", 3), ("spark", 400), ("cramped", 24)])
-def test_full_reach_is_exact_even_if_a_third_of_the_stores_are_alike(request, session, stores):
+def test_all_peers_are_found_even_if_a_third_of_the_stores_are_alike(request, session, stores):
     draw = np.random.default_rng(1)
     rows = [(store, "Mains", store + 1) for store in range(0, stores, 3)]
     rows += [
@@ -181,15 +184,35 @@ def test_full_reach_is_exact_even_if_a_third_of_the_stores_are_alike(request, se
         for category in draw.choice(["Mains", "Drinks", "Soups", "Sweets"], 3)
     ]
     sales = frame(request.getfixturevalue(session), rows, MIX_SCHEMA)
-    assert peer_recall(peer_stores(sales, reach=1).toPandas(), as_mixes(sales.toPandas())) == 1
+    assert peer_recall(peer_stores(sales).toPandas(), as_mixes(sales.toPandas())) == 1
 
 
-def test_distances_count_categories_too_rare_for_an_axis(spark):
+def test_distances_count_categories_that_one_store_has(spark):
     rows = [(store, f"Own {store}-{n}", n + store + 1) for store in range(4) for n in range(90)]
     sales = frame(spark, rows, MIX_SCHEMA)
     assert peer_recall(peer_stores(sales).toPandas(), as_mixes(sales.toPandas())) == 1
 
 
+def test_peers_are_found_among_hundreds_of_rare_categories(spark):
+    draw = np.random.default_rng(2)
+    rows = [
+        (store, category, int(draw.integers(low, 2 * low)))
+        for store in range(3000)
+        for category, low in ((f"Kind {store % 500}", 500), ("Drinks", 300))
+    ]
+    sales = frame(spark, rows, MIX_SCHEMA)
+    found = peer_stores(sales).toPandas()
+    assert len(found) == 15_000 and (found.store_id % 500 == found.peer_store_id % 500).mean() >= 0.99
+
+
+def test_segments_tell_kinds_apart_that_differ_only_in_rare_categories(spark):
+    rows = [(store, f"Common {n}", 10 + (store + n) % 2) for store in range(60) for n in range(300)]
+    rows += [(store, f"Rare {store // 10}", 1500) for store in range(60)]
+    stores, _ = segment_stores(frame(spark, rows, MIX_SCHEMA))
+    found = set(rows_of(stores.selectExpr("store_id div 10 AS kind", "segment")))
+    assert len(found) == len({segment for _, segment in found}) == 6
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_nearly_as_tight_as_can_be(spark, data_root, tmp_path, size):
     mixes = mixes_in(f"{data_root}/{size}")

@@ -2,7 +2,8 @@
 
 Each forecast is made twice in one pass: from a week before the latest date, to be tested on the
 days since, and from the latest date, for the week to come. ``origin`` says how many days before the
-latest date a forecast was made; it sees no row dated after that.
+latest date a forecast was made; it sees no row dated after that. It learns from all earlier rows,
+each week counting ``decay`` times as much as the one after it.
 """
 
 from datetime import date
@@ -16,10 +17,10 @@ from tillfold.functions.dates import WEEK, date_literal, is_weekend
 from tillfold.operators.cleaning import named
 from tillfold.operators.groups import Groups
 from tillfold.operators.joins import join_on
-from tillfold.operators.periods import latest_date, latest_days
+from tillfold.operators.periods import latest_date
 from tillfold.operators.staging import stage
 
-_HISTORY_WEEKS = 8
+# Stores and items get a forecast if they have had a row within so many weeks.
 _RECENT_WEEKS = 4
 _FUTURE, _TESTED = 0, WEEK
 
@@ -31,7 +32,7 @@ class Forecasts(NamedTuple):
     upcoming: DataFrame
 
 
-def forecast_store_revenue(sales: DataFrame, coverage: float = 0.8) -> Forecasts:
+def forecast_store_revenue(sales: DataFrame, coverage: float = 0.8, decay: float = 0.85) -> Forecasts:
     """Each store's daily revenue, with a range from ``low`` to ``high``.
 
     The range is the one that would have held ``coverage`` of the days when the same method was
@@ -39,10 +40,9 @@ def forecast_store_revenue(sales: DataFrame, coverage: float = 0.8) -> Forecasts
     """
     latest = latest_date(sales)
     origins = [_FUTURE, _TESTED, 2 * WEEK, 3 * WEEK]
-    recent = latest_days(sales, max(origins) + _HISTORY_WEEKS * WEEK, week_end=latest)
-    outlook = stage(_store_outlook(_daily_series(recent, "revenue"), origins, latest))
-    # Outcomes are counted in a few hundred classes, so little is fetched however many stores there are.
-    outcome = F.expr("round(least(greatest(double(actual) / forecast, 0), 5), 2) AS outcome")
+    outlook = stage(_store_outlook(_daily_series(_aged(sales, latest), "revenue"), origins, latest, decay))
+    # Outcomes are counted in classes a percent apart, so little is fetched however many stores there are.
+    outcome = F.expr("1 + sinh(round(asinh(double(actual) / forecast - 1), 2)) AS outcome")
     outcomes = outlook.where("forecast > 0").groupBy("origin", outcome).count().collect()
 
     def ranged(origin: int) -> DataFrame:
@@ -68,22 +68,22 @@ def forecast_store_revenue(sales: DataFrame, coverage: float = 0.8) -> Forecasts
     return Forecasts(ranged(_TESTED), ranged(_FUTURE).drop("actual_revenue", "naive_revenue"))
 
 
-def forecast_item_units(sales: DataFrame) -> Forecasts:
+def forecast_item_units(sales: DataFrame, decay: float = 0.85, share_decay: float = 0.5) -> Forecasts:
     """Each recently sold item's daily units in each store.
 
     Single items are too noisy to forecast by weekday. So the store's total is forecast and then
-    shared out by the items' recent units, newer weeks counting more, with weekend and workday
+    shared out by the items' units, which fade by ``share_decay`` a week, with weekend and workday
     shares kept half apart. An item that has had no row for a week is taken to be off the menu.
     """
     latest = latest_date(sales)
     origins = [_FUTURE, _TESTED]
-    recent = named(latest_days(sales, _TESTED + _HISTORY_WEEKS * WEEK, week_end=latest))
+    history = named(_aged(sales, latest))
     stores = (
-        _store_outlook(_daily_series(recent, "quantity"), origins, latest)
+        _store_outlook(_daily_series(history, "quantity"), origins, latest, decay)
         .groupBy("store_id", "origin")
         .agg(F.expr("collect_list(struct(ahead, sale_date, forecast)) AS week"))
     )
-    items = stage(join_on(_item_shares(recent, origins), stores, ["store_id", "origin"]))
+    items = stage(join_on(_item_shares(history, origins, share_decay), stores, ["store_id", "origin"]))
     share = F.when(is_weekend("sale_date"), F.col("weekend_share")).otherwise(F.col("workday_share"))
 
     def by_day(origin: int, *known: str) -> DataFrame:
@@ -96,33 +96,43 @@ def forecast_item_units(sales: DataFrame) -> Forecasts:
     return Forecasts(by_day(_TESTED, f"{actual} AS actual_qty", f"{naive} AS naive_qty"), by_day(_FUTURE))
 
 
-def _daily_series(recent: DataFrame, amount: str) -> DataFrame:
-    """Per store, a map from ``days_back`` to that day's sum: a few dozen entries at most."""
-    days = recent.groupBy("store_id", "days_back").agg(F.sum(amount).alias("amount"))
+def _aged(sales: DataFrame, latest: date | None) -> DataFrame:
+    return sales.withColumn("days_back", F.datediff(date_literal(latest), "sale_date"))
+
+
+def _daily_series(history: DataFrame, amount: str) -> DataFrame:
+    """Per store, a map from ``days_back`` to that day's sum, which the calendar keeps short."""
+    days = history.groupBy("store_id", "days_back").agg(F.sum(amount).alias("amount"))
     return days.groupBy("store_id").agg(
         F.expr("map_from_entries(collect_list(struct(days_back, amount))) AS series"),
-        F.expr(f"bit_or(shiftleft(1, int(days_back div {WEEK}))) AS open_weeks"),
+        F.expr(f"sort_array(collect_set(days_back div {WEEK})) AS open_weeks"),
     )
 
 
-def _store_outlook(series: DataFrame, origins: list[int], latest: date | None) -> DataFrame:
+def _store_outlook(series: DataFrame, origins: list[int], latest: date | None, decay: float) -> DataFrame:
     """A ``forecast`` for each of the seven days after each origin, for stores that recently traded.
 
-    It is the mean of that weekday's past values without the highest and the lowest. It is 0 if the
-    store mostly closes on that weekday, or has been silent for a week.
+    It is the weighted mean of that weekday's past values without the highest and the lowest eighth.
+    It is 0 if the store mostly closes on that weekday, or has been silent for a week.
     """
-    weeks = range(1, _HISTORY_WEEKS + 1)
-    same_weekday = ", ".join(f"double(series[origin - ahead + {week * WEEK}])" for week in weeks)
+
+    def faded_sum(days: str, value: str = "1", age: str = "day.age") -> str:
+        return f"aggregate({days}, 0D, (so_far, day) -> so_far + {value} * pow({decay}, {age}))"
+
+    ages = f"filter(transform(open_weeks, week -> week - origin div {WEEK}), age -> age >= 0)"
+    same_weekday = f"filter(map_entries(series), day -> day.key >= origin AND (day.key + ahead) % {WEEK} = 0)"
+    aged = f"day -> struct(double(day.value) AS value, (day.key - origin) div {WEEK} AS age)"
     days = (
         series.withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("open_weeks", F.expr(f"shiftright(open_weeks, int(origin div {WEEK}))"))
-        .where(f"open_weeks & {2**_RECENT_WEEKS - 1} > 0")
+        .withColumn("ages", F.expr(ages))
+        .where(f"array_min(ages) < {_RECENT_WEEKS}")
         .withColumn("ahead", F.expr(f"explode(sequence(1, {WEEK}))"))
-        .withColumn("past", F.expr(f"sort_array(array_compact(array({same_weekday})))"))
-        .withColumn("core", F.expr("if(size(past) > 2, slice(past, 2, size(past) - 2), past)"))
+        .withColumn("past", F.expr(f"sort_array(transform({same_weekday}, {aged}))"))
+        .withColumn("cut", F.expr("if(size(past) > 2, int(ceil(size(past) / 8)), 0)"))
+        .withColumn("core", F.expr("slice(past, cut + 1, size(past) - 2 * cut)"))
     )
-    will_open = f"open_weeks & 1 = 1 AND 2 * size(past) >= bit_count(open_weeks & {2**_HISTORY_WEEKS - 1})"
-    typical = "greatest(0, aggregate(core, 0D, (so_far, day) -> so_far + day) / size(core))"
+    will_open = f"array_min(ages) = 0 AND 2 * {faded_sum('past')} >= {faded_sum('ages', age='day')}"
+    typical = f"greatest(0, try_divide({faded_sum('core', 'day.value')}, {faded_sum('core')}))"
     return days.select(
         "store_id",
         "origin",
@@ -134,7 +144,7 @@ def _store_outlook(series: DataFrame, origins: list[int], latest: date | None) -
     )
 
 
-def _item_shares(recent: DataFrame, origins: list[int]) -> DataFrame:
+def _item_shares(history: DataFrame, origins: list[int], decay: float) -> DataFrame:
     """Per origin, each recent item's share of its store's weekend and workday units.
 
     ``last_days`` holds the item's units on the latest fourteen days, newest first.
@@ -142,8 +152,7 @@ def _item_shares(recent: DataFrame, origins: list[int]) -> DataFrame:
 
     def seen_from(origin: int) -> Column:
         age = f"((days_back - {origin}) div {WEEK})"
-        known = f"days_back >= {origin} AND {age} < {_RECENT_WEEKS}"
-        weighted = f"sum(quantity * shiftleft(1, int({_RECENT_WEEKS} - {age})))"
+        known, weighted = f"days_back >= {origin}", f"sum(quantity * pow({decay}, {age}))"
         return F.expr(
             f"""struct({origin} AS origin,
                 min({age}) FILTER (WHERE {known}) AS weeks_unsold,
@@ -153,12 +162,11 @@ def _item_shares(recent: DataFrame, origins: list[int]) -> DataFrame:
 
     last_days = ", ".join(f"sum(if(days_back = {day}, quantity, 0))" for day in range(2 * WEEK))
     items = (
-        recent.where(F.col("days_back") < max(origins) + _RECENT_WEEKS * WEEK)
-        .withColumn("weekend", is_weekend("sale_date"))
+        history.withColumn("weekend", is_weekend("sale_date"))
         .groupBy("store_id", "item_name")
         .agg(F.expr(f"array({last_days}) AS last_days"), F.array(*map(seen_from, origins)).alias("views"))
         .selectExpr("store_id", "item_name", "last_days", "inline(views)")
-        .where("weeks_unsold IS NOT NULL")
+        .where(F.col("weeks_unsold") < _RECENT_WEEKS)
         .withColumns({
             units: F.expr(f"if(weeks_unsold = 0, greatest({units}, 0), 0)")
             for units in ("weekend_units", "workday_units")

@@ -1,46 +1,43 @@
 """Each store's nearest other stores by category mix, without comparing all pairs.
 
-Sampled mixes serve as pivots, and each mix belongs to the cell of its nearest pivot. A mix first
-searches its own cell, which tells how far away its peers can be at most. It then searches only the
-cells whose border lies within that radius.
+A forest of random projection trees (Dasgupta and Freund, 2008) sorts the stores into small blocks of
+like mixes. Stores are compared only within a block, by their true distance over all categories, so
+the work per store does not grow with the chain. Neighbours that one tree parts meet in another.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.models.vectors import category_shares, store_vectors
+from tillfold.models.vectors import category_shares, uniform
+from tillfold.operators.groups import Groups
 from tillfold.operators.joins import join_on
 from tillfold.operators.staging import stage, stage_and_measure
-from tillfold.session import MAX_ROWS_PER_TASK, limit
 
-_MAX_PIVOTS = 16_384
-_DISTANCES_AT_ONCE = 4_000_000
+_MAX_BRANCHES = 4
+_CATEGORIES_AT_ONCE = 4096
 
 
-def peer_stores(sales: DataFrame, count: int = 5, reach: float = 1.0) -> DataFrame:
+def peer_stores(sales: DataFrame, count: int = 5, trees: int = 10, block_size: int = 64) -> DataFrame:
     """The ``count`` nearest stores of each store, by ``position``, with their true ``distance``.
 
-    A ``reach`` below 1 skips the cells that only touch the outer part of the search radius, which
-    is much faster on a large chain and misses few peers.
+    A store is compared with at most ``trees`` times ``block_size`` others; more of either miss fewer peers.
     """
     shares = category_shares(sales)
-    stores = stage(
-        store_vectors(shares, "category", "share").withColumn("mix", F.expr("md5(string(vector))"))
-    )
-    # Any number of stores may share one mix. It searches once for all of them, and since they are
-    # equally far from everyone, ``count`` + 1 of them are all that any store can need.
-    targets = _first(stores, count + 1, "mix", ["store_id"])
-    nearest = _nearest_to_each_mix(targets, count + 1, reach)
-    others = join_on(stores.drop("vector"), nearest, ["mix"]).where("store_id != peer_store_id")
-    pairs = stage(
-        _first(others, count, "store_id", ["gap", "peer_store_id"]).select("store_id", "peer_store_id")
-    )
+    stores = stage(shares.groupBy("store_id").agg(F.expr("bit_xor(xxhash64(category, share)) AS mix")))
+    # Any number of stores may share one mix. Since they are equally far from everyone, ``count`` + 1
+    # of them are all that any store can need.
+    targets, target_count = stage_and_measure(_first(stores, count + 1, "mix", ["store_id"]), F.count("*"))
+    twins = stores.join(targets.selectExpr("mix", "store_id AS peer_store_id", "0D AS gap"), "mix")
+    points = _points(shares.join(targets, "store_id", "left_semi"))
+    blocks = _blocks(points, target_count, trees, max(block_size, 2 * count + 4))
+    found = _nearest_within_blocks(points.join(blocks, "store_id"), count).unionByName(twins.drop("mix"))
+    pair = "store_id", "peer_store_id"
+    others = found.where("store_id != peer_store_id").groupBy(*pair).agg(F.min("gap").alias("gap"))
+    pairs = stage(_first(others, count, "store_id", ["gap", "peer_store_id"]).select(*pair))
     return _first(_with_distance(pairs, shares), count, "store_id", ["distance", "peer_store_id"]).select(
         "store_id", "position", "peer_store_id", "distance"
     )
@@ -52,99 +49,59 @@ def _first(rows: DataFrame, count: int, group: str, order: list[str]) -> DataFra
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _nearest_to_each_mix(targets: DataFrame, count: int, reach: float) -> DataFrame:
-    targets, mix_count = stage_and_measure(targets, F.expr("count_if(position = 1)"))
-    pivot_count = min(_MAX_PIVOTS, math.isqrt(mix_count) // 2 + 1)
-    sample = targets.where("position = 1").orderBy("mix").limit(pivot_count).collect()
-    pivots = targets.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
-
-    targets = stage(targets.withColumn("cell", _cells_within(pivots, F.lit(0.0))[0]))
-    mixes = targets.where("position = 1").select("mix", "vector", "cell")
-    at_home = stage(_first(_search(mixes, targets, count), count, "mix", ["gap", "peer_store_id"]))
-    radii = at_home.where(F.col("position") == count).select("mix", "gap")
-    cells = _cells_within(pivots, F.coalesce(F.col("gap") * reach, F.lit(math.inf)))
-    visits = stage(
-        mixes.join(radii, "mix", "left")
-        .select("mix", "vector", F.col("cell").alias("home"), F.explode(cells).alias("cell"))
-        .where("cell != home")
-    )
-    found = at_home.drop("position").unionByName(_search(visits, targets, count))
-    return _first(found, count, "mix", ["gap", "peer_store_id"]).drop("position")
-
-
-def _cells_within(pivots: Broadcast, radius: Column) -> Column:
-    """The cells whose border is nearer to ``vector`` than ``radius``, and always its own."""
-
-    @F.pandas_udf("array<int>")
-    def cells(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        centres = pivots.value
-        for vectors, radii in batches:
-            lengths, found = (centres**2).sum(axis=1), []
-            step = _DISTANCES_AT_ONCE // len(centres)
-            for start in range(0, len(vectors), step):
-                points = np.stack(vectors.iloc[start:start + step])
-                farness = lengths - 2 * points @ centres.T
-                home = farness.argmin(axis=1)
-                apart = lengths[home, None] + lengths - 2 * centres[home] @ centres.T
-                lead = farness - farness.min(axis=1, keepdims=True)
-                to_border = lead / (2 * np.sqrt(np.maximum(apart, 1e-12)))
-                near = to_border < radii.to_numpy()[start:start + step, None]
-                near[np.arange(len(points)), home] = True
-                found += [np.flatnonzero(row) for row in near]
-            yield pd.Series(found)
-
-    return cells("vector", radius)
-
-
-def _search(mixes: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """For each mix and cell, the ``count`` nearest targets of every block of that cell.
-
-    A cell is cut into blocks on either side as soon as it is too large for one task.
+def _points(shares: DataFrame) -> DataFrame:
+    """Each store's ``value`` on each ``axis``. Those it alone has become one, which keeps all distances."""
+    counted = Groups.of(shares, ["category"]).with_totals(stores=F.count("*")).rows
+    axis = F.expr("if(stores > 1, xxhash64(category), xxhash64(store_id, 0)) AS axis")
+    return stage(counted.groupBy("store_id", axis).agg(F.expr("sqrt(sum(share * share)) AS value")))
+
+
+def _blocks(points: DataFrame, store_count: int, trees: int, block_size: int) -> DataFrame:
+    """Each store's ``block`` in each ``tree``. Every level cuts blocks evenly along a random direction.
+
+    Every other tree sorts first by an axis drawn in proportion to its square, which brings stores
+    with a rare category in common together however much else sets them apart.
     """
-    most = max(1, limit(mixes.sparkSession, MAX_ROWS_PER_TASK) // 5)
-    sides = mixes.selectExpr("cell", "true AS asks").union(targets.selectExpr("cell", "false"))
-    # One row per pivot at most.
-    blocks = F.broadcast(
-        sides.groupBy("cell").agg(
-            F.expr(f"count_if(asks) div {most} + 1 AS mix_blocks"),
-            F.expr(f"count_if(NOT asks) div {most} + 1 AS target_blocks"),
-        )
-    )
-    keys = ["cell", "mix_block", "target_block"]
-    asking = mixes.join(blocks, "cell").selectExpr(
-        "cell",
-        "pmod(xxhash64(mix), mix_blocks) AS mix_block",
-        "explode(sequence(0, target_blocks - 1)) AS target_block",
-        "mix",
-        "vector",
-    )
-    offered = targets.join(blocks, "cell").selectExpr(
-        "cell AS cell",
-        "explode(sequence(0, mix_blocks - 1)) AS mix_block",
-        "pmod(xxhash64(store_id), target_blocks) AS target_block",
-        "store_id",
-        "vector AS target",
+    branches = []
+    while (size := store_count / math.prod(branches)) > block_size:
+        branches.append(min(math.ceil(size / block_size), _MAX_BRANCHES))
+    levels = range(len(branches))
+    places = (f"sum(value * ({uniform('axis', 'tree', str(n))} - 0.5)) AS along_{n}" for n in levels)
+    drawn = f"if(tree % 2 = 0, 0, max_by(axis, value * value / -ln({uniform('axis', 'tree')}))) AS drawn"
+    rows = (
+        points.withColumn("tree", F.expr(f"explode(sequence(1, {trees if branches else 1}))"))
+        .groupBy("store_id", "tree")
+        .agg(*map(F.expr, ("0L AS block", drawn, *places)))
     )
-
-    def nearest(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("store_id")
-        points, others = np.stack(asking["vector"]), np.stack(offered["target"])
-        lengths, kept = (others**2).sum(axis=1), min(count, len(others))
-        chosen, gaps = [], []
-        for part in np.array_split(points, len(points) * len(others) // _DISTANCES_AT_ONCE + 1):
-            chosen.append(np.argpartition(lengths - 2 * part @ others.T, kept - 1)[:, :kept].copy())
-            gaps.append(np.linalg.norm(others[chosen[-1]] - part[:, None], axis=2))
+    for level, parts in enumerate(branches):
+        order = [F.xxhash64("drawn", "tree"), F.round(f"along_{level}", 12), "store_id"]
+        ranked = Groups.of(rows, ["tree", "block"]).with_position("place", order).with_totals(n=F.count("*"))
+        block = F.expr(f"block * {parts} + (place - 1) * {parts} div n")
+        rows = ranked.rows.withColumn("block", block).drop("place", "n")
+    return rows.select("store_id", "tree", "block")
+
+
+def _nearest_within_blocks(entries: DataFrame, count: int) -> DataFrame:
+    def nearest(block: pd.DataFrame) -> pd.DataFrame:
+        rows, stores = pd.factorize(block["store_id"], sort=True)
+        axes, distinct = pd.factorize(block["axis"], sort=True)
+        products = np.zeros((len(stores), len(stores)))
+        for first in range(0, len(distinct), _CATEGORIES_AT_ONCE):
+            part = np.zeros((len(stores), min(len(distinct) - first, _CATEGORIES_AT_ONCE)))
+            within = (first <= axes) & (axes < first + _CATEGORIES_AT_ONCE)
+            part[rows[within], axes[within] - first] = block["value"].to_numpy()[within]
+            products += part @ part.T
+        gaps = products.diagonal()[:, None] + products.diagonal() - 2 * products
+        np.fill_diagonal(gaps, np.inf)
+        chosen = gaps.argsort(kind="stable")[:, :-1][:, :count]
         return pd.DataFrame({
-            "mix": asking["mix"].to_numpy().repeat(kept),
-            "peer_store_id": offered["store_id"].to_numpy()[np.concatenate(chosen).ravel()],
-            "gap": np.concatenate(gaps).ravel(),
+            "store_id": stores.repeat(chosen.shape[1]),
+            "peer_store_id": stores[chosen.ravel()],
+            "gap": np.take_along_axis(gaps, chosen, axis=1).ravel(),
         })
 
-    return asking.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(
-        nearest, "mix string, peer_store_id bigint, gap double"
-    )
+    schema = "store_id bigint, peer_store_id bigint, gap double"
+    return entries.groupBy("tree", "block").applyInPandas(nearest, schema)
 
 
 def _with_distance(pairs: DataFrame, shares: DataFrame) -> DataFrame:

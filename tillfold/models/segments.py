@@ -1,33 +1,75 @@
 """Group stores into kinds by their category mix."""
 
-from functools import partial
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import leader
-from tillfold.models.vectors import category_shares, store_vectors
-from tillfold.operators.joins import join_on
+from tillfold.models.vectors import category_shares, uniform
+from tillfold.operators.joins import broadcast_if_small, join_on
 from tillfold.operators.staging import stage, stage_and_measure
-from tillfold.session import run_together
 
+_SEGMENT = ("run", "segment")
+# Squared distances are summed as whole numbers of this unit, so equal points always get equal ones.
+_RESOLUTION = 1e-15
 
-def cluster_stores(vectors: DataFrame, count: int, starts: int) -> DataFrame:
-    """Each store's ``segment``, from 1 to ``count``, by the best of several seeded k-means runs."""
-    points, stores = stage_and_measure(
-        vectors.select("store_id", array_to_vector("vector").alias("features")), F.count("*")
+
+def cluster_stores(entries: DataFrame, count: int, starts: int, tolerance: float = 0.005) -> DataFrame:
+    """Each store's ``segment``, from 1 to ``count``, by the best of several k-means runs.
+
+    ``entries`` has a ``value`` per ``store_id`` and ``feature``, and no point is longer than 1. Centres
+    are tables like it, so no feature is dropped, merged or collected. All runs advance in the same
+    passes, until the best one gains less than ``tolerance``.
+    """
+    # A row with a null feature carries a point's squared length, and meets that of every centre.
+    lengths = entries.groupBy("store_id").agg(F.expr("1D AS value"), F.expr("sum(value * value) AS square"))
+    points = stage(lengths.unionByName(entries, allowMissingColumns=True).fillna({"square": 0}))
+    unplaced = points.where("feature IS NULL").selectExpr(
+        "store_id", f"explode(sequence(0, {starts - 1})) AS run", "1 AS segment", "1L AS gap"
+    )
+    placed, seeds = unplaced, []
+    for segment in range(1, count + 1):
+        # As in k-means++, far stores are likelier seeds; some runs lean further towards the farthest.
+        lot = f"pow(greatest(gap, 0), 1 + run % 3) / -ln({uniform('store_id', 'run', str(segment))})"
+        drawn = placed.groupBy("run").agg(F.expr(f"max(struct({lot}, store_id)).store_id")).collect()
+        if not drawn:
+            return unplaced.select("store_id", "segment")
+        seeds += [f"({store}L, {run}, {segment})" for run, store in drawn]
+        members = entries.sparkSession.sql(f"VALUES {', '.join(seeds)} AS seeds(store_id, run, segment)")
+        placed = _nearest_centres(points, F.broadcast(members))
+    least = math.inf
+    costs = F.array(*(F.expr(f"sum(if(run = {run}, double(gap), 0))") for run in range(starts)))
+    while True:
+        placed, found = stage_and_measure(placed, costs)
+        if not 0 < min(found) < least * (1 - tolerance):
+            return placed.where(F.col("run") == found.index(min(found))).select("store_id", "segment")
+        least, placed = min(found), _nearest_centres(points, placed)
+
+
+def _nearest_centres(points: DataFrame, members: DataFrame) -> DataFrame:
+    """Per store and run, the ``segment`` whose members' mean is nearest, and the squared ``gap`` to it."""
+    totals = points.join(members, "store_id").groupBy(*_SEGMENT, "feature").agg(F.expr("sum(value) AS total"))
+    # One row per run and segment.
+    segments = F.broadcast(
+        totals.groupBy(*_SEGMENT).agg(
+            F.expr("sum(total) FILTER (WHERE feature IS NULL) AS size"),
+            F.expr("sum(total * total) FILTER (WHERE feature IS NOT NULL) AS squares"),
+        )
+    )
+    weight = "if(feature IS NULL, squares / size, -2 * total) / size AS weight"
+    centres = totals.join(segments, list(_SEGMENT)).selectExpr(*_SEGMENT, "feature", weight)
+    return (
+        join_on(points, broadcast_if_small(centres), ["feature"])
+        .groupBy("store_id", *_SEGMENT)
+        .agg(F.expr(f"sum(bigint((square + value * weight) / {_RESOLUTION})) AS gap"))
+        .groupBy("store_id", "run")
+        .agg(F.expr("min(struct(gap, segment)) AS nearest"))
+        .select("store_id", "run", "nearest.*")
     )
-    if stores == 0 or count == 1:
-        return points.select("store_id", F.lit(1).alias("segment"))
-    runs = (KMeans(k=count, seed=seed, tol=1e-3, solver="row") for seed in range(starts))
-    models = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).selectExpr("store_id", "prediction + 1 AS segment")
 
 
-def segment_stores(sales: DataFrame, count: int = 6, starts: int = 8) -> tuple[DataFrame, DataFrame]:
+def segment_stores(sales: DataFrame, count: int = 6, starts: int = 12) -> tuple[DataFrame, DataFrame]:
     """Split the stores into ``count`` segments of similar category mix.
 
     Returns:
@@ -35,7 +77,7 @@ def segment_stores(sales: DataFrame, count: int = 6, starts: int = 8) -> tuple[D
         segments, with their size and one row per category of that mean mix.
     """
     shares = category_shares(sales)
-    segments = stage(cluster_stores(store_vectors(shares, "category", "share"), count, starts))
+    segments = cluster_stores(shares.selectExpr("store_id", "category feature", "share value"), count, starts)
     members = join_on(shares, segments, ["store_id"])
     # Tables with one row per segment have at most ``count`` rows.
     sizes = F.broadcast(segments.groupBy("segment").agg(F.expr("count(*) AS store_count")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.dates import day_bits, day_span
 from tillfold.models.segments import cluster_stores
-from tillfold.models.vectors import store_vectors
 from tillfold.operators.cleaning import named
 from tillfold.operators.groups import Groups
 from tillfold.operators.joins import join_on
@@ -87,8 +86,7 @@ def count_hits(suggestions: DataFrame, menus: DataFrame) -> int:
 def _menu_directions(menus: DataFrame) -> DataFrame:
     """Menus as vectors of length 1, so that a long and a short menu of one kind lie close."""
     sized = Groups.of(menus, BY_STORE).with_totals(menu_size=F.count("*"))
-    weighted = sized.select("store_id", "item_name", F.expr("1 / sqrt(menu_size) AS weight"))
-    return store_vectors(weighted, "item_name", "weight")
+    return sized.rows.selectExpr("store_id", "item_name AS feature", "1 / sqrt(menu_size) AS value")
 
 
 def _item_charts(menus: DataFrame, stores: DataFrame, segments: int, store_count: int) -> DataFrame:

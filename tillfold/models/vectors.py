@@ -1,4 +1,4 @@
-"""Stores as points: their category mix, and vectors of bounded length to learn from."""
+"""Stores as points. A point is kept as one row per feature, so there may be any number of features."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +22,6 @@ def category_shares(sales: DataFrame) -> DataFrame:
     return totals.with_columns(share=share).staged().select(*earned.columns, "share")
 
 
-def store_vectors(
-    entries: DataFrame, feature: str, value: str, own_axes: int = 256, shared_axes: int = 32
-) -> DataFrame:
-    """One ``vector`` per store, from one row per store and feature.
-
-    The ``own_axes`` features that most stores have get an axis each. Any rarer ones are folded
-    into ``shared_axes`` more, in a way that keeps each vector's length.
-    """
-    commonest = entries.groupBy(feature).count().orderBy(F.desc("count"), feature).limit(own_axes)
-    names = [row[feature] for row in commonest.collect()]
-    size = len(names) + (shared_axes if len(names) == own_axes else 0)
-    own = entries.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(names).cast("array<string>")).alias("own_axis", feature)
-    )
-    axis = f"coalesce(own_axis, {own_axes} + pmod(hash({feature}), {shared_axes})) AS axis"
-    # Each value is led by the zeros that lie between it and the one before.
-    runs = """transform(cells, (cell, i) -> array_append(
-        array_repeat(0D, cell.axis - coalesce(get(cells, i - 1).axis, -1) - 1), cell.value))"""
-    return (
-        entries.join(F.broadcast(own), feature, "left")
-        .groupBy("store_id", F.expr(axis))
-        .agg(F.expr(f"sqrt(sum({value} * {value})) AS value"))
-        .groupBy("store_id")
-        .agg(F.expr("sort_array(collect_list(struct(axis, value))) AS cells"))
-        .selectExpr(
-            "store_id", f"slice(flatten({runs}) || array_repeat(0D, {size}), 1, {size}) AS vector"
-        )
-    )
+def uniform(*keys: str) -> str:
+    """SQL for a number between 0 and 1 that looks random, but depends on the keys alone."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52}"
