@@ -45,7 +45,7 @@ def test_subsequences_and_runs_match_plain_loops(item, words, run):
 
 
 def test_passages_cover_every_word_of_a_long_text():
-    texts = [np.column_stack([np.arange(1, size + 1), np.zeros(size)]).astype(np.int32) for size in (5, 0, 70_001)]
+    texts = [np.outer(np.arange(1, size + 1), [1, 0]).astype(np.int32) for size in (5, 0, 70_001)]
     seen = [set(), set(), set()]
     for part in cut_passages(texts):
         for text, start, terms in zip(part.texts, part.starts, np.split(part.terms, part.sizes.cumsum())):
@@ -102,7 +102,8 @@ def test_each_check_decides_at_its_threshold(spark):
         " ".join(long_item.split()[20:32]),
     ]
     docs = documents(spark, [(n, planted(n, passage)) for n, passage in enumerate(passages)])
-    items = frame(spark, [(1, item, "Forty-two"), (2, long_item, None)], "item_id bigint, text string, answer string")
+    rows = [(1, item, "Forty-two"), (2, long_item, None)]
+    items = frame(spark, rows, "item_id bigint, text string, answer string")
     assert rows_of(find_leaks(docs, items), "doc_id", "kind", "lcs_share", "first_word", "last_word") == [
         (0, "verbatim", 1.0, 100, 119),
         (1, "paraphrase", 0.7, 100, 119),

@@ -34,7 +34,7 @@ def test_size_bounds_never_lose_a_passage_that_matches(templates, words, thresho
     index = TemplateIndex([Template(template, " ".join(template)) for template in templates], threshold)
     matches = index.scan(TextBlock(["a b", " ".join(words)]))[1]
     stretches = [words[start:end] for end in range(len(words) + 1) for start in range(end)]
-    assert bool(matches) == any(dice(part, template) >= threshold for part in stretches for template in templates)
+    assert bool(matches) == any(dice(part, text) >= threshold for part in stretches for text in templates)
     for match in matches:
         assert match.dice == dice(" ".join(words)[match.start : match.end].split(), match.license_id)
 

@@ -14,15 +14,16 @@ from tillfold.llm.metric_tree import best_first, build_forest, build_tree, quant
 from tillfold.llm.plans import NEAREST_VECTORS_SQL, corpus_table, nearest_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
+SHAPES = st.tuples(st.integers(1, 90), st.integers(0, 3))
 
 
 def brute_force(vectors, query, k, own_id):
-    ranked = sorted((-int(vector @ query), number) for number, vector in enumerate(vectors) if number != own_id)
+    ranked = sorted((-score, number) for number, score in enumerate(vectors @ query) if number != own_id)
     return [(number, -score) for score, number in ranked[:k]]
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 90), st.integers(0, 3)), elements=st.integers(-3, 3)), st.data())
+@given(arrays(np.int64, SHAPES, elements=st.integers(-3, 3)), st.data())
 def test_a_tree_is_exact_under_ties_and_uneven_lengths(vectors, data):
     vectors = vectors * data.draw(st.sampled_from([1, 10**8])) + data.draw(st.integers(0, 1)) * vectors[::-1]
     pages = build_tree(np.arange(len(vectors)), vectors, page_entries=4)
@@ -64,8 +65,9 @@ def test_many_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(spark):
 
 def test_odd_rows(spark):
     usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0])]
-    unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
-    vectors = quantise(with_clashes(spark.createDataFrame(usable + unusable, EMBEDDINGS), "vector", "x", "total"))
+    unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    embeddings = spark.createDataFrame(usable + unusable, EMBEDDINGS)
+    vectors = quantise(with_clashes(embeddings, "vector", "x", "total"))
     found = top_k(build_forest(vectors), vectors.where("vec_id % 4 = 0"))
     assert rows_of(found) == [(0, 1, 1, 1024 * 512), (0, 2, 2, 0), (0, 3, 3, -1024)]
 

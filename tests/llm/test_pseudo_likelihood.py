@@ -48,7 +48,8 @@ def test_every_token_is_counted(spark):
     lexicon = count_tokens(documents(spark, list(enumerate(texts))).repartition(4), 50)
     assert lexicon.counts[lexicon.numbers[:50]].tolist() == [count for _, count in expected.most_common(50)]
     unseen = len(lexicon.counts) - 50
-    assert (lexicon.counts.sum(), lexicon.spellings.sum()) == (expected.total() + unseen, len(expected) + unseen)
+    assert lexicon.counts.sum() == expected.total() + unseen
+    assert lexicon.spellings.sum() == len(expected) + unseen
 
 
 def test_held_out_text_is_predicted_from_both_sides(spark, model):

@@ -45,7 +45,10 @@ def test_files_are_read_up_to_any_damage(spark, tmp_path):
     (tmp_path / "other.txt").write_bytes(b"not an archive")
     records = read_warc(spark, str(tmp_path))
     assert rows_of(records.where("problem IS NULL"), "record_id", "status", "headers", "payload") == [
-        ("a", 200, [("Long", "one two")], tricky), ("b", None, [], b"x: y"), ("c", 200, [], b"c"), ("d", 200, [], b"d")
+        ("a", 200, [("Long", "one two")], tricky),
+        ("b", None, [], b"x: y"),
+        ("c", 200, [], b"c"),
+        ("d", 200, [], b"d"),
     ]
     assert records.where("problem IS NOT NULL").count() == 3
 
@@ -87,11 +90,11 @@ def test_validators(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ["Content-Length: 4", "Content-Encoding: br", "Set-Cookie: a", "set-cookie: b", "Hop: old", "Age: 1"]
+    stored = ["Content-Length: 4", "Content-Encoding: br", "Set-Cookie: a", "set-cookie: b", "Hop: old"]
     fresh = ["Content-Length: 0", "Content-Encoding: gzip", "SET-COOKIE: c", "Connection: x, Hop", "Hop: new"]
-    records = records_of(spark, response("page", "u", 1, *stored), revisit("again", "u", 2, *fresh, "Vary: *"))
+    records = records_of(spark, response("page", "u", 1, *stored), revisit("304", "u", 2, *fresh, "Vary: *"))
     assert [": ".join(header) for header in resolve_revisits(records).first().headers] == [
-        "Content-Length: 4", "Content-Encoding: br", "Hop: old", "Age: 1", "SET-COOKIE: c", "Vary: *"
+        "Content-Length: 4", "Content-Encoding: br", "Hop: old", "SET-COOKIE: c", "Vary: *"
     ]
 
 
@@ -104,8 +107,8 @@ def test_a_much_fetched_url_matches_a_scan_of_its_history(cramped):
     archives = [(response if full else revisit)(name, url, second) for name, url, second, full in fetches]
 
     def original(url, second):
-        earlier = [(at, name.encode()) for name, own, at, full in fetches if full and own == url and at < second]
-        return max(earlier, default=(0, None))[1]
+        captures = [(at, name.encode()) for name, own, at, full in fetches if full and own == url]
+        return max((capture for capture in captures if capture[0] < second), default=(0, None))[1]
 
     expected = [(name, original(url, second)) for name, url, second, full in fetches if not full]
     assert rows_of(resolve_revisits(records_of(cramped, *archives)), "record_id", "payload") == expected

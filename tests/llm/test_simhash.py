@@ -1,5 +1,6 @@
 """SimHash components against a comparison of all pairs."""
 
+import itertools
 import random
 import re
 
@@ -33,7 +34,8 @@ def smallest_reachable(nodes, links):
 
 
 def brute_force(prints, distance=2):
-    near = [(a, b) for a in prints for b in prints if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    pairs = itertools.combinations(prints, 2)
+    near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
     return smallest_reachable(prints, near)
 
 
@@ -50,13 +52,14 @@ def test_the_sample_corpus_matches_all_pairs(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("distance", "segment_bits", "tile_rows"), [(2, 2, 2048), (2, 2, 8), (1, 4, 2048), (3, 8, 64), (0, 16, 64)]
+    ("distance", "segment_bits", "tile_rows"),
+    [(2, 2, 2048), (2, 2, 8), (1, 4, 2048), (3, 8, 64), (0, 16, 64)],
 )
 def test_the_grid_loses_no_link(spark, distance, segment_bits, tile_rows):
     chance = random.Random(distance)
     # Fingerprints with one bit in each pair share a grid point, so their cells are crowded.
-    values = [0, 2**64 - 1, *(int("01" * 26 + "".join(chance.choices(["01", "10"], k=6)), 2) for _ in range(30))]
-    values += [chance.getrandbits(64) for _ in range(20)]
+    values = [int("01" * 26 + "".join(chance.choices(["01", "10"], k=6)), 2) for _ in range(30)]
+    values += [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(20))]
     for _ in range(400):
         flips = chance.sample(range(64), chance.randint(1, 4))
         values.append(chance.choice(values) ^ sum(1 << bit for bit in flips))
