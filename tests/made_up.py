@@ -53,6 +53,15 @@ def sales_of(spark, *lines):
     return clean_sales(frame(spark, rows, schema))
 
 
+def till_rows(*lines, store=1):
+    """Raw rows of one till from lines as for ``sales_of``, each in a later export than the one before."""
+    sent = datetime(2025, 3, 1)
+    return [
+        (1000 * store + n, 1, store, 1, sent, str(day(offset)), item, "Mains", str(units), str(price), None)
+        for n, (offset, item, units, price) in enumerate(lines)
+    ]
+
+
 def write_tables(folder, **tables):
     """A data folder with the given rows; the tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)

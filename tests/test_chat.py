@@ -52,6 +52,18 @@ def test_a_refusal_is_raised_in_the_end(server, code, calls):
     assert server.call_count == calls
 
 
+def test_a_timeout_and_a_dropped_connection_are_retried(server):
+    server.side_effect = [TimeoutError(), ConnectionResetError(), io.StringIO(reply("Pie today!"))]
+    assert ChatModel(URL, "small")("Write") == "Pie today!"
+
+
+def test_the_token_limit_is_a_setting(spark):
+    session = spark.newSession()
+    for name, value in {"url": URL, "name": "small", "maxTokens": 900}.items():
+        session.conf.set(f"spark.tillfold.model.{name}", value)
+    assert ChatModel.from_settings(session).max_tokens == 900
+
+
 def test_overlong_and_cut_off_replies_count_as_none(server):
     replies = [reply("word " * 150), reply("word " * 151), reply("Pie to", "length")]
     server.side_effect = map(io.StringIO, replies)

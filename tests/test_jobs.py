@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.made_up import HEADER, day
+from tests.made_up import HEADER, day, frame, write_tables
 from tillfold import cli
+from tillfold.functions.wordings import Wordings
 from tillfold.jobs.posts import write_posts_once
 from tillfold.plans import loading, posts, reporting, weekly
 from tillfold.plans.sql import statement, with_used
+from tillfold.plans.steps.outputs import localize
 from tillfold.sinks.outputs import OutputFolder
 from tillfold.sources.csv_folder import write_csv_folder
 from tillfold.sources.tables import read_table
@@ -70,6 +72,7 @@ def test_the_request_queue_can_be_cut_anywhere_and_served_again(spark, tmp_path,
     expected = run_sql(statement("replace_saved_outputs"), awkward_dir)
     for batches in (3, 1):
         assert_same(reporting.replace_saved_outputs(spark, awkward_dir, str(tmp_path), batches), expected)
+        assert len(list((tmp_path / "current_outputs" / "parts").iterdir())) == 3
 
 
 def test_one_week_of_the_history_can_be_replaced(spark, tmp_path, awkward_dir, empty_dir):
@@ -79,6 +82,8 @@ def test_one_week_of_the_history_can_be_replaced(spark, tmp_path, awkward_dir, e
     without = weekly.weekly_metrics_history(spark, empty_dir, str(tmp_path), week_end=day(27))
     assert {row.week_end for row in without.collect()} == weeks - {day(27)} != weeks
     assert_same(weekly.weekly_metrics_history(spark, awkward_dir, str(tmp_path), day(27)), whole)
+    with pytest.raises(ValueError, match="does not end a week"):
+        weekly.weekly_metrics_history(spark, awkward_dir, str(tmp_path), day(28))
 
 
 def test_kept_and_quarantined_rows_make_up_the_input(spark, tmp_path, awkward_dir, caplog):
@@ -117,6 +122,43 @@ def test_a_generator_is_asked_once_and_its_failures_fall_back(spark, tmp_path, a
     assert retried.where("text LIKE 'Reply to%'").count() == 8
 
 
+def test_saved_fallbacks_follow_the_template_and_instalments_have_no_cap(spark, tmp_path):
+    def drafts(text):
+        columns = "store_id bigint, content_type string, lang string, item_name string, prompt string"
+        rows = [(store, "daily_special", "en", "Pie", "Write", text) for store in range(34)]
+        return frame(spark, rows, f"{columns}, text string")
+
+    write_posts_once(drafts("Old"), None, str(tmp_path), prompts_per_save=2)
+    assert rows_of(write_posts_once(drafts("New"), None, str(tmp_path)), "text") == [("New",)] * 34
+    assert list((tmp_path / "generated_posts" / "parts").glob("16.17.*"))
+
+
+def test_any_named_dish_gets_a_post(spark, tmp_path):
+    template = "{item}: {description} #{tag}"
+    wordings = [("post_daily_special", "en", template), ("prompt_daily_special", "sr", "!")]
+    data_dir = write_tables(tmp_path, wordings=wordings, dish_descriptions=[("New Pie", "Warm")])
+    # The generator is made up, and answers only the Serbian prompt.
+    found = posts.dish_posts(spark, data_dir, ["New Pie", "New Pie", None], ["de", "sr"], {"!": "Pita!"}.get)
+    assert rows_of(found.drop("prompt")) == [
+        ("New Pie", "de", "en", "New Pie: Warm #NewPie"), ("New Pie", "sr", "sr", "Pita!")
+    ]
+
+
+def test_a_chains_own_keys_are_localized_and_unknown_codes_upper_cased(spark, tmp_path):
+    data_dir = write_tables(tmp_path, wordings=[("greeting", "en", "Hello")], outlets=[(1, None, None, "sr")])
+    assert rows_of(localize(spark, data_dir).where("text_key != wording")) == [(1, "sr", "greeting", "Hello")]
+    codes = frame(spark, [("en", "remove"), ("en", "rename")], "lang string, action string")
+    label = Wordings.stock().text_for("action", "action", ["remove"])
+    assert rows_of(codes.select(label.alias("label"))) == [("RENAME",), ("RETIRE",)]
+
+
+def test_a_run_without_plain_files_leaves_none_of_an_earlier_run(spark, tmp_path):
+    texts = frame(spark, [(1, "en", "Report")], "store_id bigint, lang string, text string")
+    for plain_files in (True, False):
+        OutputFolder(spark, str(tmp_path), plain_files).save_texts("weekly_report", texts)
+        assert len(list(tmp_path.rglob("*.txt"))) == plain_files
+
+
 def test_without_a_generator_every_post_is_a_template(spark, awkward_dir):
     origins = posts.generated_posts(spark, awkward_dir).select("origin").distinct()
     assert rows_of(origins) == [("template",)]

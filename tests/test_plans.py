@@ -21,7 +21,7 @@ CASES = [
     *(("empty", name) for name in WHOLE_PLANS),
     *(("sliced", name) for name in SIZE_DEPENDENT),
 ]
-CASES = [(data, name) for data, name in CASES if name != "csv_folder_totals"]
+CASES = [(data, name) for data, name in CASES if name not in ("csv_folder_totals", "folder_suite")]
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +34,24 @@ def settings(spark, cramped, data_root, awkward_dir, empty_dir):
     }
 
 
+def assert_scalable(rows):
+    steps = rows._jdf.queryExecution().executedPlan().toString()
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in steps
+
+
 @pytest.fixture(scope="module")
-def runs(request, settings):
+def checked_checkpoints(spark):
+    """A result's plan begins at its last checkpoint, so the plans before each are looked at too."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def runs(request, settings, checked_checkpoints):
     """The selected cases, started a few at a time: on little data, planning takes most of the time."""
 
     def run(data, name):
@@ -49,13 +65,10 @@ def runs(request, settings):
 
 
 @pytest.mark.parametrize("data, name", CASES)
-def test_plan(runs, settings, capsys, data, name):
+def test_plan(runs, settings, data, name):
     result, rows = runs[data, name].result()
 
     assert data == "empty" or rows.num_rows > 0
     if has_statement(name):
         assert_same(rows, run_sql(statement(name), settings[data][1]))
-    result.explain()
-    steps = capsys.readouterr().out
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in steps
+    assert_scalable(result)

@@ -3,15 +3,17 @@
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.made_up import awkward_till_rows, frame
+from tests.made_up import awkward_till_rows, deliver, frame, write_tables
 from tillfold.folders import Folder
 from tillfold.jobs.loading import merge_exports, update_item_days
+from tillfold.plans.loading import incremental_item_days
 from tillfold.plans.sql import statement
-from tillfold.sinks.saved_table import SavedTable, adding
-from tillfold.sources.tables import SCHEMAS
+from tillfold.sinks.saved_table import SavedTable, adding, replacing
+from tillfold.sources.tables import SCHEMAS, read_table
 
 SCHEMA = "part bigint, amount bigint"
 
@@ -24,41 +26,44 @@ def stop(*_, **__):
     raise Stop
 
 
-def stop_before_ticking_off(folder, name, mark=Folder.mark):
-    (stop if folder.path.endswith("/applied") else mark)(folder, name)
+def stop_before_ticking_off(table_name):
+    def mark(folder, name, real=Folder.mark):
+        (stop if folder.path.endswith(f"{table_name}/applied") else real)(folder, name)
+
+    return Folder, "mark", mark
+
+
+def files_in(folder):
+    return {file: file.read_bytes() for file in folder.rglob("*.parquet")}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    saved = SavedTable(spark, str(tmp_path), SCHEMA, "part")
+    saved = SavedTable(spark, f"{tmp_path}/table", SCHEMA, adding("part"), "part")
     add(saved, "first", (1, 10), (2, 20))
     return saved
 
 
 def add(table, batch_id, *rows):
-    table.merge(frame(table.spark, rows, SCHEMA), adding("part"), batch_id)
+    table.merge(frame(table.spark, rows, SCHEMA), batch_id)
 
 
-def test_a_batch_counts_once_and_rewrites_only_its_partitions(table, tmp_path):
-    untouched = sorted((tmp_path / "rows" / "part=1").iterdir())
+def test_a_batch_counts_once_and_writes_only_its_own_rows(table, tmp_path):
+    before = files_in(tmp_path)
     add(table, "second", (2, 1), (3, 30))
     add(table, "second", (2, 1), (3, 30))
     add(table, "third")
 
     assert rows_of(table.read()) == [(1, 10), (2, 21), (3, 30)]
-    assert rows_of(table.read([2, 9])) == [(2, 21)]
-    assert sorted((tmp_path / "rows" / "part=1").iterdir()) == untouched
+    assert rows_of(table.read(lambda rows: rows.where("part IN (2, 9)"))) == [(2, 21)]
     assert table.applied_batches() == ["first", "second", "third"]
-    assert not list((tmp_path / "pending").iterdir())
+    after = files_in(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before.keys()) == 2
 
 
 @pytest.mark.parametrize(
-    "crash",
-    [
-        (Folder, "mark_complete", stop),
-        (SavedTable, "_publish", stop),
-        (Folder, "mark", stop_before_ticking_off),
-    ],
+    "crash", [(SavedTable, "_compact", stop), (SavedTable, "_commit", stop), stop_before_ticking_off("table")]
 )
 def test_a_stop_at_any_step_loses_and_doubles_nothing(table, monkeypatch, crash):
     with monkeypatch.context() as broken, pytest.raises(Stop):
@@ -70,27 +75,42 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(table, monkeypatch, crash)
     assert rows_of(table.read()) == [(1, 10), (2, 121), (3, 30)]
 
 
-def test_a_partition_that_a_stop_left_broken_is_restored(table, tmp_path, monkeypatch):
+def test_files_that_a_stop_left_broken_are_never_read(table, tmp_path, monkeypatch):
+    before = files_in(tmp_path)
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(SavedTable, "_publish", stop)
+        broken.setattr(*stop_before_ticking_off("table"))
         add(table, "second", (2, 1))
-    for file in (tmp_path / "rows" / "part=2").glob("*.parquet"):
-        file.write_bytes(b"")
+    for file in files_in(tmp_path).keys() - before.keys():
+        file.write_bytes(b"broken")
 
     add(table, "second", (2, 1))
     assert rows_of(table.read()) == [(1, 10), (2, 21)]
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_stop_in_the_first_batch_leaves_an_empty_table(spark, tmp_path, monkeypatch):
-    table = SavedTable(spark, str(tmp_path), SCHEMA, "part")
+    table = SavedTable(spark, f"{tmp_path}/table", SCHEMA, adding("part"))
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(Folder, "mark", stop_before_ticking_off)
+        broken.setattr(*stop_before_ticking_off("table"))
         add(table, "first", (1, 10))
     assert rows_of(table.read()) == []
     add(table, "first", (1, 10))
     assert rows_of(table.read()) == [(1, 10)]
 
 
+def test_compaction_keeps_the_rows_and_the_batch_ids_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    table = SavedTable(spark, f"{tmp_path}/table", SCHEMA, replacing("part"))
+    for batch in range(8):
+        add(table, str(batch), (batch % 3, batch), (batch % 3, -batch))
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        broken.setattr(*stop_before_ticking_off("table"))
+        add(table, "8", (0, 8))
+    add(table, "8", (0, 8))
+    add(table, "2", (2, 2))
+    assert rows_of(table.read()) == [(0, 8), (1, -7), (1, 7), (2, -5), (2, 5)]
+    assert len(table.unused_folders()) == 9
+
+
 def test_corrections_merge_alike_however_they_are_split(spark, tmp_path, awkward_dir):
     rows = awkward_till_rows()
     random.Random(5).shuffle(rows)
@@ -99,13 +119,32 @@ def test_corrections_merge_alike_however_they_are_split(spark, tmp_path, awkward
     assert_same(merged, run_sql(statement("merge_corrected_exports"), awkward_dir))
 
 
-def test_item_days_take_in_each_export_once(spark, tmp_path, awkward_dir, monkeypatch):
-    raw = frame(spark, awkward_till_rows(), SCHEMAS["till_rows"])
+@pytest.mark.parametrize("stopped", ["item_days", "item_days_progress"])
+def test_item_days_take_in_each_export_once(spark, tmp_path, awkward_dir, monkeypatch, stopped):
+    raw = read_table(spark, awkward_dir, "till_rows")
     update_item_days(raw.where(raw.exported_at < date(2025, 4, 1)), str(tmp_path))
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        broken.setattr(Folder, "mark", stop_before_ticking_off)
+        broken.setattr(*stop_before_ticking_off(stopped))
         update_item_days(raw.where(raw.exported_at < date(2025, 4, 20)), str(tmp_path))
 
     for _ in range(2):
         summary = update_item_days(raw, str(tmp_path)).read()
         assert_same(summary, run_sql(statement("incremental_item_days"), awkward_dir))
+
+
+def test_item_days_take_in_old_exports_that_arrive_in_a_new_file(spark, tmp_path, awkward_dir):
+    rows = awkward_till_rows()
+    for arriving in (rows[::2], rows[1::2]):
+        deliver(tmp_path, "till_rows", arriving)
+        summary = incremental_item_days(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same(summary, run_sql(statement("incremental_item_days"), awkward_dir))
+
+
+def test_item_days_refuse_a_file_that_has_gained_old_exports(spark, tmp_path):
+    def update(rows):
+        raw = read_table(spark, write_tables(tmp_path, till_rows=rows), "till_rows")
+        update_item_days(raw, f"{tmp_path}/out")
+
+    update(awkward_till_rows()[::2])
+    with pytest.raises(ValueError, match="gained rows"):
+        update(awkward_till_rows())

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same, rows_of
 from tests.made_up import (
@@ -67,6 +66,11 @@ def test_csv_quoting_and_ragged_records():
     )
 
 
+def test_a_lone_carriage_return_stays_in_its_field():
+    _, records = read(b'item_name,quantity\r\nA\rB,1\r\n"C\rD",2\n', "csv")
+    assert records == [[1, None, "A\rB", None, "1", None], [2, None, "C\rD", None, "2", None]]
+
+
 def test_a_very_long_csv_field_stays_whole():
     _, [record] = read(b"item_name\n" + b"x" * 1_000_000, "csv")
     assert len(record[2]) == 1_000_000
@@ -170,7 +174,9 @@ def test_a_folder_of_files_loads_like_the_table(spark, tmp_path):
         (tmp_path / f"store_id={store}" / "march").mkdir(parents=True)
         (tmp_path / f"store_id={store}" / "march" / name).write_bytes(content)
     (tmp_path / "loose file.csv").write_bytes(as_csv(records))
-    assert rows_of(loading.load_csv_files(spark, str(tmp_path)), "store_id", "quantity") == [(1, 4), (7, 4)]
+    assert rows_of(loading.load_csv_files(spark, str(tmp_path)), "store_id", "quantity") == [(7, 4)]
+    audit = scan_or_empty(spark, str(tmp_path))
+    assert rows_of(audit, "store_id", "rows_read") == [(None, 0), (7, 1), (9, 1)]
     assert rows_of(loading.load_workbooks(spark, str(tmp_path)), "store_id", "quantity") == [(9, 4)]
 
 
@@ -209,5 +215,6 @@ def test_an_unreadable_path_is_empty_with_a_warning(spark, tmp_path, caplog):
     totals = loading.csv_folder_totals(spark, absent)
     assert totals.count() == 0 and dict(totals.dtypes)["total_revenue"] == "decimal(38,4)"
     assert "Cannot read" in caplog.text
-    with pytest.raises(AnalysisException):
-        read_csv_folder(spark, absent, must_exist=True)
+    assert scan_or_empty(spark, absent).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_csv_folder(spark, absent, on_error="raise")

@@ -17,6 +17,7 @@ from tillfold.operators.requests import ALL, MENU, REPORT, SOCIAL
 from tillfold.plans.catalog import PLANS
 from tillfold.session import session_builder
 from tillfold.sinks.outputs import OutputFolder
+from tillfold.sources.listing import ERROR_POLICIES, RAISE
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     run_suite(
         args.command,
-        Inputs.at(spark, args.input, args.lookups, args.input_kind),
+        Inputs.at(spark, args.input, args.lookups, args.input_kind, args.on_error, args.date_format),
         OutputFolder(spark, args.output, args.plain_files),
         lang=args.lang,
         week_end=args.week_end,
@@ -79,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("-l", "--lang", choices=LANGUAGES, help="instead of each store's own")
         job.add_argument("--input-kind", choices=INPUT_KINDS, help=kinds)
         job.add_argument("--lookups", help="the folder of the lookup tables, if not the input")
+        job.add_argument("--on-error", choices=ERROR_POLICIES, default=RAISE, help="for unreadable input")
+        job.add_argument("--date-format", action="append", default=[], help="such as dd.MM.yyyy; repeatable")
         job.add_argument("--plain-files", action="store_true", help="also save one .txt per text")
         if name in (REPORT, ALL):
             job.add_argument(

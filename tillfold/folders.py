@@ -3,6 +3,7 @@
 from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -28,6 +29,20 @@ class Folder:
         files, path = self.hadoop()
         return files.exists(path) and files.getFileStatus(path).isDirectory()
 
+    def can_be_listed(self) -> bool:
+        """Whether the path, which may be a pattern, names anything that this user may look into."""
+        try:
+            files, path = self.hadoop()
+            found = files.globStatus(path)
+            return bool(found) and files.listStatusIterator(found[0].getPath()) is not None
+        except Py4JJavaError:
+            return False
+
+    def url(self) -> str:
+        """The path in full, with its scheme."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def is_empty(self) -> bool:
         """Whether there is nothing in the folder, or no folder."""
         files, path = self.hadoop()
@@ -63,15 +78,21 @@ class Folder:
         A hidden file beside the folder records that it is this library's output. Without that
         record, a folder that holds anything is refused, so a mistaken path destroys nothing.
         """
-        parent, _, name = self.path.rpartition("/")
-        beside, record = Folder(self.spark, parent), f".{name}.tillfold"
-        if not (beside / record).exists():
+        if not self.is_claimed():
             if not self.is_empty():
                 raise FileExistsError(f"{self.path} holds files that tillfold did not write")
-            beside.mark(record)
+            self._claim_record().write(b"")
         return self.path
 
+    def is_claimed(self) -> bool:
+        """Whether this library has written its output here before."""
+        return self._claim_record().exists()
+
     def hadoop(self) -> tuple:
         """Hadoop's ``FileSystem`` and ``Path`` for this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _claim_record(self) -> "Folder":
+        parent, _, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}/.{name}.tillfold")

@@ -6,6 +6,13 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SALES_TOTALS = {"row_count": "count(*)", "total_quantity": "sum(quantity)", "total_revenue": "sum(revenue)"}
+
+
+def sales_totals() -> list[Column]:
+    """The aggregates of ``SALES_TOTALS``, under their names."""
+    return [F.expr(sql).alias(name) for name, sql in SALES_TOTALS.items()]
+
 
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under the same name."""

@@ -1,6 +1,8 @@
 """Weekdays, seven-day blocks and compact sets of dates."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ WEEK = 7
 # In the order of ``F.weekday``, which gives 0 for Monday.
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 WORKDAYS, WEEKEND = WEEKDAYS[:5], WEEKDAYS[5:]
+_MAX_RANGES = 32
 
 
 def is_weekend(day: Column | str) -> Column:
@@ -26,6 +29,22 @@ def moment_literal(moment: datetime | None) -> Column:
     return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
+def on_days_up_to(day: str, ends: Iterable[date], length: int) -> Column:
+    """A filter of constants, by which Spark can skip files, that keeps ``length`` days up to each end.
+
+    It is kept short by closing all but the widest gaps, so it may keep other days too.
+    """
+    ends = sorted(end.toordinal() for end in ends)
+    gaps = [(before, after) for before, after in pairwise(ends) if after - before > length]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    bounds = [*ends[:1], *(end for gap in widest for end in gap), *ends[-1:]]
+    ranges = (
+        f"`{day}` BETWEEN DATE '{date.fromordinal(first)}' - {length - 1} AND DATE '{date.fromordinal(last)}'"
+        for first, last in zip(bounds[::2], bounds[1::2])
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def block_end(day: str, latest: date | None) -> Column:
     """The last day of the seven-day block that holds ``day``, counting back from ``latest``."""
     return F.date_add(day, F.pmod(F.datediff(date_literal(latest), day), F.lit(WEEK)))

@@ -57,6 +57,11 @@ def hashtag(name: Column | str) -> Column:
     return F.replace(name, F.lit(" "))
 
 
+def code_title(code: Column | str) -> Column:
+    """``Daily Special`` for ``daily_special``."""
+    return F.initcap(F.replace(code, F.lit("_"), F.lit(" ")))
+
+
 def joined(*pieces: Column | str) -> Column:
     """Columns and literal text, one after another."""
     return F.concat(*(F.lit(piece) for piece in pieces))

@@ -37,6 +37,7 @@ class Wordings:
         """A chain's wording, from one row per ``text_key`` and ``lang``.
 
         Only the keys and languages that the library prints are fetched: a few dozen rows at most.
+        ``all_wordings`` has the others too.
         """
         used = F.col("text_key").isin(*STOCK_WORDINGS) & F.col("lang").isin(*LANGUAGES)
         return cls({(row.text_key, row.lang): row.wording for row in table.where(used).collect()})
@@ -54,10 +55,21 @@ class Wordings:
         return F.when(in_serbian, _filled(serbian, slots)).otherwise(_filled(english, slots))
 
     def text_for(self, prefix: str, column: str, codes: Iterable, **slots: Column) -> Column:
-        """As ``text``, for the key ``<prefix>_<code>`` with each row's code from ``column``."""
-        return F.coalesce(*(
-            F.when(F.col(column) == code, self.text(f"{prefix}_{code}", **slots)) for code in codes
-        ))
+        """As ``text``, for the key ``<prefix>_<code>`` with each row's code from ``column``.
+
+        Any code other than ``codes`` stands for itself, in upper case.
+        """
+        known = (F.when(F.col(column) == code, self.text(f"{prefix}_{code}", **slots)) for code in codes)
+        return F.coalesce(*known, F.upper(F.col(column).cast("string")))
+
+
+def all_wordings(table: DataFrame) -> DataFrame:
+    """The ``wording`` in each ``lang`` of every key that the table or the library has, after fallbacks."""
+    printed = table.sparkSession.range(1).select(F.explode(F.lit(list(STOCK_WORDINGS))).alias("text_key"))
+    rows = table.unionByName(printed, allowMissingColumns=True)
+    by_language = rows.groupBy("text_key").pivot("lang", list(LANGUAGES)).agg(F.max("wording"))
+    filled = by_language.withColumns({lang: F.coalesce(lang, ENGLISH, "text_key") for lang in LANGUAGES})
+    return filled.unpivot("text_key", list(LANGUAGES), "lang", "wording")
 
 
 def _filled(template: str, slots: Mapping[str, Column]) -> Column:

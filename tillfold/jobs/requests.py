@@ -16,30 +16,46 @@ from tillfold.operators.requests import (
     MENU_ANALYSIS,
     POST_PREFIX,
     WEEKLY_REPORT,
+    check_requests,
     last_requested,
     route_requests,
 )
-from tillfold.operators.staging import stage
-from tillfold.operators.stores import BY_STORE
+from tillfold.operators.staging import stage, stage_and_measure
+from tillfold.operators.stores import BY_STORE, only_stores_of
 from tillfold.operators.weekly import figures_at
 from tillfold.session import run_together
-from tillfold.sinks.saved_table import SavedTable, regrouping, store_bucket
+from tillfold.sinks.saved_table import SavedTable, appending, regrouping
 
 _ORDER = ("batch", "store_id", "output_name", "requested_at", "request_id", "lang")
 _SCHEMA = (
     "store_id bigint, output_name string, requested_at timestamp_ntz, request_id bigint,"
-    " lang string, text string, bucket int"
+    " lang string, text string"
 )
 
 
 def serve_requests(requests: DataFrame, inputs: Inputs, folder: str, batches: int = 2) -> DataFrame:
     """Upsert the queue's outputs into ``current_outputs`` in ``batches``, and give that table.
 
-    Within a batch only the last request for each output is carried out, and all batches share
+    Requests that an earlier run has served are skipped, and only the sales of the stores that ask are
+    summed. Within a batch only the last request for each output is carried out, and all batches share
     their passes over the sales. A saved output yields only to a later request, so the cut into
     batches, their order and repeats after a stop make no difference.
     """
-    spark, sales = requests.sparkSession, clean_sales(inputs.rows)
+    spark = requests.sparkSession
+    table = SavedTable(spark, f"{folder}/current_outputs", _SCHEMA, regrouping(last_requested))
+    served = SavedTable(spark, f"{folder}/served_requests", "request_id bigint", appending)
+    waiting, count = stage_and_measure(requests.join(served.read(), "request_id", "left_anti"), F.count("*"))
+    if count:
+        outputs = _carry_out(waiting, inputs, batches)
+        for batch in range(batches):
+            table.merge(outputs.where(F.col("batch") == batch))
+        served.merge(waiting)
+    return table.read()
+
+
+def _carry_out(requests: DataFrame, inputs: Inputs, batches: int) -> DataFrame:
+    spark, accepted = requests.sparkSession, check_requests(requests).where("status = 'accepted'")
+    sales = clean_sales(inputs.rows.transform(only_stores_of(accepted)))
     orders, summary = run_together(
         spark, partial(_orders, requests, sales, batches), lambda: stage(digest(sales, BY_STORE))
     )
@@ -49,11 +65,7 @@ def serve_requests(requests: DataFrame, inputs: Inputs, folder: str, batches: in
         partial(_menu_analyses, orders, summary, inputs),
         partial(_posts, orders, summary, inputs),
     )
-    outputs = reduce(DataFrame.unionByName, texts).withColumn("bucket", store_bucket())
-    table = SavedTable(spark, f"{folder}/current_outputs", _SCHEMA, "bucket")
-    for batch in range(batches):
-        table.merge(outputs.where(F.col("batch") == batch).drop("batch"), regrouping(last_requested))
-    return table.read().drop("bucket")
+    return reduce(DataFrame.unionByName, texts)
 
 
 def _orders(requests: DataFrame, sales: DataFrame, batches: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Load the files that stores upload, account for each of them, and report on each on its own."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from tillfold.sources.uploads import parse_uploads
 log = logging.getLogger(__name__)
 
 
-def load_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
-    """Parse and type the files once, warning of the faulty ones; ``faulty_files`` names those.
+def load_uploads(files: DataFrame, only: str | None = None, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Parse and type the files once, warning of each faulty one; ``faulty_files`` lists those.
 
     The result keeps each file's row 0 and its records without a date.
     """
     faults = F.expr(
         "struct(count(problem) AS unreadable, count(nullif(missing_columns, '')) AS incomplete)"
     )
-    records, found = stage_and_measure(typed_rows(parse_uploads(files, only)), faults)
+    records, found = stage_and_measure(typed_rows(parse_uploads(files, only), date_formats), faults)
     if any(found):
         log.warning("Skipped %d unreadable files; %d more lack a sales column", *found)
+        for file in faulty_files(records).hint("rebalance").toLocalIterator():
+            fault = file.problem or f"it lacks the columns {file.missing_columns}"
+            log.warning("File %s of store %s: %s", file.file_name, file.store_id, fault)
     return records
 
 
@@ -64,6 +68,15 @@ def audit_uploads(records: DataFrame) -> DataFrame:
     )
 
 
+def files_per_store(audit: DataFrame) -> DataFrame:
+    """From ``audit_uploads``: how many files each store sent, and how many are unreadable or incomplete."""
+    return audit.groupBy("store_id").agg(
+        F.expr("count(*) AS file_count"),
+        F.expr("count(problem) AS unreadable_files"),
+        F.expr("count_if(missing_columns != '') AS incomplete_files"),
+    )
+
+
 def report_per_file(
     files: DataFrame, outlets: DataFrame, wordings: Wordings, output: OutputFolder
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import sys
 import time
 from dataclasses import dataclass
+from http.client import HTTPException
 from urllib import error, request
 
 from pyspark import cloudpickle
@@ -25,7 +26,7 @@ class ChatModel:
             needed. Only its name travels with the job.
         max_words: A longer reply counts as none, since a post that is cut short reads badly.
         max_tokens: The server stops a reply at this length; it then counts as none too.
-        attempts: How often to try when the server is busy or failing.
+        attempts: How often to try when the server is busy, failing, silent or out of reach.
     """
 
     url: str
@@ -38,11 +39,19 @@ class ChatModel:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "ChatModel | None":
-        """The model in ``spark.tillfold.model.url``, ``.name`` and ``.tokenVariable``, if any."""
+        """The model in ``spark.tillfold.model.url`` and ``.name``, if any.
+
+        ``.tokenVariable`` and ``.maxTokens`` are optional.
+        """
         prefix = "spark.tillfold.model"
         if not (url := spark.conf.get(f"{prefix}.url", None)):
             return None
-        return cls(url, spark.conf.get(f"{prefix}.name"), spark.conf.get(f"{prefix}.tokenVariable", None))
+        return cls(
+            url,
+            spark.conf.get(f"{prefix}.name"),
+            spark.conf.get(f"{prefix}.tokenVariable", None),
+            max_tokens=int(spark.conf.get(f"{prefix}.maxTokens", str(cls.max_tokens))),
+        )
 
     def __call__(self, prompt: str) -> str | None:
         """The model's post for a prompt, or None if it is too long."""
@@ -63,5 +72,8 @@ class ChatModel:
         except error.HTTPError as refusal:
             if attempt >= self.attempts or (refusal.code != 429 and refusal.code < 500):
                 raise
+        except (OSError, HTTPException):
+            if attempt >= self.attempts:
+                raise
         time.sleep(2**attempt)
         return self._post(body, attempt + 1)

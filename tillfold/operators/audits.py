@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import sums
+from tillfold.functions.arithmetic import sums, total
 from tillfold.functions.dates import hour_start
-from tillfold.functions.parsing import has_fraction, is_below_one, parse_local_date
+from tillfold.functions.parsing import has_fraction, is_below_one, parse_local_date, parse_sale_date
 from tillfold.operators.cleaning import conform, typed_rows
 from tillfold.operators.stores import with_area
 
@@ -15,12 +15,11 @@ LOCAL_DATE_FORMATS = ("dd.MM.yyyy", "dd.MM.yyyy.", "yyyy/MM/dd")
 FEED_COUNTS = ("rows_read", "bad_dates", "null_items", "zero_revenue_rows", "late_rows")
 
 
-def with_raw_values(raw: DataFrame) -> DataFrame:
+def with_raw_values(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Typed rows that also keep ``raw_date``, ``raw_quantity`` and ``raw_price`` as written."""
     copies = {"raw_date": "sale_date", "raw_quantity": "quantity", "raw_price": "unit_price"}
-    return typed_rows(
-        conform(raw).withColumns({copy: F.expr(f"string({name})") for copy, name in copies.items()})
-    )
+    rows = conform(raw).withColumns({copy: F.expr(f"string({name})") for copy, name in copies.items()})
+    return typed_rows(rows, date_formats)
 
 
 def coercion_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -63,6 +62,17 @@ def recover_dates(raw: DataFrame, formats: Sequence[str] = LOCAL_DATE_FORMATS) -
     })
 
 
+def recovery_counts(raw: DataFrame, formats: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How many rows are kept with ``formats`` allowed, how many of those need one, and how many are not."""
+    kept = F.isnotnull("sale_date")
+    return with_raw_values(raw, formats).groupBy(*by).agg(
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(kept & parse_sale_date("raw_date").isNull()).alias("rows_recovered"),
+        F.count_if(~kept).alias("rows_dropped"),
+        total("revenue", kept).alias("kept_revenue"),
+    )
+
+
 def feed_quality(raw: DataFrame, outlets: DataFrame, late_days: int = 2) -> DataFrame:
     """``FEED_COUNTS`` per clock hour of export and sales area; the last three among kept rows."""
     exports = typed_rows(raw).groupBy("store_id", "exported_at", "sale_date").agg(

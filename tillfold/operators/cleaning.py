@@ -5,12 +5,19 @@ placeholder name becomes null, so the rest of the line still counts. Repeated ro
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import or_zero
-from tillfold.functions.parsing import parse_name, parse_price, parse_quantity, parse_sale_date
+from tillfold.functions.parsing import (
+    parse_local_date,
+    parse_name,
+    parse_price,
+    parse_quantity,
+    parse_sale_date,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +41,13 @@ _PARSERS = {
 def conform(raw: DataFrame) -> DataFrame:
     """Give the rows all five sales columns, each either as text or already of its clean type.
 
-    Files call ``sale_date`` just ``date``. Missing columns become null; extra ones stay.
+    Files call ``sale_date`` just ``date``. Missing columns become null, with a warning; extra ones stay.
     """
     if "sale_date" not in raw.columns:
         raw = raw.withColumnRenamed("date", "sale_date")
     found = dict(raw.dtypes)
+    if missing := [name for name in SALES_TYPES if name not in found]:
+        log.warning("The sales lack the columns %s", ", ".join(missing))
     as_text = {
         name: (F.col(name) if name in found else F.lit(None)).cast("string")
         for name, clean_type in SALES_TYPES.items()
@@ -49,8 +58,11 @@ def conform(raw: DataFrame) -> DataFrame:
     return raw.withColumns(as_text) if as_text else raw
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row with clean values and its revenue; ``sale_date`` is null where it is bad."""
+def typed_rows(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Every raw row with clean values and its revenue; ``sale_date`` is null where it is bad.
+
+    A date that is no ``yyyy-MM-dd`` is read by the first of ``date_formats`` that fits it.
+    """
     rows = conform(raw)
     texts = {name for name, kind in rows.dtypes if kind == "string"}
     values = {name: parse(name) for name, parse in _PARSERS.items() if name in texts}
@@ -59,15 +71,16 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     if "sale_date" in values:
         # Behind a generator the date is parsed once. As a plain column, the parsing would be
         # copied into every filter and join condition that mentions it.
-        values["sale_date"] = F.explode(F.array(values["sale_date"]))
+        local = (parse_local_date("sale_date", layout) for layout in date_formats)
+        values["sale_date"] = F.explode(F.array(F.coalesce(values["sale_date"], *local)))
     names = [f"`{name}`" for name in rows.columns if name != "revenue"]
     names.insert(names.index("`unit_price`") + 1, "quantity * unit_price AS revenue")
     return rows.withColumns(values).selectExpr(*names)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The typed rows that have a date. Works on streams, and leaves clean sales as they are."""
-    return dated(typed_rows(raw))
+    return dated(typed_rows(raw, date_formats))
 
 
 def dated(rows: DataFrame) -> DataFrame:

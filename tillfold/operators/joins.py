@@ -1,7 +1,7 @@
 """Joins on grouping keys, which may be null and of which one may be very frequent."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,11 @@ class Size(NamedTuple):
 
     fits_broadcast: bool
     has_nulls: bool
+    also: Any
 
 
-def stage_and_size(table: DataFrame) -> tuple[DataFrame, Size]:
-    """Stage a table, and hold its size against ``spark.tillfold.maxBroadcastBytes``."""
+def stage_and_size(table: DataFrame, also: str = "0") -> tuple[DataFrame, Size]:
+    """Stage a table and hold it against ``spark.tillfold.maxBroadcastBytes``; ``also`` is an aggregate."""
     lengths = [
         f"coalesce(octet_length(string(`{name}`)), 0)"
         for name, kind in table.dtypes
@@ -41,7 +42,7 @@ def stage_and_size(table: DataFrame) -> tuple[DataFrame, Size]:
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths])
     any_null = " OR ".join(f"`{name}` IS NULL" for name in table.columns)
     most = limit(table.sparkSession, MAX_BROADCAST_BYTES)
-    measure = f"struct(coalesce(sum({row_bytes}), 0) <= {most}, count(if({any_null}, 1, NULL)) > 0)"
+    measure = f"struct(coalesce(sum({row_bytes}), 0) <= {most}, count(if({any_null}, 1, NULL)) > 0, {also})"
     staged, found = stage_and_measure(table, F.expr(measure))
     return staged, Size(*found)
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.dates import block_end, date_literal, moment_literal
+from tillfold.functions.dates import block_end, date_literal, moment_literal, on_days_up_to
 from tillfold.operators.joins import broadcast_if_small, join_on, stage_and_size
 
 
@@ -38,7 +38,9 @@ def latest_days(
 
 def days_up_to(sales: DataFrame, ends: DataFrame, days: int, by: Sequence[str]) -> DataFrame:
     """As ``latest_days``, for a table with one ``week_end`` per group."""
-    ends, size = stage_and_size(ends.select(*by, "week_end").where("week_end IS NOT NULL"))
+    ends = ends.select(*by, "week_end").where("week_end IS NOT NULL")
+    ends, size = stage_and_size(ends, also="collect_set(week_end)")
+    sales = sales.where(on_days_up_to("sale_date", size.also, days))
     if not size.fits_broadcast or size.has_nulls:
         return days_ending_at(sales, ends, days, by)
     rows = sales.join(F.broadcast(ends), list(by))

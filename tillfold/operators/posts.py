@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillfold.functions.arithmetic import leader, sums
 from tillfold.functions.dates import WEEK, is_weekend
 from tillfold.functions.labels import hashtag
-from tillfold.functions.wordings import LANGUAGES, Wordings
+from tillfold.functions.wordings import LANGUAGES, Wordings, supported_language
 from tillfold.operators.cleaning import named
 from tillfold.operators.digest import split_by_weekday
 from tillfold.operators.joins import broadcast_if_small, join_on
@@ -68,10 +68,11 @@ def weekly_top_sellers(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return picks.where(F.col("content_type") == TOP_SELLER)
 
 
-def every_daily_special(sales: DataFrame) -> DataFrame:
-    """A daily-special pick for every item ever sold, in every language."""
-    return named(sales).select("item_name").distinct().withColumns({
-        "lang": F.explode(F.lit(list(LANGUAGES))),
+def daily_specials(dishes: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """A daily-special pick for every ``item_name`` in each ``asked_lang``, which may be unsupported."""
+    asked = F.explode(F.array_distinct(F.lit(list(languages)).cast("array<string>")))
+    return named(dishes).select("item_name").distinct().withColumn("asked_lang", asked).withColumns({
+        "lang": supported_language(F.col("asked_lang")),
         "content_type": F.lit(DAILY_SPECIAL),
         "sold": F.lit(None).cast("bigint"),
     })

@@ -4,10 +4,13 @@ The register grows with the chain, so it carries no broadcast hint: Spark decide
 Callers aggregate first and look up afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.wordings import supported_language
+from tillfold.operators.joins import broadcast_if_small
 
 BY_STORE = ("store_id",)
 
@@ -26,3 +29,9 @@ def with_area(rows: DataFrame, outlets: DataFrame) -> DataFrame:
 def all_stores(raw: DataFrame, outlets: DataFrame) -> DataFrame:
     """Every store that is listed or has sent a row, however bad, with its language."""
     return with_language(raw.select("store_id").distinct(), outlets, how="full")
+
+
+def only_stores_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of the stores that occur in ``rows``."""
+    stores = broadcast_if_small(rows.select("store_id").distinct())
+    return lambda others: others.join(stores, "store_id", "left_semi").select(*others.columns)

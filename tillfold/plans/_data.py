@@ -7,11 +7,13 @@ from tillfold.functions.wordings import Wordings
 from tillfold.operators.cleaning import clean_sales
 from tillfold.operators.periods import latest_days
 from tillfold.operators.stores import BY_STORE
-from tillfold.sources.tables import read_table
+from tillfold.sources.tables import TYPED_SALES, read_table, sales_path
 
 
 def till_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows."""
+    """The raw rows; or the typed sales, if the folder is one that loading has saved them in."""
+    if (path := sales_path(spark, data_dir)).endswith(TYPED_SALES):
+        return spark.read.parquet(path)
     return read_table(spark, data_dir, "till_rows")
 
 

@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.arithmetic import sales_totals
 from tillfold.functions.dates import moment_literal
-from tillfold.jobs.loading import merge_exports, save_sales, update_item_days
+from tillfold.jobs.loading import combine_sources, merge_exports, save_sales, update_item_days
 from tillfold.jobs.uploads import audit_uploads, faulty_files, load_uploads, uploaded_sales
 from tillfold.operators import audits, exports
 from tillfold.operators.cleaning import clean_sales, typed_rows
@@ -21,10 +22,12 @@ from tillfold.sources.tables import table_path
 from tillfold.sources.uploads import parse_uploads, read_uploads
 
 
-def load_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The typed sales table, saved by date. Missing columns become null and extra ones stay."""
     raw = spark.read.parquet(table_path(data_dir, "till_rows"))
-    return save_sales(raw, OutputFolder.at(spark, output_dir))
+    return save_sales(raw, OutputFolder.at(spark, output_dir), date_formats)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,6 +93,20 @@ def merge_corrected_exports(
     return merge_exports(spark, backlog, output_folder(spark, output_dir))
 
 
+def combine_sales_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save one sales table from tills and uploads, and sum it up by store and date.
+
+    Where both have rows for a day, ``revenue_gap`` tells how much more the unused upload shows.
+    """
+    raw, output = spark.read.parquet(table_path(data_dir, "till_rows")), OutputFolder.at(spark, output_dir)
+    sales, uploads = combine_sources(raw, read_uploads(spark, data_dir), output)
+    days = sales.groupBy("store_id", "sale_date", "source").agg(*sales_totals())
+    files = uploads.selectExpr("store_id", "sale_date", "file_id", "total_revenue AS uploaded")
+    return days.join(files, ["store_id", "sale_date"], "left").selectExpr(
+        *days.columns, "file_id", "if(source = 'till', uploaded - total_revenue, NULL) AS revenue_gap"
+    )
+
+
 def incremental_item_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_days: int = 14
 ) -> DataFrame:

@@ -1,13 +1,17 @@
 """The items that the stores' social posts feature, and the posts' words."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillfold.functions.wordings import LANGUAGES
+from tillfold.jobs.inputs import Inputs
 from tillfold.jobs.posts import write_posts_once
 from tillfold.models.chat import ChatModel
 from tillfold.operators import posts
-from tillfold.operators.generation import TextGenerator
+from tillfold.operators.generation import TextGenerator, generate_posts
+from tillfold.operators.staging import stage
 from tillfold.operators.stores import BY_STORE, all_stores, with_language
 from tillfold.plans import _data
 from tillfold.session import output_folder
@@ -62,11 +66,32 @@ def model_written_posts(
 
 def daily_special_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily-special post in both languages for every item sold anywhere."""
-    return _worded(posts.every_daily_special(_data.sales(spark, data_dir)), data_dir).select(
+    return _worded(posts.daily_specials(_data.sales(spark, data_dir)), data_dir).select(
         "item_name", "lang", "tag", "description", "text"
     )
 
 
+def dish_posts(
+    spark: SparkSession,
+    data_dir: str,
+    dishes: DataFrame | Sequence[str] | None = None,
+    languages: Sequence[str] = LANGUAGES,
+    generator: TextGenerator | None = None,
+) -> DataFrame:
+    """A daily-special post for any dishes, sold yet or not; by default for all described ones.
+
+    ``dishes`` are names, or a table with an ``item_name``. A generator's replies replace the templates.
+    """
+    lookups = Inputs.without_sales(spark, data_dir)
+    if isinstance(dishes, Sequence):
+        dishes = spark.createDataFrame([(name,) for name in dishes], "item_name string")
+    picks = posts.daily_specials(lookups.descriptions if dishes is None else dishes, languages)
+    written = posts.compose_posts(picks, lookups.descriptions, lookups.wordings)
+    if generator:
+        written = stage(generate_posts(written, generator))
+    return written.select("item_name", "asked_lang", "lang", "prompt", "text")
+
+
 def weekly_top_seller_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's top-seller post from its latest week alone."""
     picks = posts.weekly_top_sellers(_data.sales(spark, data_dir), BY_STORE)

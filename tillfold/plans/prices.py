@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfold.operators import prices
+from tillfold.operators import margins, prices
 from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
+from tillfold.sources.tables import UNIT_COSTS, empty_table, has_table, table_path
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,14 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def costed_categories(spark: SparkSession, data_dir: str, costs: DataFrame | None = None) -> DataFrame:
+    """Each store's contribution margin per category, at the given costs or the folder's ``unit_costs``."""
+    if costs is None and has_table(spark, data_dir, "unit_costs"):
+        costs = spark.read.parquet(table_path(data_dir, "unit_costs"))
+    costs = empty_table(spark, UNIT_COSTS) if costs is None else costs
+    return margins.category_margins(_data.sales(spark, data_dir), costs, BY_STORE)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, typical and high price that the chain's stores charge for each item."""
     return prices.price_quantiles(_data.sales(spark, data_dir))

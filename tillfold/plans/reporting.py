@@ -1,16 +1,34 @@
-"""The weekly, menu and social jobs, run on schedule or on the stores' request."""
+"""The weekly, menu and social jobs, run on schedule or on the stores' request.
 
+The jobs pass their ``loading`` arguments, such as ``date_formats`` and ``on_error``, to ``Inputs.at``.
+"""
+
+from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.labels import code_title
 from tillfold.jobs.inputs import Inputs
 from tillfold.jobs.requests import serve_requests
 from tillfold.jobs.suite import run_suite
-from tillfold.jobs.uploads import report_per_file
-from tillfold.operators.requests import ALL, MENU, REPORT, SOCIAL, route_requests
+from tillfold.jobs.uploads import files_per_store, report_per_file
+from tillfold.operators.audits import LOCAL_DATE_FORMATS, recovery_counts
+from tillfold.operators.requests import (
+    ALL,
+    MENU,
+    MENU_ANALYSIS,
+    POST_PREFIX,
+    REPORT,
+    SOCIAL,
+    WEEKLY_REPORT,
+    route_requests,
+)
+from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
+from tillfold.session import run_together
 from tillfold.sinks.outputs import OutputFolder
 from tillfold.sources.uploads import read_uploads
 
@@ -21,25 +39,26 @@ def weekly_report(
     output_dir: str | None = None,
     lang: str | None = None,
     week_end: date | str | None = None,
+    **loading,
 ) -> DataFrame:
     """Each store's weekly sales report. Saves the reports that have data, and their chart data."""
-    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = Inputs.at(spark, data_dir, **loading), OutputFolder.at(spark, output_dir)
     return run_suite(REPORT, inputs, output, lang, week_end)[REPORT]
 
 
 def menu_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None, **loading
 ) -> DataFrame:
     """Each store's menu analysis. Saves the analyses that have data, and their chart data."""
-    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = Inputs.at(spark, data_dir, **loading), OutputFolder.at(spark, output_dir)
     return run_suite(MENU, inputs, output, lang)[MENU]
 
 
 def social_content(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lang: str | None = None, **loading
 ) -> DataFrame:
     """Each store's three posts, from templates. Saves them by content type and language."""
-    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = Inputs.at(spark, data_dir, **loading), OutputFolder.at(spark, output_dir)
     return run_suite(SOCIAL, inputs, output, lang)[SOCIAL]
 
 
@@ -49,13 +68,51 @@ def full_suite(
     output_dir: str | None = None,
     lang: str | None = None,
     command: str = ALL,
+    **loading,
 ) -> DataFrame:
     """Run all three jobs, or the one that ``command`` names, and read every saved text back."""
     output = OutputFolder.at(spark, output_dir)
-    run_suite(command, _inputs(spark, data_dir), output, lang)
+    run_suite(command, Inputs.at(spark, data_dir, **loading), output, lang)
     return output.saved_texts()
 
 
+def folder_suite(spark: SparkSession, files_dir: str, output_dir: str | None = None, **loading) -> DataFrame:
+    """Run all three jobs on the stores' folders of files. Gives five texts per store, and file counts."""
+    inputs = Inputs.at(spark, files_dir, kind="files", **loading)
+    made = run_suite(ALL, inputs, OutputFolder.at(spark, output_dir))
+    names = {
+        REPORT: (F.lit(WEEKLY_REPORT), F.expr("string(NULL)")),
+        MENU: (F.lit(MENU_ANALYSIS), F.expr("string(NULL)")),
+        SOCIAL: (F.concat(F.lit(POST_PREFIX), "content_type"), code_title("content_type")),
+    }
+    texts = (
+        made[job].select("store_id", name.alias("output_name"), "lang", title.alias("title"), "text")
+        for job, (name, title) in names.items()
+    )
+    return reduce(DataFrame.union, texts).join(files_per_store(inputs.files), "store_id", "left").fillna(0)
+
+
+def local_date_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = LOCAL_DATE_FORMATS,
+) -> DataFrame:
+    """Each store's weekly report with local date formats allowed, and how many rows those recover."""
+    counts = recovery_counts(_data.till_rows(spark, data_dir), date_formats, BY_STORE)
+    texts = weekly_report(spark, data_dir, output_dir, date_formats=date_formats)
+    return counts.join(texts, "store_id", "right").fillna(0)
+
+
+def labelled_charts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **loading
+) -> DataFrame:
+    """Run the weekly and menu jobs, and give their six charts ready to draw, in each store's language."""
+    inputs, output = Inputs.at(spark, data_dir, **loading), OutputFolder.at(spark, output_dir)
+    run_together(spark, *(partial(run_suite, job, inputs, output) for job in (REPORT, MENU)))
+    return output.saved_charts()
+
+
 def weekly_report_per_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,10 +137,6 @@ def replace_saved_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Serve all run requests, and give the saved table of each store's last requested outputs."""
-    inputs, output = _inputs(spark, data_dir), OutputFolder.at(spark, output_dir)
+    inputs, output = Inputs.at(spark, data_dir), OutputFolder.at(spark, output_dir)
     saved = serve_requests(_data.requests(spark, data_dir), inputs, output.path, batches)
     return saved.drop("requested_at")
-
-
-def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    return Inputs.around(_data.till_rows(spark, data_dir), data_dir)

@@ -12,6 +12,7 @@ from tillfold.operators.cleaning import SALES_TYPES, conform, typed_rows
 from tillfold.operators.stores import BY_STORE
 from tillfold.plans import _data
 from tillfold.sources.file_formats import FILE_COLUMNS
+from tillfold.sources.listing import EMPTY
 from tillfold.sources.uploads import parse_uploads, read_uploads
 
 _RECORD = ("file_id", "row_no", "store_id")
@@ -28,8 +29,11 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each upload gives: none, with the ``problem``, if it cannot be read."""
-    audit = audit_uploads(typed_rows(parse_uploads(read_uploads(spark, data_dir))))
+    """How many records each upload gives: none, with the ``problem``, if it cannot be read.
+
+    A path that is missing or cannot be read gives no rows and a warning.
+    """
+    audit = audit_uploads(typed_rows(parse_uploads(read_uploads(spark, data_dir, EMPTY))))
     return audit.select("file_id", "store_id", "rows_read", "problem")
 
 

@@ -1,9 +1,9 @@
 """The wording that each store gets, and saving texts without their chart data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillfold.functions.stock_wordings import STOCK_WORDINGS
+from tillfold.functions.wordings import all_wordings
+from tillfold.operators.joins import broadcast_if_small
 from tillfold.operators.requests import MENU_ANALYSIS, WEEKLY_REPORT
 from tillfold.operators.stores import all_stores
 from tillfold.plans import _data
@@ -12,14 +12,14 @@ from tillfold.plans.steps.posts import content_bundle
 from tillfold.plans.steps.weekly import weekly_report_text
 from tillfold.session import run_together
 from tillfold.sinks.outputs import OutputFolder
+from tillfold.sources.tables import read_table
 
 
 def localize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label and template as each store gets it, after the fallback to English."""
-    wordings = _data.wordings(spark, data_dir)
-    texts = F.create_map(*(part for key in STOCK_WORDINGS for part in (F.lit(key), wordings.text(key))))
+    wordings = broadcast_if_small(all_wordings(read_table(spark, data_dir, "wordings")))
     stores = all_stores(_data.till_rows(spark, data_dir), _data.outlets(spark, data_dir))
-    return stores.select("store_id", "lang", F.explode(texts).alias("text_key", "wording"))
+    return stores.join(wordings, "lang").select("store_id", "lang", "text_key", "wording")
 
 
 def write_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

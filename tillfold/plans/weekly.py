@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.dates import WEEK
 from tillfold.functions.wordings import LANGUAGES
 from tillfold.operators import weekly
 from tillfold.operators.exports import latest_versions
 from tillfold.operators.joins import join_on
+from tillfold.operators.periods import latest_date
 from tillfold.operators.reports import NO_WEEKLY_DATA, weekly_text
 from tillfold.operators.requests import REPORT, check_requests
 from tillfold.operators.staging import stage
@@ -61,12 +63,16 @@ def weekly_metrics_history(
 ) -> DataFrame:
     """The key figures of every store and past week, saved by week.
 
-    With the ``week_end`` of a saved week, only that week is worked out again and replaced.
+    With the ``week_end`` of a saved week, only that week is worked out again and replaced. A day
+    that does not end one of the history's weeks is refused, as its week would overlap two of them.
     """
     sales, output = _data.sales(spark, data_dir), OutputFolder.at(spark, output_dir)
     if week_end is None:
         history = weekly.metrics_history(sales, BY_STORE).hint("rebalance", "week_end")
         return output.save_table("weekly_history", history, ["week_end"])
+    anchor = max(output.saved_days("weekly_history", "week_end"), default=None) or latest_date(sales)
+    if anchor and (anchor - week_end).days % WEEK:
+        raise ValueError(f"{week_end} does not end a week of the history, as {anchor} does")
     week = weekly.weekly_metrics(sales, BY_STORE, week_end).select(
         "store_id", F.lit(week_end).alias("week_end"), *weekly.KEY_FIGURES
     )

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_TASK = "spark.tillfold.maxRowsPerTask"
 MAX_BROADCAST_BYTES = "spark.tillfold.maxBroadcastBytes"
-_DEFAULT_LIMITS = {MAX_ROWS_PER_TASK: 50_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+CALLS_PER_TASK = "spark.tillfold.model.callsPerTask"
+_DEFAULT_LIMITS = {MAX_ROWS_PER_TASK: 50_000, MAX_BROADCAST_BYTES: 64 * 2**20, CALLS_PER_TASK: 4}
 
 
 def session_builder() -> SparkSession.Builder:
@@ -28,10 +29,15 @@ def session_builder() -> SparkSession.Builder:
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value for ``MAX_ROWS_PER_TASK`` or ``MAX_BROADCAST_BYTES``."""
+    """The session's value for ``MAX_ROWS_PER_TASK``, ``MAX_BROADCAST_BYTES`` or ``CALLS_PER_TASK``."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread rows that are small but slow to work on."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.folders import Folder
+from tillfold.operators.charts import labelled_points
 from tillfold.operators.requests import MENU_ANALYSIS, POST_PREFIX, WEEKLY_REPORT
 from tillfold.session import output_folder
 from tillfold.sources.tables import empty_table
@@ -54,9 +55,11 @@ class OutputFolder:
         _replacing(texts, *kinds).json(self._folder(name).claim())
         self._folder(name).mark_complete()
         saved = self._read_texts(name, texts.schema.toDDL()).select(*texts.columns)
-        if self.plain_files:
-            plain = saved.select(key, *kinds, "text")
-            _replacing(plain, key, *kinds).text(self._folder(f"plain/{name}").claim())
+        plain = self._folder(f"plain/{name}")
+        if self.plain_files or plain.is_claimed():
+            # Without plain files, those of an earlier run are replaced by none.
+            files = saved.select(key, *kinds, "text").where(F.lit(self.plain_files))
+            _replacing(files, key, *kinds).text(plain.claim())
         return saved
 
     def save_posts(self, posts: DataFrame) -> DataFrame:
@@ -80,6 +83,17 @@ class OutputFolder:
         )
         return reduce(DataFrame.unionByName, outputs)
 
+    def saved_charts(self) -> DataFrame:
+        """Every point of the weekly and menu jobs' charts, with its title and axis labels."""
+        charts = self._folder("charts")
+        names = (name for name in charts.names() if not name.startswith("."))
+        return labelled_points({name: self.spark.read.parquet((charts / name).path) for name in names})
+
+    def saved_days(self, name: str, column: str) -> list[date]:
+        """The days that a table which is partitioned by ``column`` has so far."""
+        parts = (entry.partition("=") for entry in self._folder(name).names())
+        return [date.fromisoformat(day) for key, _, day in parts if key == column]
+
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, self.path) / name
 

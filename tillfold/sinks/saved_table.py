@@ -1,128 +1,130 @@
-"""Merge batches into a partitioned Parquet table, safely across stops and restarts."""
+"""Merge batches into a Parquet table at the cost of the batch, safely across stops and restarts."""
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.folders import Folder
 from tillfold.operators.joins import join_on
-from tillfold.operators.staging import stage
 from tillfold.sources.tables import empty_table
 
-# Takes the saved rows of the partitions that a batch touches, and the batch; gives their new rows.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Makes one table of two or more, oldest first. Folding some neighbours beforehand must change nothing.
+Fold = Callable[[Sequence[DataFrame]], DataFrame]
 
-STORE_BUCKETS = 16
+_PARTS_PER_COMPACTION = 8
+
+
+class _Part(NamedTuple):
+    """A folder with the batches numbered from ``first`` up to ``end``, and what it is called."""
+
+    first: int
+    end: int
+    batch_id: str
+    name: str
 
 
 class SavedTable:
-    """A table with one writer, in which a batch rewrites only the partitions that it touches.
+    """A table with one writer, to which each batch adds a part. Reading folds the parts together.
 
-    The rows lie in ``<folder>/rows`` as ordinary Parquet. Swapping partitions is not atomic, so
-    their new content is first written in full to ``<folder>/pending``, and a batch is ticked off in
-    ``<folder>/applied`` last. After a stop in between, the next merge finishes the swap from the
-    pending copy. A batch whose id is ticked off is never applied again.
+    A part is written under ``<folder>/parts`` and counts once a marker in ``<folder>/applied`` names
+    it, so a stop leaves a batch wholly in or out. Every eight parts of one length are folded into a
+    longer one, which keeps them few. No file is ever changed or removed, so readers are never disturbed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, fold: Fold, partition_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self.fold = fold
         self.partition_by = partition_by
-        self._rows, self._pending, self._applied = (
-            Folder(spark, folder) / name for name in ("rows", "pending", "applied")
-        )
+        self._parts, self._applied = (Folder(spark, folder) / name for name in ("parts", "applied"))
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The rows as they stand now, in all partitions or only in the given ones."""
-        nothing = empty_table(self.spark, self.schema)
-        if self._applied.is_empty():
-            return nothing
-        paths = [self._rows.path]
-        if partitions is not None:
-            wanted = {f"{self.partition_by}={value}" for value in partitions}
-            paths = [(self._rows / name).path for name in self._rows.names() if name in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self._rows.path)
-        return reader.parquet(*paths).select(*nothing.columns) if paths else nothing
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they stand now. ``narrow`` may keep only some keys of each part before the fold."""
+        return self._folded(self._current(), narrow)
 
     def applied_batches(self) -> list[str]:
-        """The ids of all batches that are in the table, sorted."""
-        self.finish_pending()
-        return self._applied.names()
-
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Combine,
-        batch_id: str | None = None,
-        cheap_to_reread: bool = False,
-    ) -> None:
-        """Combine a batch with the saved rows of the partitions that it touches.
+        """The ids of all batches that are in the table, oldest first."""
+        return [part.batch_id for part in self._committed() if part.batch_id]
+
+    def unused_folders(self) -> list[str]:
+        """What compactions and stops have left behind. It may be expired while no job runs."""
+        used = {part.name for part in self._current()}
+        return [(self._parts / name).path for name in self._parts.names() if name not in used]
 
-        Give a ``batch_id`` unless merging the same batch twice is harmless. ``combine`` must leave
-        at least one row in each of those partitions. The batch is read more than once, so it is staged
-        unless it is ``cheap_to_reread``.
-        """
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Add a batch that is already folded in itself, unless one with that ``batch_id`` is in."""
         batch_id = batch_id or uuid.uuid4().hex
         if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
             raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
-        self.finish_pending()
-        if (self._applied / batch_id).exists():
-            return
-        if self._applied.is_empty():
-            self._publish(combine(self.read(), batch), batch_id, overwrite="static")
-            return
-        batch = batch if cheap_to_reread else stage(batch)
-        pending = self._pending / f"{batch_id}.{uuid.uuid4().hex}"
-        combine(self.read(self.partitions_of(batch)), batch).write.parquet(pending.path)
-        pending.mark_complete()
-        self.finish_pending()
-        files, own_copy = pending.hadoop()
-        files.delete(own_copy, True)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall into. They are dates or store buckets, so never many."""
-        values = rows.select(self.partition_by).distinct()
-        return [name for [name] in values.select(F.col(self.partition_by).cast("string")).collect()]
-
-    def finish_pending(self) -> None:
-        """Complete an interrupted swap. A writer that reads before it merges calls this first."""
-        for name in self._pending.names():
-            pending, batch_id = self._pending / name, name.rpartition(".")[0]
-            if pending.is_complete() and not (self._applied / batch_id).exists():
-                rows = self.spark.read.schema(self.schema).parquet(pending.path)
-                self._publish(rows, batch_id, overwrite="dynamic")
-
-    def _publish(self, rows: DataFrame, batch_id: str, overwrite: str) -> None:
-        writer = rows.hint("rebalance", self.partition_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite).parquet(
-            self._rows.claim(), partitionBy=self.partition_by
-        )
-        self._applied.mark(batch_id)
+        applied = self.applied_batches()
+        if batch_id not in applied:
+            self._compact()
+            self._commit(batch, len(applied), len(applied) + 1, batch_id)
+
+    def _compact(self) -> None:
+        while len(last := self._current()[-_PARTS_PER_COMPACTION:]) == _PARTS_PER_COMPACTION:
+            if len({part.end - part.first for part in last}) > 1:
+                return
+            self._commit(self._folded(last, lambda rows: rows), last[0].first, last[-1].end, batch_id="")
+
+    def _commit(self, rows: DataFrame, first: int, end: int, batch_id: str) -> None:
+        name = f"{first}.{end}.{batch_id}.{uuid.uuid4().hex}"
+        rows = rows.to(self._nothing().schema)
+        spread = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        spread.write.parquet((self._parts / name).path, partitionBy=self.partition_by)
+        self._applied.mark(name)
+
+    def _committed(self) -> list[_Part]:
+        fields = ((*name.split("."), name) for name in self._applied.names())
+        parts = (_Part(int(first), int(end), batch_id, name) for first, end, batch_id, _, name in fields)
+        return sorted(parts, key=lambda part: (part.first, -part.end))
+
+    def _current(self) -> list[_Part]:
+        current: list[_Part] = []
+        for part in self._committed():
+            if not current or part.first == current[-1].end:
+                current.append(part)
+        return current
+
+    def _folded(self, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        reader, nothing = self.spark.read.schema(self.schema), self._nothing()
+        tables = [narrow(reader.parquet((self._parts / part.name).path)) for part in parts] or [nothing]
+        return (self.fold(tables) if len(tables) > 1 else tables[0]).select(*nothing.columns)
+
+    def _nothing(self) -> DataFrame:
+        return empty_table(self.spark, self.schema)
 
 
-def store_bucket() -> Column:
-    """The partition of a table that is kept by store rather than by date."""
-    return F.expr(f"int(pmod(xxhash64(store_id), {STORE_BUCKETS}))")
+def appending(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows stay, each with the number of its part as ``_part``."""
+    numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts))
+    return reduce(DataFrame.unionByName, numbered)
 
 
-def replacing(*keys: str) -> Combine:
-    """The batch's rows take the place of all saved rows with the same ``keys``."""
+def replacing(*keys: str) -> Fold:
+    """A batch's rows take the place of all earlier rows with the same ``keys``."""
 
-    def combine(saved: DataFrame, batch: DataFrame) -> DataFrame:
-        return join_on(saved, batch.select(*keys), keys, "left_anti").unionByName(batch)
+    def fold(parts: Sequence[DataFrame]) -> DataFrame:
+        rows = appending(parts)
+        renewed = rows.where("_part > 0").groupBy(*keys).agg(F.max("_part").alias("_newest"))
+        return join_on(rows, renewed, keys, "left").where("_part = coalesce(_newest, 0)")
 
-    return combine
+    return fold
 
 
-def regrouping(regroup: Callable[[DataFrame], DataFrame]) -> Combine:
-    """Saved and new rows are put together and reduced again by ``regroup``."""
-    return lambda saved, batch: regroup(saved.unionByName(batch))
+def regrouping(regroup: Callable[[DataFrame], DataFrame]) -> Fold:
+    """The rows of all batches are put together and reduced again by ``regroup``."""
+    return lambda parts: regroup(reduce(DataFrame.unionByName, parts))
 
 
-def adding(*keys: str, latest: Sequence[str] = ()) -> Combine:
+def adding(*keys: str, latest: Sequence[str] = ()) -> Fold:
     """Rows with the same ``keys`` add up, but for the ``latest`` columns, which keep the maximum."""
 
     def add_up(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
@@ -69,11 +70,14 @@ def read_workbook(content: bytes) -> Contents:
 def _csv_lines(content: bytes) -> Iterator[list[str]]:
     """The fields of every record that is not an empty line."""
     csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    # The reader would end a record at a lone CR, so those pass through it as a character that UTF-8 lacks.
+    if has_lone_returns := content.count(b"\r") > content.count(b"\r\n"):
+        text = (re.sub("\r(?!\n)", "\ud800", line) for line in text)
     # The empty line added here comes back as an empty record unless an open quote swallows it.
     for fields in csv.reader(chain(text, ["\n"])):
         if fields:
-            yield fields
+            yield [field.replace("\ud800", "\r") for field in fields] if has_lone_returns else fields
     if fields:
         raise ValueError("a quote is never closed")
 

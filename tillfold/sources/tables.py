@@ -22,6 +22,9 @@ SCHEMAS = {
     "dish_descriptions": "item_name string, description string",
     "wordings": "text_key string, lang string, wording string",
 }
+UNIT_COSTS = "item_name string, valid_from date, unit_cost decimal(18,4)"
+# The subfolder in which loading saves the typed sales, partitioned by date.
+TYPED_SALES = "sales"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,11 +42,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def has_sales(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds till rows, or the typed sales that were loaded from some."""
+    return has_table(spark, data_dir, "till_rows") or (Folder(spark, data_dir) / TYPED_SALES).is_claimed()
+
+
+def sales_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the till rows lie or, in a folder without them, the typed sales."""
+    typed = not has_table(spark, data_dir, "till_rows") and has_sales(spark, data_dir)
+    return f"{data_dir}/{TYPED_SALES}" if typed else table_path(data_dir, "till_rows")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """The named table as a stream of its files. A backlog comes in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default a stream would pass over a file that is copied in with a time stamp over a week old.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     path = table_path(data_dir, name)
     # A stream cannot be opened on a single file, but it can on a pattern that matches only that.
     return reader.parquet(path if Folder(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]")

@@ -9,36 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tillfold.operators.staging import stage_and_measure
+from tillfold.session import task_count
 from tillfold.sources import file_formats
 from tillfold.sources.file_formats import FILE_COLUMNS, read_whole
-from tillfold.sources.tables import has_table, read_table
+from tillfold.sources.listing import RAISE, FileTree, is_readable
+from tillfold.sources.tables import SCHEMAS, empty_table, has_table, read_table
 
 # The parsers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(file_formats)
 
-# The store of rows that come from files which do not name one.
+# The store of all rows of an input that names no store at all.
 ONLY_STORE = 1
 _TEXT_COLUMNS = (*FILE_COLUMNS, "missing_columns", "problem")
 _RECORDS_PER_BATCH = 20_000
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+def read_uploads(spark: SparkSession, path: str, on_error: str = RAISE) -> DataFrame:
     """The ``upload_files`` table if ``path`` is a data folder with one, or else the files there."""
+    if not is_readable(spark, path, on_error):
+        return empty_table(spark, SCHEMAS["upload_files"])
     if has_table(spark, path, "upload_files"):
         return read_table(spark, path, "upload_files")
     return read_upload_folder(spark, path)
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or a folder of files, in the shape of the ``upload_files`` table.
+    """A file, or every file in a folder, in the shape of the ``upload_files`` table.
 
-    Subfolders named ``store_id=<n>`` tell the stores apart. A file's id is a hash of its path.
+    Subfolders named ``store_id=<n>`` tell the stores apart, and a file outside of them has no store.
+    Only if there is no such subfolder do all belong to ``ONLY_STORE``. A file's id is a hash of its path.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    names_stores = F.expr("count_if(contains(path, '/store_id=')) > 0")
+    if tree := FileTree.at(spark, path):
+        paths, has_stores = stage_and_measure(tree.paths(spark), names_stores)
+        files = tree.read(paths)
+    else:
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        [has_stores] = files.agg(names_stores).first()
     store = r"try_cast(regexp_substr(path, r'(?<=/store_id=)-?\d+(?=/)') AS BIGINT)"
     return files.selectExpr(
         "xxhash64(path) AS file_id",
-        f"coalesce({store}, {ONLY_STORE}) AS store_id",
+        f"bigint({store if has_stores else ONLY_STORE}) AS store_id",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_at",
         "content AS file_bytes",
@@ -60,7 +72,7 @@ def parse_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
     """
     files = with_format(files)
     # Parsing costs far more than moving the bytes, so the files are dealt out evenly first.
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(files.rdd.getNumPartitions(), task_count(files.sparkSession))
     if only:
         files = files.where(F.col("file_format") == only)
     files = files.repartition(tasks, "file_id")
@@ -71,6 +83,8 @@ def parse_uploads(files: DataFrame, only: str | None = None) -> DataFrame:
         no_values = [0] + [None] * len(FILE_COLUMNS)
         for index, file_format in enumerate(batch["file_format"].to_pylist()):
             try:
+                if not batch["store_id"][index].is_valid:
+                    raise ValueError("the file is in no store's folder")
                 missing, records = read_whole(batch["file_bytes"][index].as_py() or b"", file_format)
             except MemoryError:
                 raise

@@ -3,28 +3,28 @@
 Each keeps two tables: running ``sums`` of the sales, and the ``board`` that is read off them.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillfold.functions.arithmetic import sums
 from tillfold.functions.dates import WEEK
 from tillfold.operators.cleaning import clean_sales
-from tillfold.operators.joins import join_on
 from tillfold.operators.menu import item_totals
 from tillfold.operators.periods import days_up_to, latest_dates
-from tillfold.operators.staging import stage, stage_and_measure
-from tillfold.operators.stores import BY_STORE
+from tillfold.operators.staging import stage
+from tillfold.operators.stores import BY_STORE, only_stores_of
 from tillfold.operators.weekly import KEY_FIGURES, item_weeks, week_figures
-from tillfold.sinks.saved_table import SavedTable, adding, replacing, store_bucket
+from tillfold.sinks.saved_table import SavedTable, adding, replacing
 from tillfold.streaming.live_table import LiveTable
 
+_ITEM_DAY = ("store_id", "sale_date", "item_name")
+
 
 class LiveWeeklyMetrics(LiveTable):
     """Each store's weekly key figures, for the week that ends at its latest date so far.
 
-    That date never moves back, so rows from more than two weeks before it are not kept.
+    That date never moves back, so rows that arrive over two weeks behind it are not saved, and only
+    the dates of those two weeks are read back.
     """
 
     name = "live_weekly_metrics"
@@ -38,32 +38,26 @@ class LiveWeeklyMetrics(LiveTable):
         figures = (
             "store_id bigint, total_revenue decimal(38,4), total_qty bigint, avg_daily double,"
             " wow_change double, top_seller string, slow_mover string, rising_star string,"
-            " rising_star_pct double, start_date date, end_date date, bucket int"
+            " rising_star_pct double, start_date date, end_date date"
         )
-        self.sums = SavedTable(spark, f"{self.folder}/sums", item_days, "sale_date")
-        self.board = SavedTable(spark, f"{self.folder}/board", figures, "bucket")
+        self.sums = SavedTable(spark, f"{self.folder}/sums", item_days, adding(*_ITEM_DAY), "sale_date")
+        self.board = SavedTable(spark, f"{self.folder}/board", figures, replacing("store_id"))
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.finish_pending()
         sales, days = clean_sales(batch), 2 * WEEK
-        ends, end_dates = stage_and_measure(
-            latest_dates(sales, BY_STORE)
-            .join(self.board.read(), "store_id", "left")
-            .selectExpr("store_id", "greatest(week_end, end_date) AS week_end"),
-            F.collect_set("week_end"),
-        )
-        key = ("store_id", "sale_date", "item_name")
-        fresh = days_up_to(sales, ends, days, BY_STORE).groupBy(*key).agg(*sums("quantity", "revenue"))
-        self.sums.merge(fresh, adding(*key), str(batch_id))
-
-        needed = {end - timedelta(back) for end in end_dates for back in range(min(days, end.toordinal()))}
-        weeks = days_up_to(self.sums.read(needed), ends, days, BY_STORE)
+        latest = stage(latest_dates(sales, BY_STORE))
+        touched = only_stores_of(latest)
+        known = self.board.read(touched).selectExpr("store_id", "end_date AS week_end")
+        ends = stage(latest.union(known).groupBy("store_id").agg(F.expr("max(week_end) AS week_end")))
+        fresh = days_up_to(sales, ends, days, BY_STORE).groupBy(*_ITEM_DAY)
+        self.sums.merge(fresh.agg(*sums("quantity", "revenue")), str(batch_id))
+
+        weeks = days_up_to(self.sums.read(touched), ends, days, BY_STORE)
         figures = week_figures(item_weeks(weeks, BY_STORE), BY_STORE)
-        board = figures.select("store_id", *KEY_FIGURES, store_bucket().alias("bucket"))
-        self.board.merge(board, replacing("store_id"), str(batch_id))
+        self.board.merge(figures.select("store_id", *KEY_FIGURES), str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.board.read().drop("bucket")
+        return self.board.read()
 
 
 class LiveTopSellers(LiveTable):
@@ -73,29 +67,27 @@ class LiveTopSellers(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, length: int = 3) -> None:
         super().__init__(spark, folder)
-        item = "item_name string, sold bigint, revenue decimal(38,4), bucket int"
-        self.sums = SavedTable(spark, f"{self.folder}/sums", f"store_id bigint, {item}", "bucket")
+        item = "item_name string, sold bigint, revenue decimal(38,4)"
+        self.sums = SavedTable(
+            spark, f"{self.folder}/sums", f"store_id bigint, {item}", adding("store_id", "item_name")
+        )
         self.board = SavedTable(
-            spark, f"{self.folder}/board", f"store_id bigint, position int, {item}", "bucket"
+            spark, f"{self.folder}/board", f"store_id bigint, position int, {item}", replacing("store_id")
         )
         self.length = length
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = stage(
-            item_totals(clean_sales(batch), BY_STORE)
-            .withColumnsRenamed({"total_quantity": "sold", "total_revenue": "revenue"})
-            .withColumn("bucket", store_bucket())
-        )
-        self.sums.merge(fresh, adding("bucket", "store_id", "item_name"), str(batch_id), cheap_to_reread=True)
+        totals = item_totals(clean_sales(batch), BY_STORE)
+        fresh = stage(totals.withColumnsRenamed({"total_quantity": "sold", "total_revenue": "revenue"}))
+        self.sums.merge(fresh, str(batch_id))
 
-        stores = fresh.select("store_id").distinct()
-        items = join_on(self.sums.read(self.sums.partitions_of(fresh)), stores, BY_STORE, "left_semi")
+        items = self.sums.read(only_stores_of(fresh))
         # Spark applies a limit on the row number in each task before the shuffle, so a long menu
         # never gathers in one place.
         by_units = Window.partitionBy("store_id").orderBy(F.desc("sold"), "item_name")
         placed = items.withColumn("position", F.row_number().over(by_units))
         board = placed.where(F.col("position") <= self.length)
-        self.board.merge(board, replacing("store_id"), str(batch_id))
+        self.board.merge(board, str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.board.read().drop("bucket")
+        return self.board.read()

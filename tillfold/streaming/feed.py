@@ -1,11 +1,10 @@
 """Live tables that watch the feed itself rather than the sales in it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillfold.operators.audits import FEED_COUNTS, feed_quality
 from tillfold.operators.exports import daily_spells, join_spells
-from tillfold.sinks.saved_table import SavedTable, adding, regrouping, store_bucket
+from tillfold.sinks.saved_table import SavedTable, adding, regrouping
 from tillfold.streaming.live_table import LiveTable
 
 
@@ -17,17 +16,15 @@ class FeedQuality(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, outlets: DataFrame) -> None:
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in FEED_COUNTS)
-        schema = f"hour_start timestamp_ntz, sales_area string, {counts}, month date"
-        self.hours = SavedTable(spark, self.folder, schema, "month")
+        schema = f"hour_start timestamp_ntz, sales_area string, {counts}"
+        self.hours = SavedTable(spark, self.folder, schema, adding("hour_start", "sales_area"))
         self.outlets = outlets
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        month = F.expr("trunc(date(hour_start), 'month')")
-        counts = feed_quality(batch, self.outlets).withColumn("month", month)
-        self.hours.merge(counts, adding("month", "hour_start", "sales_area"), str(batch_id))
+        self.hours.merge(feed_quality(batch, self.outlets), str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("month")
+        return self.hours.read()
 
 
 class TillActivity(LiveTable):
@@ -42,16 +39,12 @@ class TillActivity(LiveTable):
         super().__init__(spark, folder)
         schema = (
             "store_id bigint, till_id bigint, first_export timestamp_ntz,"
-            " last_export timestamp_ntz, row_count bigint, bucket int"
+            " last_export timestamp_ntz, row_count bigint"
         )
-        self.spells = SavedTable(spark, self.folder, schema, "bucket")
+        self.spells = SavedTable(spark, self.folder, schema, regrouping(join_spells))
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        def fuse(spells: DataFrame) -> DataFrame:
-            return join_spells(spells).withColumn("bucket", store_bucket())
-
-        days = daily_spells(batch).withColumn("bucket", store_bucket())
-        self.spells.merge(days, regrouping(fuse), str(batch_id))
+        self.spells.merge(join_spells(daily_spells(batch)), str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.spells.read().drop("bucket")
+        return self.spells.read()

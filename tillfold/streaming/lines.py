@@ -1,65 +1,56 @@
 """Live tables of single sales lines, which only ever grow."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.folders import Folder
-from tillfold.functions.dates import moment_literal
+from tillfold.functions.dates import on_days_up_to
 from tillfold.jobs.loading import SALES_LINE, SALES_LINE_SCHEMA
 from tillfold.operators.cleaning import clean_sales, dated, report_dropped, typed_rows
 from tillfold.operators.exports import LINE
-from tillfold.sources.tables import empty_table
+from tillfold.sinks.saved_table import SavedTable, appending
 from tillfold.streaming.live_table import LiveTable
 
 
-class _AppendedLines(LiveTable):
-    """Each batch is appended as a partition of its own, which a replay of that batch replaces."""
-
-    schema: str
-
-    def read(self) -> DataFrame:
-        return self._with_batch_ids().drop("batch_id")
-
-    @property
-    def _rows(self) -> Folder:
-        return Folder(self.spark, self.folder) / "rows"
-
-    def _with_batch_ids(self) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not self._rows.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._rows.path)
-
-    def _append(self, lines: DataFrame, batch_id: int) -> None:
-        lines.write.mode("overwrite").parquet(f"{self._rows.claim()}/batch_id={batch_id}")
-
-
-class LiveSales(_AppendedLines):
+class LiveSales(LiveTable):
     """Every arriving row that has a good date, typed. Each batch logs how many it dropped."""
 
     name = "live_sales"
-    schema = f"{SALES_LINE_SCHEMA}, remark string"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.lines = SavedTable(spark, self.folder, f"{SALES_LINE_SCHEMA}, remark string", appending)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        rows = typed_rows(batch).observe(seen, F.expr("count(*) - count(sale_date) AS dropped"))
-        self._append(dated(rows), batch_id)
-        report_dropped(seen.get["dropped"], f"batch {batch_id}")
+        if str(batch_id) not in self.lines.applied_batches():
+            seen = Observation()
+            rows = typed_rows(batch).observe(seen, F.expr("count(*) - count(sale_date) AS dropped"))
+            self.lines.merge(dated(rows), str(batch_id))
+            report_dropped(seen.get["dropped"], f"batch {batch_id}")
+
+    def read(self) -> DataFrame:
+        return self.lines.read()
 
 
-class FirstCopies(_AppendedLines):
+class FirstCopies(LiveTable):
     """Every exported line once, however often and however much later it is delivered again.
 
-    Copies share their ``exported_at``, so a batch is checked only against the saved lines within
-    its own range of export times; Parquet's statistics skip the rest.
+    Copies share their ``exported_at``. So lines are filed by the day of export, and a batch is checked
+    only against the days that occur in it.
     """
 
     name = "first_copies"
-    schema = SALES_LINE_SCHEMA
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"{SALES_LINE_SCHEMA}, export_day date"
+        self.lines = SavedTable(spark, self.folder, schema, appending, "export_day")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("exported_at"), F.max("exported_at")).first()
-        in_range = F.col("exported_at").between(moment_literal(first), moment_literal(last))
-        earlier = self._with_batch_ids().where(in_range & (F.col("batch_id") < batch_id))
-        lines = clean_sales(batch).select(*SALES_LINE).distinct()
-        self._append(lines.join(earlier.select(*LINE), list(LINE), "left_anti"), batch_id)
+        rows = batch.withColumn("export_day", F.expr("date(exported_at)"))
+        [days] = rows.agg(F.collect_set("export_day")).first()
+        earlier = self.lines.read().where(on_days_up_to("export_day", days, 1))
+        lines = clean_sales(rows).select(*SALES_LINE, "export_day").distinct()
+        self.lines.merge(lines.join(earlier.select(*LINE), list(LINE), "left_anti"), str(batch_id))
+
+    def read(self) -> DataFrame:
+        return self.lines.read().drop("export_day")

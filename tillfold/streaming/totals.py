@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.functions.arithmetic import sums
+from tillfold.functions.arithmetic import SALES_TOTALS, sales_totals, sums
 from tillfold.functions.dates import WEEK
 from tillfold.jobs.uploads import load_uploads
 from tillfold.operators.cleaning import clean_sales, dated
+from tillfold.operators.exports import keep_last_upload, last_uploads
 from tillfold.operators.stores import with_area
 from tillfold.sinks.saved_table import SavedTable, adding, regrouping
 from tillfold.streaming.live_table import LiveTable
 
 _STORE_DAY = ("store_id", "sale_date")
-_TOTALS = {"row_count": "count(*)", "total_quantity": "sum(quantity)", "total_revenue": "sum(revenue)"}
+_WINDOW = ("window_end", "sales_area", "category")
 _TOTALS_SCHEMA = "row_count bigint, total_quantity bigint, total_revenue decimal(38,4)"
 
 
@@ -24,11 +25,11 @@ class DailyTotals(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"store_id bigint, sale_date date, {_TOTALS_SCHEMA}, last_exported_at timestamp_ntz"
-        self.days = SavedTable(spark, self.folder, schema, "sale_date")
+        self.days = SavedTable(spark, self.folder, schema, adding(*_STORE_DAY, latest=["last_exported_at"]))
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        sums = _totals(clean_sales(batch), *_STORE_DAY, last_exported_at="max(exported_at)")
-        self.days.merge(sums, adding(*_STORE_DAY, latest=["last_exported_at"]), str(batch_id))
+        last = F.expr("max(exported_at) AS last_exported_at")
+        self.days.merge(clean_sales(batch).groupBy(*_STORE_DAY).agg(*sales_totals(), last), str(batch_id))
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -43,11 +44,10 @@ class UploadedTotals(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         keys = "store_id bigint, sale_date date, uploaded_at timestamp_ntz, file_id bigint"
-        self.days = SavedTable(spark, self.folder, f"{keys}, {_TOTALS_SCHEMA}", "sale_date")
+        self.days = SavedTable(spark, self.folder, f"{keys}, {_TOTALS_SCHEMA}", regrouping(keep_last_upload))
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        per_file = _totals(dated(load_uploads(batch)), *_STORE_DAY, "uploaded_at", "file_id")
-        self.days.merge(per_file, regrouping(_from_last_file), str(batch_id))
+        self.days.merge(last_uploads(dated(load_uploads(batch))), str(batch_id))
 
     def read(self) -> DataFrame:
         return self.days.read().drop("uploaded_at")
@@ -63,34 +63,23 @@ class SlidingWeeks(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, outlets: DataFrame) -> None:
         super().__init__(spark, folder)
-        schema = f"window_end date, sales_area string, category string, {_TOTALS_SCHEMA}, month date"
-        self.windows = SavedTable(spark, self.folder, schema, "month")
+        schema = f"window_end date, sales_area string, category string, {_TOTALS_SCHEMA}"
+        self.windows = SavedTable(spark, self.folder, schema, adding(*_WINDOW))
         self.outlets = outlets
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        key = ("month", "window_end", "sales_area", "category")
-        per_store = _totals(clean_sales(batch).where("category IS NOT NULL"), *_STORE_DAY, "category")
+        sales = clean_sales(batch).where("category IS NOT NULL")
+        per_store = sales.groupBy(*_STORE_DAY, "category").agg(*sales_totals())
         windows = (
             with_area(per_store, self.outlets)
             .groupBy("sale_date", "sales_area", "category")
-            .agg(*sums(*_TOTALS))
+            .agg(*sums(*SALES_TOTALS))
             .withColumn("ahead", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
             .withColumn("window_end", F.date_add("sale_date", "ahead"))
-            .withColumn("month", F.trunc("window_end", "month"))
-            .groupBy(*key)
-            .agg(*sums(*_TOTALS))
+            .groupBy(*_WINDOW)
+            .agg(*sums(*SALES_TOTALS))
         )
-        self.windows.merge(windows, adding(*key), str(batch_id))
+        self.windows.merge(windows, str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("month")
-
-
-def _totals(sales: DataFrame, *keys: str, **more: str) -> DataFrame:
-    figures = {**_TOTALS, **more}
-    return sales.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
-
-
-def _from_last_file(totals: DataFrame) -> DataFrame:
-    last = F.max(F.struct("uploaded_at", "file_id", *_TOTALS)).alias("last")
-    return totals.groupBy(*_STORE_DAY).agg(last).select(*_STORE_DAY, "last.*")
+        return self.windows.read()
