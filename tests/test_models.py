@@ -205,6 +205,14 @@ def test_peers_are_found_among_hundreds_of_rare_categories(spark):
     assert len(found) == 15_000 and (found.store_id % 500 == found.peer_store_id % 500).mean() >= 0.99
 
 
+def test_the_search_widens_until_enough_peers_are_right(spark):
+    draw = np.random.default_rng(3)
+    rows = [(store, str(n), int(draw.integers(1, 99))) for store in range(500) for n in range(40)]
+    sales = frame(spark, rows, MIX_SCHEMA)
+    found = peer_stores(sales, trees=4, block_size=32).toPandas()
+    assert peer_recall(found, as_mixes(sales.toPandas())) >= 0.9
+
+
 def test_segments_tell_kinds_apart_that_differ_only_in_rare_categories(spark):
     rows = [(store, f"Common {n}", 10 + (store + n) % 2) for store in range(60) for n in range(300)]
     rows += [(store, f"Rare {store // 10}", 1500) for store in range(60)]

@@ -5,6 +5,7 @@ like mixes. Stores are compared only within a block, by their true distance over
 the work per store does not grow with the chain. Neighbours that one tree parts meet in another.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -14,17 +15,23 @@ from pyspark.sql import functions as F
 
 from tillfold.models.vectors import category_shares, uniform
 from tillfold.operators.groups import Groups
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import broadcast_if_small, join_on
 from tillfold.operators.staging import stage, stage_and_measure
 
+_PAIR = ("store_id", "peer_store_id")
+_SAMPLED_STORES = 100
 _MAX_BRANCHES = 4
+_MAX_BLOCK_SIZE = 2048
 _CATEGORIES_AT_ONCE = 4096
 
 
-def peer_stores(sales: DataFrame, count: int = 5, trees: int = 10, block_size: int = 64) -> DataFrame:
+def peer_stores(
+    sales: DataFrame, count: int = 5, min_recall: float = 0.95, trees: int = 10, block_size: int = 64
+) -> DataFrame:
     """The ``count`` nearest stores of each store, by ``position``, with their true ``distance``.
 
-    A store is compared with at most ``trees`` times ``block_size`` others; more of either miss fewer peers.
+    A store is compared with at most ``trees`` times ``block_size`` others. If that finds under
+    ``min_recall`` of the true peers of a sample of stores, more trees with larger blocks are added.
     """
     shares = category_shares(sales)
     stores = stage(shares.groupBy("store_id").agg(F.expr("bit_xor(xxhash64(category, share)) AS mix")))
@@ -33,11 +40,17 @@ def peer_stores(sales: DataFrame, count: int = 5, trees: int = 10, block_size: i
     targets, target_count = stage_and_measure(_first(stores, count + 1, "mix", ["store_id"]), F.count("*"))
     twins = stores.join(targets.selectExpr("mix", "store_id AS peer_store_id", "0D AS gap"), "mix")
     points = _points(shares.join(targets, "store_id", "left_semi"))
-    blocks = _blocks(points, target_count, trees, max(block_size, 2 * count + 4))
-    found = _nearest_within_blocks(points.join(blocks, "store_id"), count).unionByName(twins.drop("mix"))
-    pair = "store_id", "peer_store_id"
-    others = found.where("store_id != peer_store_id").groupBy(*pair).agg(F.min("gap").alias("gap"))
-    pairs = stage(_first(others, count, "store_id", ["gap", "peer_store_id"]).select(*pair))
+    found, limits, block_size = twins.drop("mix"), _true_limits(points, count), max(block_size, 2 * count + 4)
+    for first_tree in itertools.count(0, trees):
+        blocks = _blocks(points, target_count, range(first_tree, first_tree + trees), block_size)
+        found = _nearest_within_blocks(points.join(blocks, "store_id"), count).unionByName(found)
+        others = found.where("store_id != peer_store_id").groupBy(*_PAIR).agg(F.min("gap").alias("gap"))
+        found = stage(_first(others, count, "store_id", ["gap", "peer_store_id"]).drop("position"))
+        [recall] = found.join(limits, "store_id").selectExpr("avg(int(gap <= farthest + 1e-12))").first()
+        if recall is None or recall >= min_recall or block_size >= target_count:
+            break
+        block_size = min(4 * block_size, _MAX_BLOCK_SIZE)
+    pairs = found.select(*_PAIR)
     return _first(_with_distance(pairs, shares), count, "store_id", ["distance", "peer_store_id"]).select(
         "store_id", "position", "peer_store_id", "distance"
     )
@@ -56,7 +69,24 @@ def _points(shares: DataFrame) -> DataFrame:
     return stage(counted.groupBy("store_id", axis).agg(F.expr("sqrt(sum(share * share)) AS value")))
 
 
-def _blocks(points: DataFrame, store_count: int, trees: int, block_size: int) -> DataFrame:
+def _true_limits(points: DataFrame, count: int) -> DataFrame:
+    """For a few stores, each compared with all, the squared distance of their ``farthest`` true peer."""
+    # Axis 0 carries the squared lengths, so that stores without a category in common meet too.
+    lengths = points.groupBy("store_id").agg(F.expr("sum(value * value) AS square"))
+    entries = points.unionByName(lengths, allowMissingColumns=True).fillna(0)
+    sampled = lengths.select("store_id").orderBy(F.xxhash64("store_id")).limit(_SAMPLED_STORES)
+    gaps = (
+        entries.toDF("peer_store_id", "axis", "peer_value", "peer_square")
+        .join(broadcast_if_small(entries.join(F.broadcast(sampled), "store_id")), "axis")
+        .where("store_id != peer_store_id")
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(square + peer_square - 2 * value * peer_value) AS gap"))
+    )
+    nearest = _first(gaps, count, "store_id", ["gap"])
+    return broadcast_if_small(nearest.groupBy("store_id").agg(F.max("gap").alias("farthest")))
+
+
+def _blocks(points: DataFrame, store_count: int, trees: range, block_size: int) -> DataFrame:
     """Each store's ``block`` in each ``tree``. Every level cuts blocks evenly along a random direction.
 
     Every other tree sorts first by an axis drawn in proportion to its square, which brings stores
@@ -69,7 +99,7 @@ def _blocks(points: DataFrame, store_count: int, trees: int, block_size: int) ->
     places = (f"sum(value * ({uniform('axis', 'tree', str(n))} - 0.5)) AS along_{n}" for n in levels)
     drawn = f"if(tree % 2 = 0, 0, max_by(axis, value * value / -ln({uniform('axis', 'tree')}))) AS drawn"
     rows = (
-        points.withColumn("tree", F.expr(f"explode(sequence(1, {trees if branches else 1}))"))
+        points.withColumn("tree", F.explode(F.lit(list(trees if branches else trees[:1]))))
         .groupBy("store_id", "tree")
         .agg(*map(F.expr, ("0L AS block", drawn, *places)))
     )
