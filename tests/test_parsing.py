@@ -66,6 +66,12 @@ def test_enormous_exponents_are_settled_at_once(spark):
     assert list(found.values()) == [(0, 0, True), (0, 0, False), (0, 0, True), (0, 0, True)]
 
 
+def test_a_long_exponent_counts_where_the_digits_offset_it(spark):
+    texts = [f"0.{'0' * 10_000}25e10001", f"25{'0' * 10_000}e-10001"]
+    found = parsed(spark, texts, parsing.parse_quantity, parsing.parse_price)
+    assert list(found.values()) == [(2, Decimal("2.5"))] * 2
+
+
 def test_only_whole_real_dates_are_accepted(spark):
     good = ["2024-02-29", "  2024-02-29 ", "2024-02-29 23:59:59", "2024-02-29T00:00:00"]
     bad = [

@@ -21,8 +21,12 @@ _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"^ *{_MANTISSA}(?:[eE][+-]?\d++)? *\z"
-# Longer exponents come to 0 either way, and would make the cast work through millions of digits.
-_CASTABLE_NUMBER = rf"^ *{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})? *\z"
+# An exponent far beyond the length of its text comes to 0 either way, and would make the cast work
+# through millions of digits. So a longer exponent is let through only in a text that can offset it.
+_CASTABLE_NUMBER = "^(?:{}) *\\z".format("|".join(
+    rf"(?=.{{{10 ** (digits - 1) - 1000}}}) *{_MANTISSA}(?:[eE][+-]?0*\d{{1,{digits}}})?"
+    for digits in range(4, 11)
+))
 _DATE_FIELD_PATTERNS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
 
 
