@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 got, so no column of the input can clash with theirs. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from tillfold.llm.quality import co_train
 from tillfold.llm.rows import keep_where
 from tillfold.llm.simhash import drop_near_duplicates
 from tillfold.llm.tokenizer import Tokenizer
-from tillfold.session import output_folder
+from tillfold.session import output_folder, session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.data_dir, args.output_dir)
