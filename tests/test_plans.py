@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.cluster import assert_scalable
 from tests.comparing import assert_same, run_sql
 from tillfold.plans.catalog import PLANS
 from tillfold.plans.sql import has_statement, statement
@@ -34,12 +35,6 @@ def settings(spark, cramped, data_root, awkward_dir, empty_dir):
     }
 
 
-def assert_scalable(rows):
-    steps = rows._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in steps
-
-
 @pytest.fixture(scope="module")
 def checked_checkpoints(spark):
     """A result's plan begins at its last checkpoint, so the plans before each are looked at too."""

@@ -2,19 +2,11 @@
 
 import pytest
 
+from tests.cluster import lose_executor_data
 from tests.comparing import assert_same
 from tillfold.plans.catalog import PLANS
 
 
-def lose_executor_data(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when their executor is gone."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-
-
 @pytest.mark.parametrize("name", ["chain_item_performance", "item_name_clusters"])
 def test_a_loss_after_every_checkpoint_changes_nothing(cramped, awkward_dir, monkeypatch, name):
     expected = PLANS[name](cramped, awkward_dir).toArrow()

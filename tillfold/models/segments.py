@@ -9,6 +9,7 @@ from tillfold.functions.arithmetic import leader
 from tillfold.models.vectors import category_shares, uniform
 from tillfold.operators.joins import broadcast_if_small, join_on
 from tillfold.operators.staging import stage, stage_and_measure
+from tillfold.sources.tables import empty_table
 
 _SEGMENT = ("run", "segment")
 # Squared distances are summed as whole numbers of this unit, so equal points always get equal ones.
@@ -25,16 +26,16 @@ def cluster_stores(entries: DataFrame, count: int, starts: int, tolerance: float
     # A row with a null feature carries a point's squared length, and meets that of every centre.
     lengths = entries.groupBy("store_id").agg(F.expr("1D AS value"), F.expr("sum(value * value) AS square"))
     points = stage(lengths.unionByName(entries, allowMissingColumns=True).fillna({"square": 0}))
-    unplaced = points.where("feature IS NULL").selectExpr(
+    seeds = []
+    placed = points.where("feature IS NULL").selectExpr(
         "store_id", f"explode(sequence(0, {starts - 1})) AS run", "1 AS segment", "1L AS gap"
     )
-    placed, seeds = unplaced, []
     for segment in range(1, count + 1):
         # As in k-means++, far stores are likelier seeds; some runs lean further towards the farthest.
         lot = f"pow(greatest(gap, 0), 1 + run % 3) / -ln({uniform('store_id', 'run', str(segment))})"
         drawn = placed.groupBy("run").agg(F.expr(f"max(struct({lot}, store_id)).store_id")).collect()
         if not drawn:
-            return unplaced.select("store_id", "segment")
+            return empty_table(entries.sparkSession, "store_id bigint, segment int")
         seeds += [f"({store}L, {run}, {segment})" for run, store in drawn]
         members = entries.sparkSession.sql(f"VALUES {', '.join(seeds)} AS seeds(store_id, run, segment)")
         placed = _nearest_centres(points, F.broadcast(members))
