@@ -118,6 +118,13 @@ def test_an_item_in_a_third_of_all_documents_is_found_block_by_block(cramped):
     assert rows_of(leaks, "doc_id", "item_id") == sorted([(1, 30), *((n, 7) for n in range(0, 150, 3))])
 
 
+def test_a_very_long_item(spark):
+    item = prose("long item", 8000)
+    docs = documents(spark, [(1, planted(1, item)), (2, prose(2, 9000))])
+    leaks = find_leaks(docs, benchmark(spark, [item]))
+    assert rows_of(leaks, "doc_id", "kind", "first_word", "last_word") == [(1, "verbatim", 100, 8099)]
+
+
 def test_odd_rows(spark):
     leaky = [(1, planted(1, ITEMS[0], before=60_000)), (2, ITEMS[1]), (2, ITEMS[1])]
     docs = with_clashes(documents(spark, ODD_ROWS + leaky), "terms", "item_id", "kind")

@@ -1,6 +1,5 @@
 """Prepare a text corpus for training a language model.
 
 Each module holds one operator, from DataFrame to DataFrame, and ``plans`` applies them to a data
-folder. Documents need only the columns ``doc_id`` and ``text``. The rest of the library does not
-depend on this package.
+folder. A document has a ``doc_id`` and a ``text``. The rest of the library does not depend on this package.
 """

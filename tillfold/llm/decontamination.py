@@ -13,7 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillfold.llm.latent_space import PASSAGE_WORDS, Vocabulary, cut_passages, decode, fit_latent_space
+from tillfold.llm.latent_space import (
+    PASSAGE_WORDS,
+    STRIDE,
+    Vocabulary,
+    cut_passages,
+    decode,
+    fit_latent_space,
+)
 from tillfold.llm.tasks import Batches, Columns, map_batches
 from tillfold.llm.texts import TextBlock
 from tillfold.operators.groups import Groups
@@ -162,22 +169,28 @@ def _search(texts: DataFrame, rows: list[Row], criteria: Criteria) -> DataFrame:
     parts = [(part.texts, part.starts, fold_in(part)) for part in cut_passages(queries)]
     item_of, item_starts, item_vectors = map(np.concatenate, zip(*parts))
 
-    def candidates(documents: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
-        """Document, item, the word at which the item would begin, and the cosine."""
+    def candidates(documents: list[np.ndarray]) -> dict[tuple[int, int, int], float]:
+        """The best cosine by document, item, and about the word at which the item would begin.
+
+        All passages of one copy agree on that word, so even a long item is checked only a few times.
+        """
+        best: dict[tuple[int, int, int], float] = {}
         for passages in cut_passages(documents):
             vectors = fold_in(passages)
             for first in range(0, len(item_vectors), _ITEM_PASSAGES_AT_ONCE):
                 cosines = item_vectors[first : first + _ITEM_PASSAGES_AT_ONCE] @ vectors.T
                 close = np.flatnonzero(cosines >= criteria.min_cosine)
                 sought, found = first + close // len(vectors), close % len(vectors)
-                begins = passages.starts[found] - item_starts[sought]
-                columns = passages.texts[found], item_of[sought], begins, cosines.take(close)
-                yield from zip(*(column.tolist() for column in columns))
+                begins = (passages.starts[found] - item_starts[sought]) // STRIDE * STRIDE
+                places = zip(passages.texts[found].tolist(), item_of[sought].tolist(), begins.tolist())
+                for place, cosine in zip(places, cosines.take(close).tolist()):
+                    best[place] = max(cosine, best.get(place, 0))
+        return best
 
     def checked_candidates(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             documents, doc_ids, best = decode(batch), batch["doc_id"].to_pylist(), {}
-            for document, number, begin, cosine in candidates(documents):
+            for (document, number, begin), cosine in candidates(documents).items():
                 item = items[number]
                 margin = PASSAGE_WORDS + item.size // 4 + len(item.answer)
                 offset = max(begin - margin, 0)
