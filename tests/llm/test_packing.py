@@ -55,6 +55,11 @@ def test_counting_by_word_equals_encoding_whole_texts(texts):
     assert counts == [len(tokens) for tokens in TOKENIZER.encode(array)]
 
 
+def test_millions_of_line_breaks_in_a_row():
+    texts = pa.array(["\n" * 2_000_000 + "a"])
+    assert next(TOKENIZER.count(texts)) == len(next(TOKENIZER.encode(texts))) == 2_000_002
+
+
 def test_groups_pack_tightly_whatever_the_partitioning(spark):
     chance = random.Random(0)
     rows = [(number, 1 + int(chance.lognormvariate(6, 1.2))) for number in range(4000)]

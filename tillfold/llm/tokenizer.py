@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-# The pattern with which byte-level BPE vocabularies of the GPT-2 family split a text.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern with which byte-level BPE vocabularies of the GPT-2 family split a text. White space
+# is taken 65,536 characters at a time, since a run of a million overflows the matcher's stack.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 _BYTES_AT_ONCE = 4 * 2**20
 _REMEMBERED_WORDS = 2**18
 
