@@ -48,7 +48,7 @@ def test_the_cheapest_length_is_opened_and_downsized_if_it_stays_half_empty():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.text("abs'é1. \n ", max_size=15), max_size=5))
+@given(st.lists(st.none() | st.text("abs'é1.! \n ", max_size=15), max_size=5))
 def test_counting_by_word_equals_encoding_whole_texts(texts):
     array = pa.array(["cut off", *texts], pa.string())[1:]
     counts = [count for part in TOKENIZER.count(array) for count in part]

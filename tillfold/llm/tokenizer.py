@@ -2,7 +2,7 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -15,7 +15,8 @@ import tiktoken
 # is taken 65,536 characters at a time, since a run of a million overflows the matcher's stack.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 _BYTES_AT_ONCE = 4 * 2**20
-_REMEMBERED_WORDS = 2**18
+# No word holds this, as it would be cut in two.
+_SEPARATOR = "a!"
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,10 @@ class Tokenizer:
         encoding = _encoding(self.rank_file)
         for text in texts.cast(pa.large_binary()):
             tokens = encoding.encode_ordinary((text.as_py() or b"").decode(errors="replace"))
-            yield np.array([*tokens, encoding.n_vocab], np.int32)
+            yield np.array([*tokens, encoding.max_token_value], np.int32)
 
     def count(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """How many ids ``encode`` gives each text, in parts. Each distinct word is encoded just once."""
+        """How many ids ``encode`` gives each text, in parts. A part's equal words are encoded once."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
@@ -52,29 +53,37 @@ class Tokenizer:
             yield self._count(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
 
     def _count(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        # The split pattern always starts anew at a space that is next to a visible ASCII character
-        # of the same text.
-        visible, is_cut = (data > ord(" ")) & (data <= ord("~")), np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(_word_counter(self.rank_file), distinct), np.int64)
+        # All distinct words are encoded in one call, with a special token after each.
+        joined = _SEPARATOR.encode().join([*words.dictionary.to_numpy(zero_copy_only=False), b""])
+        encoding = _encoding(self.rank_file)
+        tokens = encoding.encode_to_numpy(joined.decode(errors="replace"), allowed_special="all")
+        lengths = np.diff(np.flatnonzero(tokens == encoding.max_token_value), prepend=-1) - 1
         so_far = np.concatenate([[0], lengths[words.indices.to_numpy()].cumsum()])
         return np.diff(so_far[cuts.searchsorted(bounds)]) + 1
 
 
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places where the split pattern starts anew whatever else is there.
+
+    Those are before a space next to a visible ASCII character, and after the end of a word in ASCII.
+    """
+    folded = data | 0x20
+    letter, visible = (folded >= ord("a")) & (folded <= ord("z")), (data > ord(" ")) & (data <= ord("~"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    # The last space of a text has no neighbour in the next one.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 @lru_cache(maxsize=1)
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-@lru_cache(maxsize=1)
-def _word_counter(rank_file: bytes) -> Callable[[bytes], int]:
-    encode = _encoding(rank_file).encode_ordinary
-    return lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(word.decode(errors="replace"))))
+    special = {_SEPARATOR: max(ranks.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
