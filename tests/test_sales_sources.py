@@ -77,6 +77,11 @@ def test_a_missing_path_can_count_as_no_sales(spark, tmp_path, awkward_dir, capl
     assert "counts as empty" in caplog.text
 
 
+def test_a_damaged_table_and_an_unknown_file_system_can_count_as_no_sales(spark, tmp_path):
+    for path in (write_files(tmp_path, {"till_rows.parquet": "damaged"}), "nowhere://sales"):
+        assert Inputs.at(spark, path, on_error="empty").rows.isEmpty()
+
+
 def test_a_table_without_a_sales_column_warns(spark, tmp_path, awkward_dir, caplog):
     spark.read.parquet(f"{awkward_dir}/till_rows.parquet").drop("unit_price").write.parquet(f"{tmp_path}/t")
     Inputs.at(spark, f"{tmp_path}/t", kind="parquet")

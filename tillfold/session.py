@@ -1,18 +1,24 @@
 """The Spark session, its shared scratch space and the library's own settings."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tillfold.folders import Folder
+
 MAX_ROWS_PER_TASK = "spark.tillfold.maxRowsPerTask"
 MAX_BROADCAST_BYTES = "spark.tillfold.maxBroadcastBytes"
 CALLS_PER_TASK = "spark.tillfold.model.callsPerTask"
 _DEFAULT_LIMITS = {MAX_ROWS_PER_TASK: 50_000, MAX_BROADCAST_BYTES: 64 * 2**20, CALLS_PER_TASK: 4}
+_supplied_applications: set[str] = set()
 
 
 def session_builder() -> SparkSession.Builder:
@@ -60,6 +66,21 @@ def output_folder(spark: SparkSession, wanted: str | None) -> str:
     return wanted or f"{shared_folder(spark)}/tillfold-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in tasks, also on executors where it is not installed."""
+    package, packed, context = Path(__file__).parent, io.BytesIO(), spark.sparkContext
+    # A package that was imported from an archive has been shipped by spark-submit.
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = Folder(spark, f"{output_folder(spark, None)}.zip")
+    target.write(packed.getvalue())
+    context.addPyFile(target.path)
+    _supplied_applications.add(context.applicationId)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and give their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -7,23 +7,18 @@ a word. So the files are reached through Arrow, which knows local disks, HDFS, S
 import io
 import logging
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.folders import Folder
-from tillfold.session import task_count
+from tillfold.session import ship_library, task_count
 
 log = logging.getLogger(__name__)
 
-# These functions travel with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ERROR_POLICIES = RAISE, EMPTY = ("raise", "empty")
 _LISTING = "path string, modificationTime timestamp"
 _BYTES_PER_BATCH = 32 * 2**20
@@ -33,12 +28,16 @@ def is_readable(spark: SparkSession, path: str, on_error: str) -> bool:
     """Whether there is something to read. If not, that raises or, with ``empty``, only warns."""
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"Unknown on_error {on_error!r}; choose from {', '.join(ERROR_POLICIES)}")
-    if Folder(spark, path).can_be_listed():
-        return True
+    if not (readable := Folder(spark, path).can_be_listed()):
+        give_up_on(path, FileNotFoundError(f"Cannot read {path}"), on_error)
+    return readable
+
+
+def give_up_on(path: str, error: Exception, on_error: str) -> None:
+    """Raise the error or, with ``empty``, warn that the path counts as empty."""
     if on_error == RAISE:
-        raise FileNotFoundError(f"Cannot read {path}")
+        raise error
     log.warning("Cannot read %s, so it counts as empty", path)
-    return False
 
 
 @dataclass(frozen=True)
@@ -59,6 +58,7 @@ class FileTree:
             else:
                 tree = cls(url, *fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url)))
             if tree.files.get_file_info(tree.root).type != fs.FileType.NotFound:
+                ship_library(spark)
                 return tree
         except (pa.ArrowException, OSError) as error:
             log.info("Arrow cannot open %s: %s", url, error)

@@ -2,6 +2,6 @@
 
 Exports can be weeks late and none may be dropped, so there is no watermark, and without one
 Spark's state store would never let go of a key. The running state therefore lives in the saved
-tables themselves: each micro-batch is reduced to its own sums, which are merged into just the
-partitions that they touch, exactly once per batch id.
+tables themselves: each micro-batch is reduced to its own sums, which are added as one more part,
+exactly once per batch id.
 """
