@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.llm.tasks import Columns, map_groups, ship_library
+from tillfold.llm.tasks import Columns, map_groups, prepare_tasks
 from tillfold.operators.staging import stage, stage_and_measure
 
 _MAX_SQUARED_NORM = 9e18
@@ -96,7 +96,7 @@ def top_k(forest: Forest, queries: DataFrame, k: int = 10, block_rows: int = 409
                 found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    ship_library(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     # A meeting is small but slow, so their partitions must not be merged for their size.
     partitions = min(4 * blocks * shards, 16 * queries.sparkSession.sparkContext.defaultParallelism)
     asking, trees = (side.repartition(partitions, "meeting").groupBy("meeting") for side in (asking, trees))

@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, Iterable]
 
 _CHUNK_LENGTH = 1024
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -87,13 +88,19 @@ def sum_arrays(
     return total.reshape(shape)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, also on executors where it is not installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this library importable on executors where it is not installed, and keep batches small.
+
+    The JVM and Python each hold several copies of a batch outside the heap. So unless the session sets
+    its own limit, batches get 4 MB instead of Spark's 64.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, 4 * 2**20)
     _ship_once(spark.sparkContext, shared_folder(spark))
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    ship_library(spark)
+    prepare_tasks(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
