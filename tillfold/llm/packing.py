@@ -67,10 +67,11 @@ def pack_lengths(
     tokens or a null count has no piece. Other columns are ignored.
     """
     longest = max(costs)
-    present = lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total").where("total > 0")
+    present = lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total")
     staged, piece_count = stage_and_measure(present, F.sum(F.ceil(F.col("total") / longest)))
     pieces = (
-        number_copies(staged)
+        # Before staging, this filter would make Spark count the tokens twice.
+        number_copies(staged.where("total > 0"))
         .withColumn("token_start", F.expr(f"explode(sequence(0, row.total - 1, {longest}))"))
         .withColumn("n_tokens", F.expr(f"int(least(row.total - token_start, {longest}))"))
     )
