@@ -20,6 +20,7 @@ from tillfold.llm.tasks import Batches, Columns, map_batches, with_computed
 from tillfold.operators.components import connected_roots
 from tillfold.operators.joins import broadcast_if_small, join_on, look_up
 from tillfold.operators.staging import stage
+from tillfold.session import task_count
 
 _SEED = 42
 _SIGN_BIT = -(2**63)
@@ -94,7 +95,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int, segment_bits: int, t
         raise ValueError("segment_bits must be 2, 4, 8 or 16")
     radius = (max_distance + 1) // 2
     # A fingerprint is small but gives many cells, so they are spread by count rather than by size.
-    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(prints.sparkSession)
     points = prints.withColumn("cell", segment_counts(F.col("fingerprint"), segment_bits))
     # A cell draws on a bounded number of points, so it can only be crowded near a popular one.
     popular = points.groupBy("cell").count().where(F.col("count") > tile_rows // 64)

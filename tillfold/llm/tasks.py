@@ -1,23 +1,16 @@
 """Run NumPy code over the Arrow batches of a DataFrame."""
 
-import io
 import math
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillfold.folders import Folder
-from tillfold.session import shared_folder
+from tillfold.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, Iterable]
@@ -96,22 +89,9 @@ def prepare_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(_BATCH_SIZE_SETTING, 4 * 2**20)
-    _ship_once(spark.sparkContext, shared_folder(spark))
+    ship_library(spark)
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     prepare_tasks(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-@cache
-def _ship_once(context: SparkContext, folder: str) -> None:
-    package, packed = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has shipped already.
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Folder(SparkSession.active(), f"{folder}/tillfold-{uuid.uuid4().hex}.zip")
-    target.write(packed.getvalue())
-    context.addPyFile(target.path)
