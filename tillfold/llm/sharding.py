@@ -39,25 +39,17 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     The hash is that of ``doc_id``. Rows with the same id, null included, are numbered first, so even
     they can be split up.
     """
-    key = F.shiftrightunsigned(F.xxhash64("doc_id", "copy"), 64 - HASH_BITS)
-    size = F.expr("bigint(coalesce(octet_length(row.text), 0))")
-    rows = number_copies(docs).withColumns({"key": key, "bytes": size, "found": F.lit(None)})
-    for bits, slots in build_directory(rows.select("key", "bytes"), max_bytes):
-        probed = rows.withColumn("slot", _prefix(bits)).join(slots.select("slot", "bucket"), "slot", "left")
-        rows = probed.select("row", "key", F.coalesce("found", "bucket").alias("found"))
-    added = {
-        "shard": "concat('s', substring(bin(shiftleft(1L, found.depth) | found.prefix), 2))",
-        "shard_bytes": "found.bytes",
-        "oversized": f"found.bytes > {max_bytes}",
-    }
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.select(*kept, *(F.expr(value).alias(name) for name, value in added.items()))
+    return _assigned(docs, max_bytes)[0]
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
     """Write one Parquet file per shard into a new folder, under ``shard=<name>``, and read them back."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder)
+    assigned, directory = _assigned(docs, max_bytes)
+    tasks = max(sum(level.slots.select("bucket").dropna().distinct().count() for level in directory), 1)
+    # Equal stretches of the hash range give each task about one shard; hashing names would pile some up.
+    start = "bigint(conv(rpad(substring(shard, 2), 32, '0'), 2, 10))"
+    dealt = assigned.repartitionById(tasks, F.expr(f"int(shiftright({start} * {tasks}, 32))"))
+    dealt.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
@@ -79,6 +71,23 @@ def build_directory(keys: DataFrame, max_bytes: int) -> list[Level]:
     return levels
 
 
+def _assigned(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, list[Level]]:
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "copy"), 64 - HASH_BITS)
+    size = F.expr("bigint(coalesce(octet_length(row.text), 0))")
+    rows = number_copies(docs).withColumns({"key": key, "bytes": size, "found": F.lit(None)})
+    directory = build_directory(rows.select("key", "bytes"), max_bytes)
+    for bits, slots in directory:
+        probed = rows.withColumn("slot", _prefix(bits)).join(slots.select("slot", "bucket"), "slot", "left")
+        rows = probed.select("row", "key", F.coalesce("found", "bucket").alias("found"))
+    added = {
+        "shard": "concat('s', substring(bin(shiftleft(1L, found.depth) | found.prefix), 2))",
+        "shard_bytes": "found.bytes",
+        "oversized": f"found.bytes > {max_bytes}",
+    }
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return rows.select(*kept, *(F.expr(value).alias(name) for name, value in added.items())), directory
+
+
 def _prefix(bits: int) -> Column:
     return F.shiftright("key", HASH_BITS - bits)
 
