@@ -111,13 +111,19 @@ def count_tokens(docs: DataFrame, frequent_tokens: int) -> Lexicon:
 
     partial = map_batches(docs.select("text"), token_counts, "key long, count long")
     totals = stage(partial.groupBy("key").agg(F.sum("count").alias("count")))
-    frequent = totals.orderBy(F.desc("count"), "key").limit(frequent_tokens).toArrow()
+    grade = F.floor(F.log2("count") * 4)
+    census = totals.groupBy(F.pmod("key", _ENDINGS), grade).agg(F.sum("count"), F.count("*")).collect()
+    endings, grades, occurrences, distinct = np.array(census, np.int64).reshape(-1, 4).T
+    # The census tells how often a frequent token occurs at least, so that few others are ever ranked.
+    at_least = np.bincount(grades, distinct)[::-1].cumsum()
+    common = totals.where(grade >= np.count_nonzero(at_least >= frequent_tokens) - 1)
+    frequent = common.orderBy(F.desc("count"), "key").limit(frequent_tokens).toArrow()
     keys, key_counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     # Every ending stands for one unseen token too, and for none of the frequent ones.
-    rare = 1 - np.stack([np.bincount(keys % _ENDINGS, each, _ENDINGS) for each in (key_counts, None)])
-    by_ending = totals.groupBy(F.pmod("key", _ENDINGS)).agg(F.sum("count"), F.count("*"))
-    for ending, *amounts in by_ending.collect():
-        rare[:, ending] += amounts
+    rare = [
+        1 + np.bincount(endings, of_all, _ENDINGS) - np.bincount(keys % _ENDINGS, of_frequent, _ENDINGS)
+        for of_all, of_frequent in ((occurrences, key_counts), (distinct, None))
+    ]
     counts, spellings = np.hstack([[key_counts, np.ones(len(keys))], rare])
     order = np.argsort(-counts, kind="stable")
     return Lexicon(pd.Index(keys), np.argsort(order), counts[order], spellings[order])
