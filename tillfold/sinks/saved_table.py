@@ -13,7 +13,7 @@ from tillfold.folders import Folder
 from tillfold.operators.joins import join_on
 from tillfold.sources.tables import empty_table
 
-# Makes one table of two or more, oldest first. Folding some neighbours beforehand must change nothing.
+# Makes one table of several, oldest first. Folding some neighbours beforehand must change nothing.
 Fold = Callable[[Sequence[DataFrame]], DataFrame]
 
 _PARTS_PER_COMPACTION = 8
@@ -37,12 +37,19 @@ class SavedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, fold: Fold, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold: Fold,
+        partition_by: str | None = None,
+        batches_are_folded: bool = True,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.fold = fold
         self.partition_by = partition_by
+        self.batches_are_folded = batches_are_folded
         self._parts, self._applied = (Folder(spark, folder) / name for name in ("parts", "applied"))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -59,7 +66,7 @@ class SavedTable:
         return [(self._parts / name).path for name in self._parts.names() if name not in used]
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
-        """Add a batch that is already folded in itself, unless one with that ``batch_id`` is in."""
+        """Add a batch, unless one with that ``batch_id`` is in already."""
         batch_id = batch_id or uuid.uuid4().hex
         if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
             raise ValueError(f"A batch id may hold only letters, digits and hyphens, not {batch_id!r}")
@@ -96,7 +103,8 @@ class SavedTable:
     def _folded(self, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         reader, nothing = self.spark.read.schema(self.schema), self._nothing()
         tables = [narrow(reader.parquet((self._parts / part.name).path)) for part in parts] or [nothing]
-        return (self.fold(tables) if len(tables) > 1 else tables[0]).select(*nothing.columns)
+        is_folded = len(tables) == 1 and self.batches_are_folded
+        return (tables[0] if is_folded else self.fold(tables)).select(*nothing.columns)
 
     def _nothing(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
