@@ -59,6 +59,10 @@ def test_canonical_urls(spark):
         " https://site.example.:443/A/?b=2&utm_source=x&a=1&&gclid ": "site.example/A/?a=1&b=2",
         "http://site.example:443/?": "site.example:443/",
         "http://m.site.example?utm=1": "m.site.example/?utm=1",
+        "http://site.example/%7eme/%41%2fb%c3%a9/5%/%zz?b=%2d&%61=%26": (
+            "site.example/~me/A%2Fb%C3%A9/5%/%zz?a=%26&b=-"
+        ),
+        "http://site.example/a/./b/../../../c//d.../%2E%2e/e/..?up=../": "site.example/c//?up=../",
         "dns:Site.example": "dns:Site.example",
         " ": None,
         None: None,
@@ -76,6 +80,9 @@ def test_validators(spark):
         (['ETag: "1"', MONDAY], ['ETag: "2"', MONDAY], "validator_mismatch"),
         (['ETag: "1"', MONDAY], [MONDAY], "resolved"),
         ([MONDAY], [FRIDAY], "validator_mismatch"),
+        ([MONDAY], ["Last-Modified: Monday, 06-Jan-25 00:00:00 GMT"], "resolved"),
+        ([MONDAY], ["Last-Modified: Mon Jan  6 00:00:00 2025"], "resolved"),
+        ([MONDAY], ["Last-Modified: Mon Jan  6 00:00:01 2025"], "validator_mismatch"),
         ([MONDAY], ['ETag: "1"'], "unverified"),
         ([MONDAY], [], "unverified"),
         ([], [], "resolved"),
@@ -84,9 +91,10 @@ def test_validators(spark):
         response("page", f"http://{n}.example", 1, *stored) + revisit(n, f"https://{n}.example/", 2, *fresh)
         for n, (stored, fresh, _) in enumerate(cases)
     ]
-    assert rows_of(resolve_revisits(records_of(spark, *archives)), "record_id", "outcome", "payload") == [
+    resolved = resolve_revisits(records_of(spark, *archives))
+    assert rows_of(resolved, "record_id", "outcome", "payload") == sorted(
         (str(n), outcome, b"page" if outcome == "resolved" else None) for n, (*_, outcome) in enumerate(cases)
-    ]
+    )
 
 
 def test_only_permitted_headers_are_merged(spark):

@@ -4,6 +4,8 @@ Such a revisit holds no content. It stands for the latest earlier full response
 that their validators agree, with its own headers laid over the stored ones as a cache would (RFC 9111).
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ _FIXED_HEADERS = (
 # Query parameters that only track the visitor.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid|phpsessid|jsessionid)(=|$)"
 _WEB_URL = r"(?is)^(https?)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+# The characters that mean the same in a URL whether they are escaped or not (RFC 3986).
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
+# The forms of an HTTP date (RFC 9110), each rewritten as day, month, two-digit year and time.
+_DATE_FORMS = {
+    r"^\w+, *0?(\d+)[ -](\w{3})[ -](?:\d\d)?(\d\d) ([\d:]{8}) GMT$": "$1 $2 $3 $4",
+    r"^\w{3} (\w{3}) +0?(\d+) ([\d:]{8}) \d\d(\d\d)$": "$2 $1 $4 $3",
+}
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -82,14 +91,16 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of a web page; any other URL is only trimmed, and a blank one null.
 
     Scheme, user, ``www.``, default port, fragment and tracking parameters go. The host is in lower
-    case, an empty path is ``/``, and the parameters are sorted.
+    case, an empty path is ``/``, its ``.`` and ``..`` are resolved, and the parameters are sorted.
+    Needless percent escapes are decoded, and the others put in upper case.
     """
     url = F.nullif(F.trim(url), F.lit(""))
     scheme, host, path, query = (F.regexp_extract(url, _WEB_URL, group) for group in range(1, 5))
+    path, query = _without_dots(_with_plain_escapes(F.substr(path, F.lit(2)))), _with_plain_escapes(query)
     site = F.lower(F.concat(scheme, F.lit("://"), host))
     site = F.regexp_replace(site, r"^(?:http://(.*):80|https://(.*):443|https?://(.*))$", "$1$2$3")
     parameters = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(_TRACKING))
-    page = F.concat(F.regexp_replace(site, r"^www\.|\.$", ""), F.lit("/"), F.substr(path, F.lit(2)))
+    page = F.concat(F.regexp_replace(site, r"^www\.|\.$", ""), F.lit("/"), path)
     web = F.concat_ws("?", page, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")))
     return F.when(url.rlike("(?i)^https?://"), web).otherwise(url)
 
@@ -104,6 +115,27 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.concat(kept, updates)
 
 
+def _with_plain_escapes(part: Column) -> Column:
+    def rewritten(piece: Column) -> Column:
+        escape, rest = F.upper(F.substring(piece, 1, 3)), F.substr(piece, F.lit(4))
+        is_needless = escape.isin([f"%{ord(character):X}" for character in _UNRESERVED])
+        plain = F.when(is_needless, F.unhex(F.substring(piece, 2, 2)).cast("string")).otherwise(escape)
+        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(plain, rest)).otherwise(piece)
+
+    pieces = F.transform(F.split(part, "(?=%)"), rewritten)
+    return F.when(part.contains("%"), F.array_join(pieces, "")).otherwise(part)
+
+
+def _without_dots(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        above, below = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))), F.array_append(kept, segment)
+        return F.when(segment == "..", above).when(segment == ".", kept).otherwise(below)
+
+    segments = F.split(F.regexp_replace(path, r"(^|/)\.\.?\z", "$0/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.rlike(r"\.(/|\z)"), followed).otherwise(path)
+
+
 def _as_of(fetches: DataFrame) -> DataFrame:
     """Give each revisit the ``capture`` before it, and a ``salt`` that bounds how many share both."""
     order = ["fetched_at", F.col("revisit").isNull(), "record_id", "capture", "serial"]
@@ -120,10 +152,17 @@ def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 
 
+def _last_modified(headers: Column) -> Column:
+    date = F.get(_values(headers, "last-modified"), 0)
+    for form, rewritten in _DATE_FORMS.items():
+        date = F.regexp_replace(date, form, rewritten)
+    return date
+
+
 def _outcome(stored: Column, fresh: Column) -> Column:
     """Entity tags decide before dates. A weak tag confirms a strong one, but not the other way round."""
     old_tag, new_tag = (F.get(_values(headers, "etag"), 0) for headers in (stored, fresh))
-    old_date, new_date = (F.get(_values(headers, "last-modified"), 0) for headers in (stored, fresh))
+    old_date, new_date = _last_modified(stored), _last_modified(fresh)
     same_tag = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     agree = F.coalesce(same_tag, new_date == old_date)
     return (
