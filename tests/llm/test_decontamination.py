@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_ROWS, documents, prose, with_clashes
 from tests.made_up import frame
-from tillfold.llm.decontamination import Item, drop_contaminated, find_leaks
+from tillfold.llm.decontamination import Criteria, Item, drop_contaminated, find_leaks
 from tillfold.llm.latent_space import PASSAGE_WORDS, Vocabulary, cut_passages, fit_latent_space
 from tillfold.llm.plans import benchmark_leaks, corpus_table
 from tillfold.llm.texts import TextBlock
@@ -112,6 +112,31 @@ def test_each_check_decides_at_its_threshold(spark):
     ]
 
 
+def test_scattered_words_and_a_bare_closing_phrase_are_no_leaks(spark):
+    short, longer = [f"w{place}" for place in range(6)], [f"v{place}" for place in range(9)]
+    passages = [
+        " far from the ".join(short),
+        " and ".join(short),
+        " ".join(longer[4:]),
+        " ".join(longer[2:]),
+        f"w0 {prose('between', 15)} {' '.join(short[1:])}",
+    ]
+    docs = documents(spark, [(n, planted(n, passage)) for n, passage in enumerate(passages)])
+    leaks = find_leaks(docs, benchmark(spark, [" ".join(short), " ".join(longer)]))
+    assert rows_of(leaks, "doc_id", "lcs_share", "first_word", "last_word") == [
+        (1, 1.0, 100, 110),
+        (3, 7 / 9, 100, 106),
+        (4, 5 / 6, 116, 120),
+    ]
+
+
+def test_closing_words_need_half_of_the_words_before_them():
+    item = Item(list(range(1, 26)), [], closing_words=5)
+    half = [word if word % 2 or word > 20 else 0 for word in item.words]
+    assert item.check(half, 0, 1.0, Criteria()).kind == "answer"
+    assert item.check(half[1:], 0, 1.0, Criteria()) is None
+
+
 def test_an_item_in_a_third_of_all_documents_is_found_block_by_block(cramped):
     rows = [(n, planted(n, ITEMS[7] if n % 3 == 0 else ITEMS[30] * (n == 1))) for n in range(150)]
     leaks = find_leaks(documents(cramped, rows), benchmark(cramped, ITEMS[:40]), block_characters=6000)

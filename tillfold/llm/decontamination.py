@@ -5,6 +5,7 @@ compared with every item passage by cosine. Around each close one, the longest c
 words with the item and the presence of the item's answer decide.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,6 +34,7 @@ _LEAKS = (
     " first_word long, last_word long"
 )
 _ITEM_PASSAGES_AT_ONCE = 128
+_STEPS_PER_WINDOW = 32
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,10 @@ class Criteria:
 
     ``rank`` is the number of latent axes, and ``min_cosine`` makes a candidate. It is a leak if its
     common subsequence has ``min_share`` of the item's words; or ``min_share_with_answer`` of them, and
-    the answer is there too; or ``min_excerpt`` words in a row. An item without an answer is taken for
-    a text to be completed, with its last ``closing_words`` as the answer.
+    the answer is there too; or ``min_excerpt`` words in a row. The subsequence may spread over at most
+    ``max_spread`` times the item's length, since any text has a few common words scattered in it. An item
+    without an answer is taken for a text to be completed: its last ``closing_words`` are the answer, and
+    ``min_share_with_answer`` is asked of the words before them.
     """
 
     rank: int = 64
@@ -51,6 +55,7 @@ class Criteria:
     min_share_with_answer: float = 0.5
     min_excerpt: int = 13
     closing_words: int = 5
+    max_spread: float = 2
 
 
 class Leak(NamedTuple):
@@ -95,8 +100,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
 class Item:
     """A benchmark item as term numbers, with the exact checks of a stretch of words against it."""
 
-    def __init__(self, words: list[int], answer: list[int]):
-        self.words, self.size, self.answer = words, len(words), answer
+    def __init__(self, words: list[int], answer: list[int], closing_words: int = 0):
+        self.words, self.size = words, len(words)
+        self.question_size = self.size if answer else max(self.size - closing_words, 0)
+        self.answer = answer or words[self.question_size :]
         self.places: dict[int, int] = {}
         for place, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -123,24 +130,36 @@ class Item:
             covered += step
         return any(runs)
 
+    def align(self, words: list[int], width: int) -> tuple[int, int, int]:
+        """The length, first word and last word of the longest common subsequence within ``width`` words."""
+        lengths = self.common_lengths(words)
+        common, last = lengths[-1], lengths.index(lengths[-1])
+        first = last - Item(self.words[::-1], []).common_lengths(words[last::-1]).index(common)
+        if last - first < width:
+            return common, first, last
+        starts = range(0, len(words), math.ceil(width / _STEPS_PER_WINDOW))
+        start = max(starts, key=lambda at: self.common_lengths(words[at : at + width])[-1])
+        common, first, last = self.align(words[start : start + width], width)
+        return common, start + first, start + last
+
     def check(self, words: list[int], offset: int, cosine: float, criteria: Criteria) -> Leak | None:
         """The leak in a stretch that begins at word ``offset`` of its document, if there is one."""
-        lengths = self.common_lengths(words)
-        common, share = lengths[-1], lengths[-1] / self.size
-        excerpt = common >= criteria.min_excerpt and self.has_run(words, criteria.min_excerpt)
-        if not excerpt and share < min(criteria.min_share, criteria.min_share_with_answer):
+        at_most = self.common_lengths(words)[-1]
+        excerpt = at_most >= criteria.min_excerpt and self.has_run(words, criteria.min_excerpt)
+        with_answer = criteria.min_share_with_answer * self.question_size + self.size - self.question_size
+        if not excerpt and at_most / self.size < criteria.min_share and at_most < with_answer:
             return None
+        common, first, last = self.align(words, math.ceil(criteria.max_spread * self.size))
         answered = any(words[at : at + len(self.answer)] == self.answer for at in range(len(words)))
+        share = common / self.size
         verdicts = {
             "verbatim": self.has_run(words, self.size),
             "paraphrase": share >= criteria.min_share,
-            "answer": answered and share >= criteria.min_share_with_answer,
+            "answer": answered and common >= with_answer,
             "excerpt": excerpt,
         }
         if not any(verdicts.values()):
             return None
-        last = lengths.index(common)
-        first = last - Item(self.words[::-1], []).common_lengths(words[last::-1]).index(common)
         return Leak(share, answered, max(verdicts, key=verdicts.get), cosine, offset + first, offset + last)
 
 
@@ -161,7 +180,7 @@ def _search(texts: DataFrame, rows: list[Row], criteria: Criteria) -> DataFrame:
     vocabulary, item_ids = Vocabulary(questions + answers), [row.item_id for row in rows]
     queries = vocabulary.encode(TextBlock(questions))
     items = [
-        Item(query[:, 0].tolist(), answer[:, 0].tolist() or query[-criteria.closing_words :, 0].tolist())
+        Item(query[:, 0].tolist(), answer[:, 0].tolist(), criteria.closing_words)
         for query, answer in zip(queries, vocabulary.encode(TextBlock(answers)))
     ]
     corpus = stage(vocabulary.encode_documents(texts))
