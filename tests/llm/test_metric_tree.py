@@ -4,13 +4,15 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.comparing import assert_same, rows_of
 from tests.llm.made_up import with_clashes
-from tillfold.llm.metric_tree import best_first, build_forest, build_tree, quantise, top_k
+from tillfold.llm.metric_tree import best_first, build_forest, build_tree, quantise, score_ceilings, top_k
 from tillfold.llm.plans import NEAREST_VECTORS_SQL, corpus_table, nearest_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -63,6 +65,34 @@ def test_many_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(spark):
     ]
 
 
+def test_queries_travel_to_few_regions_of_clustered_vectors(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(12, 16))[np.arange(1200) % 12] + random.normal(0, 0.03, (1200, 16))
+    vectors = (1024 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    forest = build_forest(table, shard_rows=60, page_entries=8)
+    expected = [brute_force(vectors, vectors[query], 5, query) for query in range(12)]
+    assert rows_of(top_k(forest, table.where("vec_id < 12"), k=5)) == [
+        (query, rank, *match) for query in range(12) for rank, match in enumerate(expected[query], 1)
+    ]
+    ceilings = score_ceilings(pa.array(vectors[:12].tolist()), forest.pivots, forest.radii)
+    assert np.mean(ceilings >= [[matches[-1][1]] for matches in expected]) < 0.15
+
+
+@pytest.mark.parametrize("scale, k", [(1, 3), (1, 70), (10**8, 5)])
+def test_regions_lose_no_tie_and_no_long_vector(cramped, scale, k):
+    random = np.random.default_rng(3)
+    widths = random.integers(0, 5, 120)
+    vectors = random.integers(-2, 3, (120, 4)) * (np.arange(4) < widths[:, None]) * scale
+    rows = [(number, vector[: widths[number]].tolist()) for number, vector in enumerate(vectors)]
+    table = cramped.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert rows_of(top_k(build_forest(table, 15, 4, max_regions=5), table, k)) == [
+        (query, rank, *match)
+        for query in range(120)
+        for rank, match in enumerate(brute_force(vectors, vectors[query], k, query), 1)
+    ]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]

@@ -1,9 +1,13 @@
 """Exact top-k search by inner product, in a forest of M-trees (Ciaccia, Patella and Zezula, 1997).
 
-Vectors are dealt into shards of bounded size, and each shard becomes one tree. One more coordinate
-lifts a shard's vectors onto a sphere, where a higher inner product with a query is a shorter Euclidean
-distance. Every entry of a page stores its distance to the page's routing object and the radius that
-covers its subtree, so the triangle inequality rules entries out before their distance is computed.
+Vectors go to the region of their nearest pivot. A region is cut into shards of bounded size, and each
+shard becomes one tree. One more coordinate lifts a shard's vectors onto a sphere, where a higher inner
+product with a query is a shorter Euclidean distance. Every entry of a page stores its distance to the
+page's routing object and the radius that covers its subtree, so the triangle inequality rules entries
+out before their distance is computed.
+
+Regions have covering radii too. A query searches its most promising region first, and then travels
+only to those that could still match what it found there.
 """
 
 import heapq
@@ -14,15 +18,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.llm.tasks import Columns, map_groups, prepare_tasks
+from tillfold.llm.tasks import Columns, map_groups, prepare_tasks, with_computed
 from tillfold.operators.staging import stage, stage_and_measure
 
 _MAX_SQUARED_NORM = 9e18
 # Bounds are floating-point, so they rule out only what lies farther by this share of all lengths in play.
 _SLACK = 1e-6
+_LOWEST_SCORE = -(2**63)
+_SAMPLE_PER_PIVOT = 16
 
 
 class Page(NamedTuple):
@@ -36,10 +42,16 @@ class Page(NamedTuple):
 
 
 class Forest(NamedTuple):
-    """The pages of all trees, one per row. Those of a ``shard`` are numbered with the root last."""
+    """The ``pages`` of all trees, one per row, under the pivot and covering radius of each region.
+
+    The pages of a ``shard`` are numbered with the root last. Region i has the shards from
+    ``first_shards[i]`` up to ``first_shards[i + 1]``.
+    """
 
     pages: DataFrame
-    shards: int
+    pivots: np.ndarray
+    radii: np.ndarray
+    first_shards: np.ndarray
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -53,56 +65,76 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
 
 
-def build_forest(vectors: DataFrame, shard_rows: int = 32_768, page_entries: int = 128) -> Forest:
-    """Index every ``vector``. Repeated rows count once, and shorter vectors are padded with zeros."""
-    staged, count = _distinct_vectors(vectors)
+def build_forest(
+    vectors: DataFrame, shard_rows: int = 32_768, page_entries: int = 128, max_regions: int = 1024
+) -> Forest:
+    """Index every ``vector``. Repeated rows count once, and shorter vectors are padded with zeros.
+
+    The pivots of up to ``max_regions`` regions are chosen from a sample of 16 vectors each, which bears on
+    the cost of a search but never on its result. A region of any size, even of copies of one vector, is
+    dealt by hash into shards of about ``shard_rows`` at most.
+    """
+    staged, count = stage_and_measure(_distinct_vectors(vectors), F.count("*"))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(count / shard_rows), min(cores, count // (8 * page_entries)), 1)
+    shard_rows = min(shard_rows, max(math.ceil(count / cores), 8 * page_entries))
+    pivots = _spread_pivots(staged, count, min(math.ceil(count / shard_rows), max_regions))
+
+    def nearest_pivot(batch: pa.Array) -> Iterator[Columns]:
+        gaps = _matrix(batch, pivots.shape[1]) @ (-2 * pivots.T) + (pivots**2).sum(axis=1)
+        squares = gaps.min(axis=1) + np.linalg.norm(_matrix(batch), axis=1) ** 2
+        yield {"region": gaps.argmin(axis=1), "distance": np.sqrt(squares.clip(0))}
 
     def bulk_load(shard: pa.Table) -> Columns:
         shard = shard.sort_by("vec_id")
         pages = build_tree(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), page_entries)
         columns = dict(zip(Page._fields, zip(*pages)), vectors=[page.vectors.ravel() for page in pages])
-        return {"shard": shard["shard"][:1].to_pylist() * len(pages), "page": range(len(pages))} | columns
-
+        place = {name: shard[name][:1].to_pylist() * len(pages) for name in ("region", "shard")}
+        return place | {"page": range(len(pages))} | columns
+
+    routed = stage(with_computed(staged, nearest_pivot, "region int, distance double", "vector"))
+    shards, radii = np.ones(len(pivots), int), np.zeros(len(pivots))
+    for region, size, radius in routed.groupBy("region").agg(F.count("*"), F.max("distance")).collect():
+        shards[region], radii[region] = math.ceil(size / shard_rows), radius
+    first_shards = np.cumsum([0, *shards])
+    dealt = routed.withColumn("shard", _of_region(first_shards) + _lot(_of_region(shards)))
     schema = (
-        "shard long, page int, level int, targets array<long>, vectors array<long>,"
+        "region int, shard long, page int, level int, targets array<long>, vectors array<long>,"
         " radii array<double>, parent_distances array<double>"
     )
-    dealt = staged.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), shards))
-    return Forest(stage(map_groups(dealt, "shard", bulk_load, schema)), shards)
+    return Forest(stage(map_groups(dealt, "shard", bulk_load, schema)), pivots, radii, first_shards)
 
 
 def top_k(forest: Forest, queries: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
     """For each query's ``vector``, the ``k`` highest inner products with vectors of another ``vec_id``.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
-    Queries are cut into blocks of about ``block_rows``, and every block searches every tree. Repeated
-    queries count once. With fewer than ``k`` candidates a query gets them all, and with none no row.
+    The queries that visit a region search its trees in blocks of about ``block_rows``. Repeated queries
+    count once. With fewer than ``k`` candidates a query gets them all, and with none no row.
     """
-    staged, count = _distinct_vectors(queries)
-    blocks, shards = max(math.ceil(count / block_rows), 1), forest.shards
-    trees = forest.pages.selectExpr("*", f"explode(sequence(shard, {blocks * shards - 1}, {shards})) meeting")
-    first = F.pmod(F.xxhash64("vec_id", "vector"), blocks) * shards
-    asking = staged.withColumn("meeting", F.explode(F.sequence(first, first + shards - 1)))
+    pivots, radii = forest.pivots, forest.radii
 
-    def search_tree(block: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(block) and len(stored):
-            pages = list(_read_pages(stored))
-            vectors = _matrix(block["vector"], pages[0].vectors.shape[1])
-            for query_id, query in zip(block["vec_id"].to_pylist(), vectors):
-                ids, scores, _ = best_first(pages, query, k, query_id)
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    def best_pivot(batch: pa.Array) -> Iterator[Columns]:
+        yield {"home": (_matrix(batch, pivots.shape[1]) @ pivots.T).argmax(axis=1)}
+
+    def other_regions(batch: pa.Array, homes: pa.Array, floors: pa.Array) -> Iterator[Columns]:
+        in_reach = score_ceilings(batch, pivots, radii) >= floors.to_numpy()[:, None]
+        in_reach[np.arange(len(homes)), homes.to_numpy()] = False
+        yield {"regions": [np.flatnonzero(own).astype(np.int32) for own in in_reach]}
+
+    asking = stage(with_computed(_distinct_vectors(queries), best_pivot, "home int", "vector"))
+    at_home = asking.withColumns({"regions": F.array("home"), "floor": F.lit(_LOWEST_SCORE)})
+    nearby = stage(_ranked(_search_regions(forest, at_home, k, block_rows), k))
+    floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    bounded = asking.join(floors, "vec_id", "left").fillna({"floor": _LOWEST_SCORE})
+    away = stage(with_computed(bounded, other_regions, "regions array<int>", "vector", "home", "floor"))
+    return _ranked(nearby.drop("rank").union(_search_regions(forest, away, k, block_rows)), k)
 
-    prepare_tasks(queries.sparkSession)
-    # A meeting is small but slow, so their partitions must not be merged for their size.
-    partitions = min(4 * blocks * shards, 16 * queries.sparkSession.sparkContext.defaultParallelism)
-    asking, trees = (side.repartition(partitions, "meeting").groupBy("meeting") for side in (asking, trees))
-    found = asking.cogroup(trees).applyInArrow(search_tree, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def score_ceilings(queries: pa.Array, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query and region, an inner product that no vector within the radius of the pivot exceeds."""
+    reach = radii + _SLACK * (radii + np.linalg.norm(pivots, axis=1))
+    lengths = np.linalg.norm(_matrix(queries), axis=1)
+    return _matrix(queries, pivots.shape[1]) @ pivots.T + np.outer(lengths, reach)
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> list[Page]:
@@ -128,17 +160,17 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> list[
 
 
 def best_first(
-    pages: list[Page], query: np.ndarray, k: int, own_id: int
+    pages: list[Page], query: np.ndarray, k: int, own_id: int, floor: int = _LOWEST_SCORE
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of one tree's best ``k``, and how many inner products that took."""
+    """The ids and scores of one tree's best ``k`` from ``floor`` up, and how many products that took."""
     sphere, length = pages[-1].parent_distances[0], math.sqrt(query @ query)
-    slack, limit, computed = _SLACK * (sphere + length), math.inf, 0
+    slack, computed = _SLACK * (sphere + length), 0
 
     def distance(score: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(sphere**2 + length**2 - 2.0 * score, 0))
 
     ids = scores = np.empty(0, np.int64)
-    waiting = [(0.0, len(pages) - 1, length)]
+    waiting, limit = [(0.0, len(pages) - 1, length)], distance(floor) + slack
     while waiting and waiting[0][0] <= limit:
         _, number, to_parent = heapq.heappop(waiting)
         page = pages[number]
@@ -151,7 +183,7 @@ def best_first(
             for entry in zip(bounds.tolist(), targets.tolist(), distances.tolist()):
                 heapq.heappush(waiting, entry)
         elif len(ids) < k or (products >= scores[-1]).any():
-            others = targets != own_id
+            others = (targets != own_id) & (products >= floor)
             ids, scores = np.append(ids, targets[others]), np.append(scores, products[others])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -159,9 +191,65 @@ def best_first(
     return ids, scores, computed
 
 
-def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return stage_and_measure(typed.distinct(), F.count("*"))
+def _search_regions(forest: Forest, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Each query's best ``k`` from its ``floor`` up, in every tree of its ``regions``."""
+    visits = queries.select("vec_id", "vector", "floor", F.explode("regions").alias("region"))
+    blocks = np.zeros(len(forest.pivots), int)
+    for region, count in visits.groupBy("region").count().collect():
+        blocks[region] = math.ceil(count / block_rows)
+    own_blocks = _of_region(blocks)
+    own_shards = F.sequence(_of_region(forest.first_shards), _of_region(forest.first_shards[1:] - 1))
+    asking = visits.withColumn("block", _lot(own_blocks)).withColumn("shard", F.explode(own_shards))
+    visited = forest.pages.where(own_blocks > 0)
+    trees = visited.withColumn("block", F.explode(F.sequence(F.lit(0), own_blocks - 1)))
+
+    def search_tree(block: pa.Table, stored: pa.Table) -> pa.Table:
+        found = [np.empty((3, 0), np.int64)]
+        if len(block) and len(stored):
+            pages = list(_read_pages(stored))
+            vectors = _matrix(block["vector"], pages[0].vectors.shape[1])
+            for own_id, query, floor in zip(block["vec_id"].to_pylist(), vectors, block["floor"].to_pylist()):
+                ids, scores, _ = best_first(pages, query, k, own_id, floor)
+                found.append(np.stack([np.full(len(ids), own_id), ids, scores]))
+        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+
+    prepare_tasks(queries.sparkSession)
+    # A meeting of a block and a tree is small but slow, so their partitions must not be merged for size.
+    meeting, meetings = ("shard", "block"), int(blocks @ np.diff(forest.first_shards))
+    partitions = min(2 * meetings + 1, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+    asking, trees = (side.repartition(partitions, *meeting).groupBy(*meeting) for side in (asking, trees))
+    return asking.cogroup(trees).applyInArrow(search_tree, "query_id long, vec_id long, score long")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _distinct_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct()
+
+
+def _of_region(numbers: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[region]")
+
+
+def _lot(lots: Column | int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), lots)
+
+
+def _spread_pivots(vectors: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """Up to ``wanted`` vectors that lie far apart, drawn from a sample as in k-means++; else the origin."""
+    size, lot = _SAMPLE_PER_PIVOT * wanted, _lot(max(count, 1))
+    sample = vectors.where(lot < 2 * size).orderBy(lot, "vec_id").limit(size).toArrow()
+    if not len(sample):
+        return np.zeros((1, 0))
+    points, random = _matrix(sample["vector"]).astype(float), np.random.default_rng(0)
+    chosen, gaps = [0], ((points - points[0]) ** 2).sum(axis=1)
+    while len(chosen) < wanted and gaps.any():
+        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    return points[chosen]
 
 
 def _neighbourhoods(points: np.ndarray, most: int, random: np.random.Generator) -> Iterator[np.ndarray]:
@@ -180,7 +268,7 @@ def _neighbourhoods(points: np.ndarray, most: int, random: np.random.Generator)
         crowded += sets if len(sets) > 1 else np.array_split(members, parts)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, padded with zeros to the longest, or padded and cut to ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()
     rows = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
