@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.made_up import with_clashes
 from tests.made_up import frame
-from tillfold.llm.revisits import canonical_url, resolve_revisits
+from tillfold.llm.revisits import _revisited, canonical_url, resolve_revisits
 from tillfold.llm.warc import parse_warc, read_warc
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/server-not-modified"
@@ -122,6 +122,13 @@ def test_a_much_fetched_url_matches_a_scan_of_its_history(cramped):
     assert rows_of(resolve_revisits(records_of(cramped, *archives)), "record_id", "payload") == expected
 
 
+def test_every_revisited_response_is_shuffled_and_few_others(spark):
+    responses = spark.range(100_000).withColumn("capture", F.xxhash64("id"))
+    passed = _revisited(responses, responses.where("id < 5000"), wanted=5000)
+    revisited, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert revisited == 5000 and others < 0.07 * 95_000
+
+
 def test_odd_records(spark):
     records = records_of(
         spark,

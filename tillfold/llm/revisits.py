@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillfold.operators.groups import Groups
 from tillfold.operators.joins import broadcast_if_small
-from tillfold.operators.staging import stage
-from tillfold.session import MAX_ROWS_PER_TASK, limit
+from tillfold.operators.staging import stage_and_measure
+from tillfold.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_TASK, limit
 
 # Headers that a 304 may not change: those that describe the stored bytes, and those of one connection.
 _FIXED_HEADERS = (
@@ -30,6 +30,7 @@ _DATE_FORMS = {
     r"^\w+, *0?(\d+)[ -](\w{3})[ -](?:\d\d)?(\d\d) ([\d:]{8}) GMT$": "$1 $2 $3 $4",
     r"^\w{3} (\w{3}) +0?(\d+) ([\d:]{8}) \d\d(\d\d)$": "$2 $1 $4 $3",
 }
+_BITS_PER_REVISIT = 16
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_original``: there is no earlier response, or the revisit has no URL or time.
 
     Of responses at the same time the largest ``record_id`` counts. A repeated revisit is returned as
-    often as it occurs, and a repeated response counts once. Other columns are ignored. Payloads are
-    shuffled once, and the history of a much-fetched URL is spread over many tasks.
+    often as it occurs, and a repeated response counts once. Other columns are ignored. Hardly any payload
+    is shuffled unless it is revisited, and the history of a much-fetched URL is spread over many tasks.
     """
     described = records.select(
         "record_id", "record_type", "url", "fetched_at", "profile", "truncated", "status", "payload",
@@ -67,11 +68,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(is_full, F.col("capture")).alias("capture"),
         F.when(~is_full, F.struct("url", "headers")).alias("revisit"),
     )
-    revisits = stage(_as_of(fetches))
+    revisits, wanted = stage_and_measure(_as_of(fetches), F.count("capture"))
     crowded = revisits.where("salt > 0").groupBy("capture").agg(F.max("salt").alias("last_salt"))
     key = ["canonical_url", "capture", "salt"]
     originals = (
-        described.where(is_full)
+        _revisited(described.where(is_full), revisits, wanted)
         .join(broadcast_if_small(crowded), "capture", "left")
         .selectExpr(
             "canonical_url", "capture", "explode(sequence(0, coalesce(last_salt, 0))) AS salt",
@@ -136,6 +137,20 @@ def _without_dots(path: Column) -> Column:
     return F.when(path.rlike(r"\.(/|\z)"), followed).otherwise(path)
 
 
+def _revisited(responses: DataFrame, revisits: DataFrame, wanted: int) -> DataFrame:
+    """All responses whose ``capture`` a revisit names, and a few that share their place in a bitmap.
+
+    The bitmap never outgrows the broadcast limit; beyond that it only lets more responses through.
+    """
+    bits = min(_BITS_PER_REVISIT * wanted, 8 * limit(responses.sparkSession, MAX_BROADCAST_BYTES))
+    place = f"pmod(capture, {max(bits, 1)}) + 1"
+    located = f"bitmap_bucket_number({place}) AS bucket", f"int(bitmap_bit_position({place})) AS bit"
+    buckets = revisits.dropna(subset="capture").selectExpr(*located).groupBy("bucket")
+    bitmaps = F.broadcast(buckets.agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    is_set = "getbit(int(conv(hex(substring(bitmap, (bit >> 3) + 1, 1)), 16, 10)), bit & 7) = 1"
+    return responses.selectExpr("*", *located).join(bitmaps, "bucket").where(is_set).select(responses.columns)
+
+
 def _as_of(fetches: DataFrame) -> DataFrame:
     """Give each revisit the ``capture`` before it, and a ``salt`` that bounds how many share both."""
     order = ["fetched_at", F.col("revisit").isNull(), "record_id", "capture", "serial"]
