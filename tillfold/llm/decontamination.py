@@ -86,7 +86,8 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     leaks = empty_table(docs.sparkSession, _LEAKS)
     for items in _item_blocks(benchmark, block_characters):
-        leaks = leaks.union(_search(texts, items, criteria))
+        # Once a block's leaks are staged, its latent space and its encoded corpus can be let go.
+        leaks = leaks.union(stage(_search(texts, items, criteria)))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct(*Leak._fields)).alias("best"))
     return best.select("doc_id", "item_id", "best.*")
 
