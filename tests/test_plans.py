@@ -1,8 +1,10 @@
 """Every plan against its SQL: on sample data, on awkward rows, on no rows, and with sliced groups."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.cluster import assert_scalable
 from tests.comparing import assert_same, run_sql
@@ -36,17 +38,26 @@ def settings(spark, cramped, data_root, awkward_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def checked_checkpoints(spark):
-    """A result's plan begins at its last checkpoint, so the plans before each are looked at too."""
+def checked_steps(spark):
+    """A result's plan begins at its last checkpoint or write, so the plans before each are looked at too."""
+
+    def checked(action, rows_of):
+        def run(subject, *args, **kwargs):
+            assert_scalable(rows_of(subject))
+            return action(subject, *args, **kwargs)
+
+        return run
+
     frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame_class, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
+        patch.setattr(frame_class, "checkpoint", checked(frame_class.checkpoint, lambda rows: rows))
+        for name in ("parquet", "json", "text", "csv", "save"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name), attrgetter("_df")))
         yield
 
 
 @pytest.fixture(scope="module")
-def runs(request, settings, checked_checkpoints):
+def runs(request, settings, checked_steps):
     """The selected cases, started a few at a time: on little data, planning takes most of the time."""
 
     def run(data, name):
