@@ -45,11 +45,43 @@ def test_the_gradient_matches_finite_differences():
 def test_every_token_is_counted(spark):
     texts = [prose(number) for number in range(200)]
     expected = Counter(re.findall(r"\w+|\.", " ".join(texts).lower()))
-    lexicon = count_tokens(documents(spark, list(enumerate(texts))).repartition(4), 50)
-    assert lexicon.counts[lexicon.numbers[:50]].tolist() == [count for _, count in expected.most_common(50)]
-    unseen = len(lexicon.counts) - 50
+    lexicon, rare = count_tokens(documents(spark, list(enumerate(texts))).repartition(4), 50)
+    frequent = lexicon.counts[lexicon.numbers[: len(lexicon.frequent)]].tolist()
+    others = sorted((row["count"] for row in rare.collect()), reverse=True)
+    assert frequent + others == [count for _, count in expected.most_common()]
+    assert frequent[-1] >= 50 > others[0]
+    unseen = len(lexicon.counts) - len(frequent)
     assert lexicon.counts.sum() == expected.total() + unseen
-    assert lexicon.spellings.sum() == len(expected) + unseen
+
+
+def test_trees_within_groups_give_exact_probabilities_and_gradients():
+    network, random = WindowNetwork(np.arange(90.0, 0, -1), classes=3, groups=7), np.random.default_rng(2)
+    weights, windows = network.initial_weights().astype(float), [np.array([3, 5, n, 7, 9]) for n in range(90)]
+    untrained = [math.exp(network.log_probabilities(weights, window)[0]) for window in windows]
+    assert untrained == pytest.approx(network.counts / network.counts.sum(), rel=1e-5)
+    weights += random.normal(0, 0.3, len(weights))
+    assert sum(math.exp(network.log_probabilities(weights, w)[0]) for w in windows) == pytest.approx(1)
+    tokens, gradient = random.integers(91, size=300), np.zeros_like(weights)
+    network.log_probabilities(weights, tokens, gradient)
+    step = random.normal(0, 1e-6, len(weights))
+    lower, upper = (-network.log_probabilities(weights + sign * step, tokens).sum() for sign in (-1, 1))
+    assert (upper - lower) / 2 == pytest.approx(gradient @ step, rel=1e-3)
+
+
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    text = " ".join(f"w{number}ing" for number in range(9000))
+    fitted = fit_masked_model(documents(spark, [(number, text) for number in range(5)]), rounds=1)
+    assert len(set(fitted.lexicon.encode(TextBlock([text]), 0)[0])) == 9000
+
+
+def test_rare_tokens_that_end_alike_are_weighted_by_their_own_counts(cramped):
+    common = " ".join(f"w{number}" for number in range(5000))
+    rows = [*enumerate([common] * 5), (5, "singing " * 4 + "ringing")]
+    fitted = fit_masked_model(documents(cramped, rows), rounds=1)
+    found = by_id(fitted.score(documents(cramped, list(enumerate(["singing", "ringing", "winging"])))))
+    four_times, once, unseen = (found[number].pseudo_log_likelihood for number in range(3))
+    assert four_times - once == pytest.approx(math.log(4), rel=1e-4)
+    assert unseen == pytest.approx(once)
 
 
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
@@ -64,9 +96,10 @@ def test_a_score_is_the_sum_over_all_masked_tokens_whatever_lies_around_the_text
     texts = [brackets("long", 5000) + " unheard", "", "open3", brackets("short", 3)]
     found = by_id(model.score(documents(spark, list(enumerate(texts))).coalesce(1)))
     for number in (0, 2, 3):
-        tokens, (count,) = model.lexicon.encode(TextBlock([texts[number]]), 2)
+        tokens, (count,), _ = model.lexicon.encode(TextBlock([texts[number]]), 2)
         whole = model.network.log_probabilities(model.weights, tokens[: count + 4]).sum()
-        expected = whole - np.log(model.lexicon.spellings[tokens[2 : count + 2]]).sum()
+        endings = tokens[np.isin(tokens, model.lexicon.numbers[len(model.lexicon.frequent) :])]
+        expected = whole - np.log(model.lexicon.counts[endings]).sum()
         assert found[number].n_tokens == len(texts[number].split())
         assert found[number].pseudo_log_likelihood == pytest.approx(expected, rel=1e-4)
 

@@ -5,6 +5,7 @@ The network is trained by iterative parameter mixing (McDonald et al., 2010): in
 improves its own copy on its own documents, and the copies are averaged.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillfold.llm.tasks import Batches, Columns, map_batches, sum_arrays, with_computed
 from tillfold.llm.texts import TextBlock, owners, text_blocks
 from tillfold.llm.window_network import WindowNetwork
+from tillfold.operators.joins import look_up
 from tillfold.operators.staging import stage
 
 _ENDINGS = 256
@@ -29,58 +31,75 @@ class Lexicon:
     """Numbers for tokens: one for each frequent token, and one for all rare tokens that end alike.
 
     ``numbers`` has those of the ``frequent`` keys, then those of the endings. ``counts`` tells how often
-    each number occurs, and ``spellings`` for how many distinct tokens it stands.
+    each number occurs.
     """
 
     frequent: pd.Index
     numbers: np.ndarray
     counts: np.ndarray
-    spellings: np.ndarray
 
-    def encode(self, block: TextBlock, padding: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all texts in a row, with edge tokens around each, and how many each text has."""
+    def encode(self, block: TextBlock, padding: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """The numbers of all texts in a row, with edge tokens around each; their lengths; their rare keys."""
         keys, bounds = _token_keys(block)
         known = self.frequent.get_indexer(keys)
-        numbers = self.numbers.take(np.where(known < 0, len(self.frequent) + keys % _ENDINGS, known))
+        rare = np.flatnonzero(known < 0)
+        known[rare] = len(self.frequent) + keys[rare] % _ENDINGS
         padded = np.full(len(keys) + padding * (len(block) + 2), len(self.numbers))
-        padded[np.arange(len(keys)) + padding * (owners(bounds) + 1)] = numbers
-        return padded, np.diff(bounds)
+        padded[np.arange(len(keys)) + padding * (owners(bounds) + 1)] = self.numbers.take(known)
+        return padded, np.diff(bounds), pa.ListArray.from_arrays(rare.searchsorted(bounds), keys[rare])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its lexicon."""
+    """A trained network with its lexicon, and a table of the ``key`` and ``count`` of every rare token."""
 
     lexicon: Lexicon
     network: WindowNetwork
     weights: np.ndarray
+    rare_counts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity`` of each whole ``text``.
 
-        Tokens are words in lower case and runs of punctuation. A rare token gets an equal part of the
-        probability of its ending. A null or blank text has no tokens, a log-likelihood of 0 and a null
-        perplexity. Every row is kept, repeated or not, and columns with these three names are replaced.
+        Tokens are words in lower case and runs of punctuation. Rare tokens share the probability of their
+        ending by their own counts, and an unseen one counts as seen once. A null or blank text has no
+        tokens, a log-likelihood of 0 and a null perplexity. Every row is kept, repeated or not, and columns
+        with these three names are replaced.
         """
-        radius, surcharge = self.network.radius, np.append(np.log(self.lexicon.spellings), 0)
+        digest = f"digest_{uuid.uuid4().hex}"
+        keyed = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+        predicted = stage(self._predict(keyed.select(digest, "text")).drop("text").dropDuplicates([digest]))
+        rare = predicted.select(digest, F.explode("rare").alias("key")).join(self.rare_counts, "key")
+        terms = predicted.select(digest, "size", "term").union(rare.select(digest, F.lit(0), F.log("count")))
+        # Decimals add up alike in any order.
+        size, total = F.sum("size"), F.sum(F.col("term").cast("decimal(28, 12)")).cast("double")
+        scores = terms.groupBy(digest).agg(
+            size.alias("n_tokens"),
+            total.alias("pseudo_log_likelihood"),
+            F.exp(F.try_divide(-total, size)).alias("pseudo_perplexity"),
+        )
+        return look_up(keyed.drop(*scores.columns[1:]), scores, [digest], "left").drop(digest)
+
+    def _predict(self, docs: DataFrame) -> DataFrame:
+        """Add each text's ``size``, its ``rare`` keys, and as ``term`` its score if those counted 1 each."""
+        lexicon, network, weights, radius = self.lexicon, self.network, self.weights, self.network.radius
+        endings, surcharge = lexicon.numbers[-_ENDINGS:], np.zeros(network.edge + 1)
+        surcharge[endings] = np.log(lexicon.counts[endings])
 
         def pseudo_likelihood(texts: pa.Array) -> Iterator[Columns]:
             for block in text_blocks(texts):
-                tokens, counts = self.lexicon.encode(block, radius)
-                steps = _steps(tokens, radius)
-                each = np.concatenate([self.network.log_probabilities(self.weights, step) for step in steps])
+                tokens, counts, rare = lexicon.encode(block, radius)
+                each = np.concatenate([network.log_probabilities(weights, s) for s in _steps(tokens, radius)])
                 each -= surcharge.take(tokens[radius:-radius])
                 totals = np.add.reduceat(each, np.cumsum(counts + radius) - (counts + radius))
-                perplexities = pa.array(np.exp(-totals / counts.clip(1)), mask=counts == 0)
-                yield {"n_tokens": counts, "pseudo_log_likelihood": totals, "pseudo_perplexity": perplexities}
+                yield {"size": counts, "term": totals, "rare": rare}
 
-        schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-        return with_computed(docs, pseudo_likelihood, schema, "text")
+        return with_computed(docs, pseudo_likelihood, "size long, term double, rare array<long>", "text")
 
 
 def fit_masked_model(
     docs: DataFrame,
-    frequent_tokens: int = 4096,
+    min_count: int = 5,
     radius: int = 2,
     rounds: int = 3,
     epochs: int = 1,
@@ -88,21 +107,23 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Train on every token of every document, ``epochs`` times, seeing ``radius`` tokens to either side.
 
+    Every token that occurs ``min_count`` times has weights of its own, as target and as context, however
+    many such tokens there are. Rarer ones have too few examples, and use the weights of their ending.
+
     An epoch deals the documents into ``rounds`` by hash. Tasks run Adagrad, and their weights are
     averaged by the tokens they saw, so the model depends a little on how the input is partitioned.
     """
-    lexicon = count_tokens(docs, frequent_tokens)
+    lexicon, rare_counts = count_tokens(docs, min_count)
     network = WindowNetwork(lexicon.counts, radius)
-    weights = network.initial_weights()
-    state = np.stack([weights, np.ones_like(weights)])
+    weights, squares = network.initial_weights(), network.initial_squares()
     for turn in range(epochs * rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), rounds) == turn % rounds).select("text")
-        state = _train_round(share, lexicon, network, state, learning_rate)
-    return MaskedModel(lexicon, network, state[0])
+        _train_round(share, lexicon, network, weights, squares, learning_rate)
+    return MaskedModel(lexicon, network, weights, rare_counts)
 
 
-def count_tokens(docs: DataFrame, frequent_tokens: int) -> Lexicon:
-    """Count every distinct token of the corpus, and collect the ``frequent_tokens`` commonest."""
+def count_tokens(docs: DataFrame, min_count: int) -> tuple[Lexicon, DataFrame]:
+    """Count every distinct token. Those that occur ``min_count`` times are collected; others stay a table."""
 
     def token_counts(batches: Batches) -> Iterator[Columns]:
         blocks = (block for batch in batches for block in text_blocks(batch["text"]))
@@ -111,22 +132,15 @@ def count_tokens(docs: DataFrame, frequent_tokens: int) -> Lexicon:
 
     partial = map_batches(docs.select("text"), token_counts, "key long, count long")
     totals = stage(partial.groupBy("key").agg(F.sum("count").alias("count")))
-    grade = F.floor(F.log2("count") * 4)
-    census = totals.groupBy(F.pmod("key", _ENDINGS), grade).agg(F.sum("count"), F.count("*")).collect()
-    endings, grades, occurrences, distinct = np.array(census, np.int64).reshape(-1, 4).T
-    # The census tells how often a frequent token occurs at least, so that few others are ever ranked.
-    at_least = np.bincount(grades, distinct)[::-1].cumsum()
-    common = totals.where(grade >= np.count_nonzero(at_least >= frequent_tokens) - 1)
-    frequent = common.orderBy(F.desc("count"), "key").limit(frequent_tokens).toArrow()
-    keys, key_counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
-    # Every ending stands for one unseen token too, and for none of the frequent ones.
-    rare = [
-        1 + np.bincount(endings, of_all, _ENDINGS) - np.bincount(keys % _ENDINGS, of_frequent, _ENDINGS)
-        for of_all, of_frequent in ((occurrences, key_counts), (distinct, None))
-    ]
-    counts, spellings = np.hstack([[key_counts, np.ones(len(keys))], rare])
+    frequent = totals.where(F.col("count") >= min_count).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
+    rare = totals.where(F.col("count") < min_count)
+    census = rare.groupBy(F.pmod("key", _ENDINGS)).agg(F.sum("count")).collect()
+    endings, occurrences = np.array(census, np.int64).reshape(-1, 2).T
+    # Every ending stands for one unseen token too.
+    counts = np.append(frequent["count"].to_numpy(), 1.0 + np.bincount(endings, occurrences, _ENDINGS))
     order = np.argsort(-counts, kind="stable")
-    return Lexicon(pd.Index(keys), np.argsort(order), counts[order], spellings[order])
+    return Lexicon(pd.Index(frequent["key"].to_numpy()), np.argsort(order), counts[order]), rare
 
 
 def _take_keys(blocks: Iterator[TextBlock]) -> list[np.ndarray]:
@@ -153,22 +167,33 @@ def _steps(tokens: np.ndarray, radius: int) -> Iterator[np.ndarray]:
 
 
 def _train_round(
-    texts: DataFrame, lexicon: Lexicon, network: WindowNetwork, state: np.ndarray, learning_rate: float
-) -> np.ndarray:
-    """The next ``state``: a row of weights over a row of their summed squared gradients."""
+    texts: DataFrame,
+    lexicon: Lexicon,
+    network: WindowNetwork,
+    weights: np.ndarray,
+    squares: np.ndarray,
+    learning_rate: float,
+) -> None:
+    """Add the tasks' mean change to the ``weights`` and to the summed ``squares`` of their gradients."""
+    ends = np.cumsum([len(weights), len(squares)])
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, network, weights, squares))
 
     def train(batches: Batches) -> np.ndarray:
-        own, seen = state.copy(), 0
-        weights, squares = own
+        lexicon, network, weights, squares = shared.value
+        state, seen = np.concatenate([weights, squares, np.ones(1, np.float32)]), 0
+        own_weights, own_squares, _ = np.split(state, ends)
         for block in (block for batch in batches for block in text_blocks(batch["text"])):
-            tokens, counts = lexicon.encode(block, network.radius)
-            seen += counts.sum()
+            tokens, counts, _ = lexicon.encode(block, network.radius)
+            seen += int(counts.sum())
             for step in _steps(tokens, network.radius):
-                gradient = np.zeros_like(weights)
-                network.log_probabilities(weights, step, gradient)
-                squares += gradient * gradient
-                weights -= learning_rate * gradient / np.sqrt(squares)
-        return np.append((own - state) * seen, seen)
-
-    totals = sum_arrays(texts, train, (state.size + 1,))
-    return state + (totals[:-1] / max(totals[-1], 1)).reshape(state.shape).astype(np.float32)
+                network.learn(own_weights, own_squares, step, learning_rate)
+        own_weights -= weights
+        own_squares -= squares
+        state *= seen
+        return state
+
+    *changes, (seen,) = np.split(sum_arrays(texts, train, (ends[-1] + 1,), large=True), ends)
+    shared.destroy()
+    for values, change in zip((weights, squares), changes):
+        change /= max(seen, 1)
+        values += change

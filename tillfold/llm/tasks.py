@@ -55,12 +55,14 @@ def with_computed(
 
 
 def sum_arrays(
-    rows: DataFrame, summarise: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame, summarise: Callable[[Batches], np.ndarray], shape: tuple[int, ...], large: bool = False
 ) -> np.ndarray:
     """The sum of the arrays that ``summarise`` makes of each partition.
 
-    They are added chunk by chunk on the executors, so only one array is ever collected.
+    They are added chunk by chunk on the executors, so only one array is ever collected. A ``large`` sum
+    comes back in single precision, and Spark releases its shuffle at once.
     """
+    precision = np.float32 if large else float
 
     def chunks(batches: Batches) -> Iterator[Columns]:
         values = np.asarray(summarise(batches), np.float32).ravel()
@@ -72,12 +74,14 @@ def sum_arrays(
         for batch in batches:
             for start, chunk in zip(batch["start"].to_pylist(), batch["chunk"]):
                 sums[start] = sums.get(start, 0) + np.frombuffer(chunk.as_py(), np.float32).astype(float)
-        yield {"start": list(sums), "chunk": [chunk.tobytes() for chunk in sums.values()]}
-
-    schema, total = "start long, chunk binary", np.zeros(math.prod(shape))
-    parts = map_batches(rows, chunks, schema).repartition("start")
-    for start, chunk in map_batches(parts, totals, schema).collect():
-        total[start : start + _CHUNK_LENGTH] = np.frombuffer(chunk)
+        yield {"start": list(sums), "chunk": [chunk.astype(precision).tobytes() for chunk in sums.values()]}
+
+    schema, total = "start long, chunk binary", np.zeros(math.prod(shape), precision)
+    summed = map_batches(map_batches(rows, chunks, schema).repartition("start"), totals, schema)
+    for start, chunk in (summed.rdd if large else summed).collect():
+        total[start : start + _CHUNK_LENGTH] = np.frombuffer(chunk, precision)
+    if large:
+        summed.rdd.cleanShuffleDependencies(blocking=True)
     return total.reshape(shape)
 
 

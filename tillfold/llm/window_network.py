@@ -1,8 +1,9 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
 The neighbours' embeddings feed one tanh layer. The output is factored as in Mikolov et al. (2011):
-first a class of tokens of like frequency, then the token within its class. The probabilities are
-exact, at the cost of two short softmaxes instead of one over the whole vocabulary.
+first a class of tokens of like frequency, then a group within the class. A common token is a group by
+itself; the others are told apart by a binary tree within their group (Morin and Bengio, 2005). The
+probabilities are exact, and a token costs two short softmaxes and the logarithm of its group's size.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,19 @@ _MAX_LOGIT = 35
 
 
 class Layers(NamedTuple):
-    """Views of a flat array. ``outputs`` has a row per token, then per class; its last column is the bias."""
+    """Views of a flat array. ``outputs`` has a row per group, then per class; its last column is the bias.
+
+    ``splits`` has such a row for each fork of the trees, under the first token of its upper branch.
+    """
 
     embeddings: np.ndarray
     mixing: np.ndarray
     outputs: np.ndarray
+    splits: np.ndarray
+
+
+# For each layer, the rows that a stretch of tokens used and their gradient.
+Slopes = list[tuple[np.ndarray | slice, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -37,6 +46,7 @@ class WindowNetwork:
     embedding_width: int = 8
     hidden_width: int = 16
     classes: int = 40
+    groups: int = 4096
 
     @property
     def edge(self) -> int:
@@ -46,14 +56,22 @@ class WindowNetwork:
     def initial_weights(self) -> np.ndarray:
         """Random inner layers, under output biases that give every token its share of the counts."""
         weights = np.zeros(sum(rows * columns for rows, columns in self._shapes), np.float32)
-        embeddings, mixing, outputs = self._layers(weights)
+        embeddings, mixing, outputs, splits = _layers(weights, self._shapes)
         random = np.random.default_rng(0)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
-        totals = np.bincount(self._class_of[:-1], self.counts)
-        outputs[:, -1] = np.log(np.append(self.counts / totals[self._class_of[:-1]], totals / totals.sum()))
+        counts, classes = self._group_counts, self._class_of[:-1]
+        totals = np.bincount(classes, counts)
+        outputs[:, -1] = np.log(np.append(counts / totals[classes], totals / totals.sum()))
+        before = np.append(0, self.counts.cumsum())
+        for _, low, middle, high in self._forks(np.arange(self.edge)):
+            splits[middle, -1] = np.log((before[high] - before[middle]) / (before[middle] - before[low]))
         return weights
 
+    def initial_squares(self) -> np.ndarray:
+        """Adagrad's summed squared gradients: one per weight, but one per row where tokens have their own."""
+        return np.ones(sum(rows * columns for rows, columns in self._square_shapes), np.float32)
+
     def log_probabilities(
         self, weights: np.ndarray, tokens: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
@@ -61,72 +79,152 @@ class WindowNetwork:
 
         Edges get 0. A zeroed ``gradient`` is filled with that of the negated sum.
         """
-        embeddings, mixing, outputs = self._layers(weights)
+        result, slopes = self._run(_layers(weights, self._shapes), tokens, gradient is not None)
+        if slopes:
+            for layer, (rows, slope) in zip(_layers(gradient, self._shapes), slopes):
+                layer[rows] = slope
+        return result
+
+    def learn(self, weights: np.ndarray, squares: np.ndarray, tokens: np.ndarray, rate: float) -> None:
+        """Take one step of Adagrad in place. It touches only the rows that these tokens use."""
+        layers = _layers(weights, self._shapes)
+        _, slopes = self._run(layers, tokens, True)
+        for layer, sums, (rows, slope) in zip(layers, _layers(squares, self._square_shapes), slopes):
+            if isinstance(rows, slice):
+                sums += slope * slope
+                layer -= rate * slope / np.sqrt(sums)
+            else:
+                summed = sums.take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+                sums.put(rows, summed)
+                layer[rows] = layer.take(rows, axis=0) - slope * (rate / np.sqrt(summed))[:, None]
+
+    def _run(self, layers: Layers, tokens: np.ndarray, backward: bool) -> tuple[np.ndarray, Slopes]:
+        embeddings, mixing, outputs, splits = layers
         masked = tokens[self.radius : -self.radius]
+        groups = self._group_of.take(masked)
         # In order of class, the second softmax is one matrix product per class.
-        order = self._class_of.take(masked).argsort(kind="stable")[: np.count_nonzero(masked != self.edge)]
+        order = self._class_of.take(groups).argsort(kind="stable")[: np.count_nonzero(masked != self.edge)]
         inputs = embeddings.take(tokens.take(order[:, None] + self._sides), axis=0).reshape(-1, len(mixing))
         hidden = np.tanh(inputs @ mixing)
         hidden[:, -1] = 1
-        slopes = None if gradient is None else self._layers(gradient)
-        likelihoods, back = np.ones(len(order)), np.zeros_like(hidden)
-        for rows, choices, cells in self._softmaxes(masked[order]):
+        likelihoods, back, output_slopes = np.ones(len(order)), np.zeros_like(hidden), np.zeros_like(outputs)
+        for rows, choices, cells in self._softmaxes(groups[order]):
             odds = outputs[choices] @ hidden[rows].T
             np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
             shares = 1 / odds.sum(axis=0)
             likelihoods[rows] *= odds.take(cells) * shares
-            if slopes:
+            if backward:
                 odds *= shares
                 odds.ravel()[cells] -= 1
-                slopes.outputs[choices] = odds @ hidden[rows]
+                output_slopes[choices] = odds @ hidden[rows]
                 back[rows] += odds.T @ outputs[choices]
-        if slopes:
-            back *= 1 - hidden * hidden
-            slopes.mixing[:] = inputs.T @ back
-            in_place = np.zeros((len(masked), self.hidden_width), np.float32)
-            in_place[order] = back
-            slopes.embeddings.T[:] = self._by_token(tokens, mixing @ in_place.T)
+        targets = masked[order]
+        levels = [(rows, middle) for rows, _, middle, _ in self._forks(targets)]
+        rows, forks = map(np.concatenate, zip(*levels))
+        deciding, vectors = hidden.take(rows, axis=0), splits.take(forks, axis=0)
+        signs = (targets.take(rows) >= forks) * np.float32(2) - 1
+        against = np.exp(-signs * np.einsum("ij,ij->i", deciding, vectors).clip(-_MAX_LOGIT, _MAX_LOGIT))
         result = np.zeros(len(masked))
-        result[order] = np.log(likelihoods)
-        return result
+        result[order] = np.log(likelihoods) - np.bincount(rows, np.log(1 + against), len(order))
+        if not backward:
+            return result, []
+        errors = -signs * against / (1 + against)
+        back += _sum_columns(vectors.T * errors, rows, len(order))
+        back *= 1 - hidden * hidden
+        in_place = np.zeros((len(masked), self.hidden_width), np.float32)
+        in_place[order] = back
+        return result, [
+            _by_row(self._by_place(mixing @ in_place.T), tokens),
+            (slice(None), inputs.T @ back),
+            (slice(None), output_slopes),
+            _by_row(deciding.T * errors, forks),
+        ]
 
-    def _softmaxes(self, masked: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    def _softmaxes(self, groups: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For each softmax: who takes it, among which outputs, and the right cells of its flat result."""
-        classes, rows = self._class_of.take(masked).astype(np.intp), np.arange(len(masked))
-        yield slice(None), slice(self.edge, None), classes * len(rows) + rows
+        classes, rows = self._class_of.take(groups).astype(np.intp), np.arange(len(groups))
+        yield slice(None), slice(len(self._group_counts), None), classes * len(rows) + rows
         marks = np.arange(self._class_of[-1] + 1)
         starts, firsts = classes.searchsorted(marks), self._class_of.searchsorted(marks)
-        cells = (masked - firsts[classes]) * np.diff(starts)[classes] + rows - starts[classes]
+        cells = (groups - firsts[classes]) * np.diff(starts)[classes] + rows - starts[classes]
         for (start, end), (first, last) in zip(pairwise(starts.tolist()), pairwise(firsts.tolist())):
             if end > start and last > first + 1:
                 yield slice(start, end), slice(first, last), cells[start:end]
 
-    def _by_token(self, tokens: np.ndarray, input_slopes: np.ndarray) -> list[np.ndarray]:
-        """Gather the slopes of the windows' inputs on the tokens that they came from."""
-        by_place = np.zeros((self.embedding_width, len(tokens)), np.float32)
+    def _forks(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level of the trees: who gets there, and the start, middle and end of the tokens left."""
+        groups, rows = self._group_of.take(tokens), np.arange(len(tokens))
+        low, high = self._group_starts.take(groups), self._group_starts.take(groups + 1)
+        while True:
+            undecided = np.flatnonzero(high - low > 1)
+            rows, low, high = rows.take(undecided), low.take(undecided), high.take(undecided)
+            middle = low + high >> 1
+            yield rows, low, middle, high
+            if not len(rows):
+                return
+            upper = tokens.take(rows) >= middle
+            low, high = np.where(upper, middle, low), np.where(upper, high, middle)
+
+    def _by_place(self, input_slopes: np.ndarray) -> np.ndarray:
+        """Gather the slopes of the windows' inputs on the places that they came from."""
+        by_place = np.zeros((self.embedding_width, input_slopes.shape[1] + 2 * self.radius), np.float32)
         for side, part in zip(self._sides, np.split(input_slopes, len(self._sides))):
             by_place[:, side : side + part.shape[1]] += part
-        return [np.bincount(tokens, row, self.edge + 1) for row in by_place]
+        return by_place
 
     @cached_property
     def _sides(self) -> np.ndarray:
         return np.delete(np.arange(2 * self.radius + 1), self.radius)
 
+    @cached_property
+    def _group_of(self) -> np.ndarray:
+        """Groups of tokens with equal shares of the counts, and one more for the edge."""
+        return _equal_shares(self.counts, self.groups).astype(np.int32)
+
+    @cached_property
+    def _group_starts(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self._group_of, prepend=-1))
+
+    @cached_property
+    def _group_counts(self) -> np.ndarray:
+        return np.bincount(self._group_of[:-1], self.counts)
+
     @cached_property
     def _class_of(self) -> np.ndarray:
-        """Classes with equal shares of the root of the counts, and one more for the edge."""
-        roots = np.sqrt(self.counts)
-        bins = (self.classes * (roots.cumsum() - roots) / roots.sum()).astype(int)
-        return np.unique(np.append(bins, self.classes), return_inverse=True)[1].astype(np.uint16)
+        """Classes of groups with equal shares of the root of the counts, and one more for the edge."""
+        return _equal_shares(np.sqrt(self._group_counts), self.classes).astype(np.uint16)
 
     @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
         return [
             (self.edge + 1, self.embedding_width),
             (2 * self.radius * self.embedding_width, self.hidden_width),
-            (self.edge + int(self._class_of[-1]), self.hidden_width),
+            (len(self._group_counts) + int(self._class_of[-1]), self.hidden_width),
+            (self.edge, self.hidden_width),
         ]
 
-    def _layers(self, flat: np.ndarray) -> Layers:
-        ends = np.cumsum([rows * columns for rows, columns in self._shapes])
-        return Layers(*map(np.reshape, np.split(flat, ends[:-1]), self._shapes))
+    @cached_property
+    def _square_shapes(self) -> list[tuple[int, int]]:
+        return [(self.edge + 1, 1), *self._shapes[1:3], (self.edge, 1)]
+
+
+def _layers(flat: np.ndarray, shapes: list[tuple[int, int]]) -> Layers:
+    ends = np.cumsum([rows * columns for rows, columns in shapes])
+    return Layers(*map(np.reshape, np.split(flat, ends[:-1]), shapes))
+
+
+def _equal_shares(masses: np.ndarray, parts: int) -> np.ndarray:
+    """Number stretches of about equal mass, and put one more number at the end."""
+    bins = (parts * (masses.cumsum() - masses) / masses.sum()).astype(int)
+    return np.unique(np.append(bins, parts), return_inverse=True)[1]
+
+
+def _sum_columns(columns: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows, each the sum of the columns that ``rows`` sends to it."""
+    return np.array([np.bincount(rows, values, size) for values in columns], columns.dtype).T
+
+
+def _by_row(columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the columns of each."""
+    distinct, numbers = np.unique(rows, return_inverse=True)
+    return distinct, _sum_columns(columns, numbers, len(distinct))
