@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_ROWS, documents, prose, with_clashes
 from tests.made_up import frame
-from tillfold.llm.decontamination import Criteria, Item, drop_contaminated, find_leaks
+from tillfold.llm.decontamination import Criteria, Item, ShortItems, drop_contaminated, find_leaks
 from tillfold.llm.latent_space import PASSAGE_WORDS, Vocabulary, cut_passages, fit_latent_space
 from tillfold.llm.plans import benchmark_leaks, corpus_table
 from tillfold.llm.texts import TextBlock
@@ -130,6 +130,27 @@ def test_scattered_words_and_a_bare_closing_phrase_are_no_leaks(spark):
     ]
 
 
+def test_short_items_listed_back_to_back_are_all_found(spark):
+    short = [prose(f"short {number}", 6 + number % 9) for number in range(300)]
+    pages = [(page, planted(page, " ".join(short[page::10]))) for page in range(10)]
+    docs = documents(spark, pages + [(n, prose(n, 300)) for n in range(10, 100)])
+    leaks = find_leaks(docs, benchmark(spark, short + ITEMS)).where("kind = 'verbatim'")
+    assert rows_of(leaks, "doc_id", "item_id") == sorted((n % 10, n) for n in range(300))
+
+
+def test_no_place_that_passes_the_checks_is_ruled_out_for_a_short_item():
+    chance, leaks = np.random.default_rng(0), 0
+    for size in [*range(1, PASSAGE_WORDS)] * 20:
+        item = Item(chance.integers(1, 40, size).tolist(), [], closing_words=5)
+        kept = np.where(chance.random(size) < 0.7, item.words, 0)
+        words = np.insert(kept, chance.integers(size, size=chance.integers(size + 1)), 0)
+        if item.check(words.tolist(), 0, 1.0, Criteria()):
+            leaks += 1
+            document = np.append(np.zeros(2**14 - size // 2, int), words)[:, None]
+            assert ShortItems([item], chance.random(40), Criteria()).places([document])
+    assert leaks > 200
+
+
 def test_closing_words_need_half_of_the_words_before_them():
     item = Item(list(range(1, 26)), [], closing_words=5)
     half = [word if word % 2 or word > 20 else 0 for word in item.words]

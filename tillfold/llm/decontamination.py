@@ -2,7 +2,8 @@
 
 Passages of the corpus and of the items are put in one latent semantic space. Every corpus passage is
 compared with every item passage by cosine. Around each close one, the longest common subsequence of
-words with the item and the presence of the item's answer decide.
+words with the item and the presence of the item's answer decide. An item shorter than a passage can be
+drowned by its neighbours there, so it is also checked wherever enough of its words lie close together.
 """
 
 import math
@@ -35,6 +36,8 @@ _LEAKS = (
 )
 _ITEM_PASSAGES_AT_ONCE = 128
 _STEPS_PER_WINDOW = 32
+_WORDS_AT_ONCE = 2**14
+_MIN_SOUGHT_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -164,6 +167,57 @@ class Item:
         return Leak(share, answered, max(verdicts, key=verdicts.get), cosine, offset + first, offset + last)
 
 
+class ShortItems:
+    """Finds every place that could hold an item shorter than a passage, in windows of the item's own size.
+
+    A leak may lack only so many of the item's words. Of any larger choice of them, the rest must be within
+    its window. The rarest are chosen, which rules out most places and never one that holds a leak.
+    """
+
+    def __init__(self, items: list[Item], idf: np.ndarray, criteria: Criteria):
+        self.needed, self.widths = np.ones((2, len(items)), np.int64)
+        chosen = set()
+        for number, item in enumerate(items):
+            if 0 < item.size < PASSAGE_WORDS:
+                with_answer = item.size - (1 - criteria.min_share_with_answer) * item.question_size
+                fewest = min(criteria.min_share * item.size, with_answer, criteria.min_excerpt, item.size)
+                fewest = max(math.ceil(round(fewest, 6)), 1)
+                self.needed[number] = needed = max(math.ceil(fewest / 2), min(fewest, _MIN_SOUGHT_WORDS))
+                self.widths[number] = max(math.ceil(criteria.max_spread * item.size), item.size)
+                rarest = sorted(item.words, key=idf.take, reverse=True)[: item.size - fewest + needed]
+                chosen.update((word, number) for word in rarest)
+        terms, self.holders = np.array(sorted(chosen), np.int64).reshape(-1, 2).T.copy()
+        self.counts = np.bincount(terms, minlength=len(idf))
+        self.ends = self.counts.cumsum()
+
+    def places(self, documents: list[np.ndarray]) -> set[tuple[int, int, int]]:
+        """Each document, item, and stride in which the first of enough chosen words stands."""
+        found: set[tuple[int, int, int]] = set()
+        if not documents or not len(self.holders):
+            return found
+        words = np.concatenate([document[:, 0] for document in documents])
+        bounds = np.cumsum([0, *map(len, documents)])
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            numbers, firsts, lasts = self._clusters(words[start : start + _WORDS_AT_ONCE + self.widths.max()])
+            texts = bounds.searchsorted(start + firsts, side="right") - 1
+            begins = (start + firsts - bounds[texts]) // STRIDE * STRIDE
+            within = start + lasts < bounds[texts + 1]
+            found.update(zip(*(column[within].tolist() for column in (texts, numbers, begins))))
+        return found
+
+    def _clusters(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, first word and last word wherever enough of an item's chosen words fit its window."""
+        counts = self.counts.take(words)
+        places = np.repeat(np.arange(len(words)), counts)
+        entries = np.arange(len(places)) + (self.ends.take(words) - counts.cumsum()).take(places)
+        hits = np.sort(self.holders.take(entries) << 32 | places)
+        numbers = hits >> 32
+        ends = np.arange(len(hits)) + self.needed.take(numbers) - 1
+        lasts = hits.take(ends, mode="clip")
+        close = (ends < len(hits)) & (lasts - hits < self.widths.take(numbers))
+        return numbers[close], hits[close] & 0xFFFFFFFF, lasts[close] & 0xFFFFFFFF
+
+
 def _item_blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[Row]]:
     answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"{answer} AS answer").distinct()
@@ -185,7 +239,8 @@ def _search(texts: DataFrame, rows: list[Row], criteria: Criteria) -> DataFrame:
         for query, answer in zip(queries, vocabulary.encode(TextBlock(answers)))
     ]
     corpus = stage(vocabulary.encode_documents(texts))
-    fold_in = fit_latent_space(corpus, queries, vocabulary.size, criteria.rank).folding()
+    space = fit_latent_space(corpus, queries, vocabulary.size, criteria.rank)
+    fold_in, short_items = space.folding(), ShortItems(items, space.idf, criteria)
     parts = [(part.texts, part.starts, fold_in(part)) for part in cut_passages(queries)]
     item_of, item_starts, item_vectors = map(np.concatenate, zip(*parts))
 
@@ -207,6 +262,22 @@ def _search(texts: DataFrame, rows: list[Row], criteria: Criteria) -> DataFrame:
                     best[place] = max(cosine, best.get(place, 0))
         return best
 
+    def short_leaks(documents: list[np.ndarray]) -> Iterator[tuple[int, int, Leak]]:
+        """The document, item and leak, as yet without a cosine, wherever a short item is."""
+        for document, number, begin in sorted(short_items.places(documents)):
+            item = items[number]
+            margin = int(short_items.widths[number]) + PASSAGE_WORDS + len(item.answer)
+            offset = max(begin - margin, 0)
+            words = documents[document][offset : begin + STRIDE + margin, 0].tolist()
+            if leak := item.check(words, offset, 0, criteria):
+                yield document, number, leak
+
+    def with_cosine(leak: Leak, document: np.ndarray, number: int) -> Leak:
+        """The leak with the cosine between a short item and just the words that match it."""
+        matched = next(cut_passages([document[leak.first_word : leak.last_word + 1]]))
+        cosine = (fold_in(matched) @ item_vectors[item_of.searchsorted(number)]).max()
+        return leak._replace(cosine=round(float(cosine), 4))
+
     def checked_candidates(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             documents, doc_ids, best = decode(batch), batch["doc_id"].to_pylist(), {}
@@ -218,6 +289,10 @@ def _search(texts: DataFrame, rows: list[Row], criteria: Criteria) -> DataFrame:
                 if leak := item.check(words, offset, round(cosine, 4), criteria):
                     pair = doc_ids[document], item_ids[number]
                     best[pair] = max(leak, best.get(pair, leak))
+            for document, number, leak in short_leaks(documents):
+                pair = doc_ids[document], item_ids[number]
+                if pair not in best or leak[:3] > best[pair][:3]:
+                    best[pair] = with_cosine(leak, documents[document], number)
             if best:
                 columns = zip(*(pair + leak for pair, leak in best.items()))
                 yield dict(zip(("doc_id", "item_id", *Leak._fields), columns))
