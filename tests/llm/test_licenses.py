@@ -62,6 +62,33 @@ def test_a_slightly_changed_text_is_told_from_its_relatives(license_id):
     assert licenses_of(FULL_TEXTS[license_id].replace(" and", " as well as", 1)) == [license_id]
 
 
+@pytest.mark.parametrize(
+    ("name", "version", "expected"),
+    [
+        ("General", "2", "GPL-2.0"),
+        ("General", "3", "GPL-3.0"),
+        ("Lesser General", "2.1", "LGPL-2.1"),
+        ("Lesser General", "3", "LGPL-3.0"),
+        ("Affero General", "3", "AGPL-3.0"),
+    ],
+)
+def test_a_header_for_one_version_only_is_told_from_its_siblings(name, version, expected):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        f" {name} Public License as published by the Free Software Foundation; version {version} of the"
+        " License."
+    )
+    assert licenses_of(f"{prose(1)} {header} {prose(2)}") == [expected]
+
+
+def test_a_header_with_a_reworded_name_gets_its_closest_template():
+    assert licenses_of(FULL_TEXTS["MPL-2.0"].replace("Public License", "License")) == ["MPL-2.0"]
+
+
+def test_words_may_stand_between_a_name_and_its_version():
+    assert licenses_of("Licensed under the GNU General Public License (GPL), version 3.") == ["GPL-3.0"]
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License"
     long_text = f"{prose(1, 60_000)} İ 🙂 {notice}."

@@ -4,11 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. A match must hold the ``key_phrase``, which tells it from its siblings."""
+    """A wording of a licence, which its ``name`` and ``version`` tell from its siblings.
+
+    A notice is only a lead-in to those two, so without them it says nothing about this licence.
+    """
 
     license_id: str
     text: str
-    key_phrase: str = ""
+    name: str = ""
+    version: str = ""
+    is_notice: bool = False
 
 
 # SPDX identifiers, and the names by which notices call those licences.
@@ -92,16 +97,17 @@ def stock_templates() -> list[Template]:
             spelled += [f"{long} v{brief}", f"{short} {version}", f"{short} v{brief}", f"{short}v{brief}"]
             names[license_id] = [f"the {name}" for name in dict.fromkeys(spelled)]
             if short.endswith("GPL"):
-                key_phrase = f"{long} as published by the Free Software Foundation, either version {brief}"
                 header = _GNU_HEADER.format(name=long, version=brief)
-                templates.append(Template(license_id, header, key_phrase))
+                templates.append(Template(license_id, header, long, brief))
     for short, long in _COMMONS.items():
         for version in _COMMONS_VERSIONS:
             name = f"Creative Commons {long} {version}"
             names[f"CC-{short}-{version}"] = [f"a {name}", f"the {name}"]
     for license_id, known_as in names.items():
-        templates.append(Template(license_id, f"SPDX-License-Identifier: {license_id}", license_id))
-        for name in (license_id, *known_as):
-            key_phrase = name.removeprefix("the ").removeprefix("a ")
-            templates += [Template(license_id, f"{lead_in} {name}", key_phrase) for lead_in in _LEAD_INS]
+        tag = f"SPDX-License-Identifier: {license_id}"
+        templates.append(Template(license_id, tag, license_id, is_notice=True))
+        for title in (license_id, *known_as):
+            name, _, version = title.removeprefix("the ").removeprefix("a ").partition(", version ")
+            for lead_in in _LEAD_INS:
+                templates.append(Template(license_id, f"{lead_in} {title}", name, version, is_notice=True))
     return templates

@@ -40,8 +40,10 @@ def scan_licenses(
     """Add all ``matches`` in each whole ``text``, best first, and the best one's ``license_id`` and ``dice``.
 
     Case, punctuation, line breaks and British spelling are ignored, and a repeated bigram is shared as
-    often as both sides have it. Of passages that overlap, the one with the highest coefficient times
-    shared bigrams wins, so a full text beats the notice within it; ties go to the first identifier.
+    often as both sides have it. Of passages that reach ``min_dice`` and overlap, those with their template's
+    name come first, and of them those with its version. Then the highest coefficient times shared bigrams
+    wins, so a full text beats the notice within it; ties go to the first identifier. A full text or header
+    that fits no name gets its closest template, but the lead-in of a notice alone is no match.
 
     A text without a licence, null and empty ones included, has no matches and null in the other two.
     Every row is kept, repeated or not, and columns with these three names are replaced.
@@ -72,8 +74,8 @@ class TemplateIndex:
             raise ValueError("There must be templates, each of at least two words")
         self.templates = [templates[number] for number in np.argsort(sizes, kind="stable")]
         self.sizes = np.sort(sizes)
-        phrases = self._words(TextBlock([template.key_phrase for template in self.templates]))
-        self.key_phrases = [keys.tobytes() for keys in np.split(phrases.keys, phrases.bounds[1:-1])]
+        self.names = self._phrases([template.name for template in self.templates])
+        self.versions = self._phrases([template.version for template in self.templates])
         words = self._words(TextBlock([template.text for template in self.templates]))
         pairs = pair_keys(words)
         self.bigrams = pd.Index(np.unique(pairs[pairs != 0]))
@@ -101,7 +103,7 @@ class TemplateIndex:
                 for template in self._candidates(bigrams[places], within_reach[text])
                 for passage in self._passages(template, places, bigrams[places], words.keys)
             ]
-            for _, license_id, first, last, dice in sorted(passages):
+            for _, _, license_id, first, last, dice in sorted(passages):
                 if not taken[first : last + 1].any():
                     taken[first : last + 1] = True
                     span = np.array([words.starts[first], words.ends[last]]) - block.bounds[text]
@@ -114,6 +116,10 @@ class TemplateIndex:
             words.keys[words.keys == variant] = usual
         return words
 
+    def _phrases(self, texts: list[str]) -> list[bytes]:
+        words = self._words(TextBlock(texts))
+        return [keys.tobytes() for keys in np.split(words.keys, words.bounds[1:-1])]
+
     def _candidates(self, bigrams: np.ndarray, within_reach: int) -> np.ndarray:
         """The templates with which a whole text shares enough bigrams."""
         shared = np.zeros(within_reach, np.int64)
@@ -125,11 +131,13 @@ class TemplateIndex:
 
     def _passages(
         self, template: int, places: np.ndarray, bigrams: np.ndarray, words: np.ndarray
-    ) -> Iterator[tuple[float, str, int, int, float]]:
-        """From each bigram of the template in a text, the best passage if it is good enough."""
-        size, content, key_phrase = self.sizes[template], self.contents[template], self.key_phrases[template]
-        if key_phrase not in words[places[0] : places[-1] + 2].tobytes():
-            return
+    ) -> Iterator[tuple[list[bool], float, str, int, int, float]]:
+        """From each bigram of the template in a text, the best passage if it is good enough.
+
+        Each begins with whether it lacks the template's name and version, by which it is ranked first.
+        """
+        size, content, wording = self.sizes[template], self.contents[template], self.templates[template]
+        marks = self.names[template], self.versions[template]
         hits = [bigram in content for bigram in bigrams.tolist()]
         places, surplus_from = places[hits], _surplus_from(bigrams[hits].tolist(), content)
         stops = places.searchsorted(places + size / self.min_ratio)
@@ -137,10 +145,16 @@ class TemplateIndex:
             reach = slice(start, stops[start])
             shared = np.cumsum(surplus_from[reach] < start)
             dice = 2 * shared / (places[reach] - places[start] + 1 + size)
-            best = dice.argmax()
-            first, last = places[start], places[start + best] + 1
-            if dice[best] >= self.min_dice and key_phrase in words[first : last + 1].tobytes():
-                yield -dice[best] * shared[best], self.templates[template].license_id, first, last, dice[best]
+            first, ends = places[start], places[reach] + 1
+            ranked = [
+                ([mark not in words[first : ends[end] + 1].tobytes() for mark in marks], -dice[end], end)
+                for end in np.flatnonzero(dice >= self.min_dice)
+            ]
+            if ranked:
+                lacking, _, best = min(ranked)
+                if not (wording.is_notice and any(lacking)):
+                    weight = dice[best] * shared[best]
+                    yield lacking, -weight, wording.license_id, first, ends[best], dice[best]
 
 
 def _surplus_from(hits: list[int], content: Counter) -> np.ndarray:
