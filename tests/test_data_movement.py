@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.made_up import day, deliver, sales_of
@@ -14,6 +15,7 @@ from tillfold.plans import loading, streams
 from tillfold.plans.sql import statement
 
 STORES, DAYS, LINES = 6, 5, 20
+SHUFFLE = "Exchange hashpartitioning"
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,23 @@ def feed(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def plans_writing(monkeypatch):
+    """Gives the plans of all Parquet writes so far whose path holds a text."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, *args, **kwargs):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda text: [plan for path, plan in plans.items() if text in path]
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_refresh_saves_the_lines_of_a_store_together(cramped, feed, tmp_path):
     assert streams.refresh_outputs(cramped, feed, str(tmp_path)).count() == 5 * STORES
     files = (tmp_path / "current" / "corrected_sales").rglob("*.parquet")
@@ -58,3 +77,9 @@ def test_staged_weeks_keep_the_current_dates_and_sum_the_week_before(spark):
     sales = sales_of(spark, (0, "Pie", 1, 2), (5, "Pie", 2, 2), (8, "Pie", 0, 2), (13, "Pie", 4, 2))
     found = rows_of(staged_weeks(latest_days(sales, 14)), "sale_date", "days_back", "quantity", "revenue")
     assert found == [(day(6), 7, 3, 6), (day(8), 5, 0, 0), (day(13), 0, 4, 8)]
+
+
+def test_first_copies_are_shuffled_once(spark, feed, tmp_path, plans_writing):
+    lines = streams.stream_drop_redeliveries(spark, feed, str(tmp_path))
+    assert_same(lines, run_sql(statement("stream_drop_redeliveries"), feed))
+    assert [plan.count(SHUFFLE) for plan in plans_writing("/parts/")] == [1]

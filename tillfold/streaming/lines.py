@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import on_days_up_to
-from tillfold.jobs.loading import SALES_LINE, SALES_LINE_SCHEMA
+from tillfold.jobs.loading import MOVED_LINE, SALES_LINE_SCHEMA
 from tillfold.operators.cleaning import clean_sales, dated, report_dropped, typed_rows
-from tillfold.operators.exports import LINE
+from tillfold.operators.exports import LINE, line_runs
+from tillfold.operators.gathering import gathered_distinct
+from tillfold.operators.joins import sift
 from tillfold.sinks.saved_table import SavedTable, appending
 from tillfold.streaming.live_table import LiveTable
 
@@ -35,7 +37,7 @@ class FirstCopies(LiveTable):
     """Every exported line once, however often and however much later it is delivered again.
 
     Copies share their ``exported_at``. So lines are filed by the day of export, and a batch is checked
-    only against the days that occur in it.
+    only against the days that occur in it. The lines of a new export are shuffled just once.
     """
 
     name = "first_copies"
@@ -47,10 +49,14 @@ class FirstCopies(LiveTable):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("export_day", F.expr("date(exported_at)"))
-        [days] = rows.agg(F.collect_set("export_day")).first()
-        earlier = self.lines.read().where(on_days_up_to("export_day", days, 1))
-        lines = clean_sales(rows).select(*SALES_LINE, "export_day").distinct()
-        self.lines.merge(lines.join(earlier.select(*LINE), list(LINE), "left_anti"), str(batch_id))
+        lines = clean_sales(rows).select("export_day", *MOVED_LINE)
+        if self.lines.applied_batches():
+            [days] = rows.agg(F.collect_set("export_day")).first()
+            earlier = self.lines.read().where(on_days_up_to("export_day", days, 1)).select(*LINE)
+            doubtful, new = sift(lines, earlier, ["export_id"])
+            lines = new.unionByName(doubtful.join(earlier, list(LINE), "left_anti"))
+        firsts = gathered_distinct(lines, "export_day", line_runs(), sized_like=rows)
+        self.lines.merge(typed_rows(firsts), str(batch_id), is_gathered=True)
 
     def read(self) -> DataFrame:
         return self.lines.read().drop("export_day")
