@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.made_up import day, deliver, sales_of
+from tests.made_up import day, deliver, frame, sales_of
+from tillfold.jobs.loading import combine_sources
 from tillfold.operators.digest import staged_weeks
 from tillfold.operators.joins import sift
 from tillfold.operators.periods import latest_days
 from tillfold.plans import loading, streams
 from tillfold.plans.sql import statement
+from tillfold.sinks.outputs import OutputFolder
+from tillfold.sources.tables import SCHEMAS, read_table
 
 STORES, DAYS, LINES = 6, 5, 20
 SHUFFLE = "Exchange hashpartitioning"
@@ -83,3 +86,12 @@ def test_first_copies_are_shuffled_once(spark, feed, tmp_path, plans_writing):
     lines = streams.stream_drop_redeliveries(spark, feed, str(tmp_path))
     assert_same(lines, run_sql(statement("stream_drop_redeliveries"), feed))
     assert [plan.count(SHUFFLE) for plan in plans_writing("/parts/")] == [1]
+
+
+def test_combined_till_sales_are_not_shuffled_again_to_be_saved(spark, feed, tmp_path, plans_writing):
+    raw, no_files = read_table(spark, feed, "till_rows"), frame(spark, [], SCHEMAS["upload_files"])
+    sales, _ = combine_sources(raw, no_files, OutputFolder(spark, str(tmp_path)))
+    assert rows_of(sales, "source", "revenue") == [("till", 3)] * (STORES * DAYS * LINES)
+    [plan] = plans_writing("/sales")
+    assert plan.index("Union") < plan.index(SHUFFLE) and plan.count(SHUFFLE) <= 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == DAYS
