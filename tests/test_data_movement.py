@@ -95,3 +95,10 @@ def test_combined_till_sales_are_not_shuffled_again_to_be_saved(spark, feed, tmp
     [plan] = plans_writing("/sales")
     assert plan.index("Union") < plan.index(SHUFFLE) and plan.count(SHUFFLE) <= 2
     assert len(list(tmp_path.rglob("*.parquet"))) == DAYS
+
+
+def test_item_days_are_shuffled_once_and_read_back_mostly_unshuffled(spark, feed, tmp_path, plans_writing):
+    summary = loading.incremental_item_days(spark, feed, str(tmp_path))
+    assert [plan.count(SHUFFLE) for plan in plans_writing("/item_days/parts/")] == [1, 1]
+    assert plan_of(summary).index("FileScan") < plan_of(summary).index(SHUFFLE)
+    assert_same(summary, run_sql(statement("incremental_item_days"), feed))
