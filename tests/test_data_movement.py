@@ -1,5 +1,6 @@
 """Loading moves each line as seldom as it can, in tasks of bounded size. All rows are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.made_up import day, deliver, frame, sales_of
-from tillfold.jobs.loading import combine_sources
+from tillfold.jobs.loading import combine_sources, merge_exports, save_sales
 from tillfold.operators.digest import staged_weeks
 from tillfold.operators.joins import sift
 from tillfold.operators.periods import latest_days
+from tillfold.operators.staging import stage
 from tillfold.plans import loading, streams
 from tillfold.plans.sql import statement
+from tillfold.session import ROWS_PER_SLICE
 from tillfold.sinks.outputs import OutputFolder
 from tillfold.sources.tables import SCHEMAS, read_table
 
@@ -50,6 +53,27 @@ def plans_writing(monkeypatch):
     return lambda text: [plan for path, plan in plans.items() if text in path]
 
 
+@pytest.fixture
+def one_split(spark):
+    """60,000 lines of one store and date in a single input split, where a slice is to hold 2,000."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_SLICE, "2000")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return stage(session.range(0, 60_000, 1, 1).selectExpr(
+        "id div 20 AS export_id", "id % 20 AS line_no", "1L AS store_id", "id div 20 AS till_id",
+        "TIMESTAMP_NTZ '2025-03-03 22:00:00' AS exported_at", "'2025-03-03' AS sale_date",
+        "concat('Dish ', id % 999) AS item_name", "'Mains' AS category",
+        "'2' AS quantity", "'3' AS unit_price",
+    ))
+
+
+def rows_by_task(folder):
+    rows = Counter()
+    for file in folder.rglob("*.parquet"):
+        rows[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return rows
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -102,3 +126,10 @@ def test_item_days_are_shuffled_once_and_read_back_mostly_unshuffled(spark, feed
     assert [plan.count(SHUFFLE) for plan in plans_writing("/item_days/parts/")] == [1, 1]
     assert plan_of(summary).index("FileScan") < plan_of(summary).index(SHUFFLE)
     assert_same(summary, run_sql(statement("incremental_item_days"), feed))
+
+
+@pytest.mark.parametrize("lacking", [(), ("export_id", "line_no", "store_id")])
+def test_no_task_saves_a_whole_split_or_a_whole_busy_date(one_split, tmp_path, lacking):
+    sales = save_sales(one_split.drop(*lacking), OutputFolder(one_split.sparkSession, str(tmp_path)))
+    assert rows_of(sales.groupBy("revenue").count()) == [(6, 60_000)]
+    assert max(rows_by_task(tmp_path).values()) < 15_000
