@@ -133,3 +133,10 @@ def test_no_task_saves_a_whole_split_or_a_whole_busy_date(one_split, tmp_path, l
     sales = save_sales(one_split.drop(*lacking), OutputFolder(one_split.sparkSession, str(tmp_path)))
     assert rows_of(sales.groupBy("revenue").count()) == [(6, 60_000)]
     assert max(rows_by_task(tmp_path).values()) < 15_000
+
+
+def test_no_task_merges_a_whole_split_or_a_whole_busy_store(one_split, tmp_path, plans_writing):
+    assert merge_exports(one_split.sparkSession, [one_split], str(tmp_path)).count() == 60_000
+    [plan] = plans_writing("/parts/")
+    assert "Aggregate" not in plan[plan.index(SHUFFLE) :]
+    assert max(rows_by_task(tmp_path).values()) < 15_000
