@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,29 @@ def test_trees_within_groups_give_exact_probabilities_and_gradients():
     assert (upper - lower) / 2 == pytest.approx(gradient @ step, rel=1e-3)
 
 
+@pytest.mark.parametrize("lowest", [0, 90], ids=["a long stretch", "edges alone"])
+def test_a_step_moves_every_weight_by_its_gradient(lowest):
+    network, random = WindowNetwork(np.arange(90.0, 0, -1), classes=3, groups=30), np.random.default_rng(3)
+    weights, tokens = network.initial_weights().astype(float), random.integers(lowest, 91, size=5000)
+    weights += random.normal(0, 0.3, len(weights))
+    # Against such large sums of squares, Adagrad is plain gradient descent.
+    moved, squares = weights.copy(), network.initial_squares().astype(float) * 1e12
+    network.learn(moved, squares, tokens, 1e6)
+    step = random.normal(0, 1e-6, len(weights))
+    lower, upper = (-network.log_probabilities(weights + sign * step, tokens).sum() for sign in (-1, 1))
+    assert (upper - lower) / 2 == pytest.approx((weights - moved) @ step, rel=1e-3)
+
+
+def test_a_step_makes_no_pass_per_class_or_per_column(monkeypatch):
+    network = WindowNetwork(np.arange(900.0, 0, -1), groups=200)
+    weights, squares = network.initial_weights(), network.initial_squares()
+    passes = {name: Mock(wraps=getattr(np, name)) for name in ("exp", "exp2", "bincount", "unique")}
+    for name, counted in passes.items():
+        monkeypatch.setattr(np, name, counted)
+    network.learn(weights, squares, np.arange(900), 0.1)
+    assert sum(counted.call_count for counted in passes.values()) < network.embedding_width
+
+
 def test_the_vocabulary_grows_with_the_corpus(spark):
     text = " ".join(f"w{number}ing" for number in range(9000))
     fitted = fit_masked_model(documents(spark, [(number, text) for number in range(5)]), rounds=1)

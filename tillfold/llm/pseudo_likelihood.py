@@ -23,6 +23,7 @@ from tillfold.operators.staging import stage
 
 _ENDINGS = 256
 _STEP_TOKENS = 4096
+_TOKENS_SCORED_AT_ONCE = 16_384
 _TOKENS_COUNTED_AT_ONCE = 4_000_000
 
 
@@ -89,7 +90,8 @@ class MaskedModel:
         def pseudo_likelihood(texts: pa.Array) -> Iterator[Columns]:
             for block in text_blocks(texts):
                 tokens, counts, rare = lexicon.encode(block, radius)
-                each = np.concatenate([network.log_probabilities(weights, s) for s in _steps(tokens, radius)])
+                stretches = _steps(tokens, radius, _TOKENS_SCORED_AT_ONCE)
+                each = np.concatenate([network.log_probabilities(weights, stretch) for stretch in stretches])
                 each -= surcharge.take(tokens[radius:-radius])
                 totals = np.add.reduceat(each, np.cumsum(counts + radius) - (counts + radius))
                 yield {"size": counts, "term": totals, "rare": rare}
@@ -159,10 +161,10 @@ def _token_keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return (tokens.keys * _ENDINGS + endings % _ENDINGS).view(np.int64), tokens.bounds
 
 
-def _steps(tokens: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+def _steps(tokens: np.ndarray, radius: int, most: int = _STEP_TOKENS) -> Iterator[np.ndarray]:
     """Even stretches that overlap by just their context, so every token is masked exactly once."""
     masked = len(tokens) - 2 * radius
-    cuts = np.linspace(0, masked, -(-masked // _STEP_TOKENS) + 1).astype(int)
+    cuts = np.linspace(0, masked, -(-masked // most) + 1).astype(int)
     return (tokens[start : end + 2 * radius] for start, end in zip(cuts, cuts[1:]))
 
 

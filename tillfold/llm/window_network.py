@@ -6,16 +6,19 @@ itself; the others are told apart by a binary tree within their group (Morin and
 probabilities are exact, and a token costs two short softmaxes and the logarithm of its group's size.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # Far beyond any trained logit, and small enough that no probability leaves the range of a float.
 _MAX_LOGIT = 35
+# Powers of 2 are quicker to take than those of e.
+_BITS_PER_NAT = math.log2(math.e)
 
 
 class Layers(NamedTuple):
@@ -64,7 +67,8 @@ class WindowNetwork:
         totals = np.bincount(classes, counts)
         outputs[:, -1] = np.log(np.append(counts / totals[classes], totals / totals.sum()))
         before = np.append(0, self.counts.cumsum())
-        for _, low, middle, high in self._forks(np.arange(self.edge)):
+        for level in self._forks(np.arange(self.edge)):
+            low, middle, high = np.compress(level[1] > level[0], level, axis=1)
             splits[middle, -1] = np.log((before[high] - before[middle]) / (before[middle] - before[low]))
         return weights
 
@@ -95,81 +99,96 @@ class WindowNetwork:
                 layer -= rate * slope / np.sqrt(sums)
             else:
                 summed = sums.take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-                sums.put(rows, summed)
-                layer[rows] = layer.take(rows, axis=0) - slope * (rate / np.sqrt(summed))[:, None]
+                sums.ravel()[rows] = summed
+                slope *= _per_row(-rate / np.sqrt(summed), slope)
+                slope += layer.take(rows, axis=0)
+                _whole_rows(layer).put(rows, _whole_rows(slope))
 
     def _run(self, layers: Layers, tokens: np.ndarray, backward: bool) -> tuple[np.ndarray, Slopes]:
         embeddings, mixing, outputs, splits = layers
-        masked = tokens[self.radius : -self.radius]
-        groups = self._group_of.take(masked)
-        # In order of class, the second softmax is one matrix product per class.
-        order = self._class_of.take(groups).argsort(kind="stable")[: np.count_nonzero(masked != self.edge)]
-        inputs = embeddings.take(tokens.take(order[:, None] + self._sides), axis=0).reshape(-1, len(mixing))
-        hidden = np.tanh(inputs @ mixing)
+        # In order of number, the tokens of a class lie together, and so do those that pass the same fork.
+        by_number = np.sort(tokens << 32 | np.arange(len(tokens)))
+        numbers, places = by_number >> 32, by_number & 2**32 - 1
+        is_masked = (numbers != self.edge) & (places >= self.radius) & (places < len(tokens) - self.radius)
+        targets, order = numbers[is_masked], places[is_masked] - self.radius
+        neighbours = tokens.take(self._sides[:, None] + order).T
+        inputs = embeddings.take(neighbours, axis=0).reshape(-1, len(mixing))
+        hidden = inputs @ mixing
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        likelihoods, back, output_slopes = np.ones(len(order)), np.zeros_like(hidden), np.zeros_like(outputs)
-        for rows, choices, cells in self._softmaxes(groups[order]):
-            odds = outputs[choices] @ hidden[rows].T
-            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-            shares = 1 / odds.sum(axis=0)
-            likelihoods[rows] *= odds.take(cells) * shares
-            if backward:
-                odds *= shares
-                odds.ravel()[cells] -= 1
-                output_slopes[choices] = odds @ hidden[rows]
-                back[rows] += odds.T @ outputs[choices]
-        targets = masked[order]
-        levels = [(rows, middle) for rows, _, middle, _ in self._forks(targets)]
-        rows, forks = map(np.concatenate, zip(*levels))
-        deciding, vectors = hidden.take(rows, axis=0), splits.take(forks, axis=0)
-        signs = (targets.take(rows) >= forks) * np.float32(2) - 1
-        against = np.exp(-signs * np.einsum("ij,ij->i", deciding, vectors).clip(-_MAX_LOGIT, _MAX_LOGIT))
-        result = np.zeros(len(masked))
-        result[order] = np.log(likelihoods) - np.bincount(rows, np.log(1 + against), len(order))
+
+        back, output_slopes = (np.zeros_like(hidden), np.zeros_like(outputs)) if backward else (None, None)
+        groups, first_class = self._group_of.take(targets), len(self._group_counts)
+        classes = first_class + self._class_of.take(groups)
+        logs = _softmax(hidden, outputs, classes, np.array([first_class, len(outputs)]), back, output_slopes)
+        logs += _softmax(hidden, outputs, groups, self._class_starts, back, output_slopes)
+        tree_logs, split_slopes = self._descend(hidden, splits, targets, back)
+        result = np.zeros(len(tokens) - 2 * self.radius)
+        result[order] = logs + tree_logs
         if not backward:
             return result, []
-        errors = -signs * against / (1 + against)
-        back += _sum_columns(vectors.T * errors, rows, len(order))
         back *= 1 - hidden * hidden
-        in_place = np.zeros((len(masked), self.hidden_width), np.float32)
-        in_place[order] = back
         return result, [
-            _by_row(self._by_place(mixing @ in_place.T), tokens),
+            _sum_runs(self._by_place(back, mixing, order, len(tokens)), places, numbers),
             (slice(None), inputs.T @ back),
             (slice(None), output_slopes),
-            _by_row(deciding.T * errors, forks),
+            split_slopes,
         ]
 
-    def _softmaxes(self, groups: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For each softmax: who takes it, among which outputs, and the right cells of its flat result."""
-        classes, rows = self._class_of.take(groups).astype(np.intp), np.arange(len(groups))
-        yield slice(None), slice(len(self._group_counts), None), classes * len(rows) + rows
-        marks = np.arange(self._class_of[-1] + 1)
-        starts, firsts = classes.searchsorted(marks), self._class_of.searchsorted(marks)
-        cells = (groups - firsts[classes]) * np.diff(starts)[classes] + rows - starts[classes]
-        for (start, end), (first, last) in zip(pairwise(starts.tolist()), pairwise(firsts.tolist())):
-            if end > start and last > first + 1:
-                yield slice(start, end), slice(first, last), cells[start:end]
-
-    def _forks(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level of the trees: who gets there, and the start, middle and end of the tokens left."""
-        groups, rows = self._group_of.take(tokens), np.arange(len(tokens))
+    def _descend(
+        self, hidden: np.ndarray, splits: np.ndarray, targets: np.ndarray, back: np.ndarray | None
+    ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray] | None]:
+        """Each sorted target's log-probability within its group.
+
+        Given ``back``, this adds the slopes of ``hidden`` to it, and also gives those of the ``splits``.
+        """
+        levels = list(self._forks(targets))
+        if not levels:
+            return np.zeros(len(targets)), (targets[:0], splits[:0])
+        lows, middles, _ = zip(*levels)
+        sizes, forks = [len(level) for level in middles], np.concatenate(middles)
+        rows = np.concatenate([np.arange(len(targets) - size, len(targets)) for size in sizes])
+        undecided = forks > np.concatenate(lows)
+        deciding, vectors = np.concatenate([hidden[-size:] for size in sizes]), splits.take(forks, axis=0)
+        signs = (targets.take(rows) < forks) * np.float32(2) - 1
+        against = np.exp(signs * np.einsum("ij,ij->i", deciding, vectors).clip(-_MAX_LOGIT, _MAX_LOGIT))
+        against *= undecided
+        logs = -np.bincount(rows, np.log(1 + against), len(targets))
+        if back is None:
+            return logs, None
+        errors = _per_row(signs * against / (1 + against), vectors)
+        vectors *= errors
+        for size, end in zip(sizes, accumulate(sizes)):
+            back[-size:] += vectors[end - size : end]
+        deciding *= errors
+        passing = np.flatnonzero(undecided)
+        return logs, _sum_runs(deciding, passing, forks.take(passing))
+
+    def _forks(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level of the trees, the start, middle and end of what is left of each token's group.
+
+        The ``tokens`` must be sorted. A level covers them from the first that gets there to the very last,
+        which wastes little, as rarer tokens lie deeper. One that is already alone starts at its middle.
+        """
+        groups = self._group_of.take(tokens)
         low, high = self._group_starts.take(groups), self._group_starts.take(groups + 1)
-        while True:
-            undecided = np.flatnonzero(high - low > 1)
-            rows, low, high = rows.take(undecided), low.take(undecided), high.take(undecided)
+        while len(tokens):
             middle = low + high >> 1
-            yield rows, low, middle, high
-            if not len(rows):
+            first = (middle > low).argmax()
+            if middle[first] == low[first]:
                 return
-            upper = tokens.take(rows) >= middle
+            tokens, low, middle, high = tokens[first:], low[first:], middle[first:], high[first:]
+            yield low, middle, high
+            upper = tokens >= middle
             low, high = np.where(upper, middle, low), np.where(upper, high, middle)
 
-    def _by_place(self, input_slopes: np.ndarray) -> np.ndarray:
-        """Gather the slopes of the windows' inputs on the places that they came from."""
-        by_place = np.zeros((self.embedding_width, input_slopes.shape[1] + 2 * self.radius), np.float32)
-        for side, part in zip(self._sides, np.split(input_slopes, len(self._sides))):
-            by_place[:, side : side + part.shape[1]] += part
+    def _by_place(self, back: np.ndarray, mixing: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+        """Gather the slopes of the windows, which start at ``order``, on the places of their inputs."""
+        in_place = np.zeros((length - 2 * self.radius, self.hidden_width), back.dtype)
+        _whole_rows(in_place).put(order, _whole_rows(back))
+        by_place = np.zeros((length, self.embedding_width), back.dtype)
+        for side, part in zip(self._sides, mixing.reshape(len(self._sides), self.embedding_width, -1)):
+            by_place[side : side + len(in_place)] += in_place @ np.ascontiguousarray(part.T)
         return by_place
 
     @cached_property
@@ -192,7 +211,11 @@ class WindowNetwork:
     @cached_property
     def _class_of(self) -> np.ndarray:
         """Classes of groups with equal shares of the root of the counts, and one more for the edge."""
-        return _equal_shares(np.sqrt(self._group_counts), self.classes).astype(np.uint16)
+        return _equal_shares(np.sqrt(self._group_counts), self.classes)
+
+    @cached_property
+    def _class_starts(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self._class_of, prepend=-1))
 
     @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
@@ -209,8 +232,8 @@ class WindowNetwork:
 
 
 def _layers(flat: np.ndarray, shapes: list[tuple[int, int]]) -> Layers:
-    ends = np.cumsum([rows * columns for rows, columns in shapes])
-    return Layers(*map(np.reshape, np.split(flat, ends[:-1]), shapes))
+    bounds = pairwise(accumulate((rows * columns for rows, columns in shapes), initial=0))
+    return Layers(*(flat[start:end].reshape(shape) for (start, end), shape in zip(bounds, shapes)))
 
 
 def _equal_shares(masses: np.ndarray, parts: int) -> np.ndarray:
@@ -219,12 +242,63 @@ def _equal_shares(masses: np.ndarray, parts: int) -> np.ndarray:
     return np.unique(np.append(bins, parts), return_inverse=True)[1]
 
 
-def _sum_columns(columns: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """A table of ``size`` rows, each the sum of the columns that ``rows`` sends to it."""
-    return np.array([np.bincount(rows, values, size) for values in columns], columns.dtype).T
+def _softmax(
+    hidden: np.ndarray,
+    outputs: np.ndarray,
+    chosen: np.ndarray,
+    bounds: np.ndarray,
+    back: np.ndarray | None,
+    slopes: np.ndarray | None,
+) -> np.ndarray:
+    """The log-probability of each sorted ``chosen`` output among those between the same two ``bounds``.
 
-
-def _by_row(columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of the columns of each."""
-    distinct, numbers = np.unique(rows, return_inverse=True)
-    return distinct, _sum_columns(columns, numbers, len(distinct))
+    Given ``back``, this adds the slopes of ``hidden`` to it, and fills in the ``slopes`` of those outputs.
+    """
+    starts = chosen.searchsorted(bounds)
+    heights, widths = starts[1:] - starts[:-1], bounds[1:] - bounds[:-1]
+    cells = widths.repeat(heights).cumsum() + chosen - bounds[1:].repeat(heights)
+    offset = int(bounds[0])
+    in_bits = (outputs[offset : bounds[-1]] * _BITS_PER_NAT).T.copy()
+    # All softmaxes lie in one array, so only their matrix products are taken one by one.
+    odds, blocks, used = np.empty(heights @ widths, hidden.dtype), [], 0
+    for (start, end), (first, last) in zip(pairwise(starts.tolist()), pairwise(bounds.tolist())):
+        if end > start:
+            rows, choices = slice(start, end), slice(first, last)
+            table = odds[used : used + (end - start) * (last - first)].reshape(-1, last - first)
+            np.matmul(hidden[rows], in_bits[:, first - offset : last - offset], table)
+            blocks.append((rows, choices, table))
+            used += table.size
+    np.exp2(odds.clip(-_MAX_LOGIT * _BITS_PER_NAT, _MAX_LOGIT * _BITS_PER_NAT, out=odds), out=odds)
+    right, totals, ones = odds.take(cells), np.empty_like(hidden[:, 0]), np.ones_like(outputs[:, 0])
+    for rows, choices, table in blocks:
+        table.dot(ones[choices], totals[rows])
+    if back is not None:
+        odds[cells] = right - totals
+        shares, pull = _per_row(1 / totals, hidden), np.empty_like(hidden)
+        weighted = hidden * shares
+        for rows, choices, table in blocks:
+            table.dot(outputs[choices], pull[rows])
+            table.T.dot(weighted[rows], slopes[choices])
+        pull *= shares
+        back += pull
+    return np.log(right / totals)
+
+
+def _sum_runs(table: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` and the sum of the table's ``rows`` for each. Equal keys must adjoin."""
+    is_first = np.append(True, keys[1:] != keys[:-1])
+    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    sums, rest = (table.take(rows.take(some), axis=0) for some in (firsts, others))
+    runs, width = others - np.arange(1, len(others) + 1), table.shape[1]
+    np.add.at(sums.ravel(), (runs[:, None] * width + np.arange(width)).ravel(), rest.ravel())
+    return keys.take(firsts), sums
+
+
+def _per_row(factors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """One factor for each row, in the table's shape. Broadcasting is slower over rows this short."""
+    return factors.repeat(table.shape[1]).reshape(table.shape)
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy moves much faster than rows of a few numbers."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")
