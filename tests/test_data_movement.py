@@ -1,4 +1,4 @@
-"""Loading moves each line as seldom as it can, in tasks of bounded size. All rows are made up for the tests."""
+"""Loading moves each line as seldom as it can, in tasks of bounded size. Rows are made up for the tests."""
 
 from collections import Counter
 from datetime import datetime, timedelta
