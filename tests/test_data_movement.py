@@ -11,6 +11,7 @@ from tests.comparing import assert_same, rows_of, run_sql
 from tests.made_up import day, deliver, frame, sales_of
 from tillfold.jobs.loading import combine_sources, merge_exports, save_sales
 from tillfold.operators.digest import staged_weeks
+from tillfold.operators.gathering import gathered
 from tillfold.operators.joins import sift
 from tillfold.operators.periods import latest_days
 from tillfold.operators.staging import stage
@@ -140,3 +141,8 @@ def test_no_task_merges_a_whole_split_or_a_whole_busy_store(one_split, tmp_path,
     [plan] = plans_writing("/parts/")
     assert "Aggregate" not in plan[plan.index(SHUFFLE) :]
     assert max(rows_by_task(tmp_path).values()) < 15_000
+
+
+def test_slices_share_tasks_while_that_keeps_the_shuffle_streaming(one_split):
+    one_split.sparkSession.conf.set(ROWS_PER_SLICE, "200")
+    assert ", 200), REPARTITION_BY_NUM" in plan_of(gathered(one_split, "store_id", ["export_id"]))
