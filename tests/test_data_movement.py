@@ -11,7 +11,7 @@ from tests.comparing import assert_same, rows_of, run_sql
 from tests.made_up import day, deliver, frame, sales_of
 from tillfold.jobs.loading import combine_sources, merge_exports, save_sales
 from tillfold.operators.digest import staged_weeks
-from tillfold.operators.gathering import gathered
+from tillfold.operators.gathering import gathered, gathered_distinct
 from tillfold.operators.joins import sift
 from tillfold.operators.periods import latest_days
 from tillfold.operators.staging import stage
@@ -146,3 +146,27 @@ def test_no_task_merges_a_whole_split_or_a_whole_busy_store(one_split, tmp_path,
 def test_slices_share_tasks_while_that_keeps_the_shuffle_streaming(one_split):
     one_split.sparkSession.conf.set(ROWS_PER_SLICE, "200")
     assert ", 200), REPARTITION_BY_NUM" in plan_of(gathered(one_split, "store_id", ["export_id"]))
+
+
+def test_a_merging_task_holds_its_lines_in_one_sort_only(spark, feed, tmp_path, plans_writing):
+    merged = merge_exports(spark, [read_table(spark, feed, "till_rows")], str(tmp_path))
+    assert_same(merged, run_sql(statement("merge_corrected_exports"), feed))
+    [plan] = plans_writing("/parts/")
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    for file in tmp_path.rglob("*.parquet"):
+        saved = pq.read_table(file, columns=["store_id", "sale_date", "export_id", "line_no"])
+        assert saved == saved.sort_by([(name, "ascending") for name in saved.column_names])
+
+
+def test_no_task_holds_a_whole_split_of_a_batch_that_was_merged_twice(one_split, tmp_path):
+    merged = merge_exports(one_split.sparkSession, [one_split, one_split], str(tmp_path / "table"))
+    assert "Aggregate" not in plan_of(merged)
+    merged.write.parquet(str(tmp_path / "read"))
+    sizes = rows_by_task(tmp_path / "read").values()
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+
+def test_only_rows_equal_in_every_column_are_copies(spark):
+    rows = [(store, line, name) for store in (1, None) for line in (1, None) for name in ("a", "A", "", None)]
+    once = frame(spark, rows, "store_id bigint, line_no bigint, item_name string")
+    assert_same(gathered_distinct(once.union(once).union(once), "store_id", ["line_no"]), once)
